@@ -7,7 +7,6 @@ _CLOCK = r"^\d+ days? \d+:\d+:\d+(?:\.\d+)?\z"
 _ISO = r"^P\d+DT\d+H\d+M\d+(?:\.\d+)?S\z"
 
 # The spellings that nearly all values have. They need neither range checks nor group capture.
-_PLAIN_NUMBER = r"^-?+\d{1,30}+\.?+\d{0,8}+\z"
 _PLAIN_INTEGER = r"^\d{1,9}+\z"
 _PLAIN_CLOCK = r"^0 days 00:\d\d:\d\d\.\d{6}\z"
 
@@ -18,11 +17,12 @@ FALSE_WORDS = ("0", "f", "false", "n", "no")
 
 def number(text: str) -> str:
     """A finite 32-bit float: optional spaces and sign, digits, optional point and exponent."""
-    value = f"CAST({text} AS FLOAT)"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_NUMBER}'
-            OR ({text} RLIKE r'{_NUMBER}' AND abs({value}) < FLOAT('Infinity'))
-        THEN {value} END"""
+    # A cast also takes hex, 'NaN' and suffixes, but none of them with an exponent appended. That
+    # settles plain decimals without the pattern, which costs more than the cast does.
+    plain = f"IF({text} >= '+' AND {text} < ':', TRY_CAST({text} || 'e0' AS FLOAT), NULL)"
+    other = f"IF({text} RLIKE r'{_NUMBER}', CAST({text} AS FLOAT), NULL)"
+    # The remainder leaves finite values alone and turns infinite ones into NaN.
+    return f"nanvl(coalesce({plain}, {other}) % FLOAT('Infinity'), FLOAT(NULL))"
 
 
 def integer(text: str) -> str:

@@ -25,6 +25,16 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with costly `columns` shielded from the filters that follow.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, so
+    they are computed again and again. It leaves the output of a generator alone.
+    """
+    others = (f"`{column}`" for column in rows.columns if column not in columns)
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of parameters or counts as a frame, without starting Python workers."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

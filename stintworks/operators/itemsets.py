@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame
 from stintworks.functions.ratios import share_at_least
 from stintworks.operators.frames import derive, summarise
 from stintworks.operators.joins import lookup
-from stintworks.sources.workspace import checkpointed
+from stintworks.sources.workspace import checkpointed, written
 
 
-def sorted_items(attributes: Sequence[str], itemset: str | None = None) -> str:
-    """The items of a row, or of its struct column `itemset`, as an array sorted by code point."""
-    prefix = f"{itemset}." if itemset else ""
-    items = ", ".join(f"'{attribute}: ' || {prefix}`{attribute}`" for attribute in attributes)
-    return f"sort_array(array_compact(array({items})))"
+def item_list(attributes: Sequence[str]) -> str:
+    """SQL for the items of a row as an array, sorted by code point."""
+    padded = ", ".join(f"coalesce({item}, '')" for item in _sorted_items(attributes))
+    return f"array_remove(array({padded}), '')"
+
+
+def item_text(attributes: Sequence[str], itemset: str | None = None) -> str:
+    """SQL for the sorted items of a row, or of its struct column `itemset`, joined by ', '."""
+    return f"concat_ws(', ', {', '.join(_sorted_items(attributes, itemset))})"
 
 
 def frequent_itemsets(
@@ -36,19 +40,14 @@ def frequent_itemsets(
     A row stands for `weight` baskets. Returns `by`, the attributes, `basket_count` and
     `all_baskets`, the size of the group.
     """
-    shape = [*by, *(f"`{attribute}`" for attribute in attributes)]
+    shape = [*by, *_quoted(attributes)]
     distinct = summarise(baskets, shape, basket_count=f"sum({weight})")
-    # Few bytes, much work: without this, the expansion would be coalesced into one task.
-    distinct = distinct.repartition(baskets.sparkSession.sparkContext.defaultParallelism, *shape)
+    distinct = checkpointed(_spread(distinct, shape))
     subsets = _with_subset_masks(distinct, attributes).selectExpr(
         *by, *_chosen(attributes, "_mask"), "basket_count"
     )
-    counts = checkpointed(summarise(subsets, shape, basket_count="sum(basket_count)"))
-
-    # Every basket holds the empty set, so its count is the size of the group.
-    is_empty = f"{_held_mask(attributes)} = 0"
-    sizes = counts.where(is_empty).selectExpr(*by, "basket_count AS all_baskets")
-    itemsets = counts.where(f"NOT {is_empty}")
+    itemsets = summarise(subsets, shape, basket_count="sum(basket_count)")
+    sizes = summarise(distinct, by, all_baskets="sum(basket_count)")
     sized = lookup(itemsets, sizes, by) if by else itemsets.withColumn("all_baskets", sizes.scalar())
     return sized.where(share_at_least("basket_count", "all_baskets", min_support))
 
@@ -61,9 +60,10 @@ def association_rules(
     Returns `by`, the structs `antecedent` and `consequent`, and the counts `basket_count`,
     `antecedent_count`, `consequent_count` and `all_baskets`.
     """
+    itemsets = written(itemsets)
     rules = (
-        _with_subset_masks(itemsets, attributes)
-        .where("_mask NOT IN (0, _held)")
+        _with_subset_masks(_spread(itemsets, [*by, *_quoted(attributes)]), attributes)
+        .where("_mask <> _held")
         .selectExpr(
             *by,
             f"struct({', '.join(_chosen(attributes, '_mask'))}) AS antecedent",
@@ -72,22 +72,38 @@ def association_rules(
             "all_baskets",
         )
     )
-    whole = f"struct({', '.join(f'`{attribute}`' for attribute in attributes)})"
+    whole = f"struct({', '.join(_quoted(attributes))})"
     for side in ("antecedent", "consequent"):
         counts = itemsets.selectExpr(*by, f"{whole} AS {side}", f"basket_count AS {side}_count")
         rules = lookup(rules, counts, [*by, side])
     return rules.where(share_at_least("basket_count", "antecedent_count", min_confidence))
 
 
+def _quoted(attributes: Sequence[str]) -> list[str]:
+    return [f"`{attribute}`" for attribute in attributes]
+
+
+def _sorted_items(attributes: Sequence[str], itemset: str | None = None) -> list[str]:
+    """Items start with their attribute, so their order is known without looking at any row."""
+    prefix = f"{itemset}." if itemset else ""
+    return sorted(f"'{attribute}: ' || {prefix}`{attribute}`" for attribute in attributes)
+
+
+def _spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Few bytes are about to make much work, which Spark would otherwise give to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def _held_mask(attributes: Sequence[str]) -> str:
     bits = (f"IF(`{name}` IS NULL, 0, {1 << bit})" for bit, name in enumerate(attributes))
     return f"({' + '.join(bits)})"
 
 
 def _with_subset_masks(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Repeat each row for every subset `_mask` of the attributes `_held` that it has."""
+    """Repeat each row for every non-empty subset `_mask` of the attributes `_held` that it has."""
     held = derive(rows, _held=_held_mask(attributes))
-    return derive(held, _mask="explode(sequence(0, _held))").where("(_mask & _held) = _mask")
+    masks = derive(held, _mask="explode(sequence(0, _held))")
+    return masks.where("_mask > 0 AND (_mask & _held) = _mask")
 
 
 def _chosen(attributes: Sequence[str], mask: str) -> list[str]:

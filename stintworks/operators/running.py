@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from stintworks.operators.frames import derive, summarise
 
-ID_BLOCK_BITS = (32, 15)
+# A block spans 32,768 ids, and every level above it 131,072 blocks of the level below.
+_BLOCK_BITS, _LEVEL_BITS = 15, 17
 
 # How what precedes a block combines with the running value inside it.
 _CARRY = {
@@ -21,9 +22,12 @@ _CARRY = {
 }
 
 
-def id_blocks(column: str) -> list[str]:
-    """Blocks for an order by id: 32,768 ids to a block, 131,072 blocks to an outer block."""
-    return [f"shiftright(CAST({column} AS BIGINT), {bits})" for bits in ID_BLOCK_BITS]
+def id_blocks(table: DataFrame, column: str) -> list[str]:
+    """Blocks for an order by an id of `table`, with as many levels as the span of its ids needs."""
+    low, high = table.selectExpr(f"min({column})", f"max({column})").first()
+    span_bits = 0 if low is None else (high - low).bit_length()
+    shifts = reversed(range(_BLOCK_BITS, span_bits, _LEVEL_BITS))
+    return [f"shiftright(BIGINT({column}), {bits})" for bits in shifts]
 
 
 def running(
@@ -39,11 +43,13 @@ def running(
     """Add the `sum` or `max` of `value` over a group's rows up to and including each row.
 
     `blocks` are SQL expressions from coarse to fine. Sorting by them must agree with `order`,
-    which must be unique within a group. Group columns may not be null; a struct of them may hold
-    nulls.
+    which must be unique within a group. Nulls group together.
     """
-    levels = {f"_block{level}": block for level, block in enumerate(blocks)}
-    scanned = _scan(derive(rows, _value=value, **levels), function, group, [*levels], order, True)
+    # Structs are never null. Nulls therefore survive the joins, and Spark adds no null checks
+    # that would keep the levels from sharing their shuffles.
+    parts = [", ".join(group), *blocks] if group else blocks
+    levels = {f"_level{depth}": f"struct({part})" for depth, part in enumerate(parts)}
+    scanned = _scan(derive(rows, _value=value, **levels), function, [*levels], len(blocks), order)
     return scanned.selectExpr(*(f"`{column}`" for column in rows.columns), f"_running AS {name}")
 
 
@@ -57,23 +63,17 @@ def number_rows(
 def _scan(
     rows: DataFrame,
     function: str,
-    group: Sequence[str],
-    levels: Sequence[str],
+    block: list[str],
+    levels_above: int,
     order: Sequence[str],
-    inclusive: bool,
+    up_to: str = "CURRENT ROW",
 ) -> DataFrame:
-    block = [*group, *levels]
     partitioning = f"PARTITION BY {', '.join(block)}" if block else ""
-    scanned = rows.selectExpr(
-        "*",
-        f"""{function}(_value) OVER (
-            {partitioning} ORDER BY {", ".join(order)}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND {"CURRENT ROW" if inclusive else "1 PRECEDING"}
-        ) AS _running""",
-    )
-    if not levels:
+    frame = f"ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+    scanned = derive(rows, _running=f"{function}(_value) OVER ({partitioning} {frame})")
+    if not levels_above:
         return scanned
     totals = summarise(rows, block, _value=f"{function}(_value)")
-    carried = _scan(totals, function, group, levels[:-1], levels[-1:], False)
-    carried = carried.where("_running IS NOT NULL").selectExpr(*block, "_running AS _carried")
+    before = _scan(totals, function, block[:-1], levels_above - 1, block[-1:], "1 PRECEDING")
+    carried = before.where("_running IS NOT NULL").selectExpr(*block, "_running AS _carried")
     return derive(scanned.join(carried, block, "left"), _running=_CARRY[function]).drop("_carried")

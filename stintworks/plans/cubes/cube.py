@@ -7,38 +7,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.errors import RequestError
-from stintworks.operators.frames import derive, summarise
+from stintworks.operators.frames import summarise
 from stintworks.operators.joins import lookup
 from stintworks.plans.cubes import layer
 from stintworks.plans.cubes.slicing import DIMENSION_COLUMNS, RACE_DIMENSIONS, Slice, require_choice
-from stintworks.sources.schemas import DRIVER_KEY, LAP_KEY, SESSION_KEY, TEAM_KEY
+from stintworks.sources.schemas import CIRCUIT_KEY, DRIVER_KEY, LAP_KEY, SESSION_KEY, TEAM_KEY
 from stintworks.sources.store import Tables
 
 TOP_GROUPS = 100
 
-# Each aggregate in terms of a measure's partial totals.
-AGGREGATES = {
-    "sum": "sum({0}_sum)",
-    "avg": "try_divide(sum({0}_sum), sum({0}_count))",
-    "max": "max({0}_max)",
-}
+# The totals kept for a measure, with what combines them, and each aggregate in terms of them.
+_COMBINED_BY = {"sum": "sum", "count": "sum", "max": "max"}
+AGGREGATES = {"sum": "{0}_sum", "avg": "try_divide({0}_sum, {0}_count)", "max": "{0}_max"}
+
+Parent = tuple[Callable[[Tables], DataFrame], Sequence[str]]
 
 
 @dataclass(frozen=True)
 class Cube:
-    """Facts, and the `context` that holds their other dimensions under `context_key`.
+    """Facts, and the `parents` that hold their other dimensions, each with its join key.
 
-    A fact counts only if all its parents exist. Where many facts share a context row,
-    `total_first` has them totalled before the join, which then moves groups instead of facts and
-    is indifferent to a hot lap or session.
+    A fact counts only if all its parents exist. Where many facts share a parent, `total_before`
+    names the join before which they are totalled. That join and all later ones then move groups
+    instead of facts, and are indifferent to a hot lap or session.
     """
 
     facts: Callable[[Tables], DataFrame]
-    context: Callable[[Tables], DataFrame]
-    context_key: Sequence[str]
+    parents: Sequence[Parent]
     dimensions: Sequence[str]
     measures: Sequence[str]
-    total_first: bool
+    total_before: Parent | None = None
 
     def columns(self, *dimensions: str | None) -> list[str]:
         """The columns of the given dimensions, which must be this cube's and distinct."""
@@ -51,69 +49,72 @@ class Cube:
 
     def rows(self, tables: Tables, where: Slice | None = None) -> DataFrame:
         """The facts in the slice, with all their dimensions."""
-        return lookup(*self._sliced(tables, where), self.context_key)
+        return self._joined(self.facts(tables), tables, self.parents, where)
 
-    def partial_totals(
+    def totals(
         self,
         tables: Tables,
         columns: Sequence[str],
         measures: Sequence[str],
         where: Slice | None = None,
     ) -> DataFrame:
-        """Rows with `columns`, `fact_count`, and `<measure>_sum`, `_count` and `_max`."""
-        facts, context = self._sliced(tables, where)
-        if self.total_first:
-            own = [column for column in columns if column in facts.columns]
-            parts = {f"{m}_{part}": f"{part}({m})" for m in measures for part in ("sum", "count", "max")}
-            totals = summarise(facts, [*self.context_key, *own], fact_count="count(*)", **parts)
-        else:
-            parts = {f"{m}_{part}": m for m in measures for part in ("sum", "max")}
-            counts = {f"{m}_count": f"IF({m} IS NULL, 0L, 1L)" for m in measures}
-            totals = derive(facts, fact_count="1L", **parts, **counts)
-        return lookup(totals, context, self.context_key)
-
-    def _sliced(self, tables: Tables, where: Slice | None) -> tuple[DataFrame, DataFrame]:
-        facts, context = self.facts(tables), self.context(tables)
-        if where is None:
-            return facts, context
-        require_choice("dimension", where.dimension, self.dimensions)
-        if where.column in facts.columns:
-            return facts.where(where.condition), context
-        return facts, context.where(where.condition)
-
-
-def _result_facts(tables: Tables) -> DataFrame:
-    with_driver = lookup(layer.typed_results(tables), layer.dim_drivers(tables), DRIVER_KEY)
-    return lookup(with_driver, layer.dim_teams(tables), TEAM_KEY)
-
-
-def _lap_facts(tables: Tables) -> DataFrame:
-    return lookup(layer.fact_laps(tables), layer.dim_drivers(tables), DRIVER_KEY)
-
+        """Per value of `columns`: `fact_count`, and `<measure>_sum`, `_count` and `_max`."""
+        parts = {f"{m}_{part}": f"{part}({m})" for m in measures for part in _COMBINED_BY}
+        parts["fact_count"] = "count(*)"
+        if self.total_before is None:
+            return summarise(self.rows(tables, where), columns, **parts)
+        split = self.parents.index(self.total_before)
+        facts = self._joined(self.facts(tables), tables, self.parents[:split], where)
+        grain = dict.fromkeys([*self.total_before[1], *(c for c in columns if c in facts.columns)])
+        joined = self._joined(summarise(facts, grain, **parts), tables, self.parents[split:], where)
+        return summarise(joined, columns, **combined_totals(measures))
+
+    def _joined(
+        self, rows: DataFrame, tables: Tables, parents: Sequence[Parent], where: Slice | None
+    ) -> DataFrame:
+        """Join parents, and slice if the slice's dimension is there by then."""
+        for relation, key in parents:
+            rows = lookup(rows, relation(tables), key)
+        if where is not None and self.columns(where.dimension)[0] in rows.columns:
+            return rows.where(where.condition)
+        return rows
+
+
+def combined_totals(measures: Sequence[str]) -> dict[str, str]:
+    """The aggregates that add up rows of `Cube.totals`."""
+    combined = {
+        f"{measure}_{part}": f"{combine}({measure}_{part})"
+        for measure in measures
+        for part, combine in _COMBINED_BY.items()
+    }
+    return {**combined, "fact_count": "sum(fact_count)"}
+
+
+_DRIVER = (layer.dim_drivers, DRIVER_KEY)
+_TEAM = (layer.dim_teams, TEAM_KEY)
+_SESSION = (layer.dim_sessions, SESSION_KEY)
+_CIRCUIT = (layer.dim_circuits, CIRCUIT_KEY)
+_LAP = (layer.lap_links, LAP_KEY)
 
 RESULTS = Cube(
-    facts=_result_facts,
-    context=layer.session_context,
-    context_key=SESSION_KEY,
+    facts=layer.typed_results,
+    parents=(_DRIVER, _TEAM, _SESSION, _CIRCUIT),
     dimensions=RACE_DIMENSIONS,
     measures=("points_scored", "position_gain", "laps_completed"),
-    total_first=False,
 )
 LAPS = Cube(
-    facts=_lap_facts,
-    context=layer.dim_sessions,
-    context_key=SESSION_KEY,
+    facts=layer.fact_laps,
+    parents=(_DRIVER, _SESSION),
     dimensions=("Driver", "Session", "Compound", "Is Fresh Tyre", "Lap Number", "Year"),
     measures=("tyre_life", "lap_time_sec", "s1_time", "s2_time", "s3_time"),
-    total_first=True,
+    total_before=_SESSION,
 )
 TELEMETRY = Cube(
     facts=layer.fact_telemetry,
-    context=layer.lap_context,
-    context_key=LAP_KEY,
+    parents=(_LAP, _DRIVER, _SESSION),
     dimensions=("Driver", "Session", "DRS Status", "Year"),
     measures=("speed", "rpm", "throttle_pct"),
-    total_first=True,
+    total_before=_LAP,
 )
 CUBES = {"results": RESULTS, "laps": LAPS, "telemetry": TELEMETRY}
 
@@ -138,8 +139,8 @@ def cube_report(
     require_choice("measure", measure, CUBES[cube].measures)
     require_choice("aggregate", aggregate.lower(), AGGREGATES)
     groups = CUBES[cube].columns(dimension, pivot)
-    totals = CUBES[cube].partial_totals(tables, groups, [measure], where)
-    report = summarise(totals, groups, **{measure: AGGREGATES[aggregate.lower()].format(measure)})
+    value = f"{AGGREGATES[aggregate.lower()].format(measure)} AS {measure}"
+    report = CUBES[cube].totals(tables, groups, [measure], where).selectExpr(*groups, value)
     return _ranked(report, [F.desc_nulls_last(measure)], groups, limit)
 
 

@@ -116,10 +116,15 @@ def session_weather(tables: Tables) -> DataFrame:
     )
 
 
+def lap_links(tables: Tables) -> DataFrame:
+    """What leads from a sample's lap to its session and driver."""
+    return tables["laps"].select(*LAP_KEY, "session_id", "driver_id")
+
+
 def lap_context(tables: Tables) -> DataFrame:
     """The key of every lap whose driver and session exist, with their attributes."""
-    laps = tables["laps"].select(*LAP_KEY, "session_id", "driver_id")
-    return lookup(lookup(laps, dim_drivers(tables), DRIVER_KEY), dim_sessions(tables), SESSION_KEY)
+    with_driver = lookup(lap_links(tables), dim_drivers(tables), DRIVER_KEY)
+    return lookup(with_driver, dim_sessions(tables), SESSION_KEY)
 
 
 def session_context(tables: Tables) -> DataFrame:

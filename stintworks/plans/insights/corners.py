@@ -8,6 +8,7 @@ from stintworks.operators.joins import lookup
 from stintworks.plans.cubes import layer
 from stintworks.sources.schemas import CIRCUIT_KEY, LAP_KEY, SESSION_KEY
 from stintworks.sources.store import Tables
+from stintworks.sources.workspace import written
 
 CORNER_REACH_METRES = 50
 
@@ -21,7 +22,7 @@ def corner_speeds(tables: Tables) -> DataFrame:
     laps = lookup(tables["laps"].select(*LAP_KEY, "session_id"), layer.dim_sessions(tables), SESSION_KEY)
     samples = lookup(layer.fact_telemetry(tables, f"{integer('distance')} AS metre"), laps, LAP_KEY)
     per_corner = summarise(
-        lookup(samples, _nearest_corner_per_metre(corners), [*CIRCUIT_KEY, "metre"]),
+        lookup(samples, written(_nearest_corner_per_metre(corners)), [*CIRCUIT_KEY, "metre"]),
         _CORNER_KEY,
         sample_count="count(*)",
         lap_count="count(DISTINCT lap_id)",

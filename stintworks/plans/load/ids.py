@@ -1,44 +1,47 @@
 """The running ids of a season's tables, which follow the order of fetching, not of landing."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from stintworks.operators.running import id_blocks, number_rows
 from stintworks.sources.schemas import MARKER_KINDS
+from stintworks.sources.store import Tables
 
-_FETCH_BLOCKS = id_blocks("feed_id")
-_BY_FETCH = ["feed_id"]
-_BY_LIST = ["feed_id", "list_position"]
+RUNNING_IDS = {
+    "circuits": "circuit_id",
+    **dict.fromkeys(MARKER_KINDS, "marker_id"),
+    "drivers": "driver_id",
+    "teams": "team_id",
+    "race_sessions": "session_id",
+    "race_results": "result_id",
+    "weather": "weather_id",
+    "laps": "lap_id",
+}
 
+# Rows go by their fetch, and then by whichever position within it they have.
+_FETCH_ORDER = ("feed_id", "list_position", "row_id")
 
-@dataclass(frozen=True)
-class RunningId:
-    column: str
-    order: Sequence[str]
-    blocks: Sequence[str]
 
+class Numbering:
+    """Numbers rows that derive from `feed`, without sending a whole season to one task."""
 
-# Dimensions grow slowly, so one level of blocks serves them. The laps of a single session can be
-# too many for a task, so their blocks also cut through sessions.
-RUNNING_IDS = {
-    "circuits": RunningId("circuit_id", _BY_FETCH, _FETCH_BLOCKS[-1:]),
-    "drivers": RunningId("driver_id", _BY_LIST, _FETCH_BLOCKS[-1:]),
-    "teams": RunningId("team_id", _BY_LIST, _FETCH_BLOCKS[-1:]),
-    **dict.fromkeys(MARKER_KINDS, RunningId("marker_id", _BY_LIST, _FETCH_BLOCKS[-1:])),
-    "race_sessions": RunningId("session_id", _BY_FETCH, _FETCH_BLOCKS),
-    "race_results": RunningId("result_id", _BY_LIST, _FETCH_BLOCKS),
-    "weather": RunningId("weather_id", _BY_LIST, _FETCH_BLOCKS),
-    "laps": RunningId(
-        "lap_id",
-        ["feed_id", "row_id"],
-        [_FETCH_BLOCKS[-1], f"struct(feed_id, {id_blocks('row_id')[-1]})"],
-    ),
-}
+    def __init__(self, feed: Tables):
+        self._feed = feed
+        self._fetch_blocks = id_blocks(feed["feed_sessions"], "feed_id")
 
+    @cached_property
+    def _lap_blocks(self) -> list[str]:
+        """A single session can have too many laps for a task, so these cut through sessions."""
+        within_fetch = id_blocks(self._feed["feed_laps"], "row_id")
+        return [*self._fetch_blocks, *(f"feed_id, {block}" for block in within_fetch)]
 
-def with_running_ids(table: str, rows: DataFrame) -> DataFrame:
-    """Add the table's id column, counting 1, 2, 3 and so on within each season."""
-    ids = RUNNING_IDS[table]
-    return number_rows(rows, ids.column, group=["season"], order=ids.order, blocks=ids.blocks)
+    def number(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add the table's id column, counting 1, 2, 3 and so on within each season."""
+        return number_rows(
+            rows,
+            RUNNING_IDS[table],
+            group=["season"],
+            order=[column for column in _FETCH_ORDER if column in rows.columns],
+            blocks=self._lap_blocks if table == "laps" else self._fetch_blocks,
+        )

@@ -1,30 +1,26 @@
 """Entry points that write season stores from the landed feed."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections import ChainMap
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintworks.errors import RequestError, StoreError
-from stintworks.operators.frames import derive, summarise, union_all
-from stintworks.operators.joins import lookup
-from stintworks.plans.load import dimensions, facts, rejects, telemetry
-from stintworks.plans.load.ids import RUNNING_IDS
-from stintworks.plans.load.schedule import ALL_RACES, Schedule, fetched
-from stintworks.plans.load.writers import QUARANTINE, SeasonBuilder, SeasonExtender, StoreWriter
-from stintworks.session import side_by_side
+from stintworks.operators.frames import literal_frame, summarise, union_all
+from stintworks.plans.load import rejects, telemetry
+from stintworks.plans.load.schedule import ALL_RACES, Schedule
+from stintworks.plans.load.tables import LOADED_TABLES, TableLoad
+from stintworks.plans.load.writers import QUARANTINE, SeasonWriter, SessionWriter
 from stintworks.sources.files import Files
 from stintworks.sources.progress import Progress
-from stintworks.sources.schemas import MARKER_KINDS
+from stintworks.sources.schemas import FEED_TABLES, ddl
 from stintworks.sources.store import Tables
 
 log = logging.getLogger(__name__)
 
-LOADED_TABLES = (*RUNNING_IDS, "telemetry")
-
 _LOADING, _COMPLETE = "loading", "complete"
 
 
@@ -62,11 +58,9 @@ def load_stores(
     for season in seasons:
         progress.finish(str(season), _LOADING)
     wanted = replace(schedule, seasons=seasons).wanted(landed)
-    load = _Load(feed, wanted, SeasonBuilder(spark, root, seasons), with_telemetry, sample_step)
-    unmatched = load.write_tables()
-    orphans = rejects.without_session(feed, with_telemetry)
-    quarantine = SeasonBuilder(spark, root, [*seasons, rejects.NO_SEASON])
-    rejects.report(quarantine.write(QUARANTINE, unmatched.unionByName(orphans)))
+    feed = _feed_to_load(feed, with_telemetry)
+    writer = SeasonWriter(spark, root, [*seasons, rejects.NO_SEASON])
+    TableLoad(feed, wanted, writer, sample_step).run(rejects.without_session(feed))
     for season in seasons:
         progress.finish(str(season), _COMPLETE if usable.get(season) else None)
     return seasons
@@ -103,10 +97,8 @@ def add_sessions(
     if unfinished := [season for season in seasons if progress.outcome(str(season)) == _LOADING]:
         raise StoreError(f"Finish loading season {unfinished} under {root} before adding to it")
 
-    writer = SeasonExtender(spark, root, seasons, feed_ids)
-    unmatched = _Load(feed, wanted, writer, with_telemetry, sample_step, feed_ids).write_tables()
-    quarantine = writer.write(QUARANTINE, writer.admit(QUARANTINE, unmatched))
-    rejects.report(quarantine.where(F.col("feed_id").isin(list(feed_ids))))
+    writer = SessionWriter(spark, root, seasons, feed_ids)
+    TableLoad(_feed_to_load(feed, with_telemetry), wanted, writer, sample_step).run()
     for season in seasons:
         progress.finish(str(season), _COMPLETE)
 
@@ -123,113 +115,19 @@ def stored_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """The `row_count` of every table of every stored season, zeros included."""
-    counts = stored_rows(spark, root).groupBy("season").pivot("table_name", [*LOADED_TABLES]).count()
-    return counts.fillna(0).unpivot("season", LOADED_TABLES, "table_name", "row_count")
+    per_table = {table: f"count_if(table_name = '{table}')" for table in LOADED_TABLES}
+    counts = summarise(stored_rows(spark, root), ["season"], **per_table)
+    return counts.unpivot("season", LOADED_TABLES, "table_name", "row_count")
 
 
 def _season_progress(spark: SparkSession, root: str) -> Progress:
     return Progress(spark, f"{root}/_seasons")
 
 
-@dataclass(frozen=True)
-class _Load:
-    """Writes the eleven tables for some sessions. Children link to their parents as written."""
-
-    feed: Tables
-    wanted: DataFrame
-    writer: StoreWriter
-    with_telemetry: bool
-    sample_step: int
-    only_feed_ids: Sequence[int] | None = None
-
-    def write_tables(self) -> DataFrame:
-        """Write everything that fits and return the rejects."""
-        sessions = fetched(self.wanted)
-        (circuits, session_keys), drivers, teams = self._together(
-            partial(self._circuits_and_sessions, sessions),
-            partial(self._drivers, sessions),
-            partial(self._store, "teams", dimensions.teams(sessions)),
-        )
-        markers = dimensions.markers(sessions, circuits.drop("circuit_name"))
-        self._together(
-            partial(self._laps_and_telemetry, session_keys, drivers),
-            partial(self._results, sessions, session_keys, drivers, teams),
-            partial(self._weather, sessions, session_keys),
-            *(partial(self._markers, table, markers) for table in MARKER_KINDS),
-        )
-        return rejects.of_sessions(self.wanted, self._of_load(self.feed["feed_laps"]), drivers)
-
-    def _together(self, *steps: Callable) -> list:
-        return side_by_side(self.wanted.sparkSession, lambda step: step(), steps)
-
-    def _of_load(self, rows: DataFrame) -> DataFrame:
-        """Narrow a scan to the fetches at hand, when they are known by id."""
-        if self.only_feed_ids is None:
-            return rows
-        return rows.where(F.col("feed_id").isin(list(self.only_feed_ids)))
-
-    def _store(
-        self,
-        table: str,
-        rows: DataFrame,
-        keys: list[str] | None = None,
-        values: dict[str, str] | None = None,
-    ) -> DataFrame:
-        """Values are converted last, since their text is much wider than their landed form."""
-        own_id = [RUNNING_IDS[table].column] if table in RUNNING_IDS else []
-        admitted = self.writer.admit(table, rows)
-        columns = [*own_id, *(keys or rows.columns)]
-        return self.writer.write(table, facts.stored_form(admitted, columns, values or {}))
-
-    def _circuits_and_sessions(self, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
-        circuits = self._store("circuits", dimensions.circuits(sessions))
-        stored = self._store("race_sessions", facts.race_sessions(sessions, circuits))
-        return circuits, self._of_load(stored).select("feed_id", "season", "session_id")
-
-    def _drivers(self, sessions: DataFrame) -> DataFrame:
-        listed = dimensions.drivers(sessions)
-        stored = self._store("drivers", listed)
-        if self.only_feed_ids is None:
-            return stored
-        # A session added out of order may list a number that a later fetch has stored already.
-        car = ["season", "driver_number"]
-        both = lookup(stored, listed.selectExpr(*car, "feed_id AS listed_in"), car, "left")
-        return derive(both, feed_id="least(feed_id, listed_in)")
-
-    def _markers(self, table: str, markers: DataFrame) -> None:
-        of_kind = markers.where(f"marker_kind = '{MARKER_KINDS[table]}'")
-        self._store(table, of_kind.drop("marker_kind"))
-
-    def _results(
-        self, sessions: DataFrame, session_keys: DataFrame, drivers: DataFrame, teams: DataFrame
-    ) -> None:
-        rows = facts.accepted(facts.checked_entries(sessions, drivers))
-        rows = lookup(rows, teams.select("season", "team_name", "team_id"), ["season", "team_name"])
-        rows = lookup(rows, session_keys, ["feed_id", "season"])
-        keys = ["season", "driver.driver_id", "team_id", "session_id", "feed_id", "list_position"]
-        self._store("race_results", rows, keys, facts.RESULT_VALUES)
-
-    def _weather(self, sessions: DataFrame, session_keys: DataFrame) -> None:
-        rows = lookup(facts.readings(sessions), session_keys, ["feed_id", "season"])
-        keys = ["season", "session_id", "feed_id", "list_position"]
-        self._store("weather", rows, keys, facts.WEATHER_VALUES)
-
-    def _laps_and_telemetry(self, session_keys: DataFrame, drivers: DataFrame) -> None:
-        checked = facts.checked_laps(self._of_load(self.feed["feed_laps"]), session_keys, drivers)
-        keys = ["season", "session_id", "driver.driver_id", "driver_number", "feed_id", "row_id"]
-        laps = self._store("laps", facts.accepted(checked), keys, facts.LAP_VALUES)
-
-        if self.with_telemetry:
-            landed = self._of_load(self.feed["feed_telemetry"])
-        else:
-            landed = telemetry.no_samples(laps.sparkSession)
-        samples = telemetry.samples(landed, session_keys)
-        if self.sample_step > 1:
-            samples = telemetry.thin(samples, self.sample_step)
-        # A sample's own id is unique, which spares the largest table a renumbering.
-        linked = derive(
-            telemetry.link_to_laps(samples, self._of_load(laps), drivers, "lap_id"),
-            telemetry_id="sample_id",
-        )
-        keys = ["telemetry_id", "season", "lap_id", "feed_id"]
-        self._store("telemetry", linked, keys, telemetry.SAMPLE_VALUES)
+def _feed_to_load(feed: Tables, with_telemetry: bool) -> Tables:
+    """Without telemetry, the sample feed is not even opened."""
+    if with_telemetry:
+        return feed
+    spark = feed["feed_sessions"].sparkSession
+    no_samples = literal_frame(spark, [], ddl(FEED_TABLES["feed_telemetry"]))
+    return ChainMap({"feed_telemetry": no_samples}, feed)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stintworks.functions.feed_values import present
 from stintworks.operators.frames import summarise
 from stintworks.plans.load import dimensions, facts, loader, rejects, telemetry
-from stintworks.plans.load.ids import with_running_ids
+from stintworks.plans.load.ids import Numbering
 from stintworks.plans.load.schedule import ALL_RACES
 from stintworks.sources.store import Store
 from stintworks.sources.workspace import scratch_folder, written
@@ -18,12 +18,6 @@ def _open(spark: SparkSession, folder: str) -> tuple[Store, DataFrame]:
     return feed, ALL_RACES.loaded(feed["feed_sessions"])
 
 
-def _report_skipped(feed: Store, drivers: DataFrame, item_kind: str) -> None:
-    wanted = ALL_RACES.wanted(feed["feed_sessions"])
-    left_out = rejects.of_sessions(wanted, feed["feed_laps"], drivers)
-    rejects.report(left_out.where(f"item_kind = '{item_kind}'"))
-
-
 def load_seasons(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Load every season's races into stores and count the rows of each written table."""
     root = destination or scratch_folder(spark, "stores")
@@ -69,8 +63,8 @@ def load_schedule_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_circuits(spark: SparkSession, folder: str) -> DataFrame:
     """Each season's circuits, numbered by first visit."""
-    _, sessions = _open(spark, folder)
-    circuits = with_running_ids("circuits", dimensions.circuits(sessions))
+    feed, sessions = _open(spark, folder)
+    circuits = Numbering(feed).number("circuits", dimensions.circuits(sessions))
     return circuits.select("season", "circuit_name", "circuit_id", "rotation", "is_fallback")
 
 
@@ -85,8 +79,8 @@ def load_track_markers(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Each season's drivers, one per car number, numbered by first entry."""
-    _, sessions = _open(spark, folder)
-    return with_running_ids("drivers", dimensions.drivers(sessions)).select(
+    feed, sessions = _open(spark, folder)
+    return Numbering(feed).number("drivers", dimensions.drivers(sessions)).select(
         *("season", "driver_number", "driver_id", "driver_name", "broadcast_name"),
         *("abbrevation", "country", "first_name", "last_name"),
     )
@@ -94,16 +88,17 @@ def load_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Each season's teams, numbered by first entry."""
-    _, sessions = _open(spark, folder)
-    teams = with_running_ids("teams", dimensions.teams(sessions))
+    feed, sessions = _open(spark, folder)
+    teams = Numbering(feed).number("teams", dimensions.teams(sessions))
     return teams.select("season", "team_name", "team_id", "color")
 
 
 def load_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """One numbered session per loaded fetch, linked to its circuit."""
-    _, sessions = _open(spark, folder)
-    circuits = with_running_ids("circuits", dimensions.circuits(sessions))
-    return with_running_ids("race_sessions", facts.race_sessions(sessions, circuits)).select(
+    feed, sessions = _open(spark, folder)
+    numbering = Numbering(feed)
+    circuits = numbering.number("circuits", dimensions.circuits(sessions))
+    return numbering.number("race_sessions", facts.race_sessions(sessions, circuits)).select(
         *("feed_id", "season", "session_id"),
         *("event_name", "session_name", "session_date", "circuit_id"),
     )
@@ -111,12 +106,11 @@ def load_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_results(spark: SparkSession, folder: str) -> DataFrame:
     """The entries with a known driver and team as result facts; the others are logged."""
-    feed, sessions = _open(spark, folder)
-    drivers = dimensions.drivers(sessions)
-    _report_skipped(feed, drivers, "entry")
+    _, sessions = _open(spark, folder)
+    entries = facts.checked_entries(sessions, written(dimensions.drivers(sessions)))
+    rejects.report(rejects.of_entries(entries))
     keys = ["feed_id", "list_position", "season", "driver_number", "driver.driver_name", "team_name"]
-    entries = facts.accepted(facts.checked_entries(sessions, drivers))
-    return facts.stored_form(entries, keys, facts.RESULT_VALUES)
+    return facts.stored_form(facts.accepted(entries), keys, facts.RESULT_VALUES)
 
 
 def load_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,10 +123,10 @@ def load_weather(spark: SparkSession, folder: str) -> DataFrame:
 def load_laps(spark: SparkSession, folder: str) -> DataFrame:
     """The laps of known drivers as numbered lap facts; the others are logged."""
     feed, sessions = _open(spark, folder)
-    drivers = dimensions.drivers(sessions)
-    _report_skipped(feed, drivers, "lap")
+    drivers = written(dimensions.drivers(sessions))
+    rejects.report(rejects.of_laps(feed["feed_laps"], sessions, drivers))
     checked = facts.checked_laps(feed["feed_laps"], sessions.select("feed_id", "season"), drivers)
-    laps = with_running_ids("laps", facts.accepted(checked))
+    laps = Numbering(feed).number("laps", facts.accepted(checked))
     keys = ["row_id", "feed_id", "season", "lap_id", "driver_number"]
     return facts.stored_form(laps, keys, facts.LAP_VALUES)
 
@@ -158,7 +152,7 @@ def load_telemetry_thinned(spark: SparkSession, folder: str, step: int = 4) -> D
     feed, sessions = _open(spark, folder)
     keys = ["sample_id", *telemetry.SAMPLE_LAP]
     landed = feed["feed_telemetry"].select(*keys, "lap_offset_ms", "speed")
-    kept = telemetry.thin(telemetry.samples(landed, sessions), step)
+    kept = telemetry.thinned_samples(landed, sessions, step)
     return kept.selectExpr(*keys, "sample_index", "lap_offset_ms", f"{present('speed')} AS speed")
 
 

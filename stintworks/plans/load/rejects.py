@@ -20,26 +20,23 @@ def of_sessions(wanted: DataFrame, feed_laps: DataFrame, drivers: DataFrame) ->
     """The failed fetches among the wanted sessions, and the others' unmatched entries and laps."""
     sessions = fetched(wanted)
     failed = wanted.where("fetch_error IS NOT NULL").selectExpr("*", "'fetch_failed' AS reason")
-    entries = facts.checked_entries(sessions, drivers)
-    laps = facts.checked_laps(
-        feed_laps.select("row_id", "feed_id", "driver_number"),
-        sessions.select("feed_id", "season"),
-        drivers,
-    )
-    return union_all(
-        [
-            _items(failed, "session", "0"),
-            _items(facts.rejected(entries), "entry", "list_position"),
-            _items(facts.rejected(laps), "lap", "row_id"),
-        ]
-    )
+    entries = of_entries(facts.checked_entries(sessions, drivers))
+    return union_all([_items(failed, "session", "0"), entries, of_laps(feed_laps, sessions, drivers)])
+
+
+def of_entries(checked_entries: DataFrame) -> DataFrame:
+    return _items(facts.rejected(checked_entries), "entry", "list_position")
+
+
+def of_laps(feed_laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+    cars = feed_laps.select("row_id", "feed_id", "driver_number")
+    checked = facts.checked_laps(cars, sessions.select("feed_id", "season"), drivers)
+    return _items(facts.rejected(checked), "lap", "row_id")
 
 
-def without_session(feed: Tables, telemetry: bool = True) -> DataFrame:
+def without_session(feed: Tables) -> DataFrame:
     """The laps and samples whose session never landed."""
-    frames = {"lap": ("feed_laps", "row_id")}
-    if telemetry:
-        frames["sample"] = ("feed_telemetry", "sample_id")
+    frames = {"lap": ("feed_laps", "row_id"), "sample": ("feed_telemetry", "sample_id")}
     verdict = (f"{NO_SEASON} AS season", "'no_session' AS reason")
     items = union_all(
         _items(feed[table].selectExpr("*", *verdict), kind, id_column)

@@ -1,13 +1,12 @@
 """Car samples: each once, optionally thinned, and linked to their laps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stintworks.errors import RequestError
 from stintworks.functions.feed_values import car_number, cut, iso_text, present
-from stintworks.operators.frames import derive, literal_frame, summarise
+from stintworks.operators.frames import derive, summarise
 from stintworks.operators.joins import lookup
 from stintworks.operators.running import id_blocks, number_rows
-from stintworks.sources.schemas import FEED_TABLES, ddl
 
 SAMPLE_VALUES = {
     "driver_ahead": car_number("driver_ahead"),
@@ -36,28 +35,22 @@ def samples(feed_telemetry: DataFrame, sessions: DataFrame) -> DataFrame:
     return derive(landed, lap_number=cut("lap_number")).distinct()
 
 
-def no_samples(spark: SparkSession) -> DataFrame:
-    """An empty sample feed, for loads that leave telemetry out."""
-    return literal_frame(spark, [], ddl(FEED_TABLES["feed_telemetry"]))
-
-
 def check_step(step: int) -> None:
     if step < 1:
         raise RequestError(f"The sampling step must be at least 1, not {step}")
 
 
-def thin(lap_samples: DataFrame, step: int) -> DataFrame:
-    """Every `step`-th sample of each lap by `sample_id`, with its `sample_index` from 0."""
+def thinned_samples(feed_telemetry: DataFrame, sessions: DataFrame, step: int) -> DataFrame:
+    """Every `step`-th of each lap's `samples` by `sample_id`, with its `sample_index` from 0."""
     check_step(step)
     numbered = number_rows(
-        derive(lap_samples, lap=f"struct({', '.join(SAMPLE_LAP)})"),
+        samples(feed_telemetry, sessions),
         "sample_index",
-        group=["lap"],
+        group=SAMPLE_LAP,
         order=["sample_id"],
-        blocks=id_blocks("sample_id"),
+        blocks=id_blocks(feed_telemetry, "sample_id"),
     )
-    indexed = derive(numbered.drop("lap"), sample_index="sample_index - 1")
-    return indexed.where(f"sample_index % {step} = 0")
+    return derive(numbered, sample_index="sample_index - 1").where(f"sample_index % {step} = 0")
 
 
 def link_to_laps(lap_samples: DataFrame, laps: DataFrame, drivers: DataFrame, lap_id: str) -> DataFrame:

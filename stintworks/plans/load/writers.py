@@ -4,16 +4,15 @@ Every table is a folder with one partition per season, `<root>/<table>/season=<y
 """
 
 from collections.abc import Sequence
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintworks.operators.frames import derive, summarise
 from stintworks.operators.joins import lookup
-from stintworks.plans.load.ids import RUNNING_IDS, with_running_ids
 from stintworks.sources.files import Files
 from stintworks.sources.schemas import MARKER_KINDS
+from stintworks.sources.workspace import written
 
 QUARANTINE = "quarantine/rejects"
 
@@ -30,41 +29,57 @@ _ROW_IDENTITY = {
 }
 
 
-class StoreWriter(Protocol):
-    def admit(self, table: str, rows: DataFrame) -> DataFrame:
-        """The rows that still have to be stored, with running ids if the table has them."""
-
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store admitted rows and return all that the table holds for the seasons at hand."""
-
-
-class SeasonBuilder:
+class SeasonWriter:
     """Writes whole seasons, in place of whatever was stored for them."""
 
     def __init__(self, spark: SparkSession, root: str, seasons: Sequence[int]):
+        self._spark = spark
         self._files = Files(spark)
         self._root = root
         self._seasons = list(seasons)
 
-    def admit(self, table: str, rows: DataFrame) -> DataFrame:
-        return with_running_ids(table, rows) if table in RUNNING_IDS else rows
+    def in_scope(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `feed_id` may belong to this load."""
+        return rows
+
+    def unseen(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows that still have to be stored."""
+        return rows
+
+    def after_stored_ids(self, table: str, rows: DataFrame, id_column: str) -> DataFrame:
+        """Move ids that count from 1 past those that stay stored."""
+        return rows
+
+    def known_drivers(self, stored: DataFrame, listed: DataFrame) -> DataFrame:
+        """The stored drivers, with the first `feed_id` that lists each."""
+        return stored
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
-        folder = f"{self._root}/{table}"
-        unwritten = []
+        """Store rows, and return all that the table then holds for the seasons at hand."""
+        appended = []
         for season in self._seasons:
-            partition = f"{folder}/season={season}"
+            partition = f"{self._root}/{table}/season={season}"
             if self._files.exists(partition):
                 # Replaced by name: a dynamic overwrite would keep it if the season has no rows now.
                 of_season = rows.where(f"season = {season}").drop("season")
                 of_season.write.mode("overwrite").parquet(partition)
             else:
-                unwritten.append(season)
-        _append(rows.where(F.col("season").isin(unwritten)), folder)
-        return _stored_like(rows, folder, self._seasons)
+                appended.append(season)
+        if appended != self._seasons:
+            rows = rows.where(F.col("season").isin(appended))
+        return self._append(table, rows)
+
+    def _append(self, table: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("append").partitionBy("season").parquet(f"{self._root}/{table}")
+        return self._stored(table, like=rows)
+
+    def _stored(self, table: str, like: DataFrame) -> DataFrame:
+        folders = filter(self._files.exists, [f"{self._root}/{table}"])
+        stored = self._spark.read.schema(like.schema).parquet(*folders)
+        return stored.where(F.col("season").isin(self._seasons))
 
 
-class SeasonExtender:
+class SessionWriter(SeasonWriter):
     """Adds the rows of some fetches that are not stored yet, under ids after the stored ones.
 
     Each table is checked on its own, so an addition that stopped halfway can simply be repeated.
@@ -73,39 +88,30 @@ class SeasonExtender:
     def __init__(
         self, spark: SparkSession, root: str, seasons: Sequence[int], feed_ids: Sequence[int]
     ):
-        self._files = Files(spark)
-        self._root = root
-        self._seasons = list(seasons)
-        self._feed_ids = list(feed_ids)
+        super().__init__(spark, root, seasons)
+        self._is_added = F.col("feed_id").isin(list(feed_ids))
 
-    def admit(self, table: str, rows: DataFrame) -> DataFrame:
-        folder = f"{self._root}/{table}"
-        if not self._files.exists(folder):
-            return with_running_ids(table, rows) if table in RUNNING_IDS else rows
+    def in_scope(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_added)
+
+    def unseen(self, table: str, rows: DataFrame) -> DataFrame:
         identity = ["season", *_ROW_IDENTITY[table]]
-        stored = _stored_like(rows.select(*identity), folder, self._seasons)
+        stored = self._stored(table, like=rows.select(*identity))
         if "feed_id" in identity:
-            stored = stored.where(F.col("feed_id").isin(self._feed_ids))
-        unseen = lookup(rows, stored, identity, "left_anti").select(*rows.columns)
-        return self._number_after_stored(table, unseen) if table in RUNNING_IDS else unseen
+            stored = self.in_scope(stored)
+        return lookup(rows, stored, identity, "left_anti")
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        _append(rows, f"{self._root}/{table}")
-        return _stored_like(rows, f"{self._root}/{table}", self._seasons)
+    def after_stored_ids(self, table: str, rows: DataFrame, id_column: str) -> DataFrame:
+        ids = self._stored(table, like=rows.select("season", id_column))
+        tops = summarise(ids, ["season"], top_id=f"max({id_column})")
+        shifted = {id_column: f"{id_column} + coalesce(top_id, 0)"}
+        return derive(lookup(rows, tops, ["season"], "left"), **shifted)
 
-    def _number_after_stored(self, table: str, rows: DataFrame) -> DataFrame:
-        numbered, column = with_running_ids(table, rows), RUNNING_IDS[table].column
-        ids = _stored_like(numbered.select("season", column), f"{self._root}/{table}", self._seasons)
-        tops = summarise(ids, ["season"], top_id=f"max({column})")
-        shifted = lookup(numbered, tops, ["season"], "left")
-        return derive(shifted, **{column: f"{column} + coalesce(top_id, 0)"}).drop("top_id")
+    def known_drivers(self, stored: DataFrame, listed: DataFrame) -> DataFrame:
+        # A session added out of order may list a number that a later fetch has stored already.
+        car = ["season", "driver_number"]
+        both = lookup(stored, listed.selectExpr(*car, "feed_id AS listed_in"), car, "left")
+        return written(derive(both, feed_id="least(feed_id, listed_in)"))
 
-
-def _append(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").partitionBy("season").parquet(folder)
-
-
-def _stored_like(rows: DataFrame, folder: str, seasons: list[int]) -> DataFrame:
-    """The stored rows of some seasons, in the columns of `rows`."""
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return stored.where(F.col("season").isin(seasons))
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        return self._append(table, rows)

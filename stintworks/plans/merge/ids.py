@@ -7,6 +7,7 @@ possible and never leaves large gaps, at the price of an id map that links must
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from stintworks.operators.frames import derive, summarise, union_all
 from stintworks.operators.running import id_blocks, number_rows
 from stintworks.plans.merge.spec import SOURCE, Schema
 from stintworks.sources.store import Tables
-from stintworks.sources.workspace import checkpointed
+from stintworks.sources.workspace import written
 
 MAX_ID = 2**63 - 1
 
@@ -88,8 +89,9 @@ def keep_free_ids(claims: DataFrame) -> DataFrame:
     row is renumbered exactly if an earlier source has its id or the id lies in such a range. Only
     the lengths of the ranges depend on each other, and each takes a count or two.
     """
+    rank_ids = partial(number_rows, name="rank", order=["old_id"], blocks=id_blocks(claims, "old_id"))
     firsts = derive(claims, is_first=f"{SOURCE} = min({SOURCE}) OVER (PARTITION BY old_id)")
-    ranked = checkpointed(_rank_ids(firsts, "is_first"))
+    ranked = written(rank_ids(firsts, group=[SOURCE, "is_first"]))
     sources = summarise(
         ranked,
         [SOURCE],
@@ -111,16 +113,11 @@ def keep_free_ids(claims: DataFrame) -> DataFrame:
         top = top + moved if highest_first is None else max(top + moved, highest_first)
 
     decided = derive(ranked.drop("rank"), moves=f"NOT is_first OR {' OR '.join(ranges)}")
-    return _rank_ids(decided, "moves").selectExpr(
+    return rank_ids(decided, group=[SOURCE, "moves"]).selectExpr(
         SOURCE, "old_id", f"IF(moves, {per_source(starts)} + rank, old_id) AS new_id"
     )
 
 
-def _rank_ids(rows: DataFrame, flag: str) -> DataFrame:
-    group = [SOURCE, flag]
-    return number_rows(rows, "rank", group=group, order=["old_id"], blocks=id_blocks("old_id"))
-
-
 def _count_renumbered(firsts: DataFrame, repeats: int, top: int, in_ranges: str) -> int:
     """How many rows of a source move, given its ranked ids that no earlier source has."""
     overrun, below, above = summarise(

@@ -9,7 +9,7 @@ from stintworks.plans.merge.ids import Shifts, keep_free_ids, per_source
 from stintworks.plans.merge.spec import SOURCE, Schema, TableSpec, check_schema
 from stintworks.session import side_by_side
 from stintworks.sources.store import Tables
-from stintworks.sources.workspace import checkpointed
+from stintworks.sources.workspace import written
 
 ORDER = "_order"
 
@@ -62,30 +62,32 @@ class TableMerge:
         return derive(rows, **{table.id_column: "_new_id"}).select(*columns).drop(SOURCE)
 
     def _assign_ids(self, table: TableSpec) -> None:
+        own = [SOURCE, *table.id_scope, f"{table.id_column} AS old_id"]
         if table.match_on:
             matched = match_rows(self._repointed(table), table, only_if="_links_hold")
-            rows = self._matched[table.name] = checkpointed(matched)
+            self._matched[table.name] = written(matched)
+            claims = self._matched[table.name].selectExpr(
+                f"{KEPT}.{SOURCE}",
+                f"{KEPT}.{table.id_column} AS old_id",
+                f"struct({', '.join(own)}, {KEPT} <> {ORDER} AS joined) AS claimant",
+            )
+            ids = self._numbered(claims, table).selectExpr("claimant.*", "new_id")
         else:
-            rows = derive(self._tables[table.name], **{ORDER: table.order, KEPT: table.order})
-
-        kept = rows.selectExpr(
-            f"{KEPT}.{SOURCE}",
-            f"{KEPT}.{table.id_column} AS old_id",
-            f"{KEPT} <> {ORDER} AS joined" if table.match_on else "false AS joined",
-            ORDER,
-        )
-        claim = [SOURCE, "old_id"]
+            claims = self._tables[table.name].selectExpr(*own)
+            ids = derive(self._numbered(claims, table), joined="false")
+        outcome = "IF(joined, 'matched', IF(new_id = old_id, 'kept', 'renumbered'))"
+        ids = derive(ids, outcome=outcome).drop("joined")
+        # Written, a map is computed once, and Spark knows its size before it shuffles the children.
+        self._id_maps[table.name] = ids if self._shifts else written(ids)
+
+    def _numbered(self, claims: DataFrame, table: TableSpec) -> DataFrame:
+        """Add the `new_id` that goes with each row's `SOURCE` and `old_id`."""
         if self._shifts:
-            numbered = derive(kept, new_id=self._shifted("old_id", table.name))
-        else:
-            numbered = lookup(kept, keep_free_ids(kept.select(*claim).distinct()), claim)
-        self._id_maps[table.name] = numbered.selectExpr(
-            *(f"{ORDER}.{column}" for column in (SOURCE, *table.id_scope)),
-            f"{ORDER}.{table.id_column} AS old_id",
-            "new_id",
-            """CASE WHEN joined THEN 'matched' WHEN new_id = old_id THEN 'kept'
-                ELSE 'renumbered' END AS outcome""",
-        )
+            return derive(claims, new_id=self._shifted("old_id", table.name))
+        claim = [SOURCE, "old_id"]
+        if claims.columns == claim:
+            return keep_free_ids(claims)
+        return lookup(claims, keep_free_ids(claims.select(*claim).distinct()), claim)
 
     def _repointed(self, table: TableSpec) -> DataFrame:
         """The rows with new link values. For matched tables, `_links_hold` tells if none broke."""

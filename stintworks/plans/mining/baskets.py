@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from stintworks.functions.stored_text import integer
 from stintworks.operators.frames import summarise
-from stintworks.operators.itemsets import sorted_items
+from stintworks.operators.itemsets import item_list
 from stintworks.operators.joins import lookup
 from stintworks.plans.cubes import layer
 from stintworks.plans.cubes.slicing import Slice, slice_appearances, with_dimension
@@ -54,7 +54,7 @@ def lap_baskets(tables: Tables) -> DataFrame:
     """Every basket, with its lap, its result and its sorted `basket_items`."""
     baskets = lookup(_lap_conditions(tables), _outcomes(tables), ENTRY_KEY, "left")
     return baskets.selectExpr(
-        "season", "lap_id", "result_id", f"{sorted_items(ATTRIBUTES)} AS basket_items"
+        "season", "lap_id", "result_id", f"{item_list(ATTRIBUTES)} AS basket_items"
     )
 
 

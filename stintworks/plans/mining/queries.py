@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.operators.itemsets import sorted_items
+from stintworks.operators.itemsets import item_list, item_text
 from stintworks.plans.cubes.slicing import FOLLOWED_TEAMS, Slice
 from stintworks.plans.mining import baskets, rules
 from stintworks.plans.mining.rules import MinedRules, mine_rules
@@ -28,8 +28,8 @@ def lap_baskets(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_lap_itemsets(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
     """Every combination of lap conditions that reaches `min_support`, with its exact support."""
     return rules.mine_itemsets(Store(spark, folder), min_support).selectExpr(
-        f"{rules.items_text()} AS itemset",
-        f"size({sorted_items(baskets.ATTRIBUTES)}) AS item_count",
+        f"{item_text(baskets.ATTRIBUTES)} AS itemset",
+        f"size({item_list(baskets.ATTRIBUTES)}) AS item_count",
         "basket_count",
         "basket_count / all_baskets AS support",
     )

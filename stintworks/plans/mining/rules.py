@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stintworks.errors import RequestError
 from stintworks.functions.ratios import rounded_ratio, wide
-from stintworks.operators.itemsets import association_rules, frequent_itemsets, sorted_items
+from stintworks.operators.itemsets import association_rules, frequent_itemsets, item_text
 from stintworks.plans.cubes.slicing import DIMENSION_COLUMNS, Slice
 from stintworks.plans.mining.baskets import ATTRIBUTES, BASKET_WEIGHT, weighted_baskets
 from stintworks.sources.store import Tables
@@ -43,8 +43,8 @@ class MinedRules:
         left, right = wide("antecedent_count"), wide("consequent_count")
         ratios = self.targeted_rules.selectExpr(
             *self.groups,
-            f"{items_text('antecedent')} AS antecedents",
-            f"{items_text('consequent')} AS consequents",
+            f"{item_text(ATTRIBUTES, 'antecedent')} AS antecedents",
+            f"{item_text(ATTRIBUTES, 'consequent')} AS consequents",
             "basket_count",
             f"{rounded_ratio(count, total)} AS support",
             f"{rounded_ratio(count, left)} AS confidence",
@@ -64,14 +64,9 @@ class MinedRules:
         return "no_rules" if self.all_rules.isEmpty() else "no_target_rules"
 
 
-def items_text(itemset: str | None = None) -> str:
-    """SQL for the items of a row, or of its struct column `itemset`, sorted and joined by ', '."""
-    return f"array_join({sorted_items(ATTRIBUTES, itemset)}, ', ')"
-
-
 def leads_to(target: str) -> Column:
     """Whether the text of a rule's consequents contains `target`, literally."""
-    return F.expr(items_text("consequent")).contains(target)
+    return F.expr(item_text(ATTRIBUTES, "consequent")).contains(target)
 
 
 def mine_itemsets(

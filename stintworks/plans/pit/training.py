@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stintworks.functions.stored_text import integer, iso_seconds, number
 from stintworks.operators.as_of import join_latest
-from stintworks.operators.frames import derive, literal_frame, summarise, union_all
+from stintworks.operators.frames import computed_once, derive, literal_frame, summarise, union_all
 from stintworks.operators.joins import fan_out, lookup
 from stintworks.plans.cubes import layer
 from stintworks.sources.schemas import ENTRY_KEY, SESSION_KEY
@@ -122,7 +122,8 @@ def _laps(tables: Tables, *more: str) -> DataFrame:
         "INT(pit_in_time IS NOT NULL) AS pitted",
         *more,
     )
-    return laps.dropna(subset=["tyre_life", "lap_position"])
+    required = ["tyre_life", "lap_position"]
+    return computed_once(laps, *required).dropna(subset=required)
 
 
 def _finishers(tables: Tables) -> DataFrame:

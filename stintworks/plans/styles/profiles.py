@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stintworks.operators.frames import derive, summarise
+from stintworks.operators.frames import computed_once, derive, summarise
 from stintworks.operators.joins import lookup
 from stintworks.plans.cubes import layer
 from stintworks.plans.cubes.slicing import Slice, slice_appearances
@@ -55,12 +55,8 @@ def profile_totals(
     Samples are totalled per lap before they meet the laps, so a hot lap is one row in that join.
     """
     cases = " ".join(f"WHEN {SEGMENTS[name].condition} THEN '{name}'" for name in segments)
-    samples = layer.fact_telemetry(tables)
-    if len(segments) == 1:
-        samples = samples.where(SEGMENTS[segments[0]].condition)
-        samples = derive(samples, segment_name=f"'{segments[0]}'")
-    else:
-        samples = derive(samples, segment_name=f"CASE {cases} END").where("segment_name IS NOT NULL")
+    samples = computed_once(layer.fact_telemetry(tables), "speed", "throttle_pct")
+    samples = derive(samples, segment_name=f"CASE {cases} END").where("segment_name IS NOT NULL")
     per_lap = summarise(samples, [*LAP_KEY, "segment_name"], **_SAMPLE_TOTALS)
     laps = slice_appearances(layer.lap_context(tables), tables, where)
     if "circuit_name" in by:
