@@ -14,6 +14,7 @@ from stintworks.plans.load import rejects, telemetry
 from stintworks.plans.load.schedule import ALL_RACES, Schedule
 from stintworks.plans.load.tables import LOADED_TABLES, TableLoad
 from stintworks.plans.load.writers import QUARANTINE, SeasonWriter, SessionWriter
+from stintworks.session import side_by_side
 from stintworks.sources.files import Files
 from stintworks.sources.progress import Progress
 from stintworks.sources.schemas import FEED_TABLES, ddl
@@ -105,12 +106,12 @@ def add_sessions(
 
 def stored_rows(spark: SparkSession, root: str) -> DataFrame:
     """`table_name`, `season` and the introducing `feed_id` of every row stored under `root`."""
-    return union_all(
-        spark.read.schema("season int, feed_id bigint")
-        .parquet(f"{root}/{table}")
-        .selectExpr(f"'{table}' AS table_name", "season", "feed_id")
-        for table in LOADED_TABLES
-    )
+
+    def origins(table: str) -> DataFrame:
+        rows = spark.read.schema("season int, feed_id bigint").parquet(f"{root}/{table}")
+        return rows.selectExpr(f"'{table}' AS table_name", "season", "feed_id")
+
+    return union_all(side_by_side(spark, origins, LOADED_TABLES))
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:

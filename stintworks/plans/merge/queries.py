@@ -13,6 +13,7 @@ from stintworks.plans.merge import spec
 from stintworks.plans.merge.spec import RACING_SCHEMA, SOURCE, Schema, TableSpec, seasons_as_sources
 from stintworks.plans.merge.tables import ORDER, TableMerge, match_rows
 from stintworks.plans.merge.warehouse import Warehouse, merge_stores
+from stintworks.session import side_by_side
 from stintworks.sources.files import literal_pattern
 from stintworks.sources.schemas import CIRCUIT_KEY, NEWEST_SEASON
 from stintworks.sources.store import Store
@@ -108,10 +109,10 @@ def merge_id_map(spark: SparkSession, folder: str, destination: str | None = Non
     tables = {name: seasons_as_sources(store[name]) for name in parents}
     merge = TableMerge(spec.subset(RACING_SCHEMA, *parents), tables)
     id_map = union_all(
-        merge.id_map(name).selectExpr(
+        ids.selectExpr(
             f"'{name}' AS table_name", f"INT({SOURCE}) AS season", "old_id", "new_id", "outcome"
         )
-        for name in parents
+        for name, ids in zip(parents, side_by_side(spark, merge.id_map, parents))
     )
     return written(id_map, destination)
 

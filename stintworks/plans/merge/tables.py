@@ -1,5 +1,8 @@
 """Merge stacked tables: match rows by natural key, give them new ids and repoint their links."""
 
+from threading import Lock
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from stintworks.operators.frames import derive
@@ -7,7 +10,6 @@ from stintworks.operators.joins import lookup
 from stintworks.operators.matching import KEPT, collapse, match_to_kept
 from stintworks.plans.merge.ids import Shifts, keep_free_ids, per_source
 from stintworks.plans.merge.spec import SOURCE, Schema, TableSpec, check_schema
-from stintworks.session import side_by_side
 from stintworks.sources.store import Tables
 from stintworks.sources.workspace import written
 
@@ -20,12 +22,19 @@ def match_rows(rows: DataFrame, table: TableSpec, only_if: str = "true") -> Data
     return match_to_kept(derive(rows, **{ORDER: table.order}), ORDER, keys)
 
 
+class _Identities(NamedTuple):
+    matched_rows: DataFrame | None
+    id_map: DataFrame
+
+
 class TableMerge:
     """The merge of `tables`, whose rows carry their `SOURCE`.
 
     With `shifts`, ids are shifted and a broken link points to an id that no row has. Without,
     rows keep their ids where these are free and a broken link becomes null. Either way, no child
     ends up with another source's parent.
+
+    A table's ids are worked out when first needed, and tables may be asked for from several threads.
     """
 
     def __init__(self, schema: Schema, tables: Tables, shifts: Shifts | None = None):
@@ -33,26 +42,19 @@ class TableMerge:
         self._specs = {table.name: table for table in schema}
         self._tables = tables
         self._shifts = shifts
-        self._matched: dict[str, DataFrame] = {}
-        self._id_maps: dict[str, DataFrame] = {}
-
-        spark = tables[schema[0].name].sparkSession
-        independent = [table for table in schema if not table.matches_through_links]
-        side_by_side(spark, self._assign_ids, independent)
-        for table in schema:
-            if table.matches_through_links:
-                self._assign_ids(table)
+        self._locks = {name: Lock() for name in self._specs}
+        self._identities: dict[str, _Identities] = {}
 
     def id_map(self, name: str) -> DataFrame:
         """Every row's `SOURCE`, `old_id`, `new_id` and `outcome`: matched, kept or renumbered."""
-        return self._id_maps[name]
+        return self._identities_of(name).id_map
 
     def merged(self, name: str) -> DataFrame:
         """The table's warehouse rows. A joining row fills only the nulls of the row it joins."""
         table = self._specs[name]
         columns = self._tables[name].columns
         if table.match_on:
-            rows = collapse(self._matched[name], ORDER, columns)
+            rows = collapse(self._identities_of(name).matched_rows, ORDER, columns)
         else:
             rows = self._repointed(table)
         if self._shifts:
@@ -61,24 +63,29 @@ class TableMerge:
             rows = self._with_new_id(rows, table.id_column, table)
         return derive(rows, **{table.id_column: "_new_id"}).select(*columns).drop(SOURCE)
 
-    def _assign_ids(self, table: TableSpec) -> None:
+    def _identities_of(self, name: str) -> _Identities:
+        with self._locks[name]:
+            if name not in self._identities:
+                self._identities[name] = self._identify(self._specs[name])
+            return self._identities[name]
+
+    def _identify(self, table: TableSpec) -> _Identities:
+        """Results are written, so that Spark knows their size before it shuffles any child."""
         own = [SOURCE, *table.id_scope, f"{table.id_column} AS old_id"]
         if table.match_on:
-            matched = match_rows(self._repointed(table), table, only_if="_links_hold")
-            self._matched[table.name] = written(matched)
-            claims = self._matched[table.name].selectExpr(
+            matched = written(match_rows(self._repointed(table), table, only_if="_links_hold"))
+            claims = matched.selectExpr(
                 f"{KEPT}.{SOURCE}",
                 f"{KEPT}.{table.id_column} AS old_id",
                 f"struct({', '.join(own)}, {KEPT} <> {ORDER} AS joined) AS claimant",
             )
             ids = self._numbered(claims, table).selectExpr("claimant.*", "new_id")
         else:
-            claims = self._tables[table.name].selectExpr(*own)
+            matched, claims = None, self._tables[table.name].selectExpr(*own)
             ids = derive(self._numbered(claims, table), joined="false")
         outcome = "IF(joined, 'matched', IF(new_id = old_id, 'kept', 'renumbered'))"
         ids = derive(ids, outcome=outcome).drop("joined")
-        # Written, a map is computed once, and Spark knows its size before it shuffles the children.
-        self._id_maps[table.name] = ids if self._shifts else written(ids)
+        return _Identities(matched, ids if self._shifts else written(ids))
 
     def _numbered(self, claims: DataFrame, table: TableSpec) -> DataFrame:
         """Add the `new_id` that goes with each row's `SOURCE` and `old_id`."""
