@@ -15,6 +15,7 @@ from stintworks.operators.frames import literal_frame
 from stintworks.plans.audit.sessions import audit_store, audit_stores
 from stintworks.plans.chain.queries import feed_to_standings
 from stintworks.plans.cubes.cube import AGGREGATES, CUBES, cube_report, podium_report
+from stintworks.plans.cubes.layer import register_layer
 from stintworks.plans.cubes.slicing import DIMENSION_COLUMNS, RACE_DIMENSIONS, Slice
 from stintworks.plans.load import loader
 from stintworks.plans.load.schedule import ALL_RACES, Schedule
@@ -127,6 +128,12 @@ def _audit_all(spark: SparkSession, options: Namespace) -> bool:
     return not audit.unreadable and audit.seasons.where("NOT all_passed").isEmpty()
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL statement over a store's tables, dimensions and typed facts."""
+    register_layer(spark, options.store, with_tables=True)
+    _deliver(spark.sql(options.statement), options)
+
+
 def _cube(spark: SparkSession, options: Namespace) -> None:
     """Rank the groups of a cube by a measure."""
     report = cube_report(
@@ -208,11 +215,11 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--output", help="write the result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *folders: str) -> ArgumentParser:
+    def add(name: str, command: Command, *positionals: str) -> ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        for folder in folders:
-            options.add_argument(folder)
+        for positional in positionals:
+            options.add_argument(positional)
         return options
 
     _add_warehouse_commands(add)
@@ -254,6 +261,8 @@ def _add_warehouse_commands(add: Callable[..., ArgumentParser]) -> None:
 
 
 def _add_analysis_commands(add: Callable[..., ArgumentParser]) -> None:
+    add("sql", _sql, "store", "statement")
+
     cube, podiums = add("cube", _cube, "store"), add("podiums", _podiums, "store")
     cube.add_argument("--cube", choices=CUBES, default="results")
     cube.add_argument("--measure", help="by default the cube's first")

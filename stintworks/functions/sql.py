@@ -53,11 +53,10 @@ def iso_text(millis: str) -> str:
 
 
 def _seconds(text: str, pattern: str) -> str:
-    days, hours, minutes, seconds = (
-        f"TRY_CAST(regexp_extract({text}, '{pattern}', {group}) AS HUGEINT)" for group in range(1, 5)
-    )
-    micros = f"CAST(rpad(regexp_extract({text}, '{pattern}', 5), 6, '0') AS INTEGER)"
-    return f"(((({days} * 24 + {hours}) * 60 + {minutes}) * 60 + {seconds}) * 1000000 + {micros}) / 1e6"
+    *fields, fraction = (f"regexp_extract({text}, '{pattern}', {group})" for group in range(1, 6))
+    days, hours, minutes, seconds = (f"TRY_CAST({field} AS HUGEINT)" for field in fields)
+    whole = f"(({days} * 24 + {hours}) * 60 + {minutes}) * 60 + {seconds}"
+    return f"(({whole}) * 1000000 + CAST(rpad({fraction}, 6, '0') AS INTEGER)) / 1e6"
 
 
 def _days_and_time(millis: str) -> tuple[str, str]:

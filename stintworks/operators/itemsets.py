@@ -48,7 +48,10 @@ def frequent_itemsets(
     )
     itemsets = summarise(subsets, shape, basket_count="sum(basket_count)")
     sizes = summarise(distinct, by, all_baskets="sum(basket_count)")
-    sized = lookup(itemsets, sizes, by) if by else itemsets.withColumn("all_baskets", sizes.scalar())
+    if by:
+        sized = lookup(itemsets, sizes, by)
+    else:
+        sized = itemsets.withColumn("all_baskets", sizes.scalar())
     return sized.where(share_at_least("basket_count", "all_baskets", min_support))
 
 

@@ -1,16 +1,19 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast: Spark broadcasts a side only after checking its size, and
-shuffles otherwise.
+A side is only ever broadcast after its size has been checked, by Spark or by a count.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stintworks.operators.frames import summarise
+from stintworks.operators.frames import derive, summarise
+from stintworks.sources.workspace import written
 
 PARTNERS_PER_CHUNK = 64
+MAX_BROADCAST_ROWS = 1_000_000
+STREAM_SALTS = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,14 +21,35 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
     and nothing downstream relies on their partitioning. A side that was just aggregated or joined
-    on the same key would rule that out. Adding the key's hash as one more join column changes no
-    result, and gives the join a partitioning of its own.
+    on the same key would rule that out. Joining on a computed copy of a key column as well changes
+    no result, and gives the join a partitioning of its own.
     """
-    route = f"hash({', '.join(key)}) AS _route"
+    route = f"greatest({key[-1]}, {key[-1]}) AS _route"
     joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), [*key, "_route"], how)
     return joined.drop("_route")
 
 
+def stream_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """`lookup` in a table of a few fixed-width columns, for streams, which are never re-planned.
+
+    The table is computed once rather than in every batch. If it is too long to broadcast, rows are
+    salted by `row_id` and the table is repeated for every salt.
+    """
+    table = written(table)
+    if table.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(table), [*key], how)
+    salted = derive(rows, _salt=f"pmod(hash({row_id}), {STREAM_SALTS})")
+    repeated = derive(table, _salt=f"explode(sequence(0, {STREAM_SALTS - 1}))")
+    return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
 def fan_out(
     rows: DataFrame,
     partners: DataFrame,

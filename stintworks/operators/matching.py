@@ -51,7 +51,9 @@ def match_to_kept(
     return derive(matched, **{KEPT: f"coalesce({choices}, {order})"}).select(*rows.columns, KEPT)
 
 
-def collapse(matched: DataFrame, order: str, columns: Iterable[str], **aggregates: str) -> DataFrame:
+def collapse(
+    matched: DataFrame, order: str, columns: Iterable[str], **aggregates: str
+) -> DataFrame:
     """One row per kept row, where each column takes the first non-null value in order."""
     filled = {column: first_non_null(f"`{column}`", order) for column in columns}
     return summarise(matched, [KEPT], **filled, **aggregates).drop(KEPT)
@@ -74,9 +76,10 @@ def _settle_claims(candidates: DataFrame, claims: Sequence[str], rows_per_walk:
     This is greedy maximal matching in parallel passes (Blelloch, Fineman and Shun, 2012): keep
     rows that are certain to be kept, discard the rows that share a claim with them, and repeat.
     """
+    held = f"array_compact(array({', '.join(claims)})) AS held"
     settled = []
     for passes in count():
-        listed = candidates.selectExpr("owner", f"array_compact(array({', '.join(claims)})) AS held")
+        listed = candidates.selectExpr("owner", held)
         walk = passes >= PASSES_BEFORE_WALKING_CHAINS and passes % 2 == 1
         kept = _walk_earliest(listed, rows_per_walk) if walk else _earliest_on_every_claim(listed)
         settled.append(checkpointed(kept.selectExpr("explode(held) AS claim", "owner")))

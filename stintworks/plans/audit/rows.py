@@ -25,7 +25,8 @@ READ_COLUMNS = {
     },
     "weather": dict.fromkeys(("rainfall", "track_temp"), number),
     "laps": {
-        **dict.fromkeys(("lap_time", "sector1_time", "sector2_time", "sector3_time"), clock_seconds),
+        "lap_time": clock_seconds,
+        **dict.fromkeys(("sector1_time", "sector2_time", "sector3_time"), clock_seconds),
         **dict.fromkeys(("tyre_life", "lap_number", "lap_position"), integer),
         "personal_best": flag,
     },
@@ -38,38 +39,19 @@ READ_COLUMNS = {
 
 
 def broken_links(tables: Tables) -> DataFrame:
-    """Per link and season, the rows whose link is null or has no parent in that season.
-
-    Children are counted per link value first, so all links are checked in one join of distinct
-    values.
-    """
+    """Per link and season, the rows whose link is null or has no parent in that season."""
     targets = union_all(
-        tables[child].selectExpr(
-            f"'{child}' AS table_name",
-            f"'{link}' AS column_name",
-            f"'{parent}' AS parent",
-            "season",
-            f"{link} AS id",
-        )
+        _link_targets(tables, child, link, parent)
         for child, links in LINKS.items()
         for link, parent in links.items()
     )
-    parent_names = sorted({parent for links in LINKS.values() for parent in links.values()})
-    parents = union_all(
-        tables[parent].selectExpr(
-            f"'{parent}' AS parent", "season", f"{ID_COLUMNS[parent]} AS id", "true AS found"
-        )
-        for parent in parent_names
-    )
-    uses = summarise(targets, targets.columns, children="count(*)")
-    is_broken = "id IS NOT NULL AND found IS NULL"
     return summarise(
-        lookup(uses, parents, ["parent", "season", "id"], "left"),
+        targets,
         ["table_name", "column_name", "season"],
         row_count="sum(children)",
-        null_links="sum(IF(id IS NULL, children, 0))",
-        broken_links=f"sum(IF({is_broken}, children, 0))",
-        missing_parents=f"count_if({is_broken})",
+        null_links="sum(IF(is_null, children, 0))",
+        broken_links="sum(IF(is_broken, children, 0))",
+        missing_parents="count_if(is_broken)",
     )
 
 
@@ -91,6 +73,18 @@ def unreadable_values(tables: Tables) -> DataFrame:
     )
 
 
+def _link_targets(tables: Tables, child: str, link: str, parent: str) -> DataFrame:
+    """Each value of a link with its number of children, so that only distinct values are joined."""
+    key = ["season", link]
+    parents = tables[parent].selectExpr("season", f"{ID_COLUMNS[parent]} AS {link}", "1 AS found")
+    targets = summarise(tables[child], key, children="count(*)").join(parents, key, "left")
+    return targets.selectExpr(
+        *(f"'{child}' AS table_name", f"'{link}' AS column_name", "season", "children"),
+        f"{link} IS NULL AS is_null",
+        f"{link} IS NOT NULL AND found IS NULL AS is_broken",
+    )
+
+
 def _repeats(name: str, rows: DataFrame) -> DataFrame:
     parts = {f"part{index}": sql for index, sql in enumerate(REPEAT_KEYS[name])}
     key = ["season", *parts]
@@ -113,7 +107,8 @@ def _spellings(name: str, rows: DataFrame) -> DataFrame:
         *(f"IF({read(c)} IS NULL, {c}, NULL) AS {c}_misfit" for c, read in readers.items()),
     )
     cells = ", ".join(f"{index}, {c}_null, {c}_misfit" for index, c in enumerate(readers))
-    long = judged.selectExpr("season", f"stack({len(readers)}, {cells}) AS (position, is_null, misfit)")
+    stacked = f"stack({len(readers)}, {cells}) AS (position, is_null, misfit)"
+    long = judged.selectExpr("season", stacked)
     return summarise(long, long.columns, uses="count(*)").selectExpr(
         f"'{name}' AS table_name", f"array{tuple(readers)}[position] AS column_name", "*"
     )

@@ -13,7 +13,7 @@ from stintworks.session import side_by_side
 from stintworks.sources.files import literal_pattern
 from stintworks.sources.schemas import CIRCUIT_KEY, DRIVER_KEY, ENTRY_KEY, LAP_KEY, SESSION_KEY
 from stintworks.sources.store import READ_FAILURES, Store, Tables, failure_reason, find_stores
-from stintworks.sources.workspace import checkpointed, written
+from stintworks.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ class SessionAudit(NamedTuple):
 
 
 class StoresAudit(NamedTuple):
-    """One row per audited season and store, and the reason for every store that could not be audited."""
+    """One row per audited store and season, and why each other store could not be audited."""
 
     seasons: DataFrame
     unreadable: dict[str, str]
@@ -87,9 +87,11 @@ def session_statuses(tables: Tables) -> DataFrame:
         *(f"coalesce({figure}, 0) AS {figure}" for figure in figures.split()),
     )
     faults = [f"IF({condition}, '{fault}', NULL)" for fault, condition in _FAULTS.items()]
-    faults.append(f"IF(result_count > 0, {telemetry_fault('missing_telemetry', 'driver_count')}, NULL)")
+    gap = telemetry_fault("missing_telemetry", "driver_count")
+    faults.append(f"IF(result_count > 0, {gap}, NULL)")
     listed = derive(counted, faults=f"concat_ws(', ', {', '.join(faults)})")
-    return derive(listed, audit_status="IF(faults = '', 'OK', 'FAIL (' || faults || ')')").drop("faults")
+    status = "IF(faults = '', 'OK', 'FAIL (' || faults || ')')"
+    return derive(listed, audit_status=status).drop("faults")
 
 
 def missing_telemetry(tables: Tables) -> DataFrame:
@@ -108,19 +110,13 @@ def season_verdicts(statuses: DataFrame) -> DataFrame:
     return summarise(statuses, ["season"], **_SEASON_COUNTS, all_passed=passed)
 
 
-def audit_store(
-    spark: SparkSession, location: str, season: int | None = None, destination: str | None = None
-) -> SessionAudit:
-    """Audit a store, or one of its seasons, and write the statuses to `destination` if given.
-
-    Stops with a `StoreError` if a table cannot be opened.
-    """
+def audit_store(spark: SparkSession, location: str, season: int | None = None) -> SessionAudit:
+    """Audit a store or one of its seasons. A table that cannot be opened is a `StoreError`."""
     store = Store(spark, location, inspect=True)
-    tables = dict(zip(AUDITED_TABLES, side_by_side(spark, store.__getitem__, AUDITED_TABLES)))
+    tables = store.open_all(AUDITED_TABLES)
     if season is not None:
         tables = {name: rows.where(f"season = {int(season)}") for name, rows in tables.items()}
-    statuses = session_statuses(tables)
-    statuses = written(statuses, destination) if destination else checkpointed(statuses)
+    statuses = checkpointed(session_statuses(tables))
     failed, total = statuses.selectExpr("count_if(audit_status <> 'OK')", "count(*)").first()
     if failed:
         log.warning("%d of %d sessions of %s failed the audit", failed, total, store)
@@ -143,12 +139,11 @@ def audit_stores(spark: SparkSession, folder: str) -> StoresAudit:
 
     def verdicts(store: Store) -> list[DataFrame]:
         try:
-            side_by_side(spark, store.__getitem__, AUDITED_TABLES)
-            seasons = season_verdicts(session_statuses(store))
+            seasons = season_verdicts(session_statuses(store.open_all(AUDITED_TABLES)))
             return [checkpointed(seasons.withColumn("store", F.lit(store.root)))]
         except READ_FAILURES as error:
-            if len(seasons := store.by_season()) > 1:
-                return [verdict for season in seasons for verdict in verdicts(season)]
+            if len(parts := store.by_season()) > 1:
+                return [verdict for part in parts for verdict in verdicts(part)]
             unreadable[str(store)] = failure_reason(error)
             log.warning("Could not audit %s: %s", store, unreadable[str(store)])
             return []
@@ -156,7 +151,8 @@ def audit_stores(spark: SparkSession, folder: str) -> StoresAudit:
     audited = [verdict for found in side_by_side(spark, verdicts, stores) for verdict in found]
     if not audited:
         counts = ", ".join(f"{name} bigint" for name in _SEASON_COUNTS)
-        audited = [literal_frame(spark, [], f"season int, {counts}, all_passed boolean, store string")]
+        columns = f"season int, {counts}, all_passed boolean, store string"
+        audited = [literal_frame(spark, [], columns)]
     return StoresAudit(union_all(audited), unreadable)
 
 

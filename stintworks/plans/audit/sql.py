@@ -88,7 +88,8 @@ _VALUE_USES = " UNION ALL ".join(
         ({read(column)}) IS NOT NULL AS readable, count(*) AS uses FROM {table} GROUP BY ALL"""
     for table, read, columns in (
         ("race_results", number, "points"),
-        ("race_results", integer, "finish_position classified_position grid_position laps_completed"),
+        ("race_results", integer, "finish_position classified_position"),
+        ("race_results", integer, "grid_position laps_completed"),
         ("weather", number, "rainfall track_temp"),
         ("laps", clock_seconds, "lap_time sector1_time sector2_time sector3_time"),
         ("laps", integer, "tyre_life lap_number lap_position"),

@@ -10,7 +10,9 @@ from stintworks.plans.cubes.slicing import with_dimension
 from stintworks.sources.workspace import scratch_folder
 
 
-def feed_to_standings(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def feed_to_standings(
+    spark: SparkSession, folder: str, destination: str | None = None
+) -> DataFrame:
     """Take a landed feed to a published warehouse and read the yearly driver standings from it."""
     published = feed_to_warehouse(spark, folder, destination or scratch_folder(spark, "chain"))
     results = layer.typed_results(published, f"{integer('points')} AS whole_points")

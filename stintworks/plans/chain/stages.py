@@ -9,6 +9,7 @@ from stintworks.plans.merge.warehouse import Warehouse
 from stintworks.plans.publish.export import publish_folders
 from stintworks.sources.progress import Progress
 from stintworks.sources.store import Store
+from stintworks.sources.workspace import save_table
 
 
 def feed_to_warehouse(
@@ -18,12 +19,12 @@ def feed_to_warehouse(
 
     A rerun with the same `root` resumes at the first stage that has not finished.
     """
-    stores, warehouse, published = (f"{root}/{name}" for name in ("stores", "warehouse", "published"))
+    stores, warehouse, published = f"{root}/stores", f"{root}/warehouse", f"{root}/published"
     stages = {
         "load": lambda: load_stores(Store(spark, feed_folder), stores, schedule),
         "merge": lambda: Warehouse(spark, warehouse).merge([Store(spark, stores)]),
         "publish": lambda: publish_folders(Warehouse(spark, warehouse).tables(), published),
-        "audit": lambda: audit_store(spark, published, destination=f"{root}/audit"),
+        "audit": lambda: save_table(audit_store(spark, published).sessions, "audit", root),
     }
     progress = Progress(spark, f"{root}/_stages")
     for name, stage in stages.items():

@@ -164,6 +164,8 @@ def podium_report(
     return _ranked(report, order, groups, limit)
 
 
-def _ranked(report: DataFrame, order: list[Column], groups: list[str], limit: int | None) -> DataFrame:
+def _ranked(
+    report: DataFrame, order: list[Column], groups: list[str], limit: int | None
+) -> DataFrame:
     ranked = report.orderBy(*order, *map(F.asc_nulls_last, groups))
     return ranked if limit is None else ranked.limit(limit)

@@ -6,7 +6,9 @@ malformed value becomes null and never drops a row.
 
 import logging
 from collections.abc import Callable
+from operator import itemgetter
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.errors import StoreError
@@ -15,7 +17,7 @@ from stintworks.operators.frames import summarise
 from stintworks.operators.joins import lookup
 from stintworks.session import side_by_side
 from stintworks.sources.schemas import CIRCUIT_KEY, DRIVER_KEY, LAP_KEY, SESSION_KEY, TEAM_KEY
-from stintworks.sources.store import Store, Tables
+from stintworks.sources.store import Store, Tables, failure_reason
 
 log = logging.getLogger(__name__)
 
@@ -144,22 +146,26 @@ RELATIONS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def register_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def register_layer(
+    spark: SparkSession, root: str, with_tables: bool = False
+) -> dict[str, DataFrame]:
     """Offer the relations over the store at `root` as temporary views, and return them.
 
-    A relation whose table cannot be opened is reported and skipped; an absent root is an error.
+    `with_tables` adds the store's own tables under their names. A relation whose table cannot be
+    opened is reported and skipped; an absent root is an error.
     """
     store = Store(spark, root, inspect=True)
+    relations = RELATIONS | {table: itemgetter(table) for table in store if with_tables}
 
     def register(name: str) -> DataFrame | None:
         try:
-            relation = RELATIONS[name](store)
-        except StoreError as error:
-            log.warning("Skipped %s: %s", name, error)
+            relation = relations[name](store)
+        except (StoreError, AnalysisException) as error:
+            log.warning("Skipped %s: %s", name, failure_reason(error))
             spark.catalog.dropTempView(name)
             return None
         relation.createOrReplaceTempView(name)
         return spark.table(name)
 
-    views = dict(zip(RELATIONS, side_by_side(spark, register, RELATIONS)))
+    views = dict(zip(relations, side_by_side(spark, register, relations)))
     return {name: view for name, view in views.items() if view is not None}

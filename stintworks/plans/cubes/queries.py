@@ -12,7 +12,7 @@ from stintworks.plans.cubes.rollups import LapRollup, all_rollups
 from stintworks.plans.cubes.slicing import Slice
 from stintworks.sources.schemas import NEWEST_SEASON
 from stintworks.sources.store import Store
-from stintworks.sources.workspace import scratch_folder, written
+from stintworks.sources.workspace import save_table, scratch_folder
 
 # The values that a row of each relation needs to count as complete.
 _COMPLETE_WITH = {
@@ -155,21 +155,24 @@ def cube_results_all_rollups(
     spark: SparkSession, folder: str, destination: str | None = None
 ) -> DataFrame:
     """Write every roll-up and pivot of the results cube as a table."""
-    return written(all_rollups(Store(spark, folder), cube.RESULTS), destination)
+    rollups = all_rollups(Store(spark, folder), cube.RESULTS)
+    return save_table(rollups, "results_rollups", destination)
 
 
 def cube_laps_all_rollups(
     spark: SparkSession, folder: str, destination: str | None = None
 ) -> DataFrame:
     """Write every roll-up and pivot of the lap cube as a table."""
-    return written(all_rollups(Store(spark, folder), cube.LAPS), destination)
+    rollups = all_rollups(Store(spark, folder), cube.LAPS)
+    return save_table(rollups, "lap_rollups", destination)
 
 
 def cube_telemetry_all_rollups(
     spark: SparkSession, folder: str, destination: str | None = None
 ) -> DataFrame:
     """Write every roll-up and pivot of the telemetry cube as a table."""
-    return written(all_rollups(Store(spark, folder), cube.TELEMETRY), destination)
+    rollups = all_rollups(Store(spark, folder), cube.TELEMETRY)
+    return save_table(rollups, "telemetry_rollups", destination)
 
 
 def refresh_lap_cube(spark: SparkSession, folder: str, season: int = NEWEST_SEASON) -> DataFrame:

@@ -17,7 +17,8 @@ SELECT season, lap_id, driver_id, session_id, compound, fresh_tyre,
     {clock_seconds("lap_time")} AS lap_time_sec, {clock_seconds("sector1_time")} AS s1_time,
     {clock_seconds("sector2_time")} AS s2_time, {clock_seconds("sector3_time")} AS s3_time,
     {integer("tyre_life")} AS tyre_life, {flag("personal_best")} AS is_personal_best,
-    {integer("lap_number")} AS lap_number, {integer("lap_position")} AS current_position, pit_in_time
+    {integer("lap_number")} AS lap_number, {integer("lap_position")} AS current_position,
+    pit_in_time
 FROM laps
 """
 
@@ -56,7 +57,11 @@ RELATION_COMPLETENESS = " UNION ALL ".join(
         ("dim_circuits", "circuits", "rotation"),
         ("dim_sessions", "race_sessions", "session_name event_name session_date"),
         ("dim_weather", "weather", "air_temp track_temp rainfall"),
-        ("fact_race_results", f"({FACT_RACE_RESULTS})", "points_scored position_gain laps_completed"),
+        (
+            "fact_race_results",
+            f"({FACT_RACE_RESULTS})",
+            "points_scored position_gain laps_completed",
+        ),
         (
             "fact_laps",
             f"({FACT_LAPS})",
@@ -72,10 +77,12 @@ RELATION_COMPLETENESS = " UNION ALL ".join(
 )
 
 _DRIVER_AND_SESSION = """JOIN drivers USING (season, driver_id)
-    JOIN (SELECT *, year(session_date) AS session_year FROM race_sessions) USING (season, session_id)"""
+    JOIN (SELECT *, year(session_date) AS session_year FROM race_sessions)
+        USING (season, session_id)"""
 
 RESULTS_CUBE = f"""(SELECT * FROM (SELECT * EXCLUDE (circuit_id) FROM ({FACT_RACE_RESULTS}))
-    {_DRIVER_AND_SESSION} JOIN teams USING (season, team_id) JOIN circuits USING (season, circuit_id))"""
+    {_DRIVER_AND_SESSION} JOIN teams USING (season, team_id)
+    JOIN circuits USING (season, circuit_id))"""
 LAP_CUBE = f"(SELECT * FROM ({FACT_LAPS}) {_DRIVER_AND_SESSION})"
 TELEMETRY_CUBE = f"""(SELECT * FROM ({FACT_TELEMETRY})
     JOIN laps USING (season, lap_id) {_DRIVER_AND_SESSION})"""
@@ -89,7 +96,8 @@ def _top_groups(cube: str, groups: str, aggregate: str, measure: str, where: str
 def _top_podiums(groups: str, where: str = "true") -> str:
     return f"""SELECT {groups}, count(*) FILTER (finish_position <= 3) AS podiums,
         avg(finish_position) AS avg_finish_position FROM {RESULTS_CUBE} WHERE {where}
-        GROUP BY {groups} ORDER BY podiums DESC, avg_finish_position NULLS LAST, {groups} LIMIT 100"""
+        GROUP BY {groups} ORDER BY podiums DESC, avg_finish_position NULLS LAST, {groups}
+        LIMIT 100"""
 
 
 def _rollups(cube: str, dimensions: dict[str, str], measures: str) -> str:

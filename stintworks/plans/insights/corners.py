@@ -19,7 +19,7 @@ def corner_speeds(tables: Tables) -> DataFrame:
     """Speed, gear and braking at every numbered corner, from the samples nearest to it."""
     markers = tables["track_markers"].where("marker_kind = 'corner'")
     corners = lookup(markers, layer.dim_circuits(tables), CIRCUIT_KEY)
-    laps = lookup(tables["laps"].select(*LAP_KEY, "session_id"), layer.dim_sessions(tables), SESSION_KEY)
+    laps = lookup(layer.lap_links(tables), layer.dim_sessions(tables), SESSION_KEY)
     samples = lookup(layer.fact_telemetry(tables, f"{integer('distance')} AS metre"), laps, LAP_KEY)
     per_corner = summarise(
         lookup(samples, written(_nearest_corner_per_metre(corners)), [*CIRCUIT_KEY, "metre"]),
@@ -36,7 +36,7 @@ def corner_speeds(tables: Tables) -> DataFrame:
 
 
 def _nearest_corner_per_metre(corners: DataFrame) -> DataFrame:
-    """Samples lie on whole metres, so settling each metre once turns the search into an equi-join."""
+    """Samples lie on whole metres, so settling each metre once makes the search an equi-join."""
     reach = CORNER_REACH_METRES
     reachable = corners.where(f"abs(distance) <= {2**31 + reach}")
     metres = derive(

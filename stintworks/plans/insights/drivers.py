@@ -59,5 +59,5 @@ def speed_percentiles(tables: Tables) -> DataFrame:
     return sketched.where("sample_count > 0").selectExpr(
         "driver_name",
         "sample_count",
-        *(f"speeds[{index}] AS speed_p{percent}" for index, percent in enumerate(SPEED_PERCENTILES)),
+        *(f"speeds[{n}] AS speed_p{percent}" for n, percent in enumerate(SPEED_PERCENTILES)),
     )

@@ -8,10 +8,12 @@ CAREERS = f"""
 WITH RECURSIVE {resolved_drivers("drivers")},
 won AS (
     SELECT kept_n AS n, count(DISTINCT season) AS seasons, count(*) AS results,
-        sum({number("points")}) AS scored, count(*) FILTER ({integer("finish_position")} <= 3) AS top3
+        sum({number("points")}) AS scored,
+        count(*) FILTER ({integer("finish_position")} <= 3) AS top3
     FROM people JOIN race_results USING (season, driver_id) GROUP BY kept_n),
 driven AS (
-    SELECT kept_n AS n, count(DISTINCT (season, lap_id)) AS lapped, max({number("speed")}) AS fastest
+    SELECT kept_n AS n, count(DISTINCT (season, lap_id)) AS lapped,
+        max({number("speed")}) AS fastest
     FROM people JOIN laps USING (season, driver_id) LEFT JOIN telemetry USING (season, lap_id)
     GROUP BY kept_n)
 SELECT season, driver_id, driver_name, coalesce(seasons, 0) AS season_count,
@@ -22,7 +24,8 @@ FROM people LEFT JOIN won USING (n) LEFT JOIN driven USING (n) WHERE n = kept_n
 
 WET_AND_DRY_PACE = f"""
 SELECT circuit_name, compound,
-    CASE WHEN rainfall IS NULL THEN 'unknown' WHEN rainfall > 0 THEN 'wet' ELSE 'dry' END AS rain_state,
+    CASE WHEN rainfall IS NULL THEN 'unknown' WHEN rainfall > 0 THEN 'wet' ELSE 'dry' END
+        AS rain_state,
     count(*) AS lap_count, count(DISTINCT (season, session_id)) AS session_count,
     avg(lap_time_sec) AS avg_lap_time_sec, min(lap_time_sec) AS best_lap_time_sec,
     count(pit_in_time) / count(*) AS pit_rate
@@ -37,7 +40,8 @@ WITH stints AS (
         coalesce(arg_min(compound, lap_id), 'UNKNOWN') AS tyre
     FROM laps WHERE stint_number IS NOT NULL GROUP BY ALL),
 sequences AS (
-    SELECT season, session_id, driver_id, string_agg(tyre, ' > ' ORDER BY stint_number) AS tyre_sequence
+    SELECT season, session_id, driver_id,
+        string_agg(tyre, ' > ' ORDER BY stint_number) AS tyre_sequence
     FROM stints GROUP BY ALL)
 SELECT tyre_sequence, count(*) AS result_count,
     count(*) FILTER ({integer("finish_position")} <= 3) AS podiums,

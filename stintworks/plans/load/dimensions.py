@@ -65,7 +65,8 @@ def drivers(sessions: DataFrame) -> DataFrame:
 def teams(sessions: DataFrame) -> DataFrame:
     """One team per name, in the colour of its first entry."""
     named = sheet_entries(sessions).where("team_name IS NOT NULL")
-    return _first_entry(named, "team_name", f"coalesce(team_color, '{DEFAULT_TEAM_COLOR}') AS color")
+    color = f"coalesce(team_color, '{DEFAULT_TEAM_COLOR}') AS color"
+    return _first_entry(named, "team_name", color)
 
 
 def _first_entry(entries: DataFrame, key: str, values: str) -> DataFrame:

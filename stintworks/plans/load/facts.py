@@ -54,11 +54,10 @@ def stored_form(rows: DataFrame, keys: list[str], values: dict[str, str]) -> Dat
 
 def with_driver(rows: DataFrame, drivers: DataFrame) -> DataFrame:
     """Add `driver`, the struct of the row's car number; null unless it was known by then."""
-    details = [name for name in ("driver_id", "driver_name") if name in drivers.columns]
-    cars = drivers.selectExpr(
-        "season", "driver_number", "feed_id AS known_from", f"struct({', '.join(details)}) AS driver"
-    )
-    joined = lookup(rows, cars, ["season", "driver_number"], "left")
+    details = ", ".join(name for name in ("driver_id", "driver_name") if name in drivers.columns)
+    car = ["season", "driver_number"]
+    cars = drivers.selectExpr(*car, "feed_id AS known_from", f"struct({details}) AS driver")
+    joined = lookup(rows, cars, car, "left")
     return derive(joined, driver="IF(known_from <= feed_id, driver, NULL)").drop("known_from")
 
 

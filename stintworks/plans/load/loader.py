@@ -15,14 +15,15 @@ from stintworks.plans.load.schedule import ALL_RACES, Schedule
 from stintworks.plans.load.tables import LOADED_TABLES, TableLoad
 from stintworks.plans.load.writers import QUARANTINE, SeasonWriter, SessionWriter
 from stintworks.session import side_by_side
-from stintworks.sources.files import Files
+from stintworks.sources.files import Files, literal_pattern
 from stintworks.sources.progress import Progress
 from stintworks.sources.schemas import FEED_TABLES, ddl
 from stintworks.sources.store import Tables
 
 log = logging.getLogger(__name__)
 
-_LOADING, _COMPLETE = "loading", "complete"
+# A season is empty if all its fetches failed; the next load tries it again.
+_LOADING, _EMPTY, _COMPLETE = "loading", "empty", "complete"
 
 
 def load_stores(
@@ -44,7 +45,7 @@ def load_stores(
     landed = feed["feed_sessions"]
     spark = landed.sparkSession
     progress = _season_progress(spark, root)
-    states = {season: progress.outcome(str(season)) for season in schedule.seasons}
+    states = {season: _season_state(spark, root, season) for season in schedule.seasons}
     outcomes = summarise(schedule.wanted(landed), ["season"], usable="bool_or(fetch_error IS NULL)")
     usable = dict(outcomes.collect())
     seasons = [
@@ -63,7 +64,7 @@ def load_stores(
     writer = SeasonWriter(spark, root, [*seasons, rejects.NO_SEASON])
     TableLoad(feed, wanted, writer, sample_step).run(rejects.without_session(feed))
     for season in seasons:
-        progress.finish(str(season), _COMPLETE if usable.get(season) else None)
+        progress.finish(str(season), _COMPLETE if usable.get(season) else _EMPTY)
     return seasons
 
 
@@ -125,6 +126,14 @@ def _season_progress(spark: SparkSession, root: str) -> Progress:
     return Progress(spark, f"{root}/_seasons")
 
 
+def _season_state(spark: SparkSession, root: str, season: int) -> str | None:
+    """A season that was put there by other means has no record, and counts as complete."""
+    if state := _season_progress(spark, root).outcome(str(season)):
+        return state
+    stored = Files(spark).matching(f"{literal_pattern(root)}/*/season={season}")
+    return _COMPLETE if stored else None
+
+
 def _feed_to_load(feed: Tables, with_telemetry: bool) -> Tables:
     """Without telemetry, the sample feed is not even opened."""
     if with_telemetry:

@@ -9,7 +9,7 @@ from stintworks.plans.load import dimensions, facts, loader, rejects, telemetry
 from stintworks.plans.load.ids import Numbering
 from stintworks.plans.load.schedule import ALL_RACES
 from stintworks.sources.store import Store
-from stintworks.sources.workspace import scratch_folder, written
+from stintworks.sources.workspace import save_table, scratch_folder, written
 
 
 def _open(spark: SparkSession, folder: str) -> tuple[Store, DataFrame]:
@@ -109,7 +109,10 @@ def load_results(spark: SparkSession, folder: str) -> DataFrame:
     _, sessions = _open(spark, folder)
     entries = facts.checked_entries(sessions, written(dimensions.drivers(sessions)))
     rejects.report(rejects.of_entries(entries))
-    keys = ["feed_id", "list_position", "season", "driver_number", "driver.driver_name", "team_name"]
+    keys = [
+        *("feed_id", "list_position", "season"),
+        *("driver_number", "driver.driver_name", "team_name"),
+    ]
     return facts.stored_form(facts.accepted(entries), keys, facts.RESULT_VALUES)
 
 
@@ -162,4 +165,4 @@ def load_rejects(spark: SparkSession, folder: str, destination: str | None = Non
     wanted = ALL_RACES.wanted(feed["feed_sessions"])
     unmatched = rejects.of_sessions(wanted, feed["feed_laps"], dimensions.drivers(sessions))
     left_out = unmatched.unionByName(rejects.without_session(feed))
-    return written(left_out.drop("season"), destination)
+    return save_table(left_out.drop("season"), "rejects", destination)

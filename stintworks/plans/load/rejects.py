@@ -21,7 +21,8 @@ def of_sessions(wanted: DataFrame, feed_laps: DataFrame, drivers: DataFrame) ->
     sessions = fetched(wanted)
     failed = wanted.where("fetch_error IS NOT NULL").selectExpr("*", "'fetch_failed' AS reason")
     entries = of_entries(facts.checked_entries(sessions, drivers))
-    return union_all([_items(failed, "session", "0"), entries, of_laps(feed_laps, sessions, drivers)])
+    laps = of_laps(feed_laps, sessions, drivers)
+    return union_all([_items(failed, "session", "0"), entries, laps])
 
 
 def of_entries(checked_entries: DataFrame) -> DataFrame:

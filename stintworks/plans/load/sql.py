@@ -19,7 +19,8 @@ first_visits AS (
         QUALIFY row_number() OVER (PARTITION BY season, circuit_name ORDER BY feed_id) = 1)),
 marks AS (
     SELECT * FROM (
-        SELECT season, circuit_name, kind, generate_subscripts(listed, 1) AS pos, unnest(listed) AS m
+        SELECT season, circuit_name, kind, generate_subscripts(listed, 1) AS pos,
+            unnest(listed) AS m
         FROM (
             SELECT *, 'corner' AS kind, circuit_info.corners AS listed FROM first_visits
             UNION ALL SELECT *, 'marshal_light', circuit_info.marshal_lights FROM first_visits
@@ -37,12 +38,14 @@ squads AS (
     QUALIFY row_number() OVER (PARTITION BY season, e.team_name ORDER BY feed_id, pos) = 1),
 checked_sheet AS (
     SELECT s.*, c.driver_id, c.e.full_name AS driver_name
-    FROM sheet s LEFT JOIN cars c ON c.season = s.season AND c.car = s.car AND c.feed_id <= s.feed_id),
+    FROM sheet s LEFT JOIN cars c ON c.season = s.season AND c.car = s.car
+        AND c.feed_id <= s.feed_id),
 kept_sheet AS (SELECT * FROM checked_sheet WHERE driver_id IS NOT NULL AND e.team_name IS NOT NULL),
 checked_laps AS (
     SELECT DISTINCT l.*, s.season, c.car FROM feed_laps l JOIN loaded s ON s.feed_id = l.feed_id
     LEFT JOIN cars c
-        ON c.season = s.season AND c.car = {car_number("l.driver_number")} AND c.feed_id <= l.feed_id),
+        ON c.season = s.season AND c.car = {car_number("l.driver_number")}
+            AND c.feed_id <= l.feed_id),
 kept_laps AS (SELECT * FROM checked_laps WHERE car IS NOT NULL),
 kept_samples AS (SELECT DISTINCT t.*, season FROM feed_telemetry t JOIN loaded USING (feed_id)),
 stored AS (
@@ -111,7 +114,8 @@ FROM cars
 
 TEAMS = f"""
 WITH {LOADED_FEED}
-SELECT season, e.team_name, row_number() OVER (PARTITION BY season ORDER BY feed_id, pos) AS team_id,
+SELECT season, e.team_name,
+    row_number() OVER (PARTITION BY season ORDER BY feed_id, pos) AS team_id,
     coalesce(e.team_color, '#FFFFFF') AS color
 FROM squads
 """
@@ -125,8 +129,8 @@ FROM loaded s JOIN first_visits USING (season, circuit_name)
 
 RESULTS = f"""
 WITH {LOADED_FEED}
-SELECT feed_id, pos::INTEGER AS list_position, season, car AS driver_number, driver_name, e.team_name,
-    {cut("e.finish_position")} AS finish_position, e.classified_position,
+SELECT feed_id, pos::INTEGER AS list_position, season, car AS driver_number, driver_name,
+    e.team_name, {cut("e.finish_position")} AS finish_position, e.classified_position,
     {cut("e.grid_position")} AS grid_position,
     {clock_text("e.q1_ms")} AS q1, {clock_text("e.q2_ms")} AS q2, {clock_text("e.q3_ms")} AS q3,
     {clock_text("e.race_time_ms")} AS race_time, e.finish_status,
@@ -136,7 +140,8 @@ FROM kept_sheet
 
 WEATHER = f"""
 WITH {LOADED_FEED}
-SELECT feed_id, pos::INTEGER AS list_position, season, {iso_text("r.session_time_ms")} AS session_time,
+SELECT feed_id, pos::INTEGER AS list_position, season,
+    {iso_text("r.session_time_ms")} AS session_time,
     {present("r.air_temp")} AS air_temp, {present("r.humidity")} AS humidity,
     {present("r.pressure")} AS pressure, r.rainfall IS TRUE AS rainfall,
     {present("r.track_temp")} AS track_temp, {cut("r.wind_direction")} AS wind_direction,
@@ -178,7 +183,8 @@ SELECT sample_id, t.feed_id, t.season,
     {present("speed")} AS speed, ngear, {present("throttle")} AS throttle, brake IS TRUE AS brake,
     drs, {present("distance")} AS distance, {present("rel_dist")} AS rel_dist, car_status,
     {present("x")} AS x, {present("y")} AS y, {present("z")} AS z
-FROM kept_samples t LEFT JOIN first_cars c ON c.season = t.season AND c.abbreviation = t.abbreviation
+FROM kept_samples t LEFT JOIN first_cars c ON c.season = t.season
+    AND c.abbreviation = t.abbreviation
 """
 
 THINNED_TELEMETRY = f"""

@@ -53,7 +53,9 @@ def thinned_samples(feed_telemetry: DataFrame, sessions: DataFrame, step: int) -
     return derive(numbered, sample_index="sample_index - 1").where(f"sample_index % {step} = 0")
 
 
-def link_to_laps(lap_samples: DataFrame, laps: DataFrame, drivers: DataFrame, lap_id: str) -> DataFrame:
+def link_to_laps(
+    lap_samples: DataFrame, laps: DataFrame, drivers: DataFrame, lap_id: str
+) -> DataFrame:
     """Add the lowest `lap_id` among the laps that a sample names, or null if there is none.
 
     Laps name a car number and samples an abbreviation, which stands for the season's first known

@@ -56,18 +56,18 @@ class SeasonWriter:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows, and return all that the table then holds for the seasons at hand."""
-        appended = []
-        for season in self._seasons:
-            partition = f"{self._root}/{table}/season={season}"
-            if self._files.exists(partition):
-                # Replaced by name: a dynamic overwrite would keep it if the season has no rows now.
-                of_season = rows.where(f"season = {season}").drop("season")
-                of_season.write.mode("overwrite").parquet(partition)
-            else:
-                appended.append(season)
-        if appended != self._seasons:
-            rows = rows.where(F.col("season").isin(appended))
-        return self._append(table, rows)
+        folder = f"{self._root}/{table}"
+        if not self._files.has_data(folder):
+            return self._append(table, rows)
+        partitions = [f"{folder}/season={season}" for season in self._seasons]
+        earlier = {partition: self._files.data_names(partition) for partition in partitions}
+        replacing = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.partitionBy("season").parquet(folder)
+        # A dynamic overwrite passes over a season that has no rows this time.
+        for partition, names in earlier.items():
+            if names and names == self._files.data_names(partition):
+                rows.drop("season").limit(0).write.mode("overwrite").parquet(partition)
+        return self._stored(table, like=rows)
 
     def _append(self, table: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("append").partitionBy("season").parquet(f"{self._root}/{table}")

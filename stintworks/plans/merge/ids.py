@@ -5,7 +5,6 @@ links of the largest tables are rewritten without a shuffle. Keeping free ids ch
 possible and never leaves large gaps, at the price of an id map that links must be joined to.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -20,6 +19,9 @@ from stintworks.sources.workspace import written
 
 MAX_ID = 2**63 - 1
 
+# Per table, what to add to the ids of each source.
+Offsets = dict[str, dict[int, int]]
+
 
 class IdSpan(NamedTuple):
     """The ids of `table` that one source uses, as ids of its `rows` or in links to them."""
@@ -32,9 +34,9 @@ class IdSpan(NamedTuple):
 
 
 class Shifts(NamedTuple):
-    """Per table, what to add to each source's ids, and the highest id then in use."""
+    """The offsets of a merge, and each table's highest id once they are applied."""
 
-    offsets: dict[str, dict[int, int]]
+    offsets: Offsets
     tops: dict[str, int]
 
     @property
@@ -72,11 +74,11 @@ def plan_shifts(spans: Iterable[IdSpan], tops: Mapping[str, int]) -> Shifts:
     Spans cover link values too, so a broken link stays broken and cannot land on another
     source's row.
     """
-    offsets: dict[str, dict[int, int]] = defaultdict(dict)
+    offsets: Offsets = {}
     tops = dict(tops)
     for span in sorted(spans, key=lambda span: (span.rows == 0, span.source)):
         offset = max(0, tops[span.table] + 1 - span.low) if span.table in tops else 0
-        offsets[span.table][span.source] = offset
+        offsets.setdefault(span.table, {})[span.source] = offset
         tops[span.table] = span.high + offset
     return Shifts(offsets, tops)
 
@@ -89,7 +91,8 @@ def keep_free_ids(claims: DataFrame) -> DataFrame:
     row is renumbered exactly if an earlier source has its id or the id lies in such a range. Only
     the lengths of the ranges depend on each other, and each takes a count or two.
     """
-    rank_ids = partial(number_rows, name="rank", order=["old_id"], blocks=id_blocks(claims, "old_id"))
+    blocks = id_blocks(claims, "old_id")
+    rank_ids = partial(number_rows, name="rank", order=["old_id"], blocks=blocks)
     firsts = derive(claims, is_first=f"{SOURCE} = min({SOURCE}) OVER (PARTITION BY old_id)")
     ranked = written(rank_ids(firsts, group=[SOURCE, "is_first"]))
     sources = summarise(
@@ -132,4 +135,5 @@ def _count_renumbered(firsts: DataFrame, repeats: int, top: int, in_ranges: str)
         return moved
     # Moved rows take ids above `top`. That pushes out the rows that have those ids, and so on
     # until gaps have absorbed the push.
-    return moved + firsts.where(f"old_id > {top}L AND old_id - rank < {top + moved - below}L").count()
+    pushed_out = firsts.where(f"old_id > {top}L AND old_id - rank < {top + moved - below}L")
+    return moved + pushed_out.count()

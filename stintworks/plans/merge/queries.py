@@ -17,7 +17,7 @@ from stintworks.session import side_by_side
 from stintworks.sources.files import literal_pattern
 from stintworks.sources.schemas import CIRCUIT_KEY, NEWEST_SEASON
 from stintworks.sources.store import Store
-from stintworks.sources.workspace import scratch_folder, written
+from stintworks.sources.workspace import save_table, scratch_folder
 
 
 def _collapsed(rows: DataFrame, table: TableSpec, columns: Sequence[str], **more: str) -> DataFrame:
@@ -25,9 +25,11 @@ def _collapsed(rows: DataFrame, table: TableSpec, columns: Sequence[str], **more
     return collapse(matched, ORDER, columns, source_rows="count(*)", **more)
 
 
-def _merge(spark: SparkSession, folder: str, destination: str | None, schema: Schema) -> Warehouse:
+def _merge(
+    spark: SparkSession, folder: str, destination: str | None, schema: Schema, **options: bool
+) -> Warehouse:
     destination = destination or scratch_folder(spark, "warehouse")
-    return merge_stores(spark, literal_pattern(folder), destination, schema=schema)
+    return merge_stores(spark, literal_pattern(folder), destination, schema=schema, **options)
 
 
 def merge_seasons(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
@@ -114,13 +116,13 @@ def merge_id_map(spark: SparkSession, folder: str, destination: str | None = Non
         )
         for name, ids in zip(parents, side_by_side(spark, merge.id_map, parents))
     )
-    return written(id_map, destination)
+    return save_table(id_map, "id_map", destination)
 
 
 def merge_results(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Merge the results with their parents, and show each with what its new links lead to."""
-    schema = spec.subset(RACING_SCHEMA, "circuits", "drivers", "teams", "race_sessions", "race_results")
-    warehouse = _merge(spark, folder, destination, schema)
+    names = ("circuits", "drivers", "teams", "race_sessions", "race_results")
+    warehouse = _merge(spark, folder, destination, spec.subset(RACING_SCHEMA, *names))
     results = warehouse.table("race_results")
     for parent, link, *values in (
         ("drivers", "driver_id", "driver_name", "driver_number"),
@@ -172,8 +174,7 @@ def merge_any_schema(spark: SparkSession, folder: str, destination: str | None =
         TableSpec("weather", "weather_id", to_session),
         TableSpec("laps", "lap_id", to_session),
     ]
-    root = destination or scratch_folder(spark, "warehouse")
-    warehouse = merge_stores(spark, literal_pattern(folder), root, schema=schema, keep_free_ids=True)
+    warehouse = _merge(spark, folder, destination, schema, keep_free_ids=True)
     parent_ids = ["source_session_id AS old_parent_id", "session_id AS new_parent_id"]
     return union_all(
         warehouse.table(table.name).selectExpr(

@@ -47,8 +47,8 @@ class Sources:
     matched by name and a lacking one is null. A store's table is refused if it cannot be opened,
     has an extra column or has a type that does not fit. `wanted` picks each store's seasons.
 
-    With `thorough`, every table is first read in full, season by season where the layout allows,
-    to find damage that opening does not show.
+    With `by_season`, seasons that have their own folders are opened and refused one by one. With
+    `read_fully`, every table is first read to its end, to find damage that opening does not show.
     """
 
     def __init__(
@@ -57,15 +57,17 @@ class Sources:
         stores: Sequence[Store],
         columns: Mapping[str, Columns],
         wanted: Mapping[str, Column],
-        thorough: bool = False,
+        *,
+        by_season: bool = False,
+        read_fully: bool = False,
     ):
         self._stores = stores
         self._wanted = wanted
-        self._thorough = thorough
+        self._read_fully = read_fully
         self._parts = [
             (rank, part)
             for rank, store in enumerate(stores)
-            for part in (store.by_season() if thorough else [store])
+            for part in (store.by_season() if by_season else [store])
         ]
         self._spark = stores[0].spark
         self.columns = dict(columns)
@@ -94,8 +96,8 @@ class Sources:
         rows = store[table.name].where(self._wanted[store.root])
         if table.id_column not in rows.columns:
             raise StoreError(f"lacks its id column {table.id_column}")
-        rows = typed_ids(rows, [table.id_column, *table.links])
-        if self._thorough:
+        rows = _typed_ids(rows, [table.id_column, *table.links])
+        if self._read_fully:
             rows.write.format("noop").mode("append").save()
         return _fit(rows, self.columns.setdefault(table.name, _with_ids(dict(rows.dtypes), table)))
 
@@ -105,7 +107,7 @@ class Sources:
         return literal_frame(self._spark, [], ", ".join([*fields, f"{SOURCE} bigint"]))
 
 
-def typed_ids(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+def _typed_ids(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Read those of the id columns that `rows` has as 64-bit integers, as text stores need."""
     return derive(rows, **{name: f"BIGINT({name})" for name in columns if name in rows.columns})
 

@@ -95,11 +95,13 @@ FROM marker_groups WHERE turn = 1
 """
 
 IDENTITY_GROUPS = """
-WITH RECURSIVE members AS (SELECT *, row_number() OVER (ORDER BY season, driver_id) AS n FROM drivers),
+WITH RECURSIVE members AS (
+    SELECT *, row_number() OVER (ORDER BY season, driver_id) AS n FROM drivers),
 links AS (
     SELECT a.n, b.n AS other FROM members a JOIN members b
     ON (a.abbrevation = b.abbrevation AND a.abbrevation <> '') OR (
-        a.driver_name = b.driver_name AND a.driver_name <> '' AND a.driver_number = b.driver_number)),
+        a.driver_name = b.driver_name AND a.driver_name <> ''
+            AND a.driver_number = b.driver_number)),
 reach(n, other) AS (
     SELECT n, n FROM members UNION SELECT r.n, l.other FROM reach r JOIN links l ON l.n = r.other)
 SELECT a.season, a.driver_id, arg_min(b.season, b.n) AS group_season,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stintworks.operators.frames import derive
 from stintworks.operators.joins import lookup
 from stintworks.operators.matching import KEPT, collapse, match_to_kept
-from stintworks.plans.merge.ids import Shifts, keep_free_ids, per_source
+from stintworks.plans.merge.ids import Offsets, keep_free_ids, per_source
 from stintworks.plans.merge.spec import SOURCE, Schema, TableSpec, check_schema
 from stintworks.sources.store import Tables
 from stintworks.sources.workspace import written
@@ -30,18 +30,19 @@ class _Identities(NamedTuple):
 class TableMerge:
     """The merge of `tables`, whose rows carry their `SOURCE`.
 
-    With `shifts`, ids are shifted and a broken link points to an id that no row has. Without,
+    With `offsets`, ids are shifted and a broken link points to an id that no row has. Without,
     rows keep their ids where these are free and a broken link becomes null. Either way, no child
     ends up with another source's parent.
 
-    A table's ids are worked out when first needed, and tables may be asked for from several threads.
+    A table's ids are worked out when first needed. Several threads may ask for tables at once.
     """
 
-    def __init__(self, schema: Schema, tables: Tables, shifts: Shifts | None = None):
+    def __init__(self, schema: Schema, tables: Tables, offsets: Offsets | None = None):
         check_schema(schema)
         self._specs = {table.name: table for table in schema}
         self._tables = tables
-        self._shifts = shifts
+        self._offsets = offsets
+        self._shifts = offsets is not None
         self._locks = {name: Lock() for name in self._specs}
         self._identities: dict[str, _Identities] = {}
 
@@ -113,7 +114,7 @@ class TableMerge:
         return rows
 
     def _shifted(self, column: str, table_name: str) -> str:
-        return f"{column} + {per_source(self._shifts.offsets.get(table_name, {}))}"
+        return f"{column} + {per_source(self._offsets.get(table_name, {}))}"
 
     def _with_new_id(self, rows: DataFrame, column: str, owner: TableSpec) -> DataFrame:
         key = [SOURCE, *owner.id_scope]

@@ -5,11 +5,8 @@ A table with a natural key is rewritten by every batch. The others only gain a f
 since its ids hold throughout; it can be opened as a `Store` like any other.
 """
 
-import hashlib
-import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +15,14 @@ from pyspark.sql import functions as F
 from stintworks.errors import RequestError, StoreError
 from stintworks.operators.frames import derive, summarise, union_all
 from stintworks.operators.joins import lookup
-from stintworks.plans.merge.ids import id_spans, plan_shifts
-from stintworks.plans.merge.sources import Refusal, Sources
+from stintworks.plans.merge.batch import Batch
+from stintworks.plans.merge.ids import id_spans
+from stintworks.plans.merge.sources import Sources
 from stintworks.plans.merge.spec import RACING_SCHEMA, SOURCE, Schema, TableSpec, check_schema
 from stintworks.plans.merge.tables import TableMerge
 from stintworks.plans.publish.export import as_text, publish_catalog
 from stintworks.session import side_by_side
+from stintworks.sources.files import Files
 from stintworks.sources.progress import Progress
 from stintworks.sources.store import READ_FAILURES, Store, find_stores
 
@@ -35,23 +34,6 @@ OUTPUT_FORMATS = ("parquet", "text", "catalog")
 _STORED_SOURCE = -(2**62)
 
 
-@dataclass
-class Batch:
-    """The record of a finished merge, which is also the state that the next one starts from."""
-
-    number: int = 0
-    all_text: bool = False
-    keep_free_ids: bool = False
-    columns: dict[str, dict[str, str]] = field(default_factory=dict)
-    top_ids: dict[str, int] = field(default_factory=dict)
-    merged_seasons: dict[str, list[int]] = field(default_factory=dict)
-    rows_read: list[dict] = field(default_factory=list)
-    refusals: list[Refusal] = field(default_factory=list)
-
-    def __post_init__(self) -> None:
-        self.refusals = [Refusal(*refusal) for refusal in self.refusals]
-
-
 class Warehouse:
     """The warehouse at `root`. `all_text` and `keep_free_ids` only matter when it is new."""
 
@@ -72,7 +54,7 @@ class Warehouse:
         self._progress = Progress(spark, f"{self.root}/_merges")
         self.latest = Batch(all_text=all_text, keep_free_ids=keep_free_ids)
         while record := self._progress.outcome(str(self.latest.number + 1)):
-            self.latest = Batch(**record)
+            self.latest = Batch.from_record(record)
 
     def merge(self, stores: Sequence[Store], before_season: int | None = None) -> Batch | None:
         """Merge the seasons of `stores` that are not in yet; None if there are none.
@@ -83,15 +65,16 @@ class Warehouse:
         """
         if not stores:
             raise StoreError("There is no store to merge")
+        self._progress.run_once("claimed", self._require_no_tables)
         wanted = {store.root: self._seasons_wanted(store, before_season) for store in stores}
         read = partial(Sources, self.schema, stores, self.latest.columns, wanted)
         sources = read()
         if sources.refusals and any(len(store.by_season()) > 1 for store in stores):
-            return self._run_batch(read(thorough=True))
+            sources = read(by_season=True)
         try:
             return self._run_batch(sources)
         except READ_FAILURES:
-            checked = read(thorough=True)
+            checked = read(by_season=True, read_fully=True)
             if checked.refusals == sources.refusals:
                 raise
             return self._run_batch(checked)
@@ -130,38 +113,24 @@ class Warehouse:
         wanted = ~F.col("season").isin(merged)
         return wanted if before_season is None else wanted & (F.col("season") < before_season)
 
+    def _require_no_tables(self) -> None:
+        files = Files(self.spark)
+        if found := [name for name in self._specs if files.exists(f"{self.root}/{name}")]:
+            raise StoreError(f"{self.root} is not a warehouse, but already holds {found[0]}")
+
     def _run_batch(self, sources: Sources) -> Batch | None:
-        previous = self.latest
-        for refusal in sources.refusals:
-            log.warning("Left out table %s of %s: %s", refusal.table, refusal.store, refusal.reason)
+        for store, table, reason in sources.refusals:
+            log.warning("Left out table %s of %s: %s", table, store, reason)
         spans = id_spans(self.schema, sources.tables)
-        if previous.number and not spans:
+        if self.latest.number and not spans:
             log.info("%s holds every season of these stores already", self.root)
             return None
 
-        shifts = plan_shifts(spans, previous.top_ids)
-        if not shifts.fit and previous.number and not previous.keep_free_ids:
-            raise StoreError(f"The ids of {self.root} are used up; merge again, keeping free ids")
-        keep_free_ids = previous.keep_free_ids or not shifts.fit
-        batch = Batch(
-            number=previous.number + 1,
-            all_text=previous.all_text,
-            keep_free_ids=keep_free_ids,
-            columns=sources.columns,
-            top_ids={} if keep_free_ids else shifts.tops,
-            merged_seasons=dict(previous.merged_seasons),
-            refusals=sources.refusals,
-        )
-        for span in spans:
-            store, season = sources.origin(span.source)
-            batch.merged_seasons[store] = sorted({*batch.merged_seasons.get(store, ()), season})
-            if span.rows:
-                batch.rows_read.append({"table_name": span.table, "season": season, "rows": span.rows})
-
+        batch = self.latest.followed_by(sources, spans)
         inputs = side_by_side(self.spark, partial(self._with_stored_rows, sources), self.schema)
-        merge = TableMerge(self.schema, dict(zip(self._specs, inputs)), None if keep_free_ids else shifts)
+        merge = TableMerge(self.schema, dict(zip(self._specs, inputs)), batch.offsets)
         side_by_side(self.spark, partial(self._write, merge, batch), self.schema)
-        self._progress.finish(str(batch.number), asdict(batch))
+        self._progress.finish(str(batch.number), batch.record())
         self.latest = batch
         return batch
 
@@ -188,9 +157,8 @@ class Warehouse:
         if not table.match_on:
             rows = rows.where(f"merge_batch = {batch.number}").drop("merge_batch")
             folder += f"/merge_batch={batch.number}"
-        plan = hashlib.sha256(json.dumps(asdict(batch), sort_keys=True).encode()).hexdigest()
         step = f"{batch.number}/{table.name}-written"
-        self._progress.run_once(step, partial(self._save, rows, folder, batch), version=plan)
+        self._progress.run_once(step, partial(self._save, rows, folder, batch), batch.digest())
 
     @staticmethod
     def _save(rows: DataFrame, folder: str, batch: Batch) -> None:
@@ -205,8 +173,8 @@ class Warehouse:
         }
         columns.pop("season", None)
         stored = dict.fromkeys(columns, "string") if self.latest.all_text else columns
-        fields = ", ".join(f"`{name}` {data_type}" for name, data_type in stored.items())
-        typed = (f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns.items())
+        fields = ", ".join(f"`{name}` {kind}" for name, kind in stored.items())
+        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items())
         return self.spark.read.schema(fields).parquet(folder).selectExpr(*typed)
 
     def _copy_folder(self, number: int, table: TableSpec) -> str:

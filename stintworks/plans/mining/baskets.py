@@ -58,12 +58,15 @@ def lap_baskets(tables: Tables) -> DataFrame:
     )
 
 
-def weighted_baskets(tables: Tables, where: Slice | None = None, per: str | None = None) -> DataFrame:
+def weighted_baskets(
+    tables: Tables, where: Slice | None = None, per: str | None = None
+) -> DataFrame:
     """The baskets of a slice with one column per attribute, and that of the dimension `per`.
 
     A driver's equal results in a session are counted first, so repeats do not multiply laps.
     """
-    alike = [*ENTRY_KEY, "team_id", *(f"`{label}`" for label in OUTCOME_ITEMS)]
+    team = ["team_id"] if per == "Team" else []
+    alike = [*ENTRY_KEY, *team, *(f"`{label}`" for label in OUTCOME_ITEMS)]
     laps, outcomes = _lap_conditions(tables), _outcomes(tables)
     by_team = where is not None and where.dimension == "Team"
     if by_team:

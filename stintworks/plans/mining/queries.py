@@ -61,6 +61,12 @@ def podium_rules_for_teams(
     return _explained(mine_rules(Store(spark, folder), target=rules.PODIUM_FINISH, where=teams))
 
 
+def points_rules_in_races(spark: SparkSession, folder: str, sessions: str = "Race") -> DataFrame:
+    """The strong rules that lead to points, in the given kinds of session only."""
+    store, where = Store(spark, folder), Slice.parse("Session", sessions)
+    return _explained(mine_rules(store, 0.05, 0.5, rules.POINTS_SCORED, where))
+
+
 def gain_rules_per_circuit(spark: SparkSession, folder: str) -> DataFrame:
     """For every circuit on its own, the conditions that go with gaining places."""
     store = Store(spark, folder)

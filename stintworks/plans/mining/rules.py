@@ -74,8 +74,8 @@ def mine_itemsets(
 ) -> DataFrame:
     """The frequent combinations of lap conditions in a slice, or in each member of `per`."""
     _check_share("support", min_support)
-    baskets = weighted_baskets(tables, where, per)
-    return frequent_itemsets(baskets, ATTRIBUTES, min_support, weight=BASKET_WEIGHT, by=_groups(per))
+    baskets, groups = weighted_baskets(tables, where, per), _groups(per)
+    return frequent_itemsets(baskets, ATTRIBUTES, min_support, weight=BASKET_WEIGHT, by=groups)
 
 
 def mine_rules(

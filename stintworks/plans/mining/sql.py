@@ -4,11 +4,12 @@ from stintworks.plans.cubes.sql import FACT_LAPS, FACT_RACE_RESULTS, SESSION_WEA
 
 
 def _item(label: str, condition: str, yes: str = "True", no: str = "False") -> str:
-    return f"'{label}: ' || CASE WHEN {condition} THEN '{yes}' WHEN NOT ({condition}) THEN '{no}' END"
+    return f"'{label}: ' || CASE {condition} WHEN true THEN '{yes}' WHEN false THEN '{no}' END"
 
 
 _BASKETS = f"""
-SELECT season, lap_id, result_id, session_date, team_name, circuit_name, list_sort([i FOR i IN [
+SELECT season, lap_id, result_id, session_name, session_date, team_name, circuit_name,
+    list_sort([i FOR i IN [
     'Compound: ' || compound,
     'Tyre_Life: ' || CASE WHEN tyre_life BETWEEN 5 AND 15 THEN '5-15'
         WHEN tyre_life < 5 THEN '< 5' WHEN tyre_life > 15 THEN '> 15' END,
@@ -63,7 +64,8 @@ def _rules(target: str, confidence_pct: int = 10, leading: str = "") -> str:
         {_three_decimals("held", "total")} AS support,
         {_three_decimals("held", "left_held")} AS confidence,
         {_three_decimals("held * total", "left_held * right_held")} AS lift
-    FROM splits WHERE held * 100 >= left_held * {confidence_pct} AND contains(consequents, '{target}')
+    FROM splits WHERE held * 100 >= left_held * {confidence_pct}
+        AND contains(consequents, '{target}')
     """
 
 
@@ -83,6 +85,11 @@ TEAM_PODIUM_RULES = f"""
 {_rules("Podium Finish: True")}
 """
 
+RACE_POINTS_RULES = f"""
+{_itemsets_and_splits(5, "session_name = 'Race'")}
+{_rules("Points Scored: True", 50)}
+"""
+
 CIRCUIT_GAIN_RULES = f"""
 {_itemsets_and_splits(5, "circuit_name IS NOT NULL", part="circuit_name")}
 {_rules("Position Gained: True", 50, leading="part AS circuit_name,")}
@@ -97,7 +104,8 @@ counted AS (
             AS target_count
     FROM (SELECT *, unnest([10, 90]) AS confidence_pct
         FROM (SELECT unnest([1, 5, 25, 60, 100]) AS support_pct))
-    LEFT JOIN splits ON held * 100 >= total * support_pct AND held * 100 >= left_held * confidence_pct
+    LEFT JOIN splits ON held * 100 >= total * support_pct
+        AND held * 100 >= left_held * confidence_pct
     GROUP BY support_pct, confidence_pct)
 SELECT *, CASE 0 WHEN itemset_count THEN 'no_itemsets' WHEN rule_count THEN 'no_rules'
     WHEN target_count THEN 'no_target_rules' ELSE 'ok' END AS outcome

@@ -47,6 +47,7 @@ def threshold_outcomes(
     grid = findings.selectExpr(f"array({', '.join(cells)}) AS cells").selectExpr("inline(cells)")
     return derive(
         grid,
-        outcome="""CASE WHEN itemset_count = 0 THEN 'no_itemsets' WHEN rule_count = 0 THEN 'no_rules'
+        outcome="""CASE WHEN itemset_count = 0 THEN 'no_itemsets'
+            WHEN rule_count = 0 THEN 'no_rules'
             WHEN target_count = 0 THEN 'no_target_rules' ELSE 'ok' END""",
     )

@@ -1,6 +1,7 @@
 """Test the pit model on a season that it has not seen."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stintworks.operators.frames import summarise
 from stintworks.operators.running import running
@@ -9,7 +10,7 @@ from stintworks.plans.pit.model import PitModel, advise
 from stintworks.sources.store import Tables
 from stintworks.sources.workspace import written
 
-ADVICE_COLUMNS = ("season", "lap_id", "result_id", "tyre_life", "pitted", "pit_probability", "advice")
+ADVICE_COLUMNS = (*training.PAIR_ID, "tyre_life", "pitted", "pit_probability", "advice")
 
 _BLOCKS_PER_UNIT_SCORE = 4096
 
@@ -17,7 +18,7 @@ _BLOCKS_PER_UNIT_SCORE = 4096
 def score_held_out_season(tables: Tables, season: int) -> DataFrame:
     """Fit on the seasons before `season` and advise on the laps of `season`."""
     rows = written(training.rows_with_session_weather(tables))
-    history = rows.where(f"season < {int(season)}").dropna(subset=[*training.FEATURES, "sample_weight"])
+    history = rows.where(f"season < {int(season)}").dropna()
     advised = advise(PitModel.fit(history), rows.where(f"season = {int(season)}"))
     return written(advised.select(*ADVICE_COLUMNS))
 
@@ -38,12 +39,14 @@ def area_under_roc(rows: DataFrame, score: str) -> float | None:
     return ranked.selectExpr(f"try_divide({won}, DOUBLE(sum(stops)) * sum(others))").first()[0]
 
 
-def pit_rate_per_advice(advised: DataFrame) -> DataFrame:
-    """For each advice, its laps, the share that really stopped and the share that was expected."""
-    return summarise(
+def quality_report(advised: DataFrame) -> DataFrame:
+    """Per advice, the share of laps that stopped and that was expected to; and the overall area."""
+    rates = summarise(
         advised,
         ["advice"],
         lap_count="count(*)",
         pit_rate="avg(pitted)",
         expected_pit_rate="avg(pit_probability)",
     )
+    area = area_under_roc(advised, "pit_probability")
+    return rates.withColumn("area_under_roc", F.lit(area).cast("double"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stintworks.operators.frames import derive, summarise
 from stintworks.plans.pit import training
-from stintworks.plans.pit.training import COMPOUND_FLAGS, FEATURES, MIN_PITTED_ROWS
+from stintworks.plans.pit.training import COMPOUND_FLAGS, FEATURES, MIN_PITTED_ROWS, TRAINING_TABLES
 from stintworks.sources.files import Files
 from stintworks.sources.store import Store, Tables
 from stintworks.sources.workspace import shared_folder, written
@@ -76,9 +76,7 @@ class PitModel:
         # On a 0/1 label, variance picks the same splits as Gini impurity and leaf means are class
         # shares. Spark's classifier would also merge leaves of equal majority, which for an event
         # this rare flattens nearly every probability.
-        learner = RandomForestRegressor(
-            labelCol="pitted", weightCol="weight", predictionCol="pit_probability", **FOREST_SETTINGS
-        )
+        learner = RandomForestRegressor(labelCol="pitted", weightCol="weight", **FOREST_SETTINGS)
         return cls(learner.fit(ordered.select(_feature_vector(), "pitted", "weight")))
 
     @classmethod
@@ -110,7 +108,7 @@ def saved_model(tables: Tables, folder: str, refit: bool = False) -> PitModel |
 def default_model_folder(store: Store) -> str:
     """A place in the shared folder that changes with the training tables and the settings."""
     files = Files(store.spark)
-    stamps = [files.stamp(store.location(table) or store.root) for table in training.TRAINING_TABLES]
+    stamps = [files.stamp(store.location(table) or store.root) for table in TRAINING_TABLES]
     digest = hashlib.sha256(repr((stamps, FOREST_SETTINGS)).encode()).hexdigest()
     return f"{shared_folder(store.spark)}/stintworks/pit-model-{digest[:20]}"
 
@@ -125,7 +123,7 @@ def advise(model: PitModel | None, states: DataFrame) -> DataFrame:
         return derive(states, pit_probability="DOUBLE(NULL)", advice="STRING(NULL)").where("false")
     flagged = derive(states, **COMPOUND_FLAGS) if "compound" in states.columns else states
     scored = model.forest.transform(flagged.where(_HAS_FEATURES).select("*", _feature_vector()))
-    bounded = derive(scored, pit_probability="least(1D, greatest(0D, pit_probability))")
+    bounded = derive(scored, pit_probability="least(1D, greatest(0D, prediction))")
     return bounded.selectExpr(*states.columns, "pit_probability", f"{ADVICE} AS advice")
 
 

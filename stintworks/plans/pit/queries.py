@@ -1,7 +1,6 @@
 """Ready-made pit model jobs over a store folder."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +21,11 @@ GRID_AXES = {
     "position_delta": (-5, 0, 5),
 }
 
+_QUALITY_LINE = (
+    "Advice %(advice)s: %(lap_count)d laps, pit rate %(pit_rate).3f. "
+    "Area under the ROC curve: %(area_under_roc)s"
+)
+
 
 def pit_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The weighted training set in which every lap meets every reading of its session."""
@@ -59,15 +63,17 @@ def pit_advice_grid(spark: SparkSession, folder: str, model_folder: str | None =
     for name, values in GRID_AXES.items():
         axes.append(f"array{tuple(values)}[id DIV {stride} % {len(values)}] AS {name}")
         stride *= len(values)
-    states = spark.range(math.prod(map(len, GRID_AXES.values()))).selectExpr(*axes)
-    return advise(model, states)
+    return advise(model, spark.range(stride).selectExpr(*axes))
 
 
 def pit_model_holdout(spark: SparkSession, folder: str, season: int = NEWEST_SEASON) -> DataFrame:
     """Advice on one season from a model of the earlier ones; its quality is logged."""
     advised = evaluation.score_held_out_season(Store(spark, folder), season)
-    area = evaluation.area_under_roc(advised, "pit_probability")
-    log.info("Area under the ROC curve on season %d: %s", season, area)
-    for row in evaluation.pit_rate_per_advice(advised).collect():
-        log.info("Advice %s: %d laps, pit rate %.3f", row.advice, row.lap_count, row.pit_rate)
+    for row in evaluation.quality_report(advised).collect():
+        log.info(_QUALITY_LINE, row.asDict())
     return advised
+
+
+def pit_model_quality(spark: SparkSession, folder: str, season: int = NEWEST_SEASON) -> DataFrame:
+    """How well each advice held on a season that the model has not seen."""
+    return evaluation.quality_report(evaluation.score_held_out_season(Store(spark, folder), season))

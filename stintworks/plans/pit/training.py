@@ -31,7 +31,7 @@ _WEIGHT = "0.1D + 1.9D * (gain - gains.low) / (gains.high - gains.low + 0.000001
 
 MIN_PITTED_ROWS = 5
 
-_PAIR_ID = ("season", "lap_id", "result_id")
+PAIR_ID = ("season", "lap_id", "result_id")
 _TIMELINE_BLOCK_SECONDS = 300
 
 
@@ -39,7 +39,7 @@ def rows_per_reading(tables: Tables) -> DataFrame:
     """One weighted row for every lap and weather reading of its session."""
     pairs = _weighted_pairs(tables).drop(*WEATHER_FEATURES)
     rows = fan_out(pairs, _readings(tables), SESSION_KEY, "weather_id")
-    return rows.select(*_PAIR_ID, "weather_id", *FEATURES, "pitted", "sample_weight")
+    return rows.select(*PAIR_ID, "weather_id", *FEATURES, "pitted", "sample_weight")
 
 
 def counted_rows_per_reading(tables: Tables) -> DataFrame:
@@ -63,7 +63,7 @@ def counted_rows_per_reading(tables: Tables) -> DataFrame:
 
 def rows_with_session_weather(tables: Tables) -> DataFrame:
     """One weighted row per lap, with its session's mean track temperature and heaviest rain."""
-    return _weighted_pairs(tables).select(*_PAIR_ID, *FEATURES, "pitted", "sample_weight")
+    return _weighted_pairs(tables).select(*PAIR_ID, *FEATURES, "pitted", "sample_weight")
 
 
 def rows_with_latest_weather(tables: Tables) -> DataFrame:
@@ -79,7 +79,7 @@ def rows_with_latest_weather(tables: Tables) -> DataFrame:
         block_width=_TIMELINE_BLOCK_SECONDS,
     )
     return lookup(laps, _finishers(tables), ENTRY_KEY).selectExpr(
-        *_PAIR_ID,
+        *PAIR_ID,
         *("reading.weather_id", "tyre_life", "reading.track_temp", "reading.rainfall"),
         *("seconds - reading.seconds AS reading_age_sec", "pitted"),
     )
@@ -87,10 +87,11 @@ def rows_with_latest_weather(tables: Tables) -> DataFrame:
 
 def readiness(tables: Tables) -> DataFrame:
     """The size of `rows_per_reading` per season and for 'all', from counts and without its rows."""
-    laps = summarise(
-        _laps(tables), ENTRY_KEY, laps="count(*)", stops="sum(pitted)", full_laps="count(lap_number)"
+    lap_counts = {"laps": "count(*)", "stops": "sum(pitted)", "full_laps": "count(lap_number)"}
+    laps = summarise(_laps(tables), ENTRY_KEY, **lap_counts)
+    results = summarise(
+        _finishers(tables), ENTRY_KEY, results="count(*)", full_results="count(gain)"
     )
-    results = summarise(_finishers(tables), ENTRY_KEY, results="count(*)", full_results="count(gain)")
     weather = summarise(
         _readings(tables), SESSION_KEY, readings="count(*)", full_readings="count(rainfall)"
     )
@@ -128,10 +129,11 @@ def _laps(tables: Tables, *more: str) -> DataFrame:
 
 def _finishers(tables: Tables) -> DataFrame:
     gain = f"BIGINT({integer('grid_position')}) - {integer('classified_position')}"
+    finish = integer("finish_position")
     results = (
         tables["race_results"]
         .where("finish_status = 'Finished'")
-        .selectExpr(*ENTRY_KEY, "result_id", f"{integer('finish_position')} AS finish", f"{gain} AS gain")
+        .selectExpr(*ENTRY_KEY, "result_id", f"{finish} AS finish", f"{gain} AS gain")
         .where("finish IS NOT NULL")
     )
     clipped = derive(results, gain=f"IF(abs(gain) > {MAX_GAIN}, sign(gain) * {MAX_GAIN}, gain)")

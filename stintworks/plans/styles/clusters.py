@@ -39,7 +39,7 @@ def cluster_styles(
     years = ["session_year"] if per_year else []
     groups = ["segment_name", *years]
     profiles = style_profiles(tables, [*groups, "driver_name"], [segment], where)
-    complete = profiles.select(*groups, "driver_name", *features).dropna(subset=[*groups, *features])
+    complete = profiles.select(*groups, "driver_name", *features).dropna()
     clustered = kmeans(
         complete, features, counts, by=groups, row_id="driver_name", label_by="avg_speed", seed=SEED
     )

@@ -36,7 +36,8 @@ _CHANNELS = {
 }
 _SAMPLE_TOTALS = {
     "sample_count": "count(*)",
-    **{f"{name}_{part}": f"{part}({sql})" for name, sql in _CHANNELS.items() for part in ("sum", "count")},
+    **{f"{name}_sum": f"sum({value})" for name, value in _CHANNELS.items()},
+    **{f"{name}_count": f"count({value})" for name, value in _CHANNELS.items()},
 }
 
 # Totals of any groups of samples add up, and the means follow from them.

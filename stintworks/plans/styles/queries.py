@@ -20,6 +20,13 @@ def cluster_straight_styles(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_styles(Store(spark, folder), "Straights", 3).drop(*_MODEL_COLUMNS)
 
 
+def cluster_team_corner_styles(
+    spark: SparkSession, folder: str, teams: Slice = FOLLOWED_TEAMS
+) -> DataFrame:
+    """Two cornering styles among some teams' drivers, from the sessions they drove for them."""
+    return cluster_styles(Store(spark, folder), "Corners", 2, teams).drop(*_MODEL_COLUMNS)
+
+
 def cluster_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Cornering styles and their cost for every cluster count, to help choose one."""
     return cluster_styles(Store(spark, folder), "Corners", CLUSTER_COUNTS)

@@ -16,10 +16,12 @@ def profiles(groups: str, where: str = "true") -> str:
     """
 
 
+DROVE_FOR_FOLLOWED_TEAM = """EXISTS (
+    SELECT 1 FROM race_results r JOIN teams t ON t.season = r.season AND t.team_id = r.team_id
+    WHERE r.season = s.season AND r.session_id = s.session_id AND r.driver_id = s.driver_id
+        AND team_name IN ('Velvane Racing', 'Zalrêsk Works'))"""
+
 TEAM_PROFILES_AT_CIRCUITS = profiles(
     "driver_name, circuit_name, segment_name",
-    """circuit_name IS NOT NULL AND EXISTS (
-        SELECT 1 FROM race_results r JOIN teams t ON t.season = r.season AND t.team_id = r.team_id
-        WHERE r.season = s.season AND r.session_id = s.session_id AND r.driver_id = s.driver_id
-            AND team_name IN ('Velvane Racing', 'Zalrêsk Works'))""",
+    f"circuit_name IS NOT NULL AND {DROVE_FOR_FOLLOWED_TEAM}",
 )

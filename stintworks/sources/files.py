@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,18 @@ class Files:
         system, location = self._resolve(path)
         return system.isDirectory(location)
 
+    def data_names(self, folder: str) -> set[str]:
+        """What a folder holds apart from markers and checksums; nothing if it is absent."""
+        return set(self._visible_names(folder))
+
     def has_data(self, folder: str) -> bool:
-        """Whether a folder exists and holds anything but Spark's markers and checksums."""
-        if not self.exists(folder):
-            return False
+        return any(self._visible_names(folder))
+
+    def _visible_names(self, folder: str) -> Iterator[str]:
         system, location = self._resolve(folder)
-        names = (status.getPath().getName() for status in system.listStatus(location))
-        return any(not name.startswith(("_", ".")) for name in names)
+        listing = system.listStatus(location) if system.exists(location) else ()
+        names = (status.getPath().getName() for status in listing)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme, for comparing paths."""

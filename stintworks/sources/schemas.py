@@ -111,6 +111,38 @@ MARKER_KINDS = {
     "marshal_sectors": "marshal_sector",
 }
 
+# Stores exported from a relational database often use these short names for tables and columns.
+# There, every table's id is just `id`.
+SHORT_TABLE_NAMES = {"race_sessions": "sessions", "race_results": "results"}
+SHORT_COLUMN_NAMES = {
+    "circuits": {"name": "circuit_name"},
+    **dict.fromkeys(MARKER_KINDS, {"number": "marker_number"}),
+    "drivers": {"name": "driver_name"},
+    "teams": {"name": "team_name"},
+    "race_sessions": {"date": "session_date"},
+    "race_results": {
+        "position": "finish_position",
+        "time": "race_time",
+        "status": "finish_status",
+        "laps": "laps_completed",
+    },
+    "weather": {"timestamp": "session_time"},
+    "laps": {
+        "timestamp": "session_time",
+        "speedFL": "speed_fl",
+        "speedST": "speed_st",
+        "position": "lap_position",
+    },
+    "telemetry": {
+        "time": "lap_offset",
+        "date": "sample_date",
+        "status": "car_status",
+        "X": "x",
+        "Y": "y",
+        "Z": "z",
+    },
+}
+
 # A link holds within one season.
 CIRCUIT_KEY = ("season", "circuit_id")
 DRIVER_KEY = ("season", "driver_id")

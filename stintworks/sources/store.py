@@ -7,7 +7,7 @@ table comes back in the declared layout, so that no job needs to know which of t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 
 from stintworks.errors import StoreError
 from stintworks.operators.frames import union_all
+from stintworks.session import side_by_side
 from stintworks.sources.files import Files, literal_pattern
-from stintworks.sources.schemas import FEED_TABLES, MARKER_KINDS, STORE_TABLES, ddl
+from stintworks.sources.schemas import (
+    FEED_TABLES,
+    MARKER_KINDS,
+    SHORT_COLUMN_NAMES,
+    SHORT_TABLE_NAMES,
+    STORE_TABLES,
+    ddl,
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -88,21 +96,27 @@ class Store(Tables):
                 raise StoreError(f"Cannot open table {table} of {self}: {reason}") from error
         return self._opened[table]
 
+    def open_all(self, tables: Sequence[str]) -> dict[str, DataFrame]:
+        """Open several tables at once."""
+        return dict(zip(tables, side_by_side(self.spark, self.__getitem__, tables)))
+
     def location(self, table: str) -> str | None:
         """The file or folder that holds a table, if any."""
-        candidates = (f"{self.root}/{table}.parquet", f"{self.root}/{table}")
-        return next(filter(self._files.exists, candidates), None)
+        names = dict.fromkeys([table, SHORT_TABLE_NAMES.get(table, table)])
+        paths = (f"{self.root}/{name}{suffix}" for name in names for suffix in (".parquet", ""))
+        return next(filter(self._files.exists, paths), None)
 
     def stream(self, table: str, options: Mapping[str, str]) -> DataFrame:
         """A table's files as a stream, read as they land."""
-        path, declared = self._required_location(table), _DECLARED[table]
-        as_declared = table in FEED_TABLES or self._is_trusted(path) or not self._files.has_data(path)
-        schema = ddl(declared) if as_declared else self.spark.read.parquet(path).schema
+        path = self._required_location(table)
+        as_declared = self._is_trusted(table, path) or not self._files.has_data(path)
+        schema = ddl(_DECLARED[table]) if as_declared else self.spark.read.parquet(path).schema
         if not self._files.is_folder(path):
             # The file source takes a single file only in the form of a pattern.
-            path = f"{literal_pattern(self.root)}/{{{table}.parquet}}"
+            folder, _, name = path.rpartition("/")
+            path = f"{literal_pattern(folder)}/{{{name}}}"
         rows = self.spark.readStream.schema(schema).options(**options).parquet(path)
-        return rows if as_declared else self._conform(rows, declared)
+        return rows if as_declared else self._conform(rows, table)
 
     def by_season(self) -> list[Store]:
         """One store per season if seasons have their own folders, so that damage stays local."""
@@ -118,10 +132,10 @@ class Store(Tables):
                 self[part].withColumn("marker_kind", F.lit(kind))
                 for part, kind in MARKER_KINDS.items()
             )
-        path, declared = self._required_location(table), _DECLARED.get(table, {})
-        if table in FEED_TABLES or (declared and self._is_trusted(path)):
-            return self.spark.read.schema(ddl(declared)).parquet(path)
-        return self._conform(self._read(path, declared), declared)
+        path = self._required_location(table)
+        if self._is_trusted(table, path):
+            return self.spark.read.schema(ddl(_DECLARED[table])).parquet(path)
+        return self._conform(self._read(table, path), table)
 
     def _required_location(self, table: str) -> str:
         path = self.location(table)
@@ -129,30 +143,37 @@ class Store(Tables):
             raise StoreError(f"There is no table {table} in {self}")
         return path
 
-    def _is_trusted(self, path: str) -> bool:
-        return path.endswith(".parquet") and not self._inspect
+    def _is_trusted(self, table: str, path: str) -> bool:
+        standard_file = table in STORE_TABLES and path.endswith(f"/{table}.parquet")
+        return table in FEED_TABLES or (standard_file and not self._inspect)
 
-    def _read(self, table_path: str, declared: Mapping[str, str]) -> DataFrame:
+    def _read(self, table: str, table_path: str) -> DataFrame:
         path = table_path if self.season is None else f"{table_path}/season={self.season}"
         finished = self._files.exists(f"{table_path}/_SUCCESS")
-        if declared and finished and not self._files.has_data(path):
+        if table in _DECLARED and finished and not self._files.has_data(path):
             # A partitioned write of no rows leaves no file to learn the columns from.
-            return self.spark.read.schema(ddl(declared)).parquet()
+            return self.spark.read.schema(ddl(_DECLARED[table])).parquet()
         return self.spark.read.parquet(path)
 
-    def _conform(self, frame: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    def _conform(self, rows: DataFrame, table: str) -> DataFrame:
+        """Give declared columns their declared names and types, and leave the others alone."""
+        declared, stored = _DECLARED.get(table, {}), dict(rows.dtypes)
+        full_names = {"id": next(iter(declared), "id"), **SHORT_COLUMN_NAMES.get(table, {})}
+        renamed = {short: full for short, full in full_names.items() if full not in stored}
         columns = []
-        for column, stored_type in frame.dtypes:
-            wanted = declared.get(column, stored_type)
+        for column, stored_type in stored.items():
+            name = renamed.get(column, column)
+            wanted = declared.get(name, stored_type)
             if wanted == stored_type:
-                columns.append(f"`{column}`")
+                value = f"`{column}`"
             elif wanted == "string":
-                columns.append(f"{text_form(column, stored_type)} AS {column}")
+                value = text_form(column, stored_type)
             else:
-                columns.append(f"TRY_CAST({column} AS {wanted}) AS {column}")
-        if "season" not in frame.columns:
+                value = f"TRY_CAST(`{column}` AS {wanted})"
+            columns.append(f"{value} AS `{name}`")
+        if "season" not in stored:
             columns.insert(1, f"{ALL_SEASONS if self.season is None else self.season} AS season")
-        return frame.selectExpr(*columns)
+        return rows.selectExpr(*columns)
 
 
 def find_stores(spark: SparkSession, pattern: str, exclude: str | None = None) -> list[Store]:

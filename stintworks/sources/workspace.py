@@ -38,12 +38,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write a frame as a Parquet table, by default a scratch one, and return that table.
+def written(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a scratch Parquet table.
 
-    For large frames this beats a checkpoint: later jobs read only the columns they need.
+    Unlike with a checkpoint, later jobs know its size and read only the columns that they need.
     """
+    return save_table(frame, "rows")
+
+
+def save_table(frame: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write the Parquet table `<root>/<name>`, by default in a scratch folder, and return it."""
     spark = frame.sparkSession
-    folder = folder or scratch_folder(spark, "table")
+    folder = f"{root or scratch_folder(spark, name)}/{name}"
     frame.write.mode("overwrite").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

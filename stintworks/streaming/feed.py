@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stintworks.functions.feed_values import car_number, cut, present
 from stintworks.operators.frames import derive, summarise, union_all
-from stintworks.operators.joins import lookup
+from stintworks.operators.joins import lookup, stream_lookup
 from stintworks.operators.matching import first_non_null
 from stintworks.plans.audit.sessions import telemetry_fault
 from stintworks.plans.load import facts
@@ -16,17 +16,20 @@ from stintworks.plans.load.schedule import ALL_RACES, Schedule
 from stintworks.plans.load.telemetry import SAMPLE_VALUES
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.store import Store
+from stintworks.sources.workspace import written
 from stintworks.streaming.live_table import CATCH_UP, LiveTable, Pace, accumulate_in, append_to
 
 DRIVER_DETAILS = ("full_name", "broadcast_name", "country_code", "first_name", "last_name")
 
+_ENTRY_ORDER = "season, feed_id, list_position"
+
 
 def load_telemetry(
     feed: Store, destination: str, pace: Pace = CATCH_UP, schedule: Schedule = ALL_RACES
 ) -> LiveTable:
     """Append each sample of a loaded session once to `<destination>/telemetry`, by season."""
     seasons = schedule.loaded(feed["feed_sessions"]).select("feed_id", "season")
-    samples = lookup(pace.stream(feed, "feed_telemetry"), seasons, ["feed_id"])
+    samples = stream_lookup(pace.stream(feed, "feed_telemetry"), seasons, ["feed_id"], "sample_id")
     stored = facts.stored_form(
         samples.dropDuplicates(["sample_id"]),
         ["sample_id", "feed_id", "season", "abbreviation"],
@@ -49,11 +52,9 @@ def link_samples_to_laps(feed: Store, destination: str, pace: Pace = CATCH_UP) -
     samples = pace.stream(feed, "feed_telemetry").selectExpr(
         "sample_id", "feed_id", "abbreviation", lap_number, f"{present('speed')} AS speed"
     )
-    cars = summarise(
-        sheet_entries(feed["feed_sessions"]),
-        ["feed_id", "abbreviation"],
-        car=first_non_null("driver_number", "list_position"),
-    )
+    first_car = first_non_null("driver_number", "list_position")
+    entries = sheet_entries(feed["feed_sessions"])
+    cars = written(summarise(entries, ["feed_id", "abbreviation"], car=first_car))
 
     def totals(batch: DataFrame) -> DataFrame:
         landed = summarise(
@@ -66,16 +67,19 @@ def link_samples_to_laps(feed: Store, destination: str, pace: Pace = CATCH_UP) -
         with_car = lookup(landed, cars, ["feed_id", "abbreviation"], "left")
         return derive(with_car, driver_number="coalesce(driver_number, car)").dropna(subset=lap_key)
 
-    combine = {"row_id": "min(row_id)", "sample_count": "sum(sample_count)", "top_speed": "max(top_speed)"}
+    combine = {
+        "row_id": "min(row_id)",
+        "sample_count": "sum(sample_count)",
+        "top_speed": "max(top_speed)",
+    }
     both = union_all([laps, samples.dropDuplicates(["sample_id"])])
-    matches = accumulate_in(both, KeyedTable(f"{destination}/matches", lap_key, combine), pace, totals)
+    table = KeyedTable(f"{destination}/matches", lap_key, combine)
+    matches = accumulate_in(both, table, pace, totals)
     known_laps = append_to(laps.dropDuplicates(["row_id"]), f"{destination}/laps", pace)
 
     def read() -> DataFrame:
         linked = known_laps.read().join(matches.read().select(*combine), "row_id", "left")
-        return linked.selectExpr(
-            "row_id", "feed_id", "lap_number", "coalesce(sample_count, 0) AS sample_count", "top_speed"
-        )
+        return derive(linked, sample_count="coalesce(sample_count, 0)").drop("driver_number")
 
     return LiveTable([*matches.queries, *known_laps.queries], read)
 
@@ -89,16 +93,15 @@ def upsert_drivers(
     """
 
     def totals(batch: DataFrame) -> DataFrame:
-        sourced = (
-            f"""IF({detail} IS NULL, NULL, struct(season, feed_id, list_position, {detail} AS value))
-                AS {detail}_entry"""
-            for detail in DRIVER_DETAILS
-        )
         entries = sheet_entries(schedule.loaded(batch)).where("abbreviation <> ''")
-        return entries.selectExpr(
-            "abbreviation", *sourced, "season AS first_season", "season AS last_season", "1L AS entry_count"
-        )
+        sourced = {
+            f"{detail}_entry": f"IF({detail} IS NULL, NULL, struct({_ENTRY_ORDER}, {detail}))"
+            for detail in DRIVER_DETAILS
+        }
+        seen = {"first_season": "season", "last_season": "season", "entry_count": "1L"}
+        return derive(entries, **sourced, **seen).select("abbreviation", *sourced, *seen)
 
+    earliest = {f"{detail}_entry": f"min({detail}_entry)" for detail in DRIVER_DETAILS}
     span = {
         "first_season": "min(first_season)",
         "last_season": "max(last_season)",
@@ -107,8 +110,8 @@ def upsert_drivers(
     table = KeyedTable(
         f"{destination}/drivers",
         ["abbreviation"],
-        combine={**{f"{detail}_entry": f"min({detail}_entry)" for detail in DRIVER_DETAILS}, **span},
-        derived={detail: f"{detail}_entry.value" for detail in DRIVER_DETAILS},
+        combine=earliest | span,
+        derived={detail: f"{detail}_entry.{detail}" for detail in DRIVER_DETAILS},
     )
     live = accumulate_in(pace.stream(feed, "feed_sessions"), table, pace, totals)
     return live.shown_as(lambda rows: rows.select("abbreviation", *DRIVER_DETAILS, *span))
@@ -130,7 +133,10 @@ def watch_completeness(
 
     def totals(batch: DataFrame) -> DataFrame:
         per_driver = summarise(
-            batch, ["feed_id", "abbreviation"], sample_count="count(*)", latest_sample="max(sample_date)"
+            batch,
+            ["feed_id", "abbreviation"],
+            sample_count="count(*)",
+            latest_sample="max(sample_date)",
         )
         return derive(
             lookup(per_driver, sheets, ["feed_id"]),

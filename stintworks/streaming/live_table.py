@@ -10,8 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stintworks.sources.keyed_table import VERSION, KeyedTable
 from stintworks.sources.store import Store
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Ids are remembered for ever, so they are kept on disk and only their changes are checkpointed.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -25,16 +31,20 @@ class Pace:
     bytes_per_batch: int = 16 * 2**30
 
     def stream(self, store: Store, table: str) -> DataFrame:
+        # By default a file is ignored if it is dated a week before the newest one.
+        options = {"maxFileAge": "100000d"}
         if self.files_per_batch:
-            return store.stream(table, {"maxFilesPerTrigger": str(self.files_per_batch)})
-        return store.stream(table, {"maxBytesPerTrigger": str(self.bytes_per_batch)})
+            options["maxFilesPerTrigger"] = str(self.files_per_batch)
+        else:
+            options["maxBytesPerTrigger"] = str(self.bytes_per_batch)
+        return store.stream(table, options)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
         """Start writing to `folder`, with the progress kept beside it."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         parent, _, name = folder.rpartition("/")
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{parent}/_streams/{name}")
-        with _state_on_disk(spark):
+        with _state_store_defaults(spark):
             return writer.start()
 
 
@@ -65,7 +75,9 @@ class LiveTable:
         return LiveTable(self.queries, lambda: view(self.read()))
 
 
-def append_to(rows: DataFrame, folder: str, pace: Pace, partition_by: Sequence[str] = ()) -> LiveTable:
+def append_to(
+    rows: DataFrame, folder: str, pace: Pace, partition_by: Sequence[str] = ()
+) -> LiveTable:
     """Append a stream to a Parquet table, each row exactly once."""
     spark = rows.sparkSession
     writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
@@ -94,13 +106,13 @@ def accumulate_in(rows: DataFrame, table: KeyedTable, pace: Pace, totals: Step)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Ids are remembered for ever, so unless the session has chosen, keep them off the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset while a query, which copies the settings, starts."""
+    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

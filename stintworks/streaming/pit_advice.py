@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stintworks.functions.feed_values import cut, present
 from stintworks.operators.frames import summarise
-from stintworks.operators.joins import lookup
+from stintworks.operators.joins import stream_lookup
 from stintworks.plans.load import facts
 from stintworks.plans.pit.model import PitModel, advise
 from stintworks.sources.store import Store
@@ -28,7 +28,8 @@ def race_states(feed_laps: DataFrame, feed_sessions: DataFrame) -> DataFrame:
         *(f"{cut(name)} AS {name}" for name in ("lap_number", "tyre_life")),
         "compound",
     )
-    states = lookup(laps.dropna(subset=["lap_number", "tyre_life"]), weather, ["feed_id"], "left")
+    readable = laps.dropna(subset=["lap_number", "tyre_life"])
+    states = stream_lookup(readable, weather, ["feed_id"], "row_id", "left")
     return states.dropDuplicates(["row_id"]).selectExpr(
         *laps.columns,
         f"coalesce(track_temp, {DEFAULT_TRACK_TEMP}D) AS track_temp",
@@ -37,7 +38,9 @@ def race_states(feed_laps: DataFrame, feed_sessions: DataFrame) -> DataFrame:
     )
 
 
-def advise_on_laps(feed: Store, model: PitModel, destination: str, pace: Pace = CATCH_UP) -> LiveTable:
+def advise_on_laps(
+    feed: Store, model: PitModel, destination: str, pace: Pace = CATCH_UP
+) -> LiveTable:
     """Append the model's advice on every landed lap to `<destination>/advice`."""
     states = race_states(pace.stream(feed, "feed_laps"), feed["feed_sessions"])
     return append_to(advise(model, states).drop("position_delta"), f"{destination}/advice", pace)

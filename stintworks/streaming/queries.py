@@ -60,7 +60,10 @@ def stream_style_profiles(
 
 
 def stream_pit_advice(
-    spark: SparkSession, folder: str, destination: str | None = None, model_folder: str | None = None
+    spark: SparkSession,
+    folder: str,
+    destination: str | None = None,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Advice on every landed lap from the saved model, which is fitted first if absent."""
     store = Store(spark, folder)

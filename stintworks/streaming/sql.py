@@ -20,7 +20,8 @@ WITH cars AS (
         FROM feed_sessions)
     GROUP BY ALL),
 timed AS (
-    SELECT DISTINCT row_id, feed_id, {car_number("driver_number")} AS car, {cut("lap_number")} AS lap
+    SELECT DISTINCT row_id, feed_id, {car_number("driver_number")} AS car,
+        {cut("lap_number")} AS lap
     FROM feed_laps),
 owners AS (
     SELECT sample_id, speed, min(row_id) AS row_id
@@ -34,7 +35,8 @@ FROM timed LEFT JOIN owners USING (row_id) GROUP BY ALL
 CURRENT_DRIVERS = f"""
 WITH {LOADED_FEED}, ordered AS (SELECT *, (season, feed_id, pos) AS turn FROM sheet)
 SELECT e.abbreviation, arg_min(e.full_name, turn) AS full_name,
-    arg_min(e.broadcast_name, turn) AS broadcast_name, arg_min(e.country_code, turn) AS country_code,
+    arg_min(e.broadcast_name, turn) AS broadcast_name,
+    arg_min(e.country_code, turn) AS country_code,
     arg_min(e.first_name, turn) AS first_name, arg_min(e.last_name, turn) AS last_name,
     min(season) AS first_season, max(season) AS last_season, count(*) AS entry_count
 FROM ordered WHERE e.abbreviation <> '' GROUP BY ALL
@@ -53,7 +55,8 @@ counted AS (
     FROM loaded s)
 SELECT * EXCLUDE (entries), CASE WHEN coalesce(len(entries), 0) = 0 THEN 'No Results'
     WHEN missing_drivers = driver_count THEN 'No Telemetry' WHEN missing_drivers = 0 THEN 'OK'
-    ELSE printf('Missing Telemetry (%d/%d drivers)', missing_drivers, driver_count) END AS feed_status
+    ELSE printf('Missing Telemetry (%d/%d drivers)', missing_drivers, driver_count)
+    END AS feed_status
 FROM counted
 """
 

@@ -1,7 +1,7 @@
 """Small random tables full of the values that break careless jobs.
 
 All names and malformed values here are made up for the tests. Ids are sparse and may be negative,
-links break, natural keys chain, one lap and one session are hot, and any optional value may be null.
+links break, natural keys chain, one lap and one session are hot, and optional values may be null.
 """
 
 import math
@@ -58,7 +58,8 @@ class AwkwardTables:
 
     def _link(self, ids: list[int], nullable: bool = True) -> int | None:
         usual = self._mostly(self._pick(*ids), ids[0], share=0.3)
-        return self._mostly(usual, self._random.randint(-3, 400), None if nullable else 0, share=0.06)
+        stray = self._random.randint(-3, 400)
+        return self._mostly(usual, stray, None if nullable else 0, share=0.06)
 
     def _number(self, low: int, high: int) -> str | None:
         usual = self._mostly(str(self._random.randint(low, high)), *UNUSUAL_NUMBERS, share=0.08)
@@ -219,7 +220,7 @@ class AwkwardTables:
         }
 
     def _landed_session(self, feed_id: int) -> dict:
-        marker = {**dict.fromkeys(("x", "y", "angle", "distance"), "double"), "marker_number": "int"}
+        marker = dict.fromkeys(("x", "y", "angle", "distance"), "double") | {"marker_number": "int"}
         reading = {
             **dict.fromkeys(("air_temp", "track_temp", "wind_direction"), "double"),
             "session_time_ms": "bigint",

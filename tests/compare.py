@@ -26,7 +26,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows; floats may differ by the order of summing."""
     assert actual.column_names == expected.column_names
-    assert [_kind(field.type) for field in actual.schema] == [_kind(f.type) for f in expected.schema]
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for got, wanted in zip(_table_rows(actual), _table_rows(expected)):
         assert all(map(_close, got, wanted)), f"{got} != {wanted}"

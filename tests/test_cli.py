@@ -39,6 +39,8 @@ def test_a_feed_can_be_loaded_merged_published_and_queried(spark, run, sample_da
         (["rules", "--support", "0.3", "--target", "Rainfall"], 0, "Rainfall: No"),
         (["rules", "--support", "1"], 1, "lower support"),
         (["styles", "--segment", "Straights", "--slice", "Year", "2024"], 0, "style_cluster"),
+        (["sql", "SELECT max(s2_time) AS slowest FROM fact_laps"], 0, "slowest"),
+        (["sql", "SELECT DISTINCT marker_kind FROM track_markers"], 0, "marshal_light"),
         (["audit-all"], 1, "failed_sessions"),
     ],
 )
@@ -48,8 +50,9 @@ def test_commands_answer_and_set_the_exit_status(run, sample_data, arguments, st
 
 
 def test_a_saved_model_advises_on_one_state_and_on_a_stream(run, awkward_data, tmp_path):
-    stream = ("stream", "pit-advice", awkward_data, tmp_path / "live", "--model", tmp_path / "model")
+    model = tmp_path / "model"
+    stream = ("stream", "pit-advice", awkward_data, tmp_path / "live", "--model", model)
     assert run(*stream)[0] == 2
-    status, output = run("pit", awkward_data, tmp_path / "model", "--lap", 3, "--rain")
+    status, output = run("pit", awkward_data, model, "--lap", 3, "--rain")
     assert status == 0 and "pit_probability" in output
     assert run(*stream)[0] == 0

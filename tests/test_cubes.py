@@ -21,8 +21,8 @@ CUBE_SQL = {"results": sql.RESULTS_CUBE, "laps": sql.LAP_CUBE, "telemetry": sql.
 
 @pytest.mark.parametrize("cube", CUBES)
 def test_every_request_of_a_cube_resolves(spark, awkward_data, cube):
-    store = Store(spark, awkward_data)
-    for dimension, measure, how in product(CUBES[cube].dimensions, CUBES[cube].measures, AGGREGATES):
+    store, offered = Store(spark, awkward_data), CUBES[cube]
+    for dimension, measure, how in product(offered.dimensions, offered.measures, AGGREGATES):
         report = cube_report(store, cube, dimension, measure, how)
         assert report.columns == [DIMENSION_COLUMNS[dimension], measure]
 

@@ -75,7 +75,8 @@ def test_durations_are_written_as_pandas_writes_them(evaluate):
     edges = [0, 1, 10, 100, 1000, 10_000, 96_221, 86_399_999, 86_400_000, 123_456_789_000]
     millis = [*edges, *(-value for value in edges)]
     durations = [pd.Timedelta(milliseconds=value) for value in millis]
-    assert evaluate(feed_values.clock_text, [*millis, None], "bigint") == [*map(str, durations), None]
+    clocks = evaluate(feed_values.clock_text, [*millis, None], "bigint")
+    assert clocks == [*map(str, durations), None]
     assert evaluate(feed_values.iso_text, millis, "bigint") == [d.isoformat() for d in durations]
 
 

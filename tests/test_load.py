@@ -71,6 +71,12 @@ def test_a_stopped_load_resumes_and_a_finished_one_is_kept(spark, feed, tmp_path
     assert data_files(tmp_path) == files
 
 
+def test_a_season_that_was_stored_by_other_means_is_kept(spark, feed, tmp_path):
+    spark.range(9).toDF("session_id").write.parquet(f"{tmp_path}/race_sessions/season=2024")
+    assert loader.load_stores(feed, str(tmp_path)) == [2025]
+    assert counts(spark, tmp_path, "race_sessions") == {2024: 9, 2025: 1}
+
+
 def test_a_reset_replaces_only_the_chosen_season(spark, feed, tmp_path):
     loader.load_stores(feed, str(tmp_path), sample_step=2)
     assert counts(spark, tmp_path, "telemetry") == {2024: 4, 2025: 0}

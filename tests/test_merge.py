@@ -58,8 +58,8 @@ def test_free_ids_are_kept_and_collisions_go_to_the_top(spark, seed):
     chance = random.Random(seed)
     claims = {
         (source, old_id)
-        for source in range(6)
-        for old_id in chance.sample([*range(-3, 8 * 2**source), 10**6], chance.randint(1, 7 * 2**source))
+        for source, size in enumerate((1, 2, 4, 8, 16, 32))
+        for old_id in chance.sample([*range(-3, 8 * size), 10**6], chance.randint(1, 7 * size))
     }
     frame = spark.createDataFrame(sorted(claims), f"{SOURCE} bigint, old_id bigint")
     new_ids = {(source, old): new for source, old, new in rows_of(keep_free_ids(frame))}
@@ -73,7 +73,8 @@ def test_the_id_map_equals_a_walk_through_the_rows(spark, any_data):
         new_ids = brute_force.free_ids(set(kept.values()))
         for row, owner in kept.items():
             own_outcome = "kept" if new_ids[owner] == row[1] else "renumbered"
-            expected.append((table, *row, new_ids[owner], own_outcome if owner == row else "matched"))
+            outcome = own_outcome if owner == row else "matched"
+            expected.append((table, *row, new_ids[owner], outcome))
     assert rows_of(queries.merge_id_map(spark, any_data)) == sorted(expected)
 
 
@@ -89,7 +90,9 @@ def test_results_lead_to_the_merged_rows_of_their_own_parents(spark, awkward_dat
 
     expected = {}
     for (season, result_id), row in by_id(awkward_data, "race_results").items():
-        event, circuit = values("race_sessions", season, row["session_id"], "event_name", "circuit_id")
+        event, circuit = values(
+            "race_sessions", season, row["session_id"], "event_name", "circuit_id"
+        )
         expected[season, result_id] = (
             *values("drivers", season, row["driver_id"], "driver_name", "driver_number"),
             *values("teams", season, row["team_id"], "team_name", "color"),
@@ -113,7 +116,8 @@ def test_samples_stay_with_their_own_lap_and_session(spark, awkward_data):
         lap = laps.get((row.season, lap_id), {})
         session = sessions.get((row.season, lap.get("session_id")), {})
         assert row.link_state == ("linked" if lap else "none" if lap_id is None else "broken")
-        assert (row.lap_number, row.event_name) == (lap.get("lap_number"), session.get("event_name"))
+        assert row.lap_number == lap.get("lap_number")
+        assert row.event_name == session.get("event_name")
         assert (row.merged_session_id is not None) == bool(session)
         if lap:
             lap_pairs.add(((row.season, lap_id), row.merged_lap_id))
@@ -156,7 +160,8 @@ def test_an_interrupted_upsert_ends_like_a_single_merge(spark, awkward_data, tmp
         for link, parent in links.items():
             parents = rows_of(warehouse.table(parent), link, "source_season", "source_id")
             origins, kept = {row[0]: row[1:] for row in parents}, kept_rows(awkward_data, parent)
-            for season, old, new in rows_of(warehouse.table(child), "source_season", f"source_{link}", link):
+            children = rows_of(warehouse.table(child), "source_season", f"source_{link}", link)
+            for season, old, new in children:
                 assert origins.get(new) == kept.get((season, old))
 
     request = ("telemetry", "Year", "speed", "sum")
@@ -200,7 +205,9 @@ def test_a_failing_table_is_reported_and_left_out_whole(spark, tmp_path, caplog)
 
 
 def test_damage_in_one_season_folder_spares_the_other_seasons(spark, tmp_path):
-    teams = spark.range(3).selectExpr("1L AS team_id", "INT(2018 + id) AS season", "STRING(id) AS team_name")
+    teams = spark.range(3).selectExpr(
+        "1L AS team_id", "INT(2018 + id) AS season", "STRING(id) AS team_name"
+    )
     teams.write.partitionBy("season").parquet(f"{tmp_path}/stores/teams")
     destroy(next(tmp_path.glob("stores/teams/season=2018/*.parquet")))
     warehouse = Warehouse(spark, tmp_path / "merged", spec.subset(RACING_SCHEMA, "teams"))
@@ -215,7 +222,8 @@ def test_the_first_source_sets_the_columns(spark, tmp_path):
     write_store(tmp_path / "c", parent={"id": [1], "name": ["c"], "colour": ["red"]})
     write_store(tmp_path / "d", parent={"id": [1], "size": ["large"]})
     warehouse = merge_stores(spark, f"{tmp_path}/*", f"{tmp_path}/merged", schema=FAMILY[:1])
-    assert rows_of(warehouse.table("parent"), "id", "name", "size") == [(1, "a", 1.5), (2, "7", None)]
+    merged = rows_of(warehouse.table("parent"), "id", "name", "size")
+    assert merged == [(1, "a", 1.5), (2, "7", None)]
     assert [refusal.reason for refusal in warehouse.latest.refusals] == [
         "has the extra column(s) colour",
         "has size as string, not as double",
@@ -224,12 +232,20 @@ def test_the_first_source_sets_the_columns(spark, tmp_path):
 
 def test_a_warehouse_can_be_text_or_named_tables(spark, tmp_path):
     write_family(tmp_path, "a")
-    merge_stores(spark, f"{tmp_path}/a", f"{tmp_path}/text", "text", schema=FAMILY)
-    merge_stores(spark, f"{tmp_path}/a", f"{tmp_path}/named", "catalog", schema=FAMILY, database="kin")
+    for kind in ("text", "catalog"):
+        destination = f"{tmp_path}/{kind}"
+        merge_stores(spark, f"{tmp_path}/a", destination, kind, schema=FAMILY, database="kin")
     assert rows_of(spark.read.parquet(f"{tmp_path}/text/parent"), "id") == [("1",)]
     assert spark.table("kin.child").count() == 2
 
 
+def test_a_folder_that_is_not_a_warehouse_is_left_alone(spark, tmp_path):
+    write_family(tmp_path, "a")
+    (tmp_path / "theirs/parent").mkdir(parents=True)
+    with pytest.raises(StoreError, match="not a warehouse"):
+        merge_stores(spark, f"{tmp_path}/a", f"{tmp_path}/theirs", schema=FAMILY)
+
+
 def test_bad_merge_requests_are_refused(spark, tmp_path):
     with pytest.raises(StoreError, match="No store matches"):
         merge_stores(spark, f"{tmp_path}/*", f"{tmp_path}/merged")

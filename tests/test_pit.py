@@ -41,7 +41,7 @@ def test_counting_equal_rows_first_loses_nothing(spark, awkward_data):
 
 
 def test_advice_bands_exclude_their_lower_edge(spark):
-    chances = spark.range(1).selectExpr("explode(array(0.3D, 0.31D, 0.7D, 0.71D)) AS pit_probability")
+    chances = spark.sql("SELECT explode(array(0.3D, 0.31D, 0.7D, 0.71D)) AS pit_probability")
     bands = [row[1] for row in rows_of(chances, "*", ADVICE)]
     assert bands == ["stay_out", "monitor", "monitor", "box"]
 
@@ -51,7 +51,8 @@ def test_the_model_beats_tyre_life_and_is_fitted_once(spark, any_data):
     assert_matches_sql(advice.drop("pit_probability", "advice"), any_data, SCORED_ROWS)
     *_, tyre_life, pitted, chance, _ = zip(*rows_of(advice))
     assert 0 <= min(chance) < max(chance) <= 1
-    assert brute_force.area_under_roc(chance, pitted) > brute_force.area_under_roc(tyre_life, pitted)
+    area = brute_force.area_under_roc(chance, pitted)
+    assert area > brute_force.area_under_roc(tyre_life, pitted)
 
     with patch.object(PitModel, "fit", side_effect=AssertionError("fitted again")):
         assert rows_of(queries.pit_stop_advice(spark, any_data)) == rows_of(advice)
@@ -89,6 +90,13 @@ def test_the_held_out_season_is_predicted_well_without_its_labels(spark, sample_
     assert rows_of(again.drop("pitted")) == rows_of(advice.drop("pitted"))
 
 
+def test_stronger_advice_is_followed_by_more_stops(spark, sample_data):
+    report = queries.pit_model_quality(spark, sample_data).orderBy("expected_pit_rate").collect()
+    assert [row.advice for row in report[:2]] == ["stay_out", "monitor"]
+    assert report[0].pit_rate < report[1].pit_rate
+    assert all(row.area_under_roc > 0.8 for row in report)
+
+
 @pytest.mark.parametrize("readings, lap", [(4, {}), (5, {"lap_number": None})])
 def test_thin_history_gives_no_advice_and_says_so(spark, make_store, caplog, readings, lap):
     store = one_lap_race(make_store, readings, **lap)

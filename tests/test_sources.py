@@ -10,7 +10,7 @@ from stintworks.operators.frames import literal_frame
 from stintworks.plans.publish.export import publish_catalog, publish_folders
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.progress import Progress
-from stintworks.sources.schemas import STORE_TABLES
+from stintworks.sources.schemas import MARKER_KINDS, STORE_TABLES
 from stintworks.sources.store import Store, find_stores
 from stintworks.sources.workspace import scratch_folder, shared_folder
 from tests.compare import assert_same_rows, rows_of
@@ -31,6 +31,21 @@ def test_stores_are_found_in_sorted_order_without_the_excluded_one(spark, tmp_pa
     assert [Path(store.root).name for store in stores] == ["2018", "2019", "2020"]
 
 
+def test_a_database_export_with_short_names_opens_in_the_declared_layout(spark, tmp_path):
+    exported = {
+        "sessions": "'7' AS id, '2024-03-02T15:00:00' AS date, '1' AS circuit_id",
+        "results": "'1' AS id, '3' AS position, 'Finished' AS status, '57' AS laps",
+        **dict.fromkeys(MARKER_KINDS, "'1' AS id, '1' AS circuit_id, '4' AS number"),
+    }
+    for table, row in exported.items():
+        spark.sql(f"SELECT {row}").write.parquet(f"{tmp_path}/{table}")
+    store = Store(spark, tmp_path)
+    sessions = rows_of(store["race_sessions"], "season", "session_id", "year(session_date)")
+    assert sessions == [(0, 7, 2024)]
+    assert rows_of(store["race_results"], "finish_position", "laps_completed") == [("3", "57")]
+    assert rows_of(store["track_markers"], "marker_id", "marker_number") == [(1, 4)] * 3
+
+
 def test_an_export_is_all_text_and_reads_back_to_the_same_values(spark, awkward_data, tmp_path):
     original = Store(spark, awkward_data)
     published = publish_folders(original, str(tmp_path))
@@ -68,10 +83,13 @@ def test_a_torn_record_counts_as_unfinished(spark, tmp_path):
 
 
 def test_upserts_add_up_across_snapshots_and_can_be_repeated(spark, tmp_path):
-    table = KeyedTable(str(tmp_path), ["key"], {"n": "sum(n)"}, {"twice": "2 * n"}, snapshot_every=3)
+    table = KeyedTable(
+        str(tmp_path), ["key"], {"n": "sum(n)"}, derived={"twice": "2 * n"}, snapshot_every=3
+    )
     for version, key in [(0, "a"), (1, None), (1, None), (2, "a"), (3, "b"), (4, None), (4, None)]:
         table.upsert(literal_frame(spark, [{"key": key, "n": 1}], "key string, n bigint"), version)
-    assert rows_of(table.read(spark), "key", "n", "twice") == [(None, 2, 4), ("a", 2, 4), ("b", 1, 2)]
+    stored = rows_of(table.read(spark), "key", "n", "twice")
+    assert stored == [(None, 2, 4), ("a", 2, 4), ("b", 1, 2)]
     assert spark.read.parquet(f"{tmp_path}/table_version=4").count() == 1
 
 

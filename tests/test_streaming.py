@@ -1,5 +1,6 @@
 """Arrival order, batch sizes, restarts and replays do not change what the streams store."""
 
+import os
 import random
 import shutil
 from pathlib import Path
@@ -42,6 +43,8 @@ class Landing:
             for part in parts:
                 unfinished = self.folder / table / "_incoming"
                 write_file(unfinished, table, rows[part::3])
+                # Later files are dated years before earlier ones, as copies of old files would be.
+                os.utime(unfinished, (0, 10**9 + part * 10**8))
                 unfinished.rename(unfinished.with_name(f"{part}.parquet"))
 
 

@@ -18,13 +18,15 @@ from tests.compare import assert_matches_sql, rows_of
 def complete_profiles(segment: str, groups: str = "driver_name", where: str = "true") -> str:
     features = SEGMENTS[segment].features
     profiles = sql.profiles(groups, f"segment_name = '{segment}' AND {where}")
-    return f"SELECT {groups}, {', '.join(features)} FROM ({profiles}) WHERE {' + '.join(features)} IS NOT NULL"
+    return f"""SELECT {groups}, {", ".join(features)} FROM ({profiles})
+        WHERE {" + ".join(features)} IS NOT NULL"""
 
 
 def settled_cost(rows: pd.DataFrame, count: int) -> float:
     """The model's cost, after checking that every driver is nearest to its own cluster's mean."""
-    means = rows.filter(like="avg_").groupby(rows.style_cluster.astype(int)).mean()
-    distances = np.square(rows.filter(like="avg_").to_numpy()[:, None] - means.to_numpy()).sum(axis=2)
+    profiles = rows.filter(like="avg_")
+    means = profiles.groupby(rows.style_cluster.astype(int)).mean()
+    distances = np.square(profiles.to_numpy()[:, None] - means.to_numpy()).sum(axis=2)
     assert list(means.index) == list(range(count))
     assert list(distances.argmin(axis=1)) == list(rows.style_cluster.astype(int))
     assert means.avg_speed.is_monotonic_increasing
@@ -44,7 +46,8 @@ def test_three_settled_styles_cover_every_complete_profile(spark, sample_data, j
 def test_the_clustering_is_the_best_possible_on_few_drivers(spark, awkward_data):
     rows = queries.cluster_corner_styles(spark, awkward_data).toPandas()
     points = rows.filter(like="avg_").to_numpy()
-    members = np.array(list(product(range(3), repeat=len(points))))[:, None] == np.arange(3)[:, None]
+    labellings = np.array(list(product(range(3), repeat=len(points))))
+    members = labellings[:, None] == np.arange(3)[:, None]
     explained = np.square(members @ points).sum(axis=2) / members.sum(axis=2).clip(min=1)
     least = np.square(points).sum() - explained.sum(axis=1).max()
     assert settled_cost(rows, 3) == pytest.approx(least)
@@ -59,18 +62,27 @@ def test_the_sweep_reports_each_models_cost_and_repeats_exactly(spark, sample_da
 
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
     labels = ("cluster_count", "driver_name", "style_cluster")
-    assert rows_of(queries.cluster_count_sweep(spark, sample_data), *labels) == rows_of(sweep, *labels)
+    again = queries.cluster_count_sweep(spark, sample_data)
+    assert rows_of(again, *labels) == rows_of(sweep, *labels)
 
 
 def test_every_year_is_clustered_on_its_own(spark, any_data):
     styles = queries.cluster_styles_per_year(spark, any_data)
-    profiles = complete_profiles("Straights", "session_year, driver_name", "session_year IS NOT NULL")
-    enough = "count(DISTINCT (avg_gear, avg_speed, avg_throttle)) OVER (PARTITION BY session_year) >= 3"
+    profiles = complete_profiles("Straights", "session_year, driver_name", "session_year > 0")
+    enough = """count(DISTINCT (avg_gear, avg_speed, avg_throttle))
+        OVER (PARTITION BY session_year) >= 3"""
     assert_matches_sql(styles.drop("style_cluster"), any_data, f"{profiles} QUALIFY {enough}")
     for _, rows in styles.toPandas().groupby("session_year"):
         settled_cost(rows, 3)
 
 
+def test_a_team_slice_clusters_only_the_sessions_driven_for_it(spark, any_data):
+    styles = queries.cluster_team_corner_styles(spark, any_data)
+    profiles = complete_profiles("Corners", where=sql.DROVE_FOR_FOLLOWED_TEAM)
+    assert_matches_sql(styles.drop("style_cluster"), any_data, profiles)
+    settled_cost(styles.toPandas(), 2)
+
+
 def test_too_few_drivers_give_no_clusters_and_a_message(spark, awkward_data, caplog):
     two_drivers = Slice("Driver", ("Ana", "Bo"))
     assert cluster_styles(Store(spark, awkward_data), "Corners", 3, two_drivers).isEmpty()
