@@ -17,7 +17,6 @@ log = logging.getLogger(__name__)
 # Up to this rank Spark applies a per-group limit before it shuffles.
 SEEDING_POINTS = 1000
 MAX_ITERATIONS = 300
-SETTLED_SQUARED_SHIFT = 1e-16
 
 
 def kmeans(
@@ -29,6 +28,7 @@ def kmeans(
     row_id: str,
     label_by: str,
     seed: int,
+    tolerance: float = 1e-8,
     seeding_points: int = SEEDING_POINTS,
 ) -> DataFrame:
     """Cluster each `by` group once per cluster count.
@@ -38,7 +38,8 @@ def kmeans(
     group's number of distinct points gives no rows.
 
     Starting centres come from a bounded sample of each group, picked by a hash of `row_id`.
-    Lloyd's iterations then run on Spark over all rows until no centre moves.
+    Lloyd's iterations then run on Spark over all rows, until no row can be more than `tolerance`
+    nearer to another cluster's mean than to that of its own.
     """
     point = f"array({', '.join(f'DOUBLE({feature})' for feature in features)})"
     points = checkpointed(derive(rows, _point=point))
@@ -46,7 +47,7 @@ def kmeans(
     models = _seed(points, by, row_id, cluster_counts, label_axis, seed, seeding_points)
     for _ in range(MAX_ITERATIONS):
         step = checkpointed(_lloyd_step(points, models, by, len(features), label_axis))
-        if step.where("NOT _settled").isEmpty():
+        if step.where(f"NOT _filled OR _shift > {tolerance / 2}D").isEmpty():
             break
         models = step.selectExpr(*by, "cluster_count", "_next_centres AS _centres")
     else:
@@ -106,18 +107,20 @@ def _lloyd_step(
         _assign(points, models, by),
         [*model, "cluster"],
         _mean=f"array({', '.join(f'avg(_point[{axis}])' for axis in range(dimensions))})",
+        _size="count(*)",
         _cost="sum(_cost)",
         _farthest="max(struct(_cost, _point))",
     )
+    cost_about_mean = f"_cost - _size * {_squared_distance('_mean', '_centres[cluster]')}"
     spare_points = "sort_array(collect_list(_farthest), false)._point"
     moved = summarise(
         clusters,
         model,
-        total_cost="sum(_cost)",
+        total_cost=f"greatest(sum({cost_about_mean}), 0D)",
         _filled="count(*) = cluster_count",
         _means=f"slice(concat(collect_list(_mean), {spare_points}), 1, cluster_count)",
     )
     ranked = f"transform(_means, mean -> struct(mean[{label_axis}] AS rank, mean AS centre))"
     moved = derive(moved, _next_centres=f"sort_array({ranked}).centre")
     shifts = f"zip_with(_centres, _next_centres, (old, new) -> {_squared_distance('old', 'new')})"
-    return derive(moved, _settled=f"_filled AND array_max({shifts}) <= {SETTLED_SQUARED_SHIFT}")
+    return derive(moved, _shift=f"sqrt(array_max({shifts}))")

@@ -95,11 +95,19 @@ class PitModel:
         Files(spark).write_record(f"{folder}/current.json", {"forest": name, "features": FEATURES})
 
 
+def fit_on_history(tables: Tables) -> PitModel | None:
+    """Fit on every lap and reading of a store.
+
+    A tree tries only 32 thresholds per feature, so whole degrees are about as fine as it looks.
+    """
+    return PitModel.fit(training.counted_rows_per_reading(tables, whole_degrees=True))
+
+
 def saved_model(tables: Tables, folder: str, refit: bool = False) -> PitModel | None:
     """The model as loaded from `folder`, after fitting and saving it if absent or on `refit`."""
     spark = tables["laps"].sparkSession
     model = None if refit else PitModel.load(spark, folder)
-    if model is None and (fitted := PitModel.fit(training.counted_rows_per_reading(tables))):
+    if model is None and (fitted := fit_on_history(tables)):
         fitted.save(spark, folder)
         model = PitModel.load(spark, folder)
     return model

@@ -42,11 +42,12 @@ def rows_per_reading(tables: Tables) -> DataFrame:
     return rows.select(*PAIR_ID, "weather_id", *FEATURES, "pitted", "sample_weight")
 
 
-def counted_rows_per_reading(tables: Tables) -> DataFrame:
+def counted_rows_per_reading(tables: Tables, whole_degrees: bool = False) -> DataFrame:
     """`rows_per_reading` with a session's equal rows as one: `row_count` and summed weight.
 
     Laps and readings are counted before they meet, so the size of a session's product depends on
-    the variety of its values rather than on its length.
+    the variety of its values rather than on its length. `whole_degrees` rounds track temperatures,
+    which bounds that variety.
     """
     lap_state = [feature for feature in FEATURES if feature not in WEATHER_FEATURES]
     laps = summarise(
@@ -55,7 +56,11 @@ def counted_rows_per_reading(tables: Tables) -> DataFrame:
         laps="count(*)",
         weight="sum(sample_weight)",
     )
-    weather = summarise(_readings(tables), [*SESSION_KEY, *WEATHER_FEATURES], readings="count(*)")
+    readings = _readings(tables)
+    if whole_degrees:
+        # Halves go down, as they do at a split between two degrees.
+        readings = derive(readings, track_temp="DOUBLE(ceil(track_temp - 0.5D))")
+    weather = summarise(readings, [*SESSION_KEY, *WEATHER_FEATURES], readings="count(*)")
     return fan_out(laps, weather, SESSION_KEY, "track_temp").selectExpr(
         *FEATURES, "pitted", "weight * readings AS sample_weight", "laps * readings AS row_count"
     )

@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 CLUSTER_COUNTS = range(2, 11)
 SEED = 42
 
+# How much nearer a driver may be to another style's mean, in the units of the profiles.
+TOLERANCE = 0.005
+
 
 def cluster_styles(
     tables: Tables,
@@ -41,7 +44,14 @@ def cluster_styles(
     profiles = style_profiles(tables, [*groups, "driver_name"], [segment], where)
     complete = profiles.select(*groups, "driver_name", *features).dropna()
     clustered = kmeans(
-        complete, features, counts, by=groups, row_id="driver_name", label_by="avg_speed", seed=SEED
+        complete,
+        features,
+        counts,
+        by=groups,
+        row_id="driver_name",
+        label_by="avg_speed",
+        seed=SEED,
+        tolerance=TOLERANCE,
     )
     if clustered.isEmpty():
         log.warning("Too few drivers have %s telemetry to form %d clusters", segment, counts[0])

@@ -8,7 +8,14 @@ import pytest
 
 from stintworks.operators.frames import derive, summarise
 from stintworks.plans.pit import evaluation, queries, sql, training
-from stintworks.plans.pit.model import ADVICE, PitModel, advise, default_model_folder, saved_model
+from stintworks.plans.pit.model import (
+    ADVICE,
+    PitModel,
+    advise,
+    default_model_folder,
+    fit_on_history,
+    saved_model,
+)
 from stintworks.plans.pit.training import FEATURES
 from stintworks.sources.store import Store
 from tests import brute_force
@@ -31,12 +38,13 @@ def one_lap_race(make_store, readings: int, **lap):
     )
 
 
-def test_counting_equal_rows_first_loses_nothing(spark, awkward_data):
-    counted = training.counted_rows_per_reading(Store(spark, awkward_data))
+@pytest.mark.parametrize("whole, temp", [(False, "track_temp"), (True, "ceil(track_temp - 0.5)")])
+def test_counting_equal_rows_first_loses_nothing(spark, awkward_data, whole, temp):
+    counted = training.counted_rows_per_reading(Store(spark, awkward_data), whole_degrees=whole)
     state = [*FEATURES, "pitted"]
     totals = summarise(counted, state, weight="sum(sample_weight)", n="sum(row_count)")
     expected = f"""SELECT {", ".join(state)}, sum(sample_weight) AS weight, count(*) AS n
-        FROM ({sql.ROWS_PER_READING}) GROUP BY ALL"""
+        FROM (SELECT * REPLACE ({temp} AS track_temp) FROM ({sql.ROWS_PER_READING})) GROUP BY ALL"""
     assert_matches_sql(totals, awkward_data, expected)
 
 
@@ -68,7 +76,7 @@ def test_a_fresh_fit_on_other_partitions_scores_like_the_saved_model(spark, samp
     assert worn > fresh
 
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
-    model = PitModel.fit(training.counted_rows_per_reading(Store(spark, sample_data)))
+    model = fit_on_history(Store(spark, sample_data))
     assert advise(model, grid.select(*queries.GRID_AXES)).exceptAll(grid).isEmpty()
 
 
