@@ -4,8 +4,8 @@
 def computed_apart(expression: str) -> str:
     """The same value, written so that Spark computes it in a method of its own.
 
-    Spark inlines a whole projection into one method, and the JVM stops compiling methods beyond a
-    certain length: four duration columns already run at half speed. An expression that occurs
-    twice is evaluated once, in a separate method, and `greatest(x, x)` is just `x`.
+    Spark inlines a whole projection into one method, and the JVM optimises long methods badly or
+    not at all: four parsed columns already run at half speed. An expression that occurs twice is
+    evaluated once, in a separate method, and `greatest(x, x)` is just `x`.
     """
     return f"greatest({expression}, {expression})"

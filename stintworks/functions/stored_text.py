@@ -6,8 +6,7 @@ _NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _CLOCK = r"^\d+ days? \d+:\d+:\d+(?:\.\d+)?\z"
 _ISO = r"^P\d+DT\d+H\d+M\d+(?:\.\d+)?S\z"
 
-# The spellings that nearly all values have. They need neither range checks nor group capture.
-_PLAIN_INTEGER = r"^\d{1,9}+\z"
+# The spelling of nearly all clock text, whose fields can be read by position.
 _PLAIN_CLOCK = r"^0 days 00:\d\d:\d\d\.\d{6}\z"
 
 # The words that a flag may hold, in any case.
@@ -17,27 +16,22 @@ FALSE_WORDS = ("0", "f", "false", "n", "no")
 
 def number(text: str) -> str:
     """A finite 32-bit float: optional spaces and sign, digits, optional point and exponent."""
-    # A cast also takes hex, 'NaN' and suffixes, but none of them with an exponent appended. That
-    # settles plain decimals without the pattern, which costs more than the cast does.
-    plain = f"IF({text} >= '+' AND {text} < ':', TRY_CAST({text} || 'e0' AS FLOAT), NULL)"
-    other = f"IF({text} RLIKE r'{_NUMBER}', CAST({text} AS FLOAT), NULL)"
     # The remainder leaves finite values alone and turns infinite ones into NaN.
-    return f"nanvl(coalesce({plain}, {other}) % FLOAT('Infinity'), FLOAT(NULL))"
+    return computed_apart(f"nanvl({_decimal(text, 'FLOAT')} % FLOAT('Infinity'), FLOAT(NULL))")
 
 
 def integer(text: str) -> str:
     """A number rounded half away from zero, so '16.5' is 17; null outside 32 bits."""
-    rounded = f"round(CAST({text} AS DOUBLE))"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN CAST({text} AS INT)
-        WHEN {text} RLIKE r'{_NUMBER}' THEN TRY_CAST({rounded} AS INT) END"""
+    value = _decimal(text, "DOUBLE")
+    # Doubling the fraction and cutting it off rounds without the big decimals that `round` uses.
+    return f"TRY_CAST({value} + {value} % 1 AS INT)"
 
 
 def flag(text: str) -> str:
     """A boolean spelled as one of the true or false words."""
-    return f"""CASE
+    return computed_apart(f"""CASE
         WHEN lower({text}) IN {FALSE_WORDS} THEN false
-        WHEN lower({text}) IN {TRUE_WORDS} THEN true END"""
+        WHEN lower({text}) IN {TRUE_WORDS} THEN true END""")
 
 
 def clock_seconds(text: str) -> str:
@@ -65,7 +59,14 @@ def iso_seconds(text: str) -> str:
         minutes=_between(text, "H", "M"),
         seconds=_between(text, "M", "S"),
     )
-    return f"CASE WHEN {text} RLIKE r'{_ISO}' THEN {total} END"
+    return computed_apart(f"CASE WHEN {text} RLIKE r'{_ISO}' THEN {total} END")
+
+
+def _decimal(text: str, data_type: str) -> str:
+    # A cast also takes hex, 'NaN' and suffixes, but none of them with an exponent appended. That
+    # settles plain decimals without the pattern, which costs more than the cast does.
+    plain = f"IF({text} >= '+' AND {text} < ':', TRY_CAST({text} || 'e0' AS {data_type}), NULL)"
+    return f"coalesce({plain}, IF({text} RLIKE r'{_NUMBER}', CAST({text} AS {data_type}), NULL))"
 
 
 def _between(text: str, opening: str, closing: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stintworks.operators.frames import summarise, union_all
+from stintworks.operators.frames import computed_once, summarise, union_all
 from stintworks.operators.joins import lookup
 from stintworks.operators.running import running
 
@@ -29,7 +29,8 @@ def join_latest(
     payload = [column for column in events.columns if column not in (*instant, tie_break)]
     event = f"struct({', '.join([time, tie_break, *payload])}) AS _event"
     marks = union_all([events.selectExpr(*instant, event), rows.select(*instant)])
-    timeline = summarise(marks.dropna(subset=instant), instant, _event="max(_event)")
+    timed = computed_once(marks, time).dropna(subset=instant)
+    timeline = summarise(timed, instant, _event="max(_event)")
     latest = running(
         timeline,
         name,

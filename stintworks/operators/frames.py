@@ -26,10 +26,10 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """The same rows, with costly `columns` shielded from the filters that follow.
+    """The same rows, with costly `columns` shielded from later filters and joins.
 
-    Spark pushes a filter below a projection by copying the projection's expressions into it, so
-    they are computed again and again. It leaves the output of a generator alone.
+    Spark pushes a filter, or a join's null check, below a projection by copying the projection's
+    expressions into it, so they are computed again and again. It leaves a generator's output alone.
     """
     others = (f"`{column}`" for column in rows.columns if column not in columns)
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stintworks.functions.stored_text import clock_seconds, flag, integer, number
-from stintworks.operators.frames import summarise, union_all
+from stintworks.operators.frames import computed_once, summarise, union_all
 from stintworks.operators.joins import lookup
 from stintworks.sources.schemas import ID_COLUMNS, LINKS
 from stintworks.sources.store import Tables
@@ -91,6 +91,7 @@ def _repeats(name: str, rows: DataFrame) -> DataFrame:
     keyed = rows.selectExpr(
         "season", f"{ID_COLUMNS[name]} AS id", *(f"{sql} AS {part}" for part, sql in parts.items())
     )
+    keyed = computed_once(keyed, key[-1])
     groups = summarise(keyed, key, original_id="min(id)", group_rows="count(*)")
     members = lookup(keyed, groups.where("group_rows > 1"), key)
     return members.where("id > original_id").selectExpr(

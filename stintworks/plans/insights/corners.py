@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stintworks.functions.stored_text import integer
-from stintworks.operators.frames import derive, summarise
+from stintworks.operators.frames import computed_once, derive, summarise
 from stintworks.operators.joins import lookup
 from stintworks.plans.cubes import layer
 from stintworks.sources.schemas import CIRCUIT_KEY, LAP_KEY, SESSION_KEY
@@ -20,7 +20,8 @@ def corner_speeds(tables: Tables) -> DataFrame:
     markers = tables["track_markers"].where("marker_kind = 'corner'")
     corners = lookup(markers, layer.dim_circuits(tables), CIRCUIT_KEY)
     laps = lookup(layer.lap_links(tables), layer.dim_sessions(tables), SESSION_KEY)
-    samples = lookup(layer.fact_telemetry(tables, f"{integer('distance')} AS metre"), laps, LAP_KEY)
+    placed = computed_once(layer.fact_telemetry(tables, f"{integer('distance')} AS metre"), "metre")
+    samples = lookup(placed, laps, LAP_KEY)
     per_corner = summarise(
         lookup(samples, written(_nearest_corner_per_metre(corners)), [*CIRCUIT_KEY, "metre"]),
         _CORNER_KEY,

@@ -25,24 +25,24 @@ def sheet_entries(sessions: DataFrame) -> DataFrame:
 
 
 def circuits(sessions: DataFrame) -> DataFrame:
-    """One circuit per venue. If its first visit came without a survey, its rotation is 0."""
-    visits = derive(sessions, circuit_name=CIRCUIT_NAME, surveyed=present("circuit_info.rotation"))
+    """One circuit per venue. If its first visit came without a map, its rotation is 0."""
+    visits = derive(sessions, circuit_name=CIRCUIT_NAME, mapped=present("circuit_info.rotation"))
     return summarise(
         visits,
         ["season", "circuit_name"],
-        rotation="coalesce(min_by(surveyed, feed_id), 0D)",
-        is_fallback="min_by(surveyed, feed_id) IS NULL",
+        rotation="coalesce(min_by(mapped, feed_id), 0D)",
+        is_fallback="min_by(mapped, feed_id) IS NULL",
         feed_id="min(feed_id)",
     )
 
 
 def markers(sessions: DataFrame, season_circuits: DataFrame) -> DataFrame:
     """The complete markers of each circuit's first visit, with the columns of their circuit."""
-    surveyed = season_circuits.where("NOT is_fallback").drop("rotation", "is_fallback")
-    visits = lookup(sessions.select("feed_id", "circuit_info"), surveyed, ["feed_id"])
+    mapped = season_circuits.where("NOT is_fallback").drop("rotation", "is_fallback")
+    visits = lookup(sessions.select("feed_id", "circuit_info"), mapped, ["feed_id"])
     lists = ", ".join(f"'{kind}', circuit_info.{field}" for field, kind in MARKER_KINDS.items())
     complete = (f"{present(field)} IS NOT NULL" for field in ("x", "y", "angle", "distance"))
-    kept = [*surveyed.columns, "marker_kind"]
+    kept = [*mapped.columns, "marker_kind"]
     return (
         visits.selectExpr("*", f"stack({len(MARKER_KINDS)}, {lists}) AS (marker_kind, listed)")
         .selectExpr(*kept, "posexplode(listed) AS (offset, marker)")

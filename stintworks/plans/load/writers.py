@@ -3,6 +3,7 @@
 Every table is a folder with one partition per season, `<root>/<table>/season=<year>`.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,11 @@ class SeasonWriter:
         return self._stored(table, like=rows)
 
     def _append(self, table: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("append").partitionBy("season").parquet(f"{self._root}/{table}")
+        # Appends with the same attempt id share a work folder, so one that follows a killed job
+        # would also commit the files which that job left there.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        writer = rows.write.mode("append").options(**attempt)
+        writer.partitionBy("season").parquet(f"{self._root}/{table}")
         return self._stored(table, like=rows)
 
     def _stored(self, table: str, like: DataFrame) -> DataFrame:

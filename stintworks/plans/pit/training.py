@@ -148,7 +148,7 @@ def _finishers(tables: Tables) -> DataFrame:
 def _readings(tables: Tables, *more: str) -> DataFrame:
     values = (f"DOUBLE({number(name)}) AS {name}" for name in WEATHER_FEATURES)
     readings = tables["weather"].selectExpr(*SESSION_KEY, "weather_id", *values, *more)
-    return readings.where("track_temp IS NOT NULL")
+    return computed_once(readings, "track_temp").where("track_temp IS NOT NULL")
 
 
 def _weighted_pairs(tables: Tables) -> DataFrame:

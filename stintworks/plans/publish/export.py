@@ -41,10 +41,14 @@ def publish_catalog(
         escaped = location.replace("\\", "\\\\").replace("'", "\\'")
         create += f" LOCATION '{escaped}'"
     spark.sql(create)
+    home = spark.catalog.getDatabase(database).locationUri
 
     def publish(name: str) -> DataFrame:
         full_name = f"`{database}`.`{name}`"
-        as_text(tables[name]).write.format("parquet").mode("overwrite").saveAsTable(full_name)
+        # With its path named, a table also replaces one that an in-memory catalog has forgotten.
+        as_text(tables[name]).write.saveAsTable(
+            full_name, format="parquet", mode="overwrite", path=f"{home}/{name}"
+        )
         return spark.table(full_name)
 
     return dict(zip(tables, side_by_side(spark, publish, tables)))

@@ -1,13 +1,11 @@
 """Ready-made publishing jobs, which prove by reading back that nothing was lost."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators.frames import summarise, union_all
 from stintworks.plans.publish.export import publish_catalog, publish_folders
 from stintworks.sources.store import Store
-from stintworks.sources.workspace import scratch_folder
+from stintworks.sources.workspace import checkpointed, scratch_folder
 
 # Types with one obvious spelling, whose published length is therefore worth checking.
 _MEASURED_TYPES = ("string", "int", "bigint")
@@ -25,15 +23,13 @@ def publish_table_folders(
 
 
 def publish_catalog_tables(
-    spark: SparkSession, folder: str, database: str | None = None
+    spark: SparkSession, folder: str, database: str = "stintworks_store"
 ) -> DataFrame:
     """Publish a store as named tables; per table and season, its rows and range of ids.
 
-    Without a `database`, a new one is made in the scratch area, so that nobody's is overwritten.
+    If the database does not exist yet, it is made in a scratch folder.
     """
-    location = None if database else scratch_folder(spark, "database")
-    database = database or f"racing_{uuid.uuid4().hex[:12]}"
-    published = publish_catalog(Store(spark, folder), database, location)
+    published = publish_catalog(Store(spark, folder), database, scratch_folder(spark, "database"))
     ids = union_all(
         rows.selectExpr(
             f"'{name}' AS table_name",
@@ -43,7 +39,7 @@ def publish_catalog_tables(
         )
         for name, rows in published.items()
     )
-    return summarise(
+    figures = summarise(
         ids,
         ["table_name", "season"],
         row_count="count(*)",
@@ -51,6 +47,8 @@ def publish_catalog_tables(
         highest_id="max(id)",
         column_count="max(width)",
     )
+    # Taken now, since the next publication replaces the tables.
+    return checkpointed(figures)
 
 
 def _column_figures(name: str, published: DataFrame, original_types: dict[str, str]) -> DataFrame:

@@ -36,8 +36,7 @@ _CHANNELS = {
 }
 _SAMPLE_TOTALS = {
     "sample_count": "count(*)",
-    **{f"{name}_sum": f"sum({value})" for name, value in _CHANNELS.items()},
-    **{f"{name}_count": f"count({value})" for name, value in _CHANNELS.items()},
+    **{f"{name}_{part}": f"{part}({name})" for name in _CHANNELS for part in ("sum", "count")},
 }
 
 # Totals of any groups of samples add up, and the means follow from them.
@@ -45,19 +44,24 @@ ADD_TOTALS = {name: f"sum({name})" for name in _SAMPLE_TOTALS}
 MEANS = {f"avg_{name}": f"try_divide({name}_sum, {name}_count)" for name in _CHANNELS}
 
 
+def segment_samples(tables: Tables, segments: Sequence[str] = tuple(SEGMENTS)) -> DataFrame:
+    """The samples that lie in one of `segments`, with their `segment_name` and typed channels."""
+    cases = " ".join(f"WHEN {SEGMENTS[name].condition} THEN '{name}'" for name in segments)
+    samples = computed_once(layer.fact_telemetry(tables), "speed", "throttle_pct").selectExpr(
+        *LAP_KEY,
+        f"CASE {cases} END AS segment_name",
+        *(f"{value} AS {name}" for name, value in _CHANNELS.items()),
+    )
+    return samples.where("segment_name IS NOT NULL")
+
+
 def profile_totals(
-    tables: Tables,
-    by: Sequence[str],
-    segments: Sequence[str] = tuple(SEGMENTS),
-    where: Slice | None = None,
+    samples: DataFrame, tables: Tables, by: Sequence[str], where: Slice | None = None
 ) -> DataFrame:
-    """The totals of the samples per `by`: `segment_name` and driver, session or circuit columns.
+    """Totals of `segment_samples` per `by`: `segment_name` and driver, session or circuit columns.
 
     Samples are totalled per lap before they meet the laps, so a hot lap is one row in that join.
     """
-    cases = " ".join(f"WHEN {SEGMENTS[name].condition} THEN '{name}'" for name in segments)
-    samples = computed_once(layer.fact_telemetry(tables), "speed", "throttle_pct")
-    samples = derive(samples, segment_name=f"CASE {cases} END").where("segment_name IS NOT NULL")
     per_lap = summarise(samples, [*LAP_KEY, "segment_name"], **_SAMPLE_TOTALS)
     laps = slice_appearances(layer.lap_context(tables), tables, where)
     if "circuit_name" in by:
@@ -72,5 +76,5 @@ def style_profiles(
     where: Slice | None = None,
 ) -> DataFrame:
     """`sample_count` and the `MEANS` over readable values, per `by`; see `profile_totals`."""
-    totals = profile_totals(tables, by, segments, where)
+    totals = profile_totals(segment_samples(tables, segments), tables, by, where)
     return derive(totals, **MEANS).select(*by, "sample_count", *MEANS)

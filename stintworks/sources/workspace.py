@@ -14,15 +14,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    checkpoints = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
-    if not folder:
-        if context.master.split("[")[0] != "local":
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not context.getCheckpointDir():
+        if not configured and context.master.split("[")[0] != "local":
             raise StintworksError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="stintworks-")
-    if not checkpoints:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stintworks-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

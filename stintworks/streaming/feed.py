@@ -21,7 +21,7 @@ from stintworks.streaming.live_table import CATCH_UP, LiveTable, Pace, accumulat
 
 DRIVER_DETAILS = ("full_name", "broadcast_name", "country_code", "first_name", "last_name")
 
-_ENTRY_ORDER = "season, feed_id, list_position"
+_ENTRY_ORDER = ("season", "feed_id", "list_position")
 
 
 def load_telemetry(
@@ -93,13 +93,13 @@ def upsert_drivers(
     """
 
     def totals(batch: DataFrame) -> DataFrame:
-        entries = sheet_entries(schedule.loaded(batch)).where("abbreviation <> ''")
+        order = ", ".join(_ENTRY_ORDER)
         sourced = {
-            f"{detail}_entry": f"IF({detail} IS NULL, NULL, struct({_ENTRY_ORDER}, {detail}))"
+            f"{detail}_entry": f"IF({detail} IS NULL, NULL, struct({order}, {detail}))"
             for detail in DRIVER_DETAILS
         }
         seen = {"first_season": "season", "last_season": "season", "entry_count": "1L"}
-        return derive(entries, **sourced, **seen).select("abbreviation", *sourced, *seen)
+        return derive(batch, **sourced, **seen).select("abbreviation", *sourced, *seen)
 
     earliest = {f"{detail}_entry": f"min({detail}_entry)" for detail in DRIVER_DETAILS}
     span = {
@@ -113,7 +113,9 @@ def upsert_drivers(
         combine=earliest | span,
         derived={detail: f"{detail}_entry.{detail}" for detail in DRIVER_DETAILS},
     )
-    live = accumulate_in(pace.stream(feed, "feed_sessions"), table, pace, totals)
+    entries = sheet_entries(schedule.loaded(pace.stream(feed, "feed_sessions")))
+    named = entries.select("abbreviation", *_ENTRY_ORDER, *DRIVER_DETAILS)
+    live = accumulate_in(named.where("abbreviation <> ''"), table, pace, totals)
     return live.shown_as(lambda rows: rows.select("abbreviation", *DRIVER_DETAILS, *span))
 
 

@@ -91,6 +91,7 @@ def accumulate_in(rows: DataFrame, table: KeyedTable, pace: Pace, totals: Step)
     """Upsert the `totals` of every micro-batch into a keyed table.
 
     The totals are computed by the same code as in a batch job, and the table is their only state.
+    Spark does not prune columns for a micro-batch, so `rows` should hold only those needed.
     """
     spark = rows.sparkSession
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stintworks.plans.cubes.cube import RESULTS
 from stintworks.plans.cubes.layer import IS_PODIUM
-from stintworks.plans.styles.profiles import ADD_TOTALS, MEANS, profile_totals
+from stintworks.plans.styles.profiles import ADD_TOTALS, MEANS, profile_totals, segment_samples
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.store import Store
 from stintworks.streaming.live_table import CATCH_UP, LiveTable, Pace, accumulate_in
@@ -37,10 +37,7 @@ def keep_standings(store: Store, destination: str, pace: Pace = CATCH_UP) -> Liv
 def keep_style_profiles(store: Store, destination: str, pace: Pace = CATCH_UP) -> LiveTable:
     """Keep each driver's corner and straight profile."""
     key = ["driver_name", "segment_name"]
-
-    def totals(batch: DataFrame) -> DataFrame:
-        return profile_totals(ChainMap({"telemetry": batch}, store), key)
-
+    samples = segment_samples({"telemetry": pace.stream(store, "telemetry")})
     table = KeyedTable(f"{destination}/profiles", key, combine=ADD_TOTALS, derived=MEANS)
-    live = accumulate_in(pace.stream(store, "telemetry"), table, pace, totals)
+    live = accumulate_in(samples, table, pace, lambda batch: profile_totals(batch, store, key))
     return live.shown_as(lambda rows: rows.select(*key, "sample_count", *MEANS))

@@ -27,6 +27,7 @@ def test_integers_round_half_away_from_zero_and_must_fit(evaluate):
     cases = {
         **{"15": 15, "15.0": 15, "15.5": 16, "16.5": 17, "-0.5": -1, "1e2": 100, " 7 ": 7, "+5": 5},
         **{"2147483647": 2**31 - 1, "-2147483648": -(2**31), "1e-999999999": 0},
+        **{"0.49999999999999994": 0, "16.499999999999996": 16, "-2.5": -3, "-2.4": -2},
         **dict.fromkeys(["R", "", "nan", "2147483648", "1e999", "7\n", "\t7", "1d", None]),
     }
     assert evaluate(stored_text.integer, cases) == list(cases.values())

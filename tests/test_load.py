@@ -71,6 +71,13 @@ def test_a_stopped_load_resumes_and_a_finished_one_is_kept(spark, feed, tmp_path
     assert data_files(tmp_path) == files
 
 
+def test_files_left_by_a_killed_write_are_not_picked_up(spark, feed, tmp_path):
+    uncommitted = "race_sessions/_temporary/0/task_202401010000_0001_m_000000/season=2024"
+    spark.range(9).toDF("session_id").write.parquet(f"{tmp_path}/{uncommitted}")
+    loader.add_session(feed, str(tmp_path), 1)
+    assert counts(spark, tmp_path, "race_sessions") == {2024: 1}
+
+
 def test_a_season_that_was_stored_by_other_means_is_kept(spark, feed, tmp_path):
     spark.range(9).toDF("session_id").write.parquet(f"{tmp_path}/race_sessions/season=2024")
     assert loader.load_stores(feed, str(tmp_path)) == [2025]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stintworks.plans.audit import queries as audit
 from stintworks.plans.cubes import queries as cubes
 from stintworks.plans.insights import queries as insights
 from stintworks.plans.load import queries as load
@@ -12,6 +13,7 @@ from stintworks.plans.merge.spec import RACING_SCHEMA, seasons_as_sources
 from stintworks.plans.merge.tables import TableMerge
 from stintworks.plans.mining import queries as mining
 from stintworks.plans.pit import queries as pit
+from stintworks.plans.styles import queries as styles
 from stintworks.sources.store import Store
 
 
@@ -45,6 +47,20 @@ def test_the_schedule_reaches_the_scan(spark, sample_data):
     assert "entries" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        audit.audit_repeated_loads,
+        insights.surveyed_corner_speeds,
+        insights.tyre_strategy_results,
+        styles.style_profiles_for_team_at_circuits,
+    ],
+)
+def test_filters_do_not_parse_text_a_second_time(spark, sample_data, job):
+    conditions = re.findall("^Condition :.*", plan_of(job(spark, sample_data)), re.MULTILINE)
+    assert conditions and not any("RLIKE" in condition for condition in conditions)
+
+
 @pytest.mark.parametrize(
     "job",
     [
