@@ -15,15 +15,15 @@ from stintworks.plans.load.schedule import ALL_RACES, Schedule
 from stintworks.plans.load.tables import LOADED_TABLES, TableLoad
 from stintworks.plans.load.writers import QUARANTINE, SeasonWriter, SessionWriter
 from stintworks.session import side_by_side
-from stintworks.sources.files import Files, literal_pattern
+from stintworks.sources.files import Files
 from stintworks.sources.progress import Progress
 from stintworks.sources.schemas import FEED_TABLES, ddl
-from stintworks.sources.store import Tables
+from stintworks.sources.store import Tables, season_folders
 
 log = logging.getLogger(__name__)
 
-# A season is empty if all its fetches failed; the next load tries it again.
-_LOADING, _EMPTY, _COMPLETE = "loading", "empty", "complete"
+# A season's record says whether a load of it is under way.
+_LOADING, _FINISHED = "loading", "finished"
 
 
 def load_stores(
@@ -44,19 +44,16 @@ def load_stores(
     telemetry.check_step(sample_step)
     landed = feed["feed_sessions"]
     spark = landed.sparkSession
-    progress = _season_progress(spark, root)
-    states = {season: _season_state(spark, root, season) for season in schedule.seasons}
-    outcomes = summarise(schedule.wanted(landed), ["season"], usable="bool_or(fetch_error IS NULL)")
-    usable = dict(outcomes.collect())
-    seasons = [
-        season
-        for season, state in states.items()
-        if (season in usable or state) and (reset or state != _COMPLETE)
-    ]
+    fetched = {row.season for row in schedule.wanted(landed).select("season").distinct().collect()}
+    stored = season_folders(spark, root)
+    unfinished = _unfinished(spark, root, schedule.seasons)
+    due = fetched | stored if reset else fetched - stored
+    seasons = sorted(unfinished | due.intersection(schedule.seasons))
     if not seasons and Files(spark).exists(f"{root}/{QUARANTINE}"):
         log.info("Every landed season is stored under %s already", root)
         return []
 
+    progress = _season_progress(spark, root)
     for season in seasons:
         progress.finish(str(season), _LOADING)
     wanted = replace(schedule, seasons=seasons).wanted(landed)
@@ -64,7 +61,7 @@ def load_stores(
     writer = SeasonWriter(spark, root, [*seasons, rejects.NO_SEASON])
     TableLoad(feed, wanted, writer, sample_step).run(rejects.without_session(feed))
     for season in seasons:
-        progress.finish(str(season), _COMPLETE if usable.get(season) else _EMPTY)
+        progress.finish(str(season), _FINISHED)
     return seasons
 
 
@@ -95,14 +92,11 @@ def add_sessions(
     if absent := sorted(set(feed_ids) - set(season_of)):
         raise RequestError(f"No session has landed with feed_id {absent}")
     seasons = sorted(set(season_of.values()))
-    progress = _season_progress(spark, root)
-    if unfinished := [season for season in seasons if progress.outcome(str(season)) == _LOADING]:
+    if unfinished := sorted(_unfinished(spark, root, seasons)):
         raise StoreError(f"Finish loading season {unfinished} under {root} before adding to it")
 
     writer = SessionWriter(spark, root, seasons, feed_ids)
     TableLoad(_feed_to_load(feed, with_telemetry), wanted, writer, sample_step).run()
-    for season in seasons:
-        progress.finish(str(season), _COMPLETE)
 
 
 def stored_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -126,12 +120,9 @@ def _season_progress(spark: SparkSession, root: str) -> Progress:
     return Progress(spark, f"{root}/_seasons")
 
 
-def _season_state(spark: SparkSession, root: str, season: int) -> str | None:
-    """A season that was put there by other means has no record, and counts as complete."""
-    if state := _season_progress(spark, root).outcome(str(season)):
-        return state
-    stored = Files(spark).matching(f"{literal_pattern(root)}/*/season={season}")
-    return _COMPLETE if stored else None
+def _unfinished(spark: SparkSession, root: str, seasons: Sequence[int]) -> set[int]:
+    progress = _season_progress(spark, root)
+    return {season for season in seasons if progress.outcome(str(season)) == _LOADING}
 
 
 def _feed_to_load(feed: Tables, with_telemetry: bool) -> Tables:

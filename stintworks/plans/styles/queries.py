@@ -37,6 +37,11 @@ def cluster_styles_per_year(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_styles(Store(spark, folder), "Straights", 3, per_year=True).drop(*_MODEL_COLUMNS)
 
 
+def corner_style_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's mean braking, gear, speed and throttle in slow sections."""
+    return style_profiles(Store(spark, folder), ["driver_name"], ["Corners"])
+
+
 def style_profiles_for_team_at_circuits(
     spark: SparkSession, folder: str, teams: Slice = FOLLOWED_TEAMS
 ) -> DataFrame:

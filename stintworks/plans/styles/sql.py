@@ -16,6 +16,8 @@ def profiles(groups: str, where: str = "true") -> str:
     """
 
 
+CORNER_PROFILES = profiles("driver_name", "segment_name = 'Corners'")
+
 DROVE_FOR_FOLLOWED_TEAM = """EXISTS (
     SELECT 1 FROM race_results r JOIN teams t ON t.season = r.season AND t.team_id = r.team_id
     WHERE r.season = s.season AND r.session_id = s.session_id AND r.driver_id = s.driver_id

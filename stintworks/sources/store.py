@@ -120,10 +120,7 @@ class Store(Tables):
 
     def by_season(self) -> list[Store]:
         """One store per season if seasons have their own folders, so that damage stays local."""
-        if self.season is not None:
-            return [self]
-        folders = self._files.matching(f"{literal_pattern(self.root)}/*/season=*")
-        seasons = sorted({int(folder.rpartition("=")[2]) for folder in folders})
+        seasons = sorted(season_folders(self.spark, self.root)) if self.season is None else []
         return [Store(self.spark, self.root, season=season) for season in seasons] or [self]
 
     def _open(self, table: str) -> DataFrame:
@@ -176,6 +173,12 @@ class Store(Tables):
         return rows.selectExpr(*columns)
 
 
+def season_folders(spark: SparkSession, root: str) -> set[int]:
+    """The seasons for which some table under `root` has a folder."""
+    folders = Files(spark).matching(f"{literal_pattern(root)}/*/season=[0-9]*")
+    return {int(folder.rpartition("=")[2]) for folder in folders}
+
+
 def find_stores(spark: SparkSession, pattern: str, exclude: str | None = None) -> list[Store]:
     """The folders that match a glob pattern, in sorted order, without the folder `exclude`."""
     files = Files(spark)

@@ -1,6 +1,7 @@
 """Streaming jobs on the landed feed.
 
 Rows may land twice, however far apart, so the ids of laps and samples are kept as stream state.
+Jobs that look sessions up see those that had landed when the job started.
 """
 
 from pyspark.sql import DataFrame

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,7 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -44,7 +46,7 @@ class Pace:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         parent, _, name = folder.rpartition("/")
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{parent}/_streams/{name}")
-        with _state_store_defaults(spark):
+        with _STARTING, _state_store_defaults(spark):
             return writer.start()
 
 
