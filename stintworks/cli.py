@@ -23,6 +23,7 @@ from stintworks.plans.merge.warehouse import OUTPUT_FORMATS, merge_stores
 from stintworks.plans.mining.rules import OUTCOME_HINTS, mine_rules
 from stintworks.plans.pit.model import PitModel, advise, saved_model
 from stintworks.plans.publish.export import publish_catalog, publish_folders
+from stintworks.plans.publish.typed import publish_typed
 from stintworks.plans.styles.clusters import cluster_styles
 from stintworks.plans.styles.profiles import SEGMENTS
 from stintworks.session import build_session
@@ -101,10 +102,12 @@ def _merge(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Publish a store with every column as text."""
+    """Publish a store with every column as text, or with its values parsed."""
     store = Store(spark, options.store, inspect=True)
     if options.folder:
         publish_folders(store, options.folder)
+    elif options.typed_folder:
+        publish_typed(store, options.typed_folder)
     else:
         publish_catalog(store, options.database)
 
@@ -244,8 +247,9 @@ def _add_warehouse_commands(add: Callable[..., ArgumentParser]) -> None:
     merge.add_argument("--keep-free-ids", action="store_true", help="renumber only collisions")
 
     target = add("publish", _publish, "store").add_mutually_exclusive_group(required=True)
-    target.add_argument("--folder")
-    target.add_argument("--database")
+    target.add_argument("--folder", help="all-text Parquet, one folder per table")
+    target.add_argument("--database", help="all-text named tables")
+    target.add_argument("--typed-folder", help="a copy that analysis reads without parsing")
 
     add("chain", _chain, "feed", "root")
     add("audit", _audit, "store").add_argument("--season", type=int)

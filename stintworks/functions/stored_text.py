@@ -1,4 +1,8 @@
-"""Read the text that season stores keep. Text that does not fit its form reads as null."""
+"""Read the text that season stores keep. Text that does not fit its form reads as null.
+
+A store may also hold a number, a flag or a clock's seconds in a typed column. That is decided when
+a query is planned, and such a column is not parsed at all.
+"""
 
 from stintworks.functions.costly import computed_apart
 
@@ -14,28 +18,29 @@ TRUE_WORDS = ("1", "t", "true", "y", "yes")
 FALSE_WORDS = ("0", "f", "false", "n", "no")
 
 
-def number(text: str) -> str:
+def number(column: str) -> str:
     """A finite 32-bit float: optional spaces and sign, digits, optional point and exponent."""
     # The remainder leaves finite values alone and turns infinite ones into NaN.
-    return computed_apart(f"nanvl({_decimal(text, 'FLOAT')} % FLOAT('Infinity'), FLOAT(NULL))")
+    return computed_apart(f"nanvl({_decimal(column, 'FLOAT')} % FLOAT('Infinity'), FLOAT(NULL))")
 
 
-def integer(text: str) -> str:
+def integer(column: str) -> str:
     """A number rounded half away from zero, so '16.5' is 17; null outside 32 bits."""
-    value = _decimal(text, "DOUBLE")
+    value = _decimal(column, "DOUBLE")
     # Doubling the fraction and cutting it off rounds without the big decimals that `round` uses.
     return f"TRY_CAST({value} + {value} % 1 AS INT)"
 
 
-def flag(text: str) -> str:
+def flag(column: str) -> str:
     """A boolean spelled as one of the true or false words."""
     return computed_apart(f"""CASE
-        WHEN lower({text}) IN {FALSE_WORDS} THEN false
-        WHEN lower({text}) IN {TRUE_WORDS} THEN true END""")
+        WHEN lower(STRING({column})) IN {FALSE_WORDS} THEN false
+        WHEN lower(STRING({column})) IN {TRUE_WORDS} THEN true END""")
 
 
-def clock_seconds(text: str) -> str:
+def clock_seconds(column: str) -> str:
     """Seconds in clock text such as '0 days 00:01:36.221000', cut to microseconds."""
+    text = f"STRING({column})"
     plain_micros = f"""CAST(substr({text}, 11, 2) AS INT) * 6e7
         + CAST(substr({text}, 14, 2) AS INT) * 1e6 + CAST(substr({text}, 17) AS INT)"""
     whole = _seconds(
@@ -45,10 +50,11 @@ def clock_seconds(text: str) -> str:
         seconds=_between(text, ":", "."),
     )
     fraction = f"CAST(rpad(split_part({text}, '.', 2), 6, '0') AS INT)"
-    return computed_apart(f"""CASE
+    parsed = f"""CASE
         WHEN {text} RLIKE r'{_PLAIN_CLOCK}' THEN {plain_micros}
         WHEN {text} RLIKE r'{_CLOCK}' THEN {whole} * 1e6 + {fraction}
-        END / 1e6""")
+        END / 1e6"""
+    return computed_apart(_unless_typed(column, parsed, "DOUBLE"))
 
 
 def iso_seconds(text: str) -> str:
@@ -62,11 +68,17 @@ def iso_seconds(text: str) -> str:
     return computed_apart(f"CASE WHEN {text} RLIKE r'{_ISO}' THEN {total} END")
 
 
-def _decimal(text: str, data_type: str) -> str:
+def _unless_typed(column: str, parsed: str, data_type: str) -> str:
+    return f"IF(typeof({column}) = 'string', {parsed}, CAST({column} AS {data_type}))"
+
+
+def _decimal(column: str, data_type: str) -> str:
+    text = f"STRING({column})"
     # A cast also takes hex, 'NaN' and suffixes, but none of them with an exponent appended. That
     # settles plain decimals without the pattern, which costs more than the cast does.
     plain = f"IF({text} >= '+' AND {text} < ':', TRY_CAST({text} || 'e0' AS {data_type}), NULL)"
-    return f"coalesce({plain}, IF({text} RLIKE r'{_NUMBER}', CAST({text} AS {data_type}), NULL))"
+    other = f"IF({text} RLIKE r'{_NUMBER}', CAST({text} AS {data_type}), NULL)"
+    return _unless_typed(column, f"coalesce({plain}, {other})", data_type)
 
 
 def _between(text: str, opening: str, closing: str) -> str:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from stintworks.functions.stored_text import clock_seconds, flag, integer, number
+from stintworks.functions.stored_text import integer
 from stintworks.operators.frames import computed_once, summarise, union_all
 from stintworks.operators.joins import lookup
+from stintworks.plans.cubes.layer import READ_COLUMNS
 from stintworks.sources.schemas import ID_COLUMNS, LINKS
 from stintworks.sources.store import Tables
 
@@ -16,27 +17,6 @@ REPEAT_KEYS = {
     "telemetry": ("lap_id", "sample_date"),
 }
 
-# The text columns that analysis reads, and how it reads them.
-READ_COLUMNS = {
-    "race_results": {
-        "points": number,
-        **dict.fromkeys(("finish_position", "classified_position"), integer),
-        **dict.fromkeys(("grid_position", "laps_completed"), integer),
-    },
-    "weather": dict.fromkeys(("rainfall", "track_temp"), number),
-    "laps": {
-        "lap_time": clock_seconds,
-        **dict.fromkeys(("sector1_time", "sector2_time", "sector3_time"), clock_seconds),
-        **dict.fromkeys(("tyre_life", "lap_number", "lap_position"), integer),
-        "personal_best": flag,
-    },
-    "telemetry": {
-        **dict.fromkeys(("speed", "rpm", "throttle", "distance"), number),
-        "ngear": integer,
-        "brake": flag,
-    },
-}
-
 
 def broken_links(tables: Tables) -> DataFrame:
     """Per link and season, the rows whose link is null or has no parent in that season."""
@@ -105,7 +85,7 @@ def _spellings(name: str, rows: DataFrame) -> DataFrame:
     judged = rows.selectExpr(
         "season",
         *(f"{column} IS NULL AS {column}_null" for column in readers),
-        *(f"IF({read(c)} IS NULL, {c}, NULL) AS {c}_misfit" for c, read in readers.items()),
+        *(f"IF({read(c)} IS NULL, STRING({c}), NULL) AS {c}_misfit" for c, read in readers.items()),
     )
     cells = ", ".join(f"{index}, {c}_null, {c}_misfit" for index, c in enumerate(readers))
     stacked = f"stack({len(readers)}, {cells}) AS (position, is_null, misfit)"

@@ -23,6 +23,27 @@ log = logging.getLogger(__name__)
 
 IS_PODIUM = "finish_position <= 3"
 
+# The text columns that analysis reads, and how it reads them.
+READ_COLUMNS = {
+    "race_results": {
+        "points": number,
+        **dict.fromkeys(("finish_position", "classified_position"), integer),
+        **dict.fromkeys(("grid_position", "laps_completed"), integer),
+    },
+    "weather": dict.fromkeys(("rainfall", "track_temp"), number),
+    "laps": {
+        "lap_time": clock_seconds,
+        **dict.fromkeys(("sector1_time", "sector2_time", "sector3_time"), clock_seconds),
+        **dict.fromkeys(("tyre_life", "lap_number", "lap_position"), integer),
+        "personal_best": flag,
+    },
+    "telemetry": {
+        **dict.fromkeys(("speed", "rpm", "throttle", "distance"), number),
+        "ngear": integer,
+        "brake": flag,
+    },
+}
+
 
 def dim_drivers(tables: Tables) -> DataFrame:
     return tables["drivers"].select(*DRIVER_KEY, "driver_name", "abbrevation", "country")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stintworks.operators.frames import derive, summarise
 from stintworks.operators.joins import lookup
+from stintworks.plans.load.rejects import NO_SEASON
 from stintworks.sources.files import Files
 from stintworks.sources.schemas import MARKER_KINDS
 from stintworks.sources.workspace import written
@@ -67,15 +68,18 @@ class SeasonWriter:
         # A dynamic overwrite passes over a season that has no rows this time.
         for partition, names in earlier.items():
             if names and names == self._files.data_names(partition):
-                rows.drop("season").limit(0).write.mode("overwrite").parquet(partition)
+                _write_no_rows(partition, like=rows)
         return self._stored(table, like=rows)
 
     def _append(self, table: str, rows: DataFrame) -> DataFrame:
         # Appends with the same attempt id share a work folder, so one that follows a killed job
         # would also commit the files which that job left there.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        writer = rows.write.mode("append").options(**attempt)
-        writer.partitionBy("season").parquet(f"{self._root}/{table}")
+        folder = f"{self._root}/{table}"
+        rows.write.mode("append").options(**attempt).partitionBy("season").parquet(folder)
+        if not self._files.has_data(folder):
+            # Without any file, readers could not learn the table's columns.
+            _write_no_rows(f"{folder}/season={NO_SEASON}", like=rows)
         return self._stored(table, like=rows)
 
     def _stored(self, table: str, like: DataFrame) -> DataFrame:
@@ -120,3 +124,7 @@ class SessionWriter(SeasonWriter):
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         return self._append(table, rows)
+
+
+def _write_no_rows(partition: str, like: DataFrame) -> None:
+    like.drop("season").limit(0).write.mode("overwrite").parquet(partition)

@@ -85,6 +85,8 @@ class Sources:
         accepted = []
         for rank, store in self._parts:
             try:
+                if store.season is not None and not store[table.name].inputFiles():
+                    continue
                 rows = self._fitted(store, table)
             except READ_FAILURES as error:
                 self.refusals.append(Refusal(str(store), table.name, failure_reason(error)))

@@ -1 +1 @@
-"""Publish tables with every column as text, as Parquet folders or as named tables."""
+"""Publish a store as all-text Parquet folders or named tables, or as a typed copy."""

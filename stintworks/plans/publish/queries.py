@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators.frames import summarise, union_all
+from stintworks.plans.audit.rows import unreadable_values
 from stintworks.plans.publish.export import publish_catalog, publish_folders
+from stintworks.plans.publish.typed import publish_typed
 from stintworks.sources.store import Store
 from stintworks.sources.workspace import checkpointed, scratch_folder
 
@@ -51,6 +53,14 @@ def publish_catalog_tables(
     return checkpointed(figures)
 
 
+def publish_typed_store(
+    spark: SparkSession, folder: str, destination: str | None = None
+) -> DataFrame:
+    """Write a store with its values parsed; per table, season and column, the values it holds."""
+    typed = publish_typed(Store(spark, folder), destination or scratch_folder(spark, "typed"))
+    return unreadable_values(typed).select("table_name", "season", "column_name", "readable_count")
+
+
 def _column_figures(name: str, published: DataFrame, original_types: dict[str, str]) -> DataFrame:
     figures = []
     for column in published.columns:

@@ -1,5 +1,6 @@
 """What the publishing jobs return, in DuckDB SQL over views named after the tables."""
 
+from stintworks.plans.audit.sql import UNREADABLE_VALUES
 from stintworks.sources.schemas import ID_COLUMNS, STORE_TABLES
 
 
@@ -17,6 +18,10 @@ COLUMN_FIGURES = " UNION ALL ".join(
     for column, data_type in columns.items()
 )
 
+TYPED_VALUE_COUNTS = f"""
+SELECT table_name, season, column_name, readable_count FROM ({UNREADABLE_VALUES})
+"""
+
 SEASON_FIGURES = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, season, count(*) AS row_count,
         min({ID_COLUMNS[table]}) AS lowest_id, max({ID_COLUMNS[table]}) AS highest_id,

@@ -9,7 +9,7 @@ from stintworks.errors import StoreError
 from stintworks.operators.frames import derive, summarise, union_all
 from stintworks.sources.files import Files, literal_pattern
 
-VERSION = "table_version"
+_VERSION = "table_version"
 
 
 @dataclass(frozen=True)
@@ -33,38 +33,53 @@ class KeyedTable:
 
     def versions(self, spark: SparkSession) -> list[int]:
         """The finished versions, in order."""
-        pattern = f"{literal_pattern(self.folder)}/{VERSION}=*/_SUCCESS"
+        pattern = f"{literal_pattern(self.folder)}/{_VERSION}=*/_SUCCESS"
         folders = (marker.split("/")[-2] for marker in Files(spark).matching(pattern))
         return sorted(int(folder.partition("=")[2]) for folder in folders)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current row of every key, with the `VERSION` that last wrote it."""
+        """The current row of every key."""
         versions = self.versions(spark)
         if not versions:
             raise StoreError(f"Nothing has been written to {self.folder} yet")
-        return self._read(spark, versions)
+        return self._read(spark, versions).drop(_VERSION)
 
-    def combined(self, rows: DataFrame, **more: str) -> DataFrame:
+    def combined(self, rows: DataFrame) -> DataFrame:
         """What the table would hold if it were given just `rows`."""
-        return derive(summarise(rows, self.key, **self.combine, **more), **self.derived)
+        return derive(summarise(rows, self.key, **self.combine), **self.derived)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         spark = rows.sparkSession
-        parts = [derive(rows, **{VERSION: str(version)})]
-        if earlier := [stored for stored in self.versions(spark) if stored < version]:
-            parts.append(self._read(spark, earlier))
-        current = self.combined(union_all(parts), _changed=f"max({VERSION}) = {version}")
-        if version % self.snapshot_every:
-            current = current.where("_changed")
-        current.drop("_changed").write.mode("overwrite").parquet(self._folder_of(version))
-
-    def _read(self, spark: SparkSession, versions: Sequence[int]) -> DataFrame:
+        earlier = [stored for stored in self.versions(spark) if stored < version]
+        if not earlier:
+            self._write(version, rows)
+        elif version % self.snapshot_every == 0:
+            self._write(version, rows, self._read(spark, earlier))
+        else:
+            # Once Spark has seen that an upsert is small, it need not shuffle the stored rows.
+            changes = summarise(rows, self.key, **self.combine).persist()
+            try:
+                changes.count()
+                self._write(version, changes, self._read(spark, earlier, keys_of=changes))
+            finally:
+                changes.unpersist()
+
+    def _write(self, version: int, *parts: DataFrame) -> None:
+        self.combined(union_all(parts)).write.mode("overwrite").parquet(self._folder_of(version))
+
+    def _read(
+        self, spark: SparkSession, versions: Sequence[int], keys_of: DataFrame | None = None
+    ) -> DataFrame:
         snapshots = [version for version in versions if version % self.snapshot_every == 0]
         needed = [version for version in versions if version >= max(snapshots, default=versions[0])]
         history = spark.read.option("basePath", self.folder).parquet(*map(self._folder_of, needed))
+        if keys_of is not None:
+            key = f"struct({', '.join(self.key)}) AS _key"
+            wanted = history.selectExpr("*", key).join(keys_of.selectExpr(key), "_key", "left_semi")
+            history = wanted.drop("_key")
         if len(needed) == 1:
             return history
-        return summarise(history, self.key, row=f"max_by(struct(*), {VERSION})").select("row.*")
+        return summarise(history, self.key, row=f"max_by(struct(*), {_VERSION})").select("row.*")
 
     def _folder_of(self, version: int) -> str:
-        return f"{self.folder}/{VERSION}={version}"
+        return f"{self.folder}/{_VERSION}={version}"

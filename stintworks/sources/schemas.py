@@ -92,6 +92,9 @@ STORE_TABLES = {
     },
 }
 
+# Text columns that only label groups. They read as text even where a store has them typed.
+LABEL_COLUMNS = ("fresh_tyre", "drs")
+
 ID_COLUMNS = {table: next(iter(columns)) for table, columns in STORE_TABLES.items()}
 
 # For each table, its link columns and the tables they point to.

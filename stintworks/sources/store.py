@@ -3,6 +3,8 @@
 A store is a folder with one entry per table, either `<table>.parquet` or a folder `<table>`.
 It may hold one season, many stacked seasons, a merged warehouse or an all-text export. Every
 table comes back in the declared layout, so that no job needs to know which of these it reads.
+Only numbers and flags that a store holds typed stay typed, as turning them into text to parse them
+again would be the larger part of many jobs.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from stintworks.session import side_by_side
 from stintworks.sources.files import Files, literal_pattern
 from stintworks.sources.schemas import (
     FEED_TABLES,
+    LABEL_COLUMNS,
     MARKER_KINDS,
     SHORT_COLUMN_NAMES,
     SHORT_TABLE_NAMES,
@@ -35,6 +38,7 @@ READ_FAILURES = (StoreError, PySparkException, Py4JJavaError)
 # A store without a season column has ids that are unique throughout, like a single season.
 ALL_SEASONS = 0
 
+_VALUE_TYPES = ("boolean", "int", "bigint", "float", "double")
 _DECLARED = {
     **STORE_TABLES,
     **FEED_TABLES,
@@ -146,9 +150,8 @@ class Store(Tables):
 
     def _read(self, table: str, table_path: str) -> DataFrame:
         path = table_path if self.season is None else f"{table_path}/season={self.season}"
-        finished = self._files.exists(f"{table_path}/_SUCCESS")
-        if table in _DECLARED and finished and not self._files.has_data(path):
-            # A partitioned write of no rows leaves no file to learn the columns from.
+        if table in _DECLARED and not self._files.exists(path):
+            # A season without rows in a table has no folder there.
             return self.spark.read.schema(ddl(_DECLARED[table])).parquet()
         return self.spark.read.parquet(path)
 
@@ -161,7 +164,8 @@ class Store(Tables):
         for column, stored_type in stored.items():
             name = renamed.get(column, column)
             wanted = declared.get(name, stored_type)
-            if wanted == stored_type:
+            typed_value = stored_type in _VALUE_TYPES and name not in LABEL_COLUMNS
+            if wanted == stored_type or (wanted == "string" and typed_value):
                 value = f"`{column}`"
             elif wanted == "string":
                 value = text_form(column, stored_type)
@@ -175,7 +179,7 @@ class Store(Tables):
 
 def season_folders(spark: SparkSession, root: str) -> set[int]:
     """The seasons for which some table under `root` has a folder."""
-    folders = Files(spark).matching(f"{literal_pattern(root)}/*/season=[0-9]*")
+    folders = Files(spark).matching(f"{literal_pattern(root)}/*/season=[1-9]*")
     return {int(folder.rpartition("=")[2]) for folder in folders}
 
 

@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stintworks.sources.keyed_table import VERSION, KeyedTable
+from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.store import Store
 
 # Ids are remembered for ever, so they are kept on disk and only their changes are checkpointed.
@@ -102,7 +102,7 @@ def accumulate_in(rows: DataFrame, table: KeyedTable, pace: Pace, totals: Step)
 
     def read() -> DataFrame:
         if table.versions(spark):
-            return table.read(spark).drop(VERSION)
+            return table.read(spark)
         return table.combined(totals(spark.createDataFrame([], rows.schema)))
 
     return LiveTable([pace.start(spark, rows.writeStream.foreachBatch(upsert), table.folder)], read)

@@ -3,12 +3,30 @@
 import pytest
 
 from stintworks.plans.chain.queries import feed_to_standings
+from stintworks.plans.load.loader import load_stores
+from stintworks.plans.load.schedule import Schedule
+from stintworks.plans.merge.warehouse import merge_stores
 from stintworks.sources.progress import Progress
+from stintworks.sources.store import Store
 from tests.builders import entry, race
 from tests.compare import rows_of
 from tests.faults import Stopped, stopping_at
 
 
+def test_stores_loaded_apart_merge_even_if_some_lack_telemetry(spark, make_store, tmp_path):
+    seasons = (2023, 2024, 2025)
+    feed = make_store(
+        feed_sessions=[race(season, season=season) for season in seasons],
+        feed_telemetry=[{"sample_id": 1, "feed_id": 2024, "speed": 301.5}],
+    )
+    for season in seasons:
+        load_stores(feed, f"{tmp_path}/{season}", Schedule([season]))
+    warehouse = merge_stores(spark, f"{tmp_path}/*", f"{tmp_path}/merged")
+    assert warehouse.latest.refusals == []
+    assert rows_of(Store(spark, warehouse.root)["telemetry"], "speed") == [(301.5,)]
+    assert rows_of(warehouse.table("race_sessions"), "session_id") == [(1,), (2,), (3,)]
+
+
 def test_the_chain_resumes_at_its_first_unfinished_stage(spark, make_store, tmp_path):
     renamed = entry("8", "AAA", full_name="New Name", points=2.0, finish_position=4.0)
     feed = make_store(

@@ -6,6 +6,7 @@ import pytest
 
 from stintworks.errors import RequestError, StoreError
 from stintworks.plans.audit.rows import broken_links
+from stintworks.plans.cubes.layer import session_weather
 from stintworks.plans.load import loader, queries
 from stintworks.plans.load.schedule import ALL_RACES, Schedule
 from stintworks.plans.load.tables import LOADED_TABLES
@@ -58,7 +59,8 @@ def test_a_stopped_load_resumes_and_a_finished_one_is_kept(spark, feed, tmp_path
     store = Store(spark, tmp_path)
     assert rows_of(store["laps"], "lap_id", "session_id", "driver_id") == [(1, 1, 1), (2, 2, 2)]
     assert rows_of(store["telemetry"], "lap_id") == [(None,)] * 3 + [(2,)] * 3
-    assert rows_of(store["weather"], "rainfall") == [("1",)]
+    assert rows_of(store["weather"], "rainfall") == [(True,)]
+    assert rows_of(session_weather(store), "rainfall") == [(1.0,)]
     assert broken_links(store).where("broken_links > 0").isEmpty()
     assert rows_of(spark.read.parquet(f"{tmp_path}/{QUARANTINE}"), "feed_id", "reason") == [
         (1, "unknown_driver"),

@@ -7,7 +7,11 @@ import pytest
 
 from stintworks.errors import RequestError, StintworksError, StoreError
 from stintworks.operators.frames import literal_frame
+from stintworks.plans.cubes import queries as cubes
+from stintworks.plans.insights.queries import surveyed_corner_speeds
+from stintworks.plans.pit.queries import pit_training_latest_weather
 from stintworks.plans.publish.export import publish_catalog, publish_folders
+from stintworks.plans.publish.typed import publish_typed
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.progress import Progress
 from stintworks.sources.schemas import MARKER_KINDS, STORE_TABLES
@@ -56,6 +60,31 @@ def test_an_export_is_all_text_and_reads_back_to_the_same_values(spark, awkward_
         assert_same_rows(reopened[table].toArrow(), original[table].toArrow())
 
 
+@pytest.fixture(scope="module")
+def typed_copy(spark, awkward_data, tmp_path_factory) -> str:
+    return publish_typed(Store(spark, awkward_data), str(tmp_path_factory.mktemp("typed"))).root
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        cubes.fact_race_results,
+        cubes.fact_laps,
+        cubes.fact_telemetry,
+        cubes.session_weather,
+        pit_training_latest_weather,
+        surveyed_corner_speeds,
+    ],
+)
+def test_a_typed_copy_gives_the_same_answers(spark, awkward_data, typed_copy, job):
+    assert_same_rows(job(spark, typed_copy).toArrow(), job(spark, awkward_data).toArrow())
+
+
+def test_a_typed_copy_is_read_without_parsing(spark, typed_copy):
+    plan = cubes.fact_laps(spark, typed_copy)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan
+
+
 def test_publishing_again_replaces_tables_and_leaves_other_files(spark, tmp_path):
     (tmp_path / "keep.txt").touch()
     for rained in ("true", "false"):
