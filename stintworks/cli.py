@@ -8,6 +8,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.errors import RequestError, StintworksError
@@ -27,7 +28,7 @@ from stintworks.plans.publish.typed import publish_typed
 from stintworks.plans.styles.clusters import cluster_styles
 from stintworks.plans.styles.profiles import SEGMENTS
 from stintworks.session import build_session
-from stintworks.sources.store import Store
+from stintworks.sources.store import Store, failure_reason
 from stintworks.streaming import feed, pit_advice, stores
 from stintworks.streaming.live_table import Pace
 
@@ -52,8 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("stintworks").setLevel(logging.INFO)
     try:
         return 1 if options.command(build_session(options.master), options) is False else 0
-    except StintworksError as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (StintworksError, AnalysisException) as error:
+        print(f"error: {failure_reason(error)}", file=sys.stderr)
         return 2
 
 

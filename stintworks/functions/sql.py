@@ -29,7 +29,8 @@ def iso_seconds(text: str) -> str:
 
 
 def present(double: str) -> str:
-    return f"IF(isnan({double}), NULL, {double})"
+    """Avoids `isnan`, which DuckDB folds to false when Parquet statistics show a finite range."""
+    return f"IF(CAST({double} AS VARCHAR) LIKE '%nan', NULL, {double})"
 
 
 def cut(double: str) -> str:

@@ -27,7 +27,8 @@ marks AS (
             UNION ALL SELECT *, 'marshal_sector', circuit_info.marshal_sectors FROM first_visits)
         WHERE rotation IS NOT NULL)
     WHERE m.marker_number IS NOT NULL
-        AND NOT (isnan(m.x) OR isnan(m.y) OR isnan(m.angle) OR isnan(m.distance))),
+        AND {present("m.x")} IS NOT NULL AND {present("m.y")} IS NOT NULL
+        AND {present("m.angle")} IS NOT NULL AND {present("m.distance")} IS NOT NULL),
 cars AS (
     SELECT *, row_number() OVER (PARTITION BY season ORDER BY feed_id, pos) AS driver_id FROM (
         SELECT * FROM sheet

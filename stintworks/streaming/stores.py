@@ -22,6 +22,7 @@ def keep_standings(store: Store, destination: str, pace: Pace = CATCH_UP) -> Liv
             *key, "1L AS result_count", "points_scored", f"IF({IS_PODIUM}, 1L, 0L) AS podiums"
         )
 
+    # Ranked after totalling, so a year holds one row per driver however many results it has.
     rank = "rank() OVER (PARTITION BY session_year ORDER BY points_scored DESC NULLS LAST)"
     table = KeyedTable(
         f"{destination}/standings",

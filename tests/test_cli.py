@@ -41,6 +41,7 @@ def test_a_feed_can_be_loaded_merged_published_and_queried(spark, run, sample_da
         (["styles", "--segment", "Straights", "--slice", "Year", "2024"], 0, "style_cluster"),
         (["sql", "SELECT max(s2_time) AS slowest FROM fact_laps"], 0, "slowest"),
         (["sql", "SELECT DISTINCT marker_kind FROM track_markers"], 0, "marshal_light"),
+        (["sql", "SELECT nonsense FROM laps"], 2, "UNRESOLVED_COLUMN"),
         (["audit-all"], 1, "failed_sessions"),
     ],
 )
