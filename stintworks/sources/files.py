@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterator
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -89,5 +90,9 @@ class Files:
             return json.loads(stream.readAllBytes())
         except json.JSONDecodeError:
             return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                return None
+            raise
         finally:
             stream.close()

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.errors import StintworksError
+from stintworks.session import is_local
 from stintworks.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        if not configured and context.master.split("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise StintworksError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stintworks-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

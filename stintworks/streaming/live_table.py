@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stintworks.session import is_local
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.store import Store
 
@@ -111,9 +112,13 @@ def accumulate_in(rows: DataFrame, table: KeyedTable, pace: Pace, totals: Step)
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset while a query, which copies the settings, starts."""
-    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_STORE_DEFAULTS)
+    if is_local(spark):
+        # Every partition opens a store of its own, and 200 of them crawl on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

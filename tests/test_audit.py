@@ -6,7 +6,12 @@ import pytest
 
 from stintworks.errors import StoreError
 from stintworks.plans.audit.queries import approx_telemetry_coverage
-from stintworks.plans.audit.sessions import audit_store, audit_stores, session_statuses
+from stintworks.plans.audit.sessions import (
+    AUDITED_TABLES,
+    audit_store,
+    audit_stores,
+    session_statuses,
+)
 from tests.builders import write_tables
 from tests.compare import rows_of, run_sql
 from tests.faults import damage_column, destroy
@@ -55,6 +60,18 @@ def test_an_unreadable_store_stops_its_own_audit_only(spark, tmp_path):
     assert rows_of(audit.seasons, "right(store, 1)", "all_passed") == [("b", True)]
 
 
+def test_damage_in_one_season_folder_spares_the_other_seasons(spark, make_store, tmp_path):
+    store = make_store(**COMPLETE)
+    for table in AUDITED_TABLES:
+        for season in (2023, 2024) if table == "weather" else (2023, 2024, 2025):
+            store[table].drop("season").write.parquet(f"{tmp_path}/{table}/season={season}")
+    destroy(next(tmp_path.glob("laps/season=2023/*.parquet")))
+
+    audit = audit_stores(spark, str(tmp_path))
+    assert ["season 2023" in store for store in audit.unreadable] == [True]
+    assert rows_of(audit.seasons, "season", "no_weather") == [(2024, 0), (2025, 1)]
+
+
 def test_a_folder_without_stores_says_so(spark, tmp_path):
     (tmp_path / "photos").mkdir()
     with pytest.raises(StoreError, match="No season store"):

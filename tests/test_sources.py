@@ -107,8 +107,12 @@ def test_a_step_runs_again_only_if_it_did_not_finish_or_its_input_changed(spark,
 
 
 def test_a_torn_record_counts_as_unfinished(spark, tmp_path):
-    (tmp_path / "step.json").write_text('{"half": ')
-    assert Progress(spark, str(tmp_path)).outcome("step") is None
+    progress = Progress(spark, str(tmp_path))
+    progress.finish("rewritten")
+    for step in ("new", "rewritten"):
+        # Made up: what a writer leaves when it is killed.
+        (tmp_path / f"{step}.json").write_text('{"half": ')
+        assert progress.outcome(step) is None
 
 
 def test_upserts_add_up_across_snapshots_and_can_be_repeated(spark, tmp_path):

@@ -103,6 +103,12 @@ def test_streamed_advice_equals_batch_advice_on_the_same_states(spark, awkward_d
     assert rows_of(advice) == rows_of(queries.stream_pit_advice(spark, awkward_data))
 
 
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, make_store):
+    before = spark.conf.getAll
+    queries.stream_load_telemetry(spark, make_store().root)
+    assert spark.conf.getAll == before
+
+
 def test_without_a_model_there_is_no_advice(spark, make_store):
     store = make_store(feed_laps=[{"row_id": 1, "feed_id": 1, "lap_number": 1.0, "tyre_life": 1.0}])
     assert queries.stream_pit_advice(spark, store.root).isEmpty()
