@@ -82,14 +82,14 @@ def _repeats(name: str, rows: DataFrame) -> DataFrame:
 def _spellings(name: str, rows: DataFrame) -> DataFrame:
     """How often each column is null, readable, or each unreadable text, the `misfit`."""
     readers = READ_COLUMNS[name]
-    judged = rows.selectExpr(
+    checked = rows.selectExpr(
         "season",
         *(f"{column} IS NULL AS {column}_null" for column in readers),
         *(f"IF({read(c)} IS NULL, STRING({c}), NULL) AS {c}_misfit" for c, read in readers.items()),
     )
     cells = ", ".join(f"{index}, {c}_null, {c}_misfit" for index, c in enumerate(readers))
     stacked = f"stack({len(readers)}, {cells}) AS (position, is_null, misfit)"
-    long = judged.selectExpr("season", stacked)
+    long = checked.selectExpr("season", stacked)
     return summarise(long, long.columns, uses="count(*)").selectExpr(
         f"'{name}' AS table_name", f"array{tuple(readers)}[position] AS column_name", "*"
     )

@@ -29,7 +29,8 @@ class Cube:
 
     A fact counts only if all its parents exist. Where many facts share a parent, `total_before`
     names the join before which they are totalled. That join and all later ones then move groups
-    instead of facts, and are indifferent to a hot lap or session.
+    instead of facts, and are indifferent to a hot lap or session. This is skipped when grouping by
+    all `identifying_columns`, which would leave one fact to a group.
     """
 
     facts: Callable[[Tables], DataFrame]
@@ -37,6 +38,7 @@ class Cube:
     dimensions: Sequence[str]
     measures: Sequence[str]
     total_before: Parent | None = None
+    identifying_columns: Sequence[str] | None = None
 
     def columns(self, *dimensions: str | None) -> list[str]:
         """The columns of the given dimensions, which must be this cube's and distinct."""
@@ -61,7 +63,8 @@ class Cube:
         """Per value of `columns`: `fact_count`, and `<measure>_sum`, `_count` and `_max`."""
         parts = {f"{m}_{part}": f"{part}({m})" for m in measures for part in _COMBINED_BY}
         parts["fact_count"] = "count(*)"
-        if self.total_before is None:
+        single_facts = self.identifying_columns and set(self.identifying_columns) <= set(columns)
+        if self.total_before is None or single_facts:
             return summarise(self.rows(tables, where), columns, **parts)
         split = self.parents.index(self.total_before)
         facts = self._joined(self.facts(tables), tables, self.parents[:split], where)
@@ -108,6 +111,7 @@ LAPS = Cube(
     dimensions=("Driver", "Session", "Compound", "Is Fresh Tyre", "Lap Number", "Year"),
     measures=("tyre_life", "lap_time_sec", "s1_time", "s2_time", "s3_time"),
     total_before=_SESSION,
+    identifying_columns=("driver_name", "lap_number"),
 )
 TELEMETRY = Cube(
     facts=layer.fact_telemetry,

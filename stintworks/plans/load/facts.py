@@ -86,11 +86,12 @@ def checked_entries(sessions: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def checked_laps(feed_laps: DataFrame, session_keys: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Each lap of the given sessions once, with its `driver`, and a `reason` if it has none.
+    """The landed laps of the given sessions with their `driver`, or else a `reason`.
 
-    `session_keys` holds `feed_id`, `season` and whatever else the laps should carry.
+    `session_keys` holds `feed_id`, `season` and whatever else the laps should carry. Repeats stay,
+    as they are cheaper to drop once rows and columns have been chosen.
     """
-    landed = lookup(feed_laps, session_keys, ["feed_id"]).distinct()
+    landed = lookup(feed_laps, session_keys, ["feed_id"])
     laps = with_driver(derive(landed, driver_number=car_number("driver_number")), drivers)
     return derive(laps, reason="IF(driver IS NULL, 'unknown_driver', NULL)")
 

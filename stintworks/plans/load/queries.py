@@ -129,7 +129,7 @@ def load_laps(spark: SparkSession, folder: str) -> DataFrame:
     drivers = written(dimensions.drivers(sessions))
     rejects.report(rejects.of_laps(feed["feed_laps"], sessions, drivers))
     checked = facts.checked_laps(feed["feed_laps"], sessions.select("feed_id", "season"), drivers)
-    laps = Numbering(feed).number("laps", facts.accepted(checked))
+    laps = Numbering(feed).number("laps", facts.accepted(checked).drop("driver").distinct())
     keys = ["row_id", "feed_id", "season", "lap_id", "driver_number"]
     return facts.stored_form(laps, keys, facts.LAP_VALUES)
 
@@ -138,8 +138,7 @@ def load_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """The samples of the loaded sessions as telemetry facts, each with its landed lap, if any."""
     feed, sessions = _open(spark, folder)
     drivers = dimensions.drivers(sessions)
-    lap_keys = feed["feed_laps"].select("row_id", "feed_id", "driver_number", "lap_number")
-    checked = facts.checked_laps(lap_keys, sessions.select("feed_id", "season"), drivers)
+    checked = facts.checked_laps(feed["feed_laps"], sessions.select("feed_id", "season"), drivers)
     laps = facts.accepted(checked).selectExpr(
         *("season", "feed_id", "driver_number", "row_id AS lap_row_id"),
         f"{facts.LAP_VALUES['lap_number']} AS lap_number",

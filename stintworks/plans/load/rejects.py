@@ -30,9 +30,8 @@ def of_entries(checked_entries: DataFrame) -> DataFrame:
 
 
 def of_laps(feed_laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
-    cars = feed_laps.select("row_id", "feed_id", "driver_number")
-    checked = facts.checked_laps(cars, sessions.select("feed_id", "season"), drivers)
-    return _items(facts.rejected(checked), "lap", "row_id")
+    checked = facts.checked_laps(feed_laps, sessions.select("feed_id", "season"), drivers)
+    return _items(facts.rejected(checked), "lap", "row_id").distinct()
 
 
 def without_session(feed: Tables) -> DataFrame:

@@ -95,7 +95,7 @@ class TableLoad:
         self._store("weather", rows, keys, facts.WEATHER_VALUES)
 
     def _store_laps_and_telemetry(self, session_keys: DataFrame, drivers: DataFrame) -> None:
-        rows = facts.accepted(facts.checked_laps(self._laps, session_keys, drivers))
+        rows = facts.accepted(facts.checked_laps(self._laps, session_keys, drivers)).distinct()
         keys = ["season", "session_id", "driver.driver_id", "driver_number", "feed_id", "row_id"]
         laps = self._writer.in_scope(self._store("laps", rows, keys, facts.LAP_VALUES))
 
