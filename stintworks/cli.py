@@ -48,6 +48,7 @@ Command = Callable[[SparkSession, Namespace], bool | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stintworks").setLevel(logging.INFO)

@@ -6,6 +6,7 @@ a query is planned, and such a column is not parsed at all.
 
 from stintworks.functions.costly import computed_apart
 
+# The three forms: a number, clock text and ISO text.
 _NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _CLOCK = r"^\d+ days? \d+:\d+:\d+(?:\.\d+)?\z"
 _ISO = r"^P\d+DT\d+H\d+M\d+(?:\.\d+)?S\z"

@@ -24,9 +24,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     on the same key would rule that out. Joining on a computed copy of a key column as well changes
     no result, and gives the join a partitioning of its own.
     """
-    route = f"greatest({key[-1]}, {key[-1]}) AS _route"
-    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), [*key, "_route"], how)
-    return joined.drop("_route")
+    route = F.expr(f"greatest({key[-1]}, {key[-1]})")
+    left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
+    return left.join(right, [*key, "_route"], how).drop("_route")
 
 
 def stream_lookup(

@@ -45,6 +45,8 @@ _LACKS_SAMPLES = "driver_id IS NOT NULL AND result_count > 0 AND NOT has_samples
 
 
 class SessionAudit(NamedTuple):
+    """The status of every audited session, and whether all are 'OK'."""
+
     sessions: DataFrame
     all_passed: bool
 

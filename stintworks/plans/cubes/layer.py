@@ -46,14 +46,17 @@ READ_COLUMNS = {
 
 
 def dim_drivers(tables: Tables) -> DataFrame:
+    """Each season's drivers; namesakes stay separate rows."""
     return tables["drivers"].select(*DRIVER_KEY, "driver_name", "abbrevation", "country")
 
 
 def dim_teams(tables: Tables) -> DataFrame:
+    """Each season's teams."""
     return tables["teams"].select(*TEAM_KEY, "team_name", "color")
 
 
 def dim_circuits(tables: Tables) -> DataFrame:
+    """Each season's circuits."""
     return tables["circuits"].select(*CIRCUIT_KEY, "circuit_name", "rotation")
 
 

@@ -37,6 +37,7 @@ _NUMERIC_VALUE = re.compile(r"[+-]?[0-9]{1,18}(\.[0-9]*)?")
 
 
 def require_choice(kind: str, name: str, choices: Collection[str]) -> None:
+    """Refuse a name that is not among the choices, and list them."""
     if name not in choices:
         raise RequestError(f"Unknown {kind} {name!r}; choose from: {', '.join(choices)}")
 

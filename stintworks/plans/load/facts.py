@@ -97,8 +97,10 @@ def checked_laps(feed_laps: DataFrame, session_keys: DataFrame, drivers: DataFra
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The checked entries or laps that can be stored."""
     return checked.where("reason IS NULL").drop("reason")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The checked entries or laps that cannot be stored."""
     return checked.where("reason IS NOT NULL")

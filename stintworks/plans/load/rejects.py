@@ -26,10 +26,12 @@ def of_sessions(wanted: DataFrame, feed_laps: DataFrame, drivers: DataFrame) ->
 
 
 def of_entries(checked_entries: DataFrame) -> DataFrame:
+    """The entries without a known driver or a team."""
     return _items(facts.rejected(checked_entries), "entry", "list_position")
 
 
 def of_laps(feed_laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The laps of `sessions` without a known driver, each once."""
     checked = facts.checked_laps(feed_laps, sessions.select("feed_id", "season"), drivers)
     return _items(facts.rejected(checked), "lap", "row_id").distinct()
 

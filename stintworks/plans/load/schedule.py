@@ -35,6 +35,7 @@ class Schedule:
         return feed_sessions.where(" AND ".join(self._conditions().values()))
 
     def loaded(self, feed_sessions: DataFrame) -> DataFrame:
+        """The sessions on the schedule whose fetch succeeded."""
         return fetched(self.wanted(feed_sessions))
 
 

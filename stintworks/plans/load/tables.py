@@ -36,6 +36,7 @@ class TableLoad:
         self._sample_step = sample_step
 
     def run(self, other_rejects: DataFrame | None = None) -> None:
+        """Write every table. `other_rejects` are quarantined along with those of the sessions."""
         (circuits, session_keys), drivers, teams = self._together(
             self._store_circuits_and_sessions,
             self._store_drivers,

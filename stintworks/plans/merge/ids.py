@@ -41,6 +41,7 @@ class Shifts(NamedTuple):
 
     @property
     def fit(self) -> bool:
+        """Whether all shifted ids stay within 64 bits."""
         amounts = [amount for offsets in self.offsets.values() for amount in offsets.values()]
         return all(value <= MAX_ID for value in [*self.tops.values(), *amounts])
 

@@ -49,6 +49,7 @@ class KeyedTable:
         return derive(summarise(rows, self.key, **self.combine), **self.derived)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
+        """Add `rows` to what the versions below `version` hold, and store the outcome."""
         spark = rows.sparkSession
         earlier = [stored for stored in self.versions(spark) if stored < version]
         if not earlier:

@@ -147,9 +147,26 @@ def watch_completeness(
             heard="array_intersect(listed, array(abbreviation))",
         )
 
+    table = _status_table(f"{destination}/statuses")
+
+    def with_silent_sessions(stored: DataFrame) -> DataFrame:
+        return table.combined(union_all([stored, silent])).select(
+            *("feed_id", "driver_count", "missing_drivers"),
+            *("sample_count", "latest_sample", "feed_status"),
+        )
+
+    samples = pace.stream(feed, "feed_telemetry").select(
+        "sample_id", "feed_id", "abbreviation", "sample_date"
+    )
+    live = accumulate_in(samples.dropDuplicates(["sample_id"]), table, pace, totals)
+    return live.shown_as(with_silent_sessions)
+
+
+def _status_table(folder: str) -> KeyedTable:
+    """Per session, which of its listed drivers have been `heard` from, and the status."""
     missing = "driver_count - size(heard)"
-    table = KeyedTable(
-        f"{destination}/statuses",
+    return KeyedTable(
+        folder,
         ["feed_id"],
         combine={
             "has_results": "bool_or(has_results)",
@@ -164,15 +181,3 @@ def watch_completeness(
                 coalesce({telemetry_fault(missing, "driver_count")}, 'OK'), 'No Results')""",
         },
     )
-
-    def with_silent_sessions(stored: DataFrame) -> DataFrame:
-        return table.combined(union_all([stored, silent])).select(
-            *("feed_id", "driver_count", "missing_drivers"),
-            *("sample_count", "latest_sample", "feed_status"),
-        )
-
-    samples = pace.stream(feed, "feed_telemetry").select(
-        "sample_id", "feed_id", "abbreviation", "sample_date"
-    )
-    live = accumulate_in(samples.dropDuplicates(["sample_id"]), table, pace, totals)
-    return live.shown_as(with_silent_sessions)

@@ -34,6 +34,7 @@ class Pace:
     bytes_per_batch: int = 16 * 2**30
 
     def stream(self, store: Store, table: str) -> DataFrame:
+        """A table of the store as a stream, in batches of this pace."""
         # By default a file is ignored if it is dated a week before the newest one.
         options = {"maxFileAge": "100000d"}
         if self.files_per_batch:
@@ -75,6 +76,7 @@ class LiveTable:
             query.stop()
 
     def shown_as(self, view: Step) -> "LiveTable":
+        """The same queries, with `view` applied to whatever is read."""
         return LiveTable(self.queries, lambda: view(self.read()))
 
 

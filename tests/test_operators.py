@@ -217,3 +217,11 @@ def test_kmeans_refines_its_seeds_over_all_rows(spark):
     assert (distances.argmin(axis=1) == labels).all()
     assert list(means[:, 1]) == sorted(means[:, 1])
     assert result[0][3] == pytest.approx(distances.min(axis=1).sum())
+
+
+def test_kmeans_restarts_a_cluster_that_gets_no_rows(spark, monkeypatch):
+    bad_start = np.array([[0.0], [500.0], [900.0]])
+    monkeypatch.setattr("stintworks.operators.kmeans.starting_centres", lambda *_: bad_start)
+    frame = spark.sql("SELECT 'all' AS site, explode(array(0, 1, 10, 11, 30, 31)) AS x")
+    clustered = kmeans(frame, ["x"], [3], by=["site"], row_id="x", label_by="x", seed=1)
+    assert [row[1] for row in rows_of(clustered, "x", "cluster")] == [0, 0, 1, 1, 2, 2]
