@@ -21,13 +21,13 @@ def link_by_keys(rows: DataFrame, name: str, order: str, keys: Sequence[str]) ->
         anchored = earliest_with_key(anchored, anchor, order, key)
     anchored = checkpointed(derive(anchored, _node=f"least({order}, {', '.join(anchors)})"))
     edges = anchored.selectExpr(f"explode(array({', '.join(anchors)})) AS high", "_node AS low")
-    roots = _to_stars(edges.where("high > low").distinct()).toDF("_node", "_root")
+    roots = to_stars(edges.where("high > low").distinct()).toDF("_node", "_root")
     linked = lookup(anchored, roots, ["_node"], "left")
     return derive(linked, **{name: "coalesce(_root, _node)"}).select(*rows.columns, name)
 
 
-def _to_stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges until every node points straight to the lowest node of its component.
+def to_stars(edges: DataFrame) -> DataFrame:
+    """Rewire (high, low) edges until every node points straight to the lowest of its component.
 
     Alternating large-star and small-star steps (Kiveris et al., 2014) take a number of passes
     that grows with the logarithm of a chain's length.

@@ -13,7 +13,7 @@ from stintworks.sources.workspace import written
 
 PARTNERS_PER_CHUNK = 64
 MAX_BROADCAST_ROWS = 1_000_000
-STREAM_SALTS = 32
+LOOKUP_SALTS = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return left.join(right, [*key, "_route"], how).drop("_route")
 
 
-def stream_lookup(
+def counted_lookup(
     rows: DataFrame,
     table: DataFrame,
     key: Sequence[str],
@@ -37,16 +37,16 @@ def stream_lookup(
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """`lookup` in a table of a few fixed-width columns, for streams, which are never re-planned.
+    """`lookup` in a table of a few fixed-width columns that needs no re-planning, as in streams.
 
-    The table is computed once rather than in every batch. If it is too long to broadcast, rows are
-    salted by `row_id` and the table is repeated for every salt.
+    The table is computed once and counted. If it is too long to broadcast, rows are salted by
+    `row_id` and the table is repeated for every salt.
     """
     table = written(table)
     if table.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(table), [*key], how)
-    salted = derive(rows, _salt=f"pmod(hash({row_id}), {STREAM_SALTS})")
-    repeated = derive(table, _salt=f"explode(sequence(0, {STREAM_SALTS - 1}))")
+    salted = derive(rows, _salt=f"pmod(hash({row_id}), {LOOKUP_SALTS})")
+    repeated = derive(table, _salt=f"explode(sequence(0, {LOOKUP_SALTS - 1}))")
     return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 

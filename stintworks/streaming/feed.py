@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stintworks.functions.feed_values import car_number, cut, present
 from stintworks.operators.frames import derive, summarise, union_all
-from stintworks.operators.joins import lookup, stream_lookup
+from stintworks.operators.joins import lookup, counted_lookup
 from stintworks.operators.matching import first_non_null
 from stintworks.plans.audit.sessions import telemetry_fault
 from stintworks.plans.load import facts
@@ -30,7 +30,7 @@ def load_telemetry(
 ) -> LiveTable:
     """Append each sample of a loaded session once to `<destination>/telemetry`, by season."""
     seasons = schedule.loaded(feed["feed_sessions"]).select("feed_id", "season")
-    samples = stream_lookup(pace.stream(feed, "feed_telemetry"), seasons, ["feed_id"], "sample_id")
+    samples = counted_lookup(pace.stream(feed, "feed_telemetry"), seasons, ["feed_id"], "sample_id")
     stored = facts.stored_form(
         samples.dropDuplicates(["sample_id"]),
         ["sample_id", "feed_id", "season", "abbreviation"],

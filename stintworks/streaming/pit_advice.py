@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stintworks.functions.feed_values import cut, present
 from stintworks.operators.frames import summarise
-from stintworks.operators.joins import stream_lookup
+from stintworks.operators.joins import counted_lookup
 from stintworks.plans.load import facts
 from stintworks.plans.pit.model import PitModel, advise
 from stintworks.sources.store import Store
@@ -29,7 +29,7 @@ def race_states(feed_laps: DataFrame, feed_sessions: DataFrame) -> DataFrame:
         "compound",
     )
     readable = laps.dropna(subset=["lap_number", "tyre_life"])
-    states = stream_lookup(readable, weather, ["feed_id"], "row_id", "left")
+    states = counted_lookup(readable, weather, ["feed_id"], "row_id", "left")
     return states.dropDuplicates(["row_id"]).selectExpr(
         *laps.columns,
         f"coalesce(track_temp, {DEFAULT_TRACK_TEMP}D) AS track_temp",

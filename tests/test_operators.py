@@ -10,7 +10,7 @@ from stintworks.operators.as_of import join_latest
 from stintworks.operators.components import link_by_keys
 from stintworks.operators.frames import computed_once, literal_frame
 from stintworks.operators.itemsets import association_rules, frequent_itemsets, item_text
-from stintworks.operators.joins import fan_out, lookup, stream_lookup
+from stintworks.operators.joins import fan_out, lookup, counted_lookup
 from stintworks.operators.kmeans import kmeans
 from stintworks.operators.matching import KEPT, collapse, match_to_kept
 from stintworks.operators.running import id_blocks, number_rows, running
@@ -78,10 +78,10 @@ def test_fan_out_is_an_inner_join(spark):
 
 
 @pytest.mark.parametrize("limit, strategy", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_a_stream_lookup_broadcasts_only_a_short_table(spark, limit, strategy):
+def test_a_counted_lookup_broadcasts_only_a_short_table(spark, limit, strategy):
     rows = spark.range(200).selectExpr("id", "least(id % 9, 3) AS key")
     table = spark.range(1, 4).selectExpr("id AS key", "id * 10 AS value")
-    joined = stream_lookup(rows, table, ["key"], "id", "left", max_broadcast_rows=limit)
+    joined = counted_lookup(rows, table, ["key"], "id", "left", max_broadcast_rows=limit)
     assert strategy in joined._jdf.queryExecution().executedPlan().toString()
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
 
