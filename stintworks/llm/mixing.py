@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stintworks.errors import RequestError
 from stintworks.llm.columns import carried, document_size
+from stintworks.llm.grouped import shuffle_partitions
 from stintworks.operators.joins import counted_lookup
 from stintworks.sources.workspace import written
 
@@ -111,17 +112,13 @@ def _repeat(counted: DataFrame, spread: bool) -> DataFrame:
     firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_BLOCK))
     blocks = counted.where("copies > 0").withColumn("first", F.explode(firsts))
     if spread:
-        blocks = blocks.repartition(_shuffle_partitions(blocks), "draw", "first")
+        blocks = blocks.repartition(shuffle_partitions(blocks), "draw", "first")
     last = F.least(F.col("first") + COPIES_PER_BLOCK, F.col("copies")) - 1
     return blocks.withColumn("copy", F.explode(F.sequence("first", last)))
 
 
 def _in_key_order(rows: DataFrame, total_bytes: float) -> DataFrame:
     """Sort globally. The keys are uniform, so their ranges are known without a sampling pass."""
-    partitions = max(_shuffle_partitions(rows), math.ceil(total_bytes / PARTITION_BYTES))
+    partitions = max(shuffle_partitions(rows), math.ceil(total_bytes / PARTITION_BYTES))
     key_range = F.shiftright(F.shiftright("shuffle_key", 31) * partitions, 32).cast("int")
     return rows.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

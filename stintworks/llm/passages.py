@@ -14,7 +14,6 @@ occurrences of their windows (see `anchors`), and each shard gets its own (see `
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,6 +28,7 @@ from stintworks.llm.anchors import MIN_WINDOW, JoinedTexts, Runs
 from stintworks.llm.arrays import binary_column, changes, list_column, offsets_of, ranges
 from stintworks.llm.bwt import window_classes
 from stintworks.llm.columns import text_or_empty
+from stintworks.llm.grouped import per_key, shuffle_partitions
 from stintworks.operators.frames import union_all
 
 GROUP_BYTES = 4 * 2**20
@@ -65,31 +65,22 @@ def remove_repeated_passages(
         F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")
     )
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(documents)
     group_count = max(math.ceil(total_bytes / group_bytes), _MIN_GROUPS_PER_PARTITION * partitions)
     steps = _Steps(min_length, group_count, crowded_runs=group_bytes // _BYTES_PER_CROWDED_RUN)
 
     group = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(_LAST_ID))), F.lit(group_count))
     dealt = texts.withColumn("group", group).repartition(partitions, "group")
-    counts = _per_key("group", steps.count_anchors, _ANCHOR_COUNTS, dealt)
-    shared = _per_key("bucket", steps.find_shared, _SHARED_ANCHORS, counts)
-    fragments = _per_key("group", steps.send_fragments, _FRAGMENTS, dealt, shared)
+    counts = per_key(["group"], steps.count_anchors, _ANCHOR_COUNTS, dealt)
+    shared = per_key(["bucket"], steps.find_shared, _SHARED_ANCHORS, counts)
+    fragments = per_key(["group"], steps.send_fragments, _FRAGMENTS, dealt, shared)
     shards = fragments.repartition(partitions, "shard")
-    repeats = _per_key("shard", steps.match_windows, _REPEATS, shards)
+    repeats = per_key(["shard"], steps.match_windows, _REPEATS, shards)
     findings = union_all([shared, repeats.select(group.alias("group"), "number", "repeated")])
-    cut = _per_key("group", steps.cut_texts, _CUT_TEXTS, dealt, findings)
+    cut = per_key(["group"], steps.cut_texts, _CUT_TEXTS, dealt, findings)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _per_key(key: str, step: Callable[..., pa.Table], schema: str, *frames: DataFrame) -> DataFrame:
-    """Call `step` for each value of `key`, with that value's rows from one frame or from two."""
-    # Fresh column identities let a frame meet one derived from it. Their shuffles are still shared.
-    first, *second = (frame.toDF(*frame.columns).groupBy(key) for frame in frames)
-    if second:
-        return first.cogroup(*second).applyInArrow(lambda left, right: step(left, right), schema)
-    return first.applyInArrow(lambda rows: step(rows), schema)
-
-
 class _Fragments(NamedTuple):
     """A group's fragments: each occurrence, with its document and the number of its content."""
 

@@ -1,16 +1,27 @@
 """Each operator applied to its whole table with production settings, called as `job(spark, folder)`.
 
-The jobs report digests in place of texts and token ids, so that two runs are cheap to compare.
+Most jobs report digests in place of texts and token ids, so that two runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintworks.errors import RequestError
 from stintworks.llm.columns import document_size, text_or_empty
+from stintworks.llm.embeddings import near_duplicate_vectors
+from stintworks.llm.language import identify_languages, train_language_model
+from stintworks.llm.main_text import extract_main_text, train_extractor
 from stintworks.llm.mixing import mix_sources, tempered_weights
+from stintworks.llm.packing import cut_examples, pack_pieces
 from stintworks.llm.passages import remove_repeated_passages
+from stintworks.llm.pii import KINDS, find_personal_data
 from stintworks.llm.quality import assess_documents
 from stintworks.llm.sharding import assign_shards, shard_of
+from stintworks.llm.simhash import near_duplicate_groups
+from stintworks.llm.starter_pages import starter_pages
+from stintworks.llm.tokens import Vocabulary, document_examples
 
 SHARDS = 8
 # Sources are weighted by the square root of their size, which lifts small ones and tames large ones.
@@ -22,6 +33,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def word_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
+    """The production vocabulary, from the given folder or else the one that TOKENIZER_DIR names."""
+    folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RequestError("Set TOKENIZER_DIR to the folder that holds word_bpe_49k.json")
+    return Vocabulary(os.path.join(folder, "word_bpe_49k.json"), end_id=2, word_by_word=True)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of at most 4,096 tokens."""
+    examples = document_examples(read_table(spark, folder, "documents"), word_vocabulary())
+    digests = cut_examples(examples).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digests).select(
+        "doc_id",
+        "start",
+        "length",
+        "ids_crc32",
+        F.col("example_tokens").alias("doc_tokens"),
+        "sequence_id",
+        "offset",
+        "loss_tokens",
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot among eight shards, and its shard once a ninth is added."""
     digests = read_table(spark, folder, "documents").select(
@@ -36,12 +71,38 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents"), tempered_weights(MIXING_EXPONENT))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the held-out third of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    model = train_language_model(documents.where("NOT held_out"))
+    return identify_languages(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash of four-word shingles, and its group at a distance of four bits."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word and line statistics, and whether it survives line-first cleaning."""
     texts = read_table(spark, folder, "documents").select("doc_id", "text")
     return assess_documents(texts).drop("text", "clean_text")
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links within its label at a cosine of 0.93, and whether it leads its group."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by a tree trained on the starter pages."""
+    tree = train_extractor(starter_pages(spark))
+    extracted = extract_main_text(read_table(spark, folder, "pages"), tree)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when passages of 50 bytes stay only in their first document."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"), min_length=50)
@@ -52,3 +113,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's plainly written identifiers, counted and digested, and all of its spans."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    plain = F.filter("spans", lambda span: ~span["disguised"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
