@@ -25,12 +25,12 @@ NAVIGATION_LABELS = (
     "next page", "previous", "previous page", "read more", "search", "share this", "sign in",
     "sign up", "skip to content", "skip to main content",
 )
-# What a legal notice or a piece of page furniture contains.
+# What a legal notice or a piece of page furniture contains. A line that names a licence stays,
+# since it says on which terms the text may be used.
 BOILERPLATE_PHRASES = (
     "©", "accept cookies", "all rights reserved", "cookie policy", "enable javascript",
-    "licensed under", "lorem ipsum", "privacy policy", "released under the",
-    "subscribe to our newsletter", "terms of service", "terms of use", "use cookies",
-    "use of cookies", "uses cookies",
+    "lorem ipsum", "privacy policy", "subscribe to our newsletter", "terms of service",
+    "terms of use", "use cookies", "use of cookies", "uses cookies",
 )
 
 
