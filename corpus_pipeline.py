@@ -1,7 +1,7 @@
 """From raw documents to packed training data: clean, deduplicate, redact, mix and pack.
 
-Every stage is `stage(spark, docs, sf_dir)`, works on all that the stage before it kept, and, but for
-the last, returns the columns that it was given.
+Every stage is `stage(spark, docs, sf_dir)`, works on all that the stage before it kept, and, but
+for the last, returns the columns that it was given.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -75,7 +75,7 @@ class JoinedTexts:
         return Runs(starts[real], np.diff(starts, append=count)[real], keys[real])
 
     def fragments(self, runs: Runs, crowded: np.ndarray) -> Runs:
-        """Cut runs to the size of a fragment; `crowded` ones to windows keyed by all their bytes."""
+        """Cut runs into fragments; `crowded` ones into windows keyed by all their bytes."""
         steps = np.where(crowded, 1, self.windows_per_fragment)
         parts = -(-runs.windows // steps)
         run = np.repeat(np.arange(len(parts)), parts)

@@ -19,7 +19,7 @@ _PROBES = 4096
 
 @dataclass(frozen=True)
 class CodeIndex:
-    """How vectors are coded, and the Hamming `radius` within which codes are worth a closer look."""
+    """How vectors are coded, and the Hamming `radius` within which two codes are candidates."""
 
     centre: np.ndarray
     projection: np.ndarray
@@ -64,8 +64,8 @@ def learn_index(
     """The index with the fewest tables that finds `recall` of the pairs right at the `threshold`.
 
     Half of the sample's unit vectors train the codes. Recall is measured on the other half, with
-    partners made at exactly that cosine; closer pairs are found more often. Substrings are shortened
-    if they cannot reach it, at worst to no bits, where every pair is compared.
+    partners made at exactly that cosine; closer pairs are found more often. Substrings are
+    shortened if they cannot reach it, at worst to no bits, where every pair is compared.
     """
     random = np.random.default_rng(seed)
     training, held_out = sample[: (len(sample) + 1) // 2], sample[len(sample) // 2 :]

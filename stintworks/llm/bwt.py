@@ -1,7 +1,7 @@
 """Find the equal windows of a few thousand short strings on their Burrows-Wheeler transform.
 
-This is the work of one shard in `passages`. Common prefixes are derived breadth first, as in Beller,
-Gog, Ohlebusch and Schnattinger (2013), but only up to the window's length.
+This is the work of one shard in `passages`. Common prefixes are derived breadth first, as in
+Beller, Gog, Ohlebusch and Schnattinger (2013), but only up to the window's length.
 """
 
 import numpy as np

@@ -1,7 +1,8 @@
 """Undo the usual disguises of addresses and numbers, without losing track of offsets.
 
-A transducer rewrites the matches of a pattern and records each change of length. A span found in the
-output of a chain of them is mapped back, step by step, to the source characters that produced it.
+A transducer rewrites the matches of a pattern and records each change of length. A span found in
+the output of a chain of them is mapped back, step by step, to the source characters that produced
+it.
 """
 
 import re
@@ -76,7 +77,8 @@ class Normalised:
         for edits in reversed(self._steps):
             if before := bisect_right(edits, start, key=attrgetter("start")):
                 edit = edits[before - 1]
-                start = edit.source_start if start < edit.end else edit.source_end + start - edit.end
+                beyond = start - edit.end
+                start = edit.source_start if beyond < 0 else edit.source_end + beyond
             if before := bisect_left(edits, end, key=attrgetter("start")):
                 edit = edits[before - 1]
                 end = edit.source_end + max(end - edit.end, 0)
@@ -116,7 +118,7 @@ def _ends_with(pattern: re.Pattern, match: re.Match) -> re.Match | None:
 
 
 def _named_digit(match: re.Match) -> str:
-    """A name is a digit next to another name or between digits, but not alone or beside a number."""
+    """A name is a digit next to another or between digits, but not alone or beside a number."""
     before, after = _ends_with(_DIGIT_BEFORE, match), _DIGIT_AFTER.match(match.string, match.end(1))
     if (before and after) or (before and before[1]) or (after and after[1]):
         return _DIGITS.get(match[1].lower(), match[0])

@@ -42,8 +42,9 @@ def near_duplicate_vectors(
     """Link vectors of one `label` whose cosine, in double precision, is at least `threshold`.
 
     Returns per row `vec_id`, `n_links`, `component_id` (the least id that links can reach) and
-    `kept` (if that is its own). Every vector is indexed, by codes learned from at most `sample_rows`
-    of them. No link is below the threshold, and about `recall` of those right at it are found.
+    `kept` (if that is its own). Every vector is indexed, by codes learned from at most
+    `sample_rows` of them. No link is below the threshold, and about `recall` of those right at it
+    are found.
 
     A null id or label, and a vector that is null, empty, zero or not finite throughout, link with
     nothing. Neither do vectors of different lengths. Repeated rows link with each other, other
@@ -104,7 +105,7 @@ def exact_link_counts(
 
 
 def _prepared(embeddings: DataFrame) -> DataFrame:
-    """Add the `kind` within which vectors compare, and a 128-bit `digest` of those that can link."""
+    """Add the `kind` within which vectors compare, and a 128-bit `digest` of the usable ones."""
     finite = F.forall("embedding", lambda part: F.abs(part.cast("double")) < math.inf)
     not_zero = F.exists("embedding", lambda part: part != 0)
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & not_zero
@@ -118,7 +119,7 @@ def _prepared(embeddings: DataFrame) -> DataFrame:
 
 
 def _units(rows: pa.Table, width: int | None = None) -> np.ndarray:
-    """The unit vectors as a matrix. Shorter ones are padded, and those beyond `width` are folded."""
+    """The unit vectors as a matrix, padded or folded to `width`, by default the greatest length."""
     vectors = rows["embedding"].combine_chunks()
     lengths = pc.list_value_length(vectors).to_numpy().astype(np.int64)
     width = width or lengths.max(initial=1)

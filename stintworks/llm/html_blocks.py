@@ -19,8 +19,8 @@ _AROUND_THE_TEXT = frozenset("aside dialog footer header menu nav".split())
 
 # Words of a class, id or role that mark page furniture, and whole names that mark the main text.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies footer gdpr header masthead menu modal
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
@@ -168,7 +168,8 @@ def _marks(tag: str, attributes: str, inherited: int) -> int:
 def _attribute_marks(attributes: str) -> int:
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     marks = _HIDDEN if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")) else 0
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    for name in names.split():
         words = re.findall("[a-z]+", name)
         if _CONTENT_NAME.fullmatch(name):
             marks |= _CONTENT

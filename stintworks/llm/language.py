@@ -34,7 +34,7 @@ class NGrams:
     bits: int = 17
 
     def sparse_counts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The matrix of texts by buckets in parts of bounded size, as (row, bucket, count) by row."""
+        """The matrix of texts by buckets in bounded parts, as (row, bucket, count) in row order."""
         for part in slices(texts, _SLICE_BYTES, max_rows=2 ** (32 - self.bits)):
             padded = [f" {text.lower()} " for text in texts[part].to_pylist()]
             characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
@@ -59,7 +59,7 @@ class NGrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in order, with their log priors and their log probability per bucket."""
+    """The learned languages in order, with their log priors and log probabilities per bucket."""
 
     features: NGrams
     languages: list[str]

@@ -66,12 +66,13 @@ def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         )
 
     light = loss_in(mask, total) <= limits.loss_tokens
+    always_fits = min(limits.tokens, limits.loss_tokens)
     sized = examples.select(
         carried(examples, "start", "length", "loss_tokens", "example_tokens", "ids", "loss_mask"),
         "ids",
         mask.cast("binary").alias("flags"),
         total.alias("total"),
-        F.when(light, limits.tokens).otherwise(min(limits.tokens, limits.loss_tokens)).alias("step"),
+        F.when(light, limits.tokens).otherwise(always_fits).alias("step"),
     )
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), "step")
     pieces = sized.select("carried", F.explode(F.transform(starts, piece)).alias("piece"))

@@ -25,15 +25,17 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A card in its usual layouts, which is still one when other numbers stand beside it.
-_DELIMITED_CARD = re.compile(r"[0-9](?<![0-9]{2})(?:[0-9]{15,18}|[0-9]{3}(?:-[0-9]{4}){3})(?![0-9])")
+_DELIMITED_CARD = re.compile(r"\d(?<!\d\d)(?:\d{15,18}|\d{3}(?:-\d{4}){3})(?!\d)", re.ASCII)
 
 _SPAN_LIST = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+    )
 )
 
 
 class Span(NamedTuple):
-    """An identifier's code points, end excluded. It is `disguised` if only normalising showed it."""
+    """An identifier's code points, end excluded; `disguised` if it was not found as written."""
 
     kind: str
     start: int
@@ -134,7 +136,7 @@ _TURNS.insert(-1, ("card", _matches(_DELIMITED_CARD, _is_card)))
 
 
 def _detect_in_turn(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
-    """Blank what each detector finds before the next looks, so no number hides behind a neighbour."""
+    """Blank each detector's finds before the next looks, so no number hides behind a neighbour."""
     for kind, detect in _TURNS:
         parts, position = [], 0
         for start, end in detect(text):

@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table with production settings, called as `job(spark, folder)`.
+"""Each operator on its whole table with production settings, called as `job(spark, folder)`.
 
 Most jobs report digests in place of texts and token ids, so that two runs are cheap to compare.
 """
@@ -24,7 +24,7 @@ from stintworks.llm.starter_pages import starter_pages
 from stintworks.llm.tokens import Vocabulary, document_examples
 
 SHARDS = 8
-# Sources are weighted by the square root of their size, which lifts small ones and tames large ones.
+# Sources weigh as the square root of their size, which lifts small ones and tames large ones.
 MIXING_EXPONENT = 0.5
 
 
@@ -100,7 +100,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, by a tree trained on the starter pages."""
     tree = train_extractor(starter_pages(spark))
     extracted = extract_main_text(read_table(spark, folder, "pages"), tree)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "BIGINT(length(text)) AS n_chars")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +124,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
     return found.select(

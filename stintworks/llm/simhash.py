@@ -36,8 +36,8 @@ _LIST = ["positions", "values"]
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A long whose bits are those set in more than half of the XXH64 hashes of the shingles.
 
-    Words are split at ASCII white space and lower-cased from A to Z, and repeated shingles vote each
-    time. A text of fewer words is one shingle, and one without words has the fingerprint zero.
+    Words are split at ASCII white space and lower-cased from A to Z, and repeated shingles vote
+    each time. A text of fewer words is one shingle, and one without words has the fingerprint zero.
     """
 
     @F.arrow_udf("long")
@@ -92,7 +92,7 @@ def drop_near_duplicates(
     identified = documents.where(F.col("doc_id").isNotNull())
     groups = near_duplicate_groups(identified, shingle_words, max_distance)
     verdicts = groups.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("rows")
+        F.expr("bool_or(doc_id = component_id) AS leads"), F.count("*").alias("rows")
     )
     affected = written(verdicts.where("NOT leads OR rows > 1"))
     rows = identified.select(carried(identified), "doc_id")
@@ -124,9 +124,10 @@ def _posting_lists(nodes: DataFrame, max_distance: int, max_list: int) -> Iterat
     """
     long_lists = nodes.selectExpr("node", "0L AS positions", "-1 AS last")
     for shared in range(1, _BYTES - max_distance + 1):
+        latest = max_distance + shared - 1
         postings = (
             long_lists.selectExpr(
-                "node", "positions", f"explode(sequence(last + 1, {max_distance + shared - 1})) last"
+                "node", "positions", f"explode(sequence(last + 1, {latest})) AS last"
             )
             .selectExpr("node", "positions | shiftleft(255L, 8 * last) AS positions", "last")
             .selectExpr("*", "node & positions AS values", f"{shared} AS shared")

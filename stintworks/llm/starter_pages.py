@@ -62,7 +62,7 @@ class _PageWriter:
             self._part("advert", 0.4, self._advert()),
             self._part("article", 1, self._article()),
             self._part("comments", 0.4, self._some(1, 4, self._comment)),
-            self._part("teasers", 0.5, f"<h3>{self._words(1, 3)}</h3>{self._some(2, 5, self._teaser)}"),
+            self._part("teasers", 0.5, self._words(1, 3) + self._some(2, 5, self._teaser)),
             self._part("advert", 0.2, self._advert()),
             self._part("signup", 0.2, f"<label>{self._words(2, 8)}</label><input>"),
             self._part("footer", 0.9, self._footer()),

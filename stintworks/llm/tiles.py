@@ -26,7 +26,7 @@ def with_bucket_sizes(members: DataFrame, bucket: list[str]) -> DataFrame:
 
 
 def tiled(members: DataFrame, block_size: int) -> DataFrame:
-    """Give each `node` of a bucket of known `size` a `block`, and repeat it for the block's tiles."""
+    """Give each `node` of a bucket of known `size` a `block`, and repeat it for each tile of it."""
     blocks = F.ceil(F.col("size") / block_size)
     visits = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))

@@ -21,13 +21,15 @@ def prose(seed: int, words: int) -> str:
     """One paragraph of invented words, in sentences."""
     chance = random.Random(seed)
     ends = [chance.choice(["", "", "", "", "", ",", "."]) for _ in range(words - 1)] + ["."]
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) + end for end in ends)
+    stems = ("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in ends)
+    return " ".join(stem + end for stem, end in zip(stems, ends))
 
 
 def frame(spark, rows, **columns: pa.DataType):
     """Tuples as a frame with the given columns."""
     schema = pa.schema(columns)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema))
+    records = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def documents(spark, texts, ids=None):

@@ -28,7 +28,8 @@ def links_by_brute_force(vectors, labels):
 def test_the_rotation_is_orthogonal_and_lowers_the_quantisation_loss():
     random = np.random.default_rng(0)
     points = random.normal(size=(2000, 64)) * np.linspace(3, 0.2, 64)
-    rotation, by_chance = learn_rotation(points, random), np.linalg.qr(random.normal(size=(64, 64))).Q
+    rotation = learn_rotation(points, random)
+    by_chance = np.linalg.qr(random.normal(size=(64, 64))).Q
     assert np.allclose(rotation.T @ rotation, np.eye(64))
     assert np.abs(points @ rotation).sum() > 1.02 * np.abs(points @ by_chance).sum()
 

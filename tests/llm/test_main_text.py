@@ -46,7 +46,9 @@ def test_pages_flatten_into_visible_blocks(page, blocks):
     assert [block.text for block in text_blocks(page)] == blocks
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<!--", "<div>", "<b>x", "</i>", '<a b="', "<script "])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", "<!--", "<div>", "<b>x", "</i>", '<a b="', "<script "]
+)
 def test_broken_markup_takes_linear_time(tree, unit):
     assert isinstance(main_text_of(unit * 200_000, tree), str)
 
@@ -65,7 +67,8 @@ def test_everything_around_and_between_the_article_goes(tree):
         <div class="ad-slot">{other}</div><h2>More</h2><p>{two} <a href="/">and so on</a></p>{MENU}
         <form><p>{other}</form><section class="comments"><article>{other}</article></section>
         </article><div>{other}</div><aside>{other}</aside><footer>{other}</footer></form>"""
-    assert main_text_of(page, tree).split("\n\n") == ["Title", one, "Yes.", "More", f"{two} and so on"]
+    article = ["Title", one, "Yes.", "More", f"{two} and so on"]
+    assert main_text_of(page, tree).split("\n\n") == article
 
 
 def test_words_and_links_alone_find_the_text_when_the_markup_says_nothing(tree, sample_data):

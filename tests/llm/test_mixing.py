@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pyarrow as pa
 import pytest
@@ -28,7 +28,7 @@ def test_the_quantile_inverts_the_poisson_distribution(spark):
         terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, total in enumerate(accumulate(terms)) if total > uniform)
 
-    cases = [(u, mean) for u in (1e-9, 0.1, 0.37, 0.9, 0.999999) for mean in (0.01, 1.0, 7.5, 3000.0)]
+    cases = list(product((1e-9, 0.1, 0.37, 0.9, 0.999999), (0.01, 1.0, 7.5, 3000.0)))
     rows = frame(spark, [*cases, (0.99, 0.0)], u=pa.float64(), mean=pa.float64())
     drawn = [row[0] for row in rows.select(poisson_quantile(F.col("u"), F.col("mean"))).collect()]
     assert drawn == [*(exact(*case) for case in cases), 0]

@@ -102,7 +102,9 @@ def test_numbers_do_not_hide_behind_their_neighbours():
     assert redacted(text) == "un [PHONE] [CARD] [IP] un"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1", " ", "one ", " at ", "[", "_at"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "a@", "+1", " ", "one ", " at ", "[", "_at"]
+)
 def test_long_runs_take_linear_time(unit):
     assert redacted(f"{unit * 50_000}; x@example.org").endswith("; [EMAIL]")
 

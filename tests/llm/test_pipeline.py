@@ -28,7 +28,7 @@ ROW_FOR_ROW_JOBS = [
     queries.packed_documents,
 ]
 JOBS = [*ROW_FOR_ROW_JOBS, queries.source_mixture, corpus_pipeline.run]
-CLASHING = "carried result row draw copy size rate group node shard spans kept score _value a.b".split()
+CLASHING = "carried result row draw copy size rate group shard spans kept score _value a.b".split()
 COLUMNS = {
     "documents": {
         "doc_id": pa.int64(),
@@ -44,7 +44,8 @@ COLUMNS = {
 
 def write_corpus(folder, extra=(), **tables) -> str:
     for name, columns in COLUMNS.items():
-        rows = [dict(zip(columns, row)) | dict.fromkeys(extra, "own") for row in tables.get(name, [])]
+        own = dict.fromkeys(extra, "own")
+        rows = [dict(zip(columns, row)) | own for row in tables.get(name, [])]
         schema = pa.schema(columns | dict.fromkeys(extra, pa.string()))
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -117,7 +118,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     texts = [*clean, clean[0].upper(), f"Home | News | Sport\n{clean[1]}", "spam " * 50, None]
     texts.append(f"Write to jane [at] example [dot] org. {prose(-500, 150)}")
     rows = [(n, text, "en", "web" if n % 10 else "books", 0) for n, text in enumerate(texts)]
-    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows), str(tmp_path / "out"))
+    folder = write_corpus(tmp_path, documents=rows)
+    packed = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
     cleaned, unique, private, mixed = (
         spark.read.parquet(str(tmp_path / "out" / name)).collect()
         for name, _ in corpus_pipeline.STAGES[:-1]

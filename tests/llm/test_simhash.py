@@ -21,7 +21,8 @@ def plain_simhash(text):
 
 
 def groups_by_brute_force(prints: dict, distance=4):
-    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
     return components(prints, close)
 
 
@@ -69,4 +70,5 @@ def test_the_job_matches_brute_force(spark, sample_data):
     prints = {row["doc_id"]: plain_simhash(row["text"]) for row in rows}
     groups = groups_by_brute_force(prints)
     expected = {(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()}
-    assert set(map(tuple, queries.near_duplicate_documents(spark, sample_data).collect())) == expected
+    found = queries.near_duplicate_documents(spark, sample_data).collect()
+    assert set(map(tuple, found)) == expected
