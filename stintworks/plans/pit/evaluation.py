@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stintworks.operators.frames import summarise
 from stintworks.operators.running import running
 from stintworks.plans.pit import training
-from stintworks.plans.pit.model import PitModel, advise
+from stintworks.plans.pit.model import DEFAULT_DEPTH, PitModel, advise
 from stintworks.sources.store import Tables
 from stintworks.sources.workspace import written
 
@@ -15,11 +15,11 @@ ADVICE_COLUMNS = (*training.PAIR_ID, "tyre_life", "pitted", "pit_probability", "
 _BLOCKS_PER_UNIT_SCORE = 4096
 
 
-def score_held_out_season(tables: Tables, season: int) -> DataFrame:
+def score_held_out_season(tables: Tables, season: int, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Fit on the seasons before `season` and advise on the laps of `season`."""
     rows = written(training.rows_with_session_weather(tables))
     history = rows.where(f"season < {int(season)}").dropna()
-    advised = advise(PitModel.fit(history), rows.where(f"season = {int(season)}"))
+    advised = advise(PitModel.fit(history, max_depth), rows.where(f"season = {int(season)}"))
     return written(advised.select(*ADVICE_COLUMNS))
 
 

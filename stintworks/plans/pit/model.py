@@ -22,7 +22,8 @@ from stintworks.sources.workspace import shared_folder, written
 
 log = logging.getLogger(__name__)
 
-FOREST_SETTINGS = {"numTrees": 100, "seed": 42, "maxDepth": 8, "featureSubsetStrategy": "sqrt"}
+FOREST_SETTINGS = {"numTrees": 100, "seed": 42, "featureSubsetStrategy": "sqrt"}
+DEFAULT_DEPTH = 12
 
 # The advice for a chance of stopping above 0.7, above 0.3, and otherwise.
 ADVICE = """CASE WHEN pit_probability > 0.7D THEN 'box' WHEN pit_probability > 0.3D THEN 'monitor'
@@ -43,7 +44,7 @@ class PitModel:
     forest: RandomForestRegressionModel
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> PitModel | None:
+    def fit(cls, rows: DataFrame, max_depth: int = DEFAULT_DEPTH) -> PitModel | None:
         """Fit on training rows, each standing for `row_count` rows if that column is present.
 
         Rows with a null feature or weight are skipped. Returns None if history is too thin.
@@ -76,7 +77,9 @@ class PitModel:
         # On a 0/1 label, variance picks the same splits as Gini impurity and leaf means are class
         # shares. Spark's classifier would also merge leaves of equal majority, which for an event
         # this rare flattens nearly every probability.
-        learner = RandomForestRegressor(labelCol="pitted", weightCol="weight", **FOREST_SETTINGS)
+        learner = RandomForestRegressor(
+            labelCol="pitted", weightCol="weight", maxDepth=max_depth, **FOREST_SETTINGS
+        )
         return cls(learner.fit(ordered.select(_feature_vector(), "pitted", "weight")))
 
     @classmethod
@@ -95,29 +98,28 @@ class PitModel:
         Files(spark).write_record(f"{folder}/current.json", {"forest": name, "features": FEATURES})
 
 
-def fit_on_history(tables: Tables) -> PitModel | None:
-    """Fit on every lap and reading of a store.
-
-    A tree tries only 32 thresholds per feature, so whole degrees are about as fine as it looks.
-    """
-    return PitModel.fit(training.counted_rows_per_reading(tables, whole_degrees=True))
+def fit_on_history(tables: Tables, max_depth: int = DEFAULT_DEPTH) -> PitModel | None:
+    """Fit on every lap and reading of a store."""
+    return PitModel.fit(training.counted_rows_per_reading(tables), max_depth)
 
 
-def saved_model(tables: Tables, folder: str, refit: bool = False) -> PitModel | None:
+def saved_model(
+    tables: Tables, folder: str, refit: bool = False, max_depth: int = DEFAULT_DEPTH
+) -> PitModel | None:
     """The model as loaded from `folder`, after fitting and saving it if absent or on `refit`."""
     spark = tables["laps"].sparkSession
     model = None if refit else PitModel.load(spark, folder)
-    if model is None and (fitted := fit_on_history(tables)):
+    if model is None and (fitted := fit_on_history(tables, max_depth)):
         fitted.save(spark, folder)
         model = PitModel.load(spark, folder)
     return model
 
 
-def default_model_folder(store: Store) -> str:
+def default_model_folder(store: Store, max_depth: int = DEFAULT_DEPTH) -> str:
     """A place in the shared folder that changes with the training tables and the settings."""
     files = Files(store.spark)
     stamps = [files.stamp(store.location(table) or store.root) for table in TRAINING_TABLES]
-    digest = hashlib.sha256(repr((stamps, FOREST_SETTINGS)).encode()).hexdigest()
+    digest = hashlib.sha256(repr((stamps, FOREST_SETTINGS, max_depth)).encode()).hexdigest()
     return f"{shared_folder(store.spark)}/stintworks/pit-model-{digest[:20]}"
 
 

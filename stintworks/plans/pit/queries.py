@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.plans.pit import evaluation, training
-from stintworks.plans.pit.model import advise, default_model_folder, saved_model
+from stintworks.plans.pit.model import DEFAULT_DEPTH, advise, default_model_folder, saved_model
 from stintworks.sources.schemas import NEWEST_SEASON
 from stintworks.sources.store import Store
+from stintworks.sources.workspace import save_table
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +48,16 @@ def pit_training_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return training.readiness(Store(spark, folder))
 
 
-def pit_stop_advice(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+def pit_stop_advice(
+    spark: SparkSession,
+    folder: str,
+    model_folder: str | None = None,
+    max_depth: int = DEFAULT_DEPTH,
+) -> DataFrame:
     """Advice on every lap of the store from the saved model, which is fitted first if absent."""
     store = Store(spark, folder)
-    model = saved_model(store, model_folder or default_model_folder(store))
+    model_folder = model_folder or default_model_folder(store, max_depth)
+    model = saved_model(store, model_folder, max_depth=max_depth)
     advised = advise(model, training.rows_with_session_weather(store))
     return advised.select(*evaluation.ADVICE_COLUMNS)
 
@@ -66,11 +73,17 @@ def pit_advice_grid(spark: SparkSession, folder: str, model_folder: str | None =
     return advise(model, spark.range(stride).selectExpr(*axes))
 
 
-def pit_model_holdout(spark: SparkSession, folder: str, season: int = NEWEST_SEASON) -> DataFrame:
-    """Advice on one season from a model of the earlier ones; its quality is logged."""
+def pit_model_holdout(
+    spark: SparkSession, folder: str, destination: str | None = None, season: int = NEWEST_SEASON
+) -> DataFrame:
+    """Advice on one season from a model of the earlier ones.
+
+    Its quality is written to the table `holdout_report`, and logged at a level shown by default.
+    """
     advised = evaluation.score_held_out_season(Store(spark, folder), season)
-    for row in evaluation.quality_report(advised).collect():
-        log.info(_QUALITY_LINE, row.asDict())
+    report = save_table(evaluation.quality_report(advised), "holdout_report", destination)
+    for row in report.collect():
+        log.warning(_QUALITY_LINE, row.asDict())
     return advised
 
 

@@ -13,6 +13,7 @@ from stintworks.operators.joins import fan_out, lookup
 from stintworks.plans.cubes import layer
 from stintworks.sources.schemas import ENTRY_KEY, SESSION_KEY
 from stintworks.sources.store import Tables
+from stintworks.sources.workspace import written
 
 TRAINING_TABLES = ("laps", "race_sessions", "weather", "race_results")
 
@@ -37,29 +38,24 @@ _TIMELINE_BLOCK_SECONDS = 300
 
 def rows_per_reading(tables: Tables) -> DataFrame:
     """One weighted row for every lap and weather reading of its session."""
-    pairs = _weighted_pairs(tables).drop(*WEATHER_FEATURES)
-    rows = fan_out(pairs, _readings(tables), SESSION_KEY, "weather_id")
+    rows = fan_out(*_pairs_and_readings(tables), SESSION_KEY, "weather_id")
     return rows.select(*PAIR_ID, "weather_id", *FEATURES, "pitted", "sample_weight")
 
 
-def counted_rows_per_reading(tables: Tables, whole_degrees: bool = False) -> DataFrame:
+def counted_rows_per_reading(tables: Tables) -> DataFrame:
     """`rows_per_reading` with a session's equal rows as one: `row_count` and summed weight.
 
     Laps and readings are counted before they meet, so the size of a session's product depends on
-    the variety of its values rather than on its length. `whole_degrees` rounds track temperatures,
-    which bounds that variety.
+    the variety of its values rather than on its length.
     """
+    pairs, readings = _pairs_and_readings(tables)
     lap_state = [feature for feature in FEATURES if feature not in WEATHER_FEATURES]
     laps = summarise(
-        derive(_weighted_pairs(tables), is_weighted="sample_weight IS NOT NULL"),
+        derive(pairs, is_weighted="sample_weight IS NOT NULL"),
         [*SESSION_KEY, *lap_state, "pitted", "is_weighted"],
         laps="count(*)",
         weight="sum(sample_weight)",
     )
-    readings = _readings(tables)
-    if whole_degrees:
-        # Halves go down, as they do at a split between two degrees.
-        readings = derive(readings, track_temp="DOUBLE(ceil(track_temp - 0.5D))")
     weather = summarise(readings, [*SESSION_KEY, *WEATHER_FEATURES], readings="count(*)")
     return fan_out(laps, weather, SESSION_KEY, "track_temp").selectExpr(
         *FEATURES, "pitted", "weight * readings AS sample_weight", "laps * readings AS row_count"
@@ -68,7 +64,9 @@ def counted_rows_per_reading(tables: Tables, whole_degrees: bool = False) -> Dat
 
 def rows_with_session_weather(tables: Tables) -> DataFrame:
     """One weighted row per lap, with its session's mean track temperature and heaviest rain."""
-    return _weighted_pairs(tables).select(*PAIR_ID, *FEATURES, "pitted", "sample_weight")
+    weather = layer.session_weather(tables).where("track_temp IS NOT NULL")
+    sessions = weather.selectExpr(*SESSION_KEY, "track_temp", "DOUBLE(rainfall) AS rainfall")
+    return _weighted_pairs(tables, sessions).select(*PAIR_ID, *FEATURES, "pitted", "sample_weight")
 
 
 def rows_with_latest_weather(tables: Tables) -> DataFrame:
@@ -151,11 +149,19 @@ def _readings(tables: Tables, *more: str) -> DataFrame:
     return computed_once(readings, "track_temp").where("track_temp IS NOT NULL")
 
 
-def _weighted_pairs(tables: Tables) -> DataFrame:
-    """Laps with their result and session weather. Drivers who gained places weigh more."""
-    weather = layer.session_weather(tables).where("track_temp IS NOT NULL")
-    weather = weather.selectExpr(*SESSION_KEY, "track_temp", "DOUBLE(rainfall) AS rainfall")
-    pairs = lookup(_laps(tables), lookup(_finishers(tables), weather, SESSION_KEY), ENTRY_KEY)
+def _pairs_and_readings(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The readings, parsed once, and the weighted pairs of the sessions that have any."""
+    readings = written(_readings(tables))
+    return _weighted_pairs(tables, readings.select(*SESSION_KEY).distinct()), readings
+
+
+def _weighted_pairs(tables: Tables, sessions: DataFrame) -> DataFrame:
+    """The laps of `sessions` with their result. Drivers who gained places weigh more.
+
+    The pairs are written, so that finding the range of their gains does not join them again.
+    """
+    entries = lookup(_finishers(tables), sessions, SESSION_KEY)
+    pairs = written(lookup(_laps(tables), entries, ENTRY_KEY))
     gains = pairs.selectExpr("struct(min(gain) AS low, max(gain) AS high)").scalar()
     return derive(
         pairs.withColumn("gains", gains),

@@ -1,6 +1,5 @@
 """Fitting, saving, scoring and testing the pit model."""
 
-import logging
 from collections import ChainMap
 from unittest.mock import patch
 
@@ -38,16 +37,38 @@ def one_lap_race(make_store, readings: int, **lap):
     )
 
 
-@pytest.mark.parametrize("whole, temp", [(False, "track_temp"), (True, "ceil(track_temp - 0.5)")])
-def test_counting_equal_rows_first_loses_nothing(spark, awkward_data, whole, temp):
-    counted = training.counted_rows_per_reading(Store(spark, awkward_data), whole_degrees=whole)
+def test_counting_equal_rows_first_loses_nothing(spark, awkward_data):
+    counted = training.counted_rows_per_reading(Store(spark, awkward_data))
     state = [*FEATURES, "pitted"]
     totals = summarise(counted, state, weight="sum(sample_weight)", n="sum(row_count)")
     expected = f"""SELECT {", ".join(state)}, sum(sample_weight) AS weight, count(*) AS n
-        FROM (SELECT * REPLACE ({temp} AS track_temp) FROM ({sql.ROWS_PER_READING})) GROUP BY ALL"""
+        FROM ({sql.ROWS_PER_READING}) GROUP BY ALL"""
     assert_matches_sql(totals, awkward_data, expected)
 
 
+def test_the_model_tells_apart_temperatures_within_one_degree(spark, make_store):
+    state = dict.fromkeys(("lap_number", "tyre_life", "lap_position"), "1")
+    places = dict.fromkeys(("finish_position", "grid_position", "classified_position"), "1")
+    entries = [{"session_id": session, "driver_id": 1} for session in (1, 2)]
+    store = make_store(
+        race_sessions=[{}, {}],
+        race_results=[{**entry, **places, "finish_status": "Finished"} for entry in entries],
+        laps=[
+            {**entry, **state, "lap_number": str(lap), "pit_in_time": stop}
+            for entry, stop in zip(entries, (None, ""))
+            for lap in range(20)
+        ],
+        weather=[
+            {"session_id": session, "track_temp": degrees, "rainfall": "0"}
+            for session, degrees in ((1, "30.1"), (2, "30.4"))
+        ],
+    )
+    advice = queries.pit_stop_advice(spark, store.root)
+    assert set(rows_of(advice, "pitted", "advice")) == {(0, "stay_out"), (1, "box")}
+    assert saved_model(store, default_model_folder(store)).forest.getMaxDepth() == 12
+    assert default_model_folder(store, max_depth=15) != default_model_folder(store)
+
+
 def test_advice_bands_exclude_their_lower_edge(spark):
     chances = spark.sql("SELECT explode(array(0.3D, 0.31D, 0.7D, 0.71D)) AS pit_probability")
     bands = [row[1] for row in rows_of(chances, "*", ADVICE)]
@@ -80,9 +101,8 @@ def test_a_fresh_fit_on_other_partitions_scores_like_the_saved_model(spark, samp
     assert advise(model, grid.select(*queries.GRID_AXES)).exceptAll(grid).isEmpty()
 
 
-def test_the_held_out_season_is_predicted_well_without_its_labels(spark, sample_data, caplog):
-    caplog.set_level(logging.INFO, "stintworks")
-    advice = queries.pit_model_holdout(spark, sample_data)
+def test_the_held_out_season_is_predicted_without_its_labels(spark, sample_data, caplog, tmp_path):
+    advice = queries.pit_model_holdout(spark, sample_data, str(tmp_path))
     assert_matches_sql(
         advice.drop("pit_probability", "advice"), sample_data, f"{SCORED_ROWS} AND season = 2025"
     )
@@ -91,6 +111,8 @@ def test_the_held_out_season_is_predicted_well_without_its_labels(spark, sample_
     assert area > brute_force.area_under_roc(tyre_life, pitted)
     assert evaluation.area_under_roc(advice, "pit_probability") == pytest.approx(area)
     assert "Area under the ROC curve" in caplog.text and "pit rate" in caplog.text
+    report = spark.read.parquet(f"{tmp_path}/holdout_report")
+    assert report.first().area_under_roc == pytest.approx(area)
 
     store = Store(spark, sample_data)
     relabelled = derive(store["laps"], pit_in_time="IF(season = 2025, '', pit_in_time)")
