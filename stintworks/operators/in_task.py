@@ -1,9 +1,8 @@
-"""The two small routines that run in Python inside tasks, each on input of a fixed size."""
+"""The one small routine that runs in Python inside tasks."""
 
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -11,52 +10,18 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def first_come_first_served(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep each row none of whose `claims` belongs to a row kept before it."""
-    taken: set[str] = set()
+def first_come_first_served(
+    batches: Iterator[pa.RecordBatch], row_limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Among the first rows of each `chain`, keep those whose `claims` no kept row has made."""
+    current, walked, taken = None, 0, set()
     for batch in batches:
         keep = []
-        for claims in batch.column("claims").to_pylist():
-            keep.append(taken.isdisjoint(claims))
+        for chain, claims in zip(batch["chain"].to_pylist(), batch["claims"].to_pylist()):
+            if chain != current:
+                current, walked, taken = chain, 0, set()
+            walked += 1
+            keep.append(walked <= row_limit and taken.isdisjoint(claims))
             if keep[-1]:
                 taken.update(claims)
         yield batch.filter(pa.array(keep, pa.bool_()))
-
-
-def starting_centres(
-    points: np.ndarray, weights: np.ndarray, count: int, seed: int, attempts: int = 24
-) -> np.ndarray:
-    """The cheapest of several k-means++ solutions for at least `count` distinct points."""
-    random = np.random.default_rng(seed)
-    solutions = (
-        _settle(points, weights, _spread(points, weights, count, random)) for _ in range(attempts)
-    )
-    return min(solutions, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.square(points[:, None, :] - centres[None, :, :]).sum(axis=2)
-
-
-def _spread(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    chosen: list[int] = []
-    while len(chosen) < count:
-        odds = weights * _distances(points, points[chosen]).min(axis=1) if chosen else weights
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-    return points[chosen]
-
-
-def _settle(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_steps: int = 100
-) -> np.ndarray:
-    labels = None
-    for _ in range(max_steps):
-        previous, labels = labels, _distances(points, centres).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-        for label in np.unique(labels):
-            members = labels == label
-            centres[label] = weights[members] @ points[members] / weights[members].sum()
-    return centres

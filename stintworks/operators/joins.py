@@ -3,9 +3,9 @@
 A side is only ever broadcast after its size has been checked, by Spark or by a count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.operators.frames import derive, summarise
@@ -15,6 +15,8 @@ PARTNERS_PER_CHUNK = 64
 MAX_BROADCAST_ROWS = 1_000_000
 LOOKUP_SALTS = 32
 
+_ID_BLOCK_BITS = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `table` on `key` in a way that lets Spark split hot keys over many tasks.
@@ -50,6 +52,31 @@ def counted_lookup(
     return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
+def once_with(
+    rows: DataFrame, row_id: str, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each `row_id` once, with what `resolve` makes of its `key`, in one shuffle of the wide rows.
+
+    `resolve` joins the distinct keys to whatever they refer to, and may drop some. The rows then
+    meet the outcome and lose their repeats in the same partitioning. A key is salted by the block
+    that an id lies in, so a hot one is split without anything being repeated.
+    """
+    parts = ", ".join([*key, f"shiftright({row_id}, {_ID_BLOCK_BITS}) AS block"])
+    salted = derive(rows, _salted_key=f"struct({parts})")
+    resolved = resolve(salted.select("_salted_key", *key).distinct())
+    joined = salted.drop(*key).join(resolved, "_salted_key")
+    return joined.dropDuplicates(["_salted_key", row_id]).drop("_salted_key")
+
+
+def id_ranges(rows: DataFrame, season: str, id_column: str) -> Column:
+    """A condition that holds for the ids of `rows`: one range per season, which a scan can use."""
+    bounds = summarise(rows, [season], low=f"min({id_column})", high=f"max({id_column})").collect()
+    in_range = F.lit(False)
+    for value, low, high in bounds:
+        in_range |= (F.col(season) == value) & F.col(id_column).between(low, high)
+    return F.col(season).isin([row[season] for row in bounds]) & in_range
+
+
 def fan_out(
     rows: DataFrame,
     partners: DataFrame,

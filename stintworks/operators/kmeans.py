@@ -1,22 +1,16 @@
 """K-means for many groups and cluster counts in the same passes over the data."""
 
-import logging
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from stintworks.errors import StintworksError
 from stintworks.operators.frames import derive, summarise
-from stintworks.operators.in_task import starting_centres
 from stintworks.operators.joins import lookup
-from stintworks.sources.workspace import checkpointed
+from stintworks.sources.workspace import written
 
-log = logging.getLogger(__name__)
-
-# Up to this rank Spark applies a per-group limit before it shuffles.
-SEEDING_POINTS = 1000
-MAX_ITERATIONS = 300
+RESTARTS = 24
+MAX_ITERATIONS = 1000
 
 
 def kmeans(
@@ -29,7 +23,7 @@ def kmeans(
     label_by: str,
     seed: int,
     tolerance: float = 1e-8,
-    seeding_points: int = SEEDING_POINTS,
+    restarts: int = RESTARTS,
 ) -> DataFrame:
     """Cluster each `by` group once per cluster count.
 
@@ -37,62 +31,70 @@ def kmeans(
     Clusters are numbered from 0 by their rising mean of the feature `label_by`. A count above the
     group's number of distinct points gives no rows.
 
-    Starting centres come from a bounded sample of each group, picked by a hash of `row_id`.
-    Lloyd's iterations then run on Spark over all rows, until no row can be more than `tolerance`
-    nearer to another cluster's mean than to that of its own.
+    Every pass is a Spark aggregate over all rows. `restarts` k-means++ seedings, drawn by hashes of
+    `row_id`, are made side by side. The one whose clusters cost least goes through Lloyd's
+    iterations until no row can be more than `tolerance` nearer to another mean than to its own.
     """
     point = f"array({', '.join(f'DOUBLE({feature})' for feature in features)})"
-    points = checkpointed(derive(rows, _point=point))
-    label_axis = list(features).index(label_by)
-    models = _seed(points, by, row_id, cluster_counts, label_axis, seed, seeding_points)
+    points = written(derive(rows, _point=point))
+    dimensions, label_axis = len(features), list(features).index(label_by)
+    models = _seed(points, by, dimensions, f"{row_id}, {seed}", cluster_counts, restarts)
+    trials = _lloyd_step(points, models, by, dimensions, label_axis)
+    # Costs are compared in single precision, so the order of summing cannot decide between equals.
+    cheapest = "min_by(struct(*), struct(FLOAT(total_cost), _restart))"
+    step = written(summarise(trials, [*by, "cluster_count"], best=cheapest).select("best.*"))
+
     for _ in range(MAX_ITERATIONS):
-        step = checkpointed(_lloyd_step(points, models, by, len(features), label_axis))
         if step.where(f"NOT _filled OR _shift > {tolerance / 2}D").isEmpty():
-            break
+            settled = step.select(*by, "cluster_count", "_centres", "total_cost")
+            clustered = _assign(points, settled, by, dimensions)
+            return clustered.select(*rows.columns, "cluster_count", "cluster", "total_cost")
         models = step.selectExpr(*by, "cluster_count", "_next_centres AS _centres")
-    else:
-        log.warning("K-means stopped after %d iterations, before it settled", MAX_ITERATIONS)
-    clustered = _assign(points, step.select(*by, "cluster_count", "_centres", "total_cost"), by)
-    return clustered.select(*rows.columns, "cluster_count", "cluster", "total_cost")
+        step = written(_lloyd_step(points, models, by, dimensions, label_axis))
+    raise StintworksError(f"K-means did not settle within {MAX_ITERATIONS} iterations")
 
 
 def _seed(
     points: DataFrame,
     by: Sequence[str],
-    row_id: str,
+    dimensions: int,
+    entropy: str,
     cluster_counts: Sequence[int],
-    label_axis: int,
-    seed: int,
-    sample_size: int,
+    restarts: int,
 ) -> DataFrame:
-    model = [*by, "cluster_count"]
-
-    def seed_one(sample: pd.DataFrame) -> pd.DataFrame:
-        sample, count = sample.sort_values("_rank"), int(sample["cluster_count"].iloc[0])
-        if len(sample) < count:
-            return pd.DataFrame()
-        weights = sample["_weight"].to_numpy(float)
-        centres = starting_centres(np.stack(sample["_point"].to_list()), weights, count, seed)
-        ordered = sorted(centres.tolist(), key=lambda centre: (centre[label_axis], centre))
-        return sample[model].head(1).assign(_centres=[ordered])
-
-    distinct = summarise(
-        points, [*by, "_point"], _weight="count(*)", _ticket=f"min(xxhash64({row_id}, {seed}))"
-    )
-    rank = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY _ticket, _point)"
-    sample = derive(distinct, _rank=rank).where(f"_rank <= {max(sample_size, *cluster_counts)}")
-    sample = derive(sample, cluster_count=f"explode(array({', '.join(map(str, cluster_counts))}))")
-    schema = sample.selectExpr(*model, "array(_point) AS _centres").schema.toNullable()
-    return sample.groupBy(*model).applyInPandas(seed_one, schema)
-
-
-def _squared_distance(left: str, right: str) -> str:
-    squares = f"zip_with({left}, {right}, (a, b) -> (a - b) * (a - b))"
-    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
+    """Starting centres per group, restart and count; a smaller count takes the first of them.
 
+    Each pass draws one more centre with odds in proportion to the squared distance from those so
+    far, as the row whose exponential waiting time at that rate is shortest.
+    """
 
-def _assign(points: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame:
-    cost = _squared_distance("_point", "centre")
+    def waiting_time(turn: int) -> str:
+        draw = f"shiftrightunsigned(xxhash64({entropy}, _restart, {turn}), 11)"
+        return f"-ln(({draw} + 1) / {2**53}D)"
+
+    model = [*by, "_restart"]
+    entrants = derive(points, _restart=f"explode(sequence(1, {restarts}))")
+    models = summarise(entrants, model, _centres=f"array(min_by(_point, {waiting_time(0)}))")
+    for turn in range(1, max(cluster_counts)):
+        drawn = summarise(
+            _assign(points, models, by, dimensions),
+            [*model, "_centres"],
+            _drawn=f"min_by(_point, try_divide({waiting_time(turn)}, _cost))",
+        )
+        grown = "array_compact(array_append(_centres, _drawn)) AS _centres"
+        models = drawn.selectExpr(*model, grown)
+    counted = derive(models, cluster_count=f"explode(array({', '.join(map(str, cluster_counts))}))")
+    enough = counted.where("size(_centres) >= cluster_count")
+    return derive(enough, _centres="slice(_centres, 1, cluster_count)")
+
+
+def _squared_distance(left: str, right: str, dimensions: int) -> str:
+    gaps = (f"({left}[{axis}] - {right}[{axis}])" for axis in range(dimensions))
+    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+
+
+def _assign(points: DataFrame, models: DataFrame, by: Sequence[str], dimensions: int) -> DataFrame:
+    cost = _squared_distance("_point", "centre", dimensions)
     options = f"transform(_centres, (centre, label) -> struct({cost} AS cost, label AS label))"
     nearest = derive(lookup(points, models, by), _nearest=f"array_min({options})")
     return derive(nearest, cluster="_nearest.label", _cost="_nearest.cost")
@@ -102,25 +104,26 @@ def _lloyd_step(
     points: DataFrame, models: DataFrame, by: Sequence[str], dimensions: int, label_axis: int
 ) -> DataFrame:
     """Each model's cost and next centres. A cluster that lost all rows restarts at a far point."""
-    model = [*by, "cluster_count", "_centres"]
+    model = models.columns
     clusters = summarise(
-        _assign(points, models, by),
+        _assign(points, models, by, dimensions),
         [*model, "cluster"],
         _mean=f"array({', '.join(f'avg(_point[{axis}])' for axis in range(dimensions))})",
         _size="count(*)",
         _cost="sum(_cost)",
         _farthest="max(struct(_cost, _point))",
     )
-    cost_about_mean = f"_cost - _size * {_squared_distance('_mean', '_centres[cluster]')}"
+    off_centre = _squared_distance("_mean", "_centres[cluster]", dimensions)
     spare_points = "sort_array(collect_list(_farthest), false)._point"
     moved = summarise(
         clusters,
         model,
-        total_cost=f"greatest(sum({cost_about_mean}), 0D)",
+        total_cost=f"greatest(sum(_cost - _size * {off_centre}), 0D)",
         _filled="count(*) = cluster_count",
         _means=f"slice(concat(collect_list(_mean), {spare_points}), 1, cluster_count)",
     )
     ranked = f"transform(_means, mean -> struct(mean[{label_axis}] AS rank, mean AS centre))"
     moved = derive(moved, _next_centres=f"sort_array({ranked}).centre")
-    shifts = f"zip_with(_centres, _next_centres, (old, new) -> {_squared_distance('old', 'new')})"
+    shift = _squared_distance("old", "new", dimensions)
+    shifts = f"zip_with(_centres, _next_centres, (old, new) -> {shift})"
     return derive(moved, _shift=f"sqrt(array_max({shifts}))")

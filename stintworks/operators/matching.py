@@ -4,10 +4,12 @@ Rows are ranked by a unique `order` column. `keys` are SQL expressions; a null k
 """
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 
+from stintworks.operators.components import earliest_with_key, link_by_keys
 from stintworks.operators.frames import derive, summarise, union_all
 from stintworks.operators.in_task import first_come_first_served
 from stintworks.operators.joins import lookup
@@ -19,12 +21,7 @@ KEPT = "_kept"
 PASSES_BEFORE_WALKING_CHAINS = 3
 ROWS_PER_WALK = 200_000
 
-
-def earliest_with_key(rows: DataFrame, name: str, order: str, key: str) -> DataFrame:
-    """Add `name`: the `order` of the earliest row with an equal `key`, null without a key."""
-    keyed = derive(rows, _key=key)
-    earliest = summarise(keyed, ["_key"], **{name: f"min({order})"})
-    return lookup(keyed, earliest, ["_key"], "left").drop("_key")
+_CLAIMS_AS_TEXT = "transform(held, claim -> to_json(claim))"
 
 
 def match_to_kept(
@@ -79,9 +76,11 @@ def _settle_claims(candidates: DataFrame, claims: Sequence[str], rows_per_walk:
     held = f"array_compact(array({', '.join(claims)})) AS held"
     settled = []
     for passes in count():
-        listed = candidates.selectExpr("owner", held)
+        if passes == PASSES_BEFORE_WALKING_CHAINS:
+            candidates = checkpointed(link_by_keys(candidates, "chain", "owner", claims))
+        listed = candidates.selectExpr("*", held)
         walk = passes >= PASSES_BEFORE_WALKING_CHAINS and passes % 2 == 1
-        kept = _walk_earliest(listed, rows_per_walk) if walk else _earliest_on_every_claim(listed)
+        kept = _walk_chains(listed, rows_per_walk) if walk else _earliest_on_every_claim(listed)
         settled.append(checkpointed(kept.selectExpr("explode(held) AS claim", "owner")))
         for claim in claims:
             taken = settled[-1].selectExpr(f"claim AS {claim}")
@@ -98,8 +97,11 @@ def _earliest_on_every_claim(listed: DataFrame) -> DataFrame:
     return won.where("won = size(bidder.held)").select("bidder.*")
 
 
-def _walk_earliest(listed: DataFrame, row_limit: int) -> DataFrame:
-    """Decide the earliest open rows one by one, since a chain gives up only one row per pass."""
-    earliest = listed.orderBy("owner").limit(row_limit).coalesce(1).sortWithinPartitions("owner")
-    spelled = derive(earliest, claims="transform(held, claim -> to_json(claim))")
-    return spelled.mapInArrow(first_come_first_served, spelled.schema)
+def _walk_chains(listed: DataFrame, row_limit: int) -> DataFrame:
+    """Decide each chain's earliest rows one by one, since a chain gives up only one row per pass.
+
+    Chains share no claims, so they are walked side by side. Rows beyond the limit stay open.
+    """
+    spelled = derive(listed.select("chain", "owner", "held"), claims=_CLAIMS_AS_TEXT)
+    ordered = spelled.repartition("chain").sortWithinPartitions("chain", "owner")
+    return ordered.mapInArrow(partial(first_come_first_served, row_limit=row_limit), spelled.schema)

@@ -10,7 +10,7 @@ from stintworks.operators.as_of import join_latest
 from stintworks.operators.components import link_by_keys
 from stintworks.operators.frames import computed_once, literal_frame
 from stintworks.operators.itemsets import association_rules, frequent_itemsets, item_text
-from stintworks.operators.joins import fan_out, lookup, counted_lookup
+from stintworks.operators.joins import counted_lookup, fan_out, lookup, once_with
 from stintworks.operators.kmeans import kmeans
 from stintworks.operators.matching import KEPT, collapse, match_to_kept
 from stintworks.operators.running import id_blocks, number_rows, running
@@ -86,6 +86,14 @@ def test_a_counted_lookup_broadcasts_only_a_short_table(spark, limit, strategy):
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
 
 
+def test_rows_meet_their_resolved_keys_once(spark):
+    rows = spark.range(12).selectExpr("id % 6 * 50000 AS row_id", "nullif(id % 3, 0) AS key")
+    resolved = once_with(
+        rows, "row_id", ["key"], lambda keys: keys.where("NOT key <=> 2").selectExpr("*", "-key n")
+    )
+    assert rows_of(resolved, "row_id DIV 50000", "n") == [(0, None), (1, -1), (3, None), (4, -1)]
+
+
 def test_lookup_keys_may_differ_in_width(spark):
     narrow = spark.range(3).selectExpr("INT(id) AS id")
     assert lookup(spark.range(5), narrow, ["id"]).count() == 3
@@ -142,6 +150,13 @@ def test_matching_gets_through_a_chain_longer_than_one_walk(spark):
     assert dict(rows_of(matched, "id", KEPT)) == brute_force.resolve(keys)
 
 
+def test_separate_chains_are_walked_side_by_side(spark):
+    links = chain_keys(range(60)).items()
+    keys = {5 * row + n: (f"{n}:{a}", 1000 * n + b) for n in range(5) for row, (a, b) in links}
+    matched = match_to_kept(keyed_rows(spark, keys), "id", ["a", "b"])
+    assert dict(rows_of(matched, "id", KEPT)) == brute_force.resolve(keys)
+
+
 def test_collapsing_fills_only_nulls_and_null_keys_stay_apart(spark):
     rows = keyed_rows(spark, {1: ("x", None), 2: ("x", 5), 3: ("x", 4), 4: (None, 1), 5: (None, 2)})
     collapsed = collapse(match_to_kept(rows, "id", ["a"]), "id", rows.columns, rows="count(*)")
@@ -206,7 +221,7 @@ def test_kmeans_refines_its_seeds_over_all_rows(spark):
     rows += [("alike", row, float(row % 2), 0.0) for row in range(9)]
     frame = spark.createDataFrame(rows, "site string, id int, x double, y double")
     clustered = kmeans(
-        frame, ["x", "y"], [3], by=["site"], row_id="id", label_by="y", seed=1, seeding_points=12
+        frame, ["x", "y"], [3], by=["site"], row_id="id", label_by="y", seed=1, restarts=1
     )
 
     result = rows_of(clustered, "site", "id", "cluster", "total_cost")
@@ -219,9 +234,21 @@ def test_kmeans_refines_its_seeds_over_all_rows(spark):
     assert result[0][3] == pytest.approx(distances.min(axis=1).sum())
 
 
+def test_kmeans_finds_tiny_far_groups_among_many_points(spark):
+    speeds = "CASE WHEN id < 3 THEN 30 WHEN id < 6 THEN 195 ELSE 100 + id % 2 END + id / 1e7"
+    frame = spark.range(20_006).selectExpr("'all' AS site", "id", f"{speeds} AS speed")
+    first, again = (
+        kmeans(rows, ["speed"], [3], by=["site"], row_id="id", label_by="speed", seed=42)
+        for rows in (frame, frame.repartition(3))
+    )
+    assert first.first().total_cost == pytest.approx(20_000 * 0.5**2, rel=0.01)
+    assert rows_of(first, "id", "cluster") == rows_of(again, "id", "cluster")
+
+
 def test_kmeans_restarts_a_cluster_that_gets_no_rows(spark, monkeypatch):
-    bad_start = np.array([[0.0], [500.0], [900.0]])
-    monkeypatch.setattr("stintworks.operators.kmeans.starting_centres", lambda *_: bad_start)
+    centres = "array(array(0D), array(500D), array(900D)) AS _centres"
+    bad_start = spark.sql(f"SELECT 'all' AS site, 1 AS _restart, 3 AS cluster_count, {centres}")
+    monkeypatch.setattr("stintworks.operators.kmeans._seed", lambda *_: bad_start)
     frame = spark.sql("SELECT 'all' AS site, explode(array(0, 1, 10, 11, 30, 31)) AS x")
     clustered = kmeans(frame, ["x"], [3], by=["site"], row_id="x", label_by="x", seed=1)
     assert [row[1] for row in rows_of(clustered, "x", "cluster")] == [0, 0, 1, 1, 2, 2]
