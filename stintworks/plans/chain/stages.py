@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from stintworks.errors import StoreError
 from stintworks.plans.audit.sessions import audit_store
 from stintworks.plans.load.loader import load_stores
 from stintworks.plans.load.schedule import ALL_RACES, Schedule
@@ -17,12 +18,13 @@ def feed_to_warehouse(
 ) -> Store:
     """Fill `stores`, `warehouse`, `published` and `audit` under `root`; return the published store.
 
-    A rerun with the same `root` resumes at the first stage that has not finished.
+    A rerun with the same `root` resumes at the first stage that has not finished. A merge that
+    had to leave a table out has not, and nothing is published until it is repaired.
     """
     stores, warehouse, published = f"{root}/stores", f"{root}/warehouse", f"{root}/published"
     stages = {
         "load": lambda: load_stores(Store(spark, feed_folder), stores, schedule),
-        "merge": lambda: Warehouse(spark, warehouse).merge([Store(spark, stores)]),
+        "merge": lambda: _merge_fully(Warehouse(spark, warehouse), Store(spark, stores)),
         "publish": lambda: publish_folders(Warehouse(spark, warehouse).tables(), published),
         "audit": lambda: save_table(audit_store(spark, published).sessions, "audit", root),
     }
@@ -30,3 +32,10 @@ def feed_to_warehouse(
     for name, stage in stages.items():
         progress.run_once(name, stage)
     return Store(spark, published)
+
+
+def _merge_fully(warehouse: Warehouse, store: Store) -> None:
+    warehouse.merge([store])
+    if warehouse.refusals:
+        missing = "; ".join(f"{table} of {part} {why}" for part, table, why in warehouse.refusals)
+        raise StoreError(f"The merge is incomplete: {missing}")

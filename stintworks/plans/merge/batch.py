@@ -5,30 +5,48 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from stintworks.errors import StoreError
-from stintworks.plans.merge.ids import IdSpan, Offsets, plan_shifts
+from stintworks.plans.merge.ids import IdPlan, IdSpan, Shift
 from stintworks.plans.merge.sources import Columns, Refusal, Sources
+from stintworks.plans.merge.spec import origin_of
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The plan of a merge and, once it has finished, the state that the next one starts from."""
+    """The plan of a merge and, once it has finished, the state that the next one starts from.
+
+    `stores` lists where each store was last seen; its position is the `source_store` of its rows.
+    `added` holds the rows of this batch per table and source, and `merged` those of all batches.
+    """
 
     number: int = 0
     all_text: bool = False
     keep_free_ids: bool = False
     columns: dict[str, Columns] = field(default_factory=dict)
-    offsets: Offsets | None = None
-    top_ids: dict[str, int] = field(default_factory=dict)
-    merged_seasons: dict[str, list[int]] = field(default_factory=dict)
-    rows_read: list[dict] = field(default_factory=list)
+    stores: list[str] = field(default_factory=list)
+    id_plans: dict[str, IdPlan] = field(default_factory=dict)
+    added: list[IdSpan] = field(default_factory=list)
+    merged: list[IdSpan] = field(default_factory=list)
     refusals: list[Refusal] = field(default_factory=list)
 
     @classmethod
     def from_record(cls, record: dict) -> Batch:
-        return cls(**record | {"refusals": [Refusal(*refusal) for refusal in record["refusals"]]})
+        plans = {
+            table: IdPlan([Shift(*shift) for shift in shifts], *rest)
+            for table, (shifts, *rest) in record["id_plans"].items()
+        }
+        lists = {"added": IdSpan, "merged": IdSpan, "refusals": Refusal}
+        typed = {name: [kind(*item) for item in record[name]] for name, kind in lists.items()}
+        return cls(**record | typed | {"id_plans": plans})
+
+    @property
+    def rows_read(self) -> list[dict]:
+        """The `table_name`, `season` and number of `rows` of each part that the batch took."""
+        return [
+            {"table_name": span.table, "season": origin_of(span.source).season, "rows": span.rows}
+            for span in self.added
+        ]
 
     def record(self) -> dict:
         return asdict(self)
@@ -37,27 +55,27 @@ class Batch:
         """Equal for two runs exactly if one can reuse the tables that the other wrote."""
         return hashlib.sha256(json.dumps(self.record(), sort_keys=True).encode()).hexdigest()
 
-    def followed_by(self, sources: Sources, spans: Sequence[IdSpan]) -> Batch:
-        """The batch that adds `sources`. A first batch keeps free ids if shifting overflows."""
-        shifts = plan_shifts(spans, self.top_ids)
-        keep_free_ids = self.keep_free_ids or not shifts.fit
-        if self.number and keep_free_ids != self.keep_free_ids:
-            raise StoreError("The warehouse's ids are used up; build it again keeping free ids")
-
-        merged_seasons, rows_read = dict(self.merged_seasons), []
-        for span in spans:
-            store, season = sources.origin(span.source)
-            merged_seasons[store] = sorted({*merged_seasons.get(store, ()), season})
-            if span.rows:
-                rows_read.append({"table_name": span.table, "season": season, "rows": span.rows})
-        return Batch(
+    def followed_by(self, sources: Sources, added: Sequence[IdSpan]) -> Batch:
+        """The batch that takes the `added` rows of `sources`."""
+        merged = {(span.table, span.source): span for span in self.merged}
+        for span in added:
+            part = span.table, span.source
+            merged[part] = merged[part].plus(span) if part in merged else span
+        id_plans = {
+            table: self.id_plans.get(table, IdPlan()).extended(
+                [span for span in added if span.table == table]
+            )
+            for table in ([] if self.keep_free_ids else sources.columns)
+        }
+        seen_now = {number: store.root for number, store in sources.stores.items()}
+        roots = dict(enumerate(self.stores)) | seen_now
+        return replace(
+            self,
             number=self.number + 1,
-            all_text=self.all_text,
-            keep_free_ids=keep_free_ids,
             columns=sources.columns,
-            offsets=None if keep_free_ids else shifts.offsets,
-            top_ids={} if keep_free_ids else shifts.tops,
-            merged_seasons=merged_seasons,
-            rows_read=rows_read,
+            stores=[roots[number] for number in range(len(roots))],
+            id_plans=id_plans,
+            added=list(added),
+            merged=sorted(merged.values()),
             refusals=sources.refusals,
         )

@@ -3,85 +3,132 @@
 Shifting moves each source's ids into a range of their own. It is plain arithmetic, so ids and
 links of the largest tables are rewritten without a shuffle. Keeping free ids changes as few ids as
 possible and never leaves large gaps, at the price of an id map that links must be joined to.
+
+Links mean the same either way, whatever the size of the ids: a null link stays null, a sound one
+follows its parent, and a broken one points to an id that no row has.
 """
 
-from collections.abc import Iterable, Mapping
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from stintworks.errors import RequestError
 from stintworks.operators.frames import derive, summarise, union_all
+from stintworks.operators.joins import lookup
 from stintworks.operators.running import id_blocks, number_rows
-from stintworks.plans.merge.spec import SOURCE, Schema
+from stintworks.plans.merge.spec import SOURCE, STORED_SOURCE
 from stintworks.sources.store import Tables
 from stintworks.sources.workspace import written
 
-MAX_ID = 2**63 - 1
+# The ids that rows are given. Those below are left for broken links to point to.
+LOWEST_ID, MAX_ID = 2**60 - 2**63, 2**63 - 1
 
-# Per table, what to add to the ids of each source.
-Offsets = dict[str, dict[int, int]]
+# A table's first source keeps its ids if that leaves this many others free in one stretch.
+_ROOM_TO_GROW = 2**61
+# Ids so sparse that their range would take more than one part in this many are not shifted.
+_PARTS_OF_ROOM = 1024
 
 
 class IdSpan(NamedTuple):
-    """The ids of `table` that one source uses, as ids of its `rows` or in links to them."""
+    """Some rows of `table` in one source: how many, and the bounds and checksum of their ids."""
 
     table: str
     source: int
     rows: int
     low: int
     high: int
+    checksum: int
+
+    def plus(self, other: IdSpan) -> IdSpan:
+        """The span of these rows and of some others."""
+        return self._replace(
+            rows=self.rows + other.rows,
+            low=min(self.low, other.low),
+            high=max(self.high, other.high),
+            checksum=self.checksum ^ other.checksum,
+        )
 
 
-class Shifts(NamedTuple):
-    """The offsets of a merge, and each table's highest id once they are applied."""
-
-    offsets: Offsets
-    tops: dict[str, int]
-
-    @property
-    def fit(self) -> bool:
-        """Whether all shifted ids stay within 64 bits."""
-        amounts = [amount for offsets in self.offsets.values() for amount in offsets.values()]
-        return all(value <= MAX_ID for value in [*self.tops.values(), *amounts])
-
-
-def per_source(values: Mapping[int, int]) -> str:
-    """SQL for the value of a row's source, 0 for other sources."""
-    cases = [f"WHEN {source}L THEN {value}L" for source, value in values.items() if value]
-    return f"CASE {SOURCE} {' '.join(cases)} ELSE 0L END" if cases else "0L"
-
+class Shift(NamedTuple):
+    """A source's ids from `low` to `high` become the ids from `start` on."""
 
-def id_spans(schema: Schema, tables: Tables) -> list[IdSpan]:
-    """One span per table and source, from a single pass over the id and link columns."""
-    uses = []
-    for table in schema:
-        targets = {table.id_column: table.name, **table.links}
-        spans = (
-            f"""struct('{target}' AS table, {"count(*)" if column == table.id_column else "0L"}
-                AS rows, min(`{column}`) AS low, max(`{column}`) AS high)"""
-            for column, target in targets.items()
-        )
-        by_source = summarise(tables[table.name], [SOURCE], spans=f"array({', '.join(spans)})")
-        uses.append(by_source.selectExpr(SOURCE, "inline(spans)"))
-    used = union_all(uses).where("low IS NOT NULL")
-    merged = summarise(used, ["table", SOURCE], rows="sum(rows)", low="min(low)", high="max(high)")
-    return sorted(IdSpan(*row) for row in merged.collect())
+    source: int
+    low: int
+    high: int
+    start: int
 
 
-def plan_shifts(spans: Iterable[IdSpan], tops: Mapping[str, int]) -> Shifts:
-    """Lay the spans end to end above `tops`. A table's first source with rows keeps its ids.
+class IdPlan(NamedTuple):
+    """Where a table's ids have gone so far, and the stretch of ids that is still free.
 
-    Spans cover link values too, so a broken link stays broken and cannot land on another
-    source's row.
+    Once some ids were too sparse to shift, each merge counts the rows that no shift covers, from
+    `counted_from` on, and links find their parents in the id map.
     """
-    offsets: Offsets = {}
-    tops = dict(tops)
-    for span in sorted(spans, key=lambda span: (span.rows == 0, span.source)):
-        offset = max(0, tops[span.table] + 1 - span.low) if span.table in tops else 0
-        offsets.setdefault(span.table, {})[span.source] = offset
-        tops[span.table] = span.high + offset
-    return Shifts(offsets, tops)
+
+    shifts: Sequence[Shift] = ()
+    next_id: int = 1
+    last_id: int = MAX_ID
+    counted_from: int | None = None
+
+    def extended(self, spans: Sequence[IdSpan]) -> IdPlan:
+        """The plan that also covers the new rows of these spans."""
+        shifts, next_id, last_id = list(self.shifts), self.next_id, self.last_id
+        counts = self.counted_from is not None
+        for span in spans:
+            if not shifts and not counts and (room := _room_beside(span)):
+                shifts.append(Shift(span.source, span.low, span.high, span.low))
+                next_id, last_id = room
+            for low, high in list(_uncovered(span, shifts)):
+                counts = counts or (high - low + 1) * _PARTS_OF_ROOM > last_id - next_id
+                if not counts:
+                    shifts.append(Shift(span.source, low, high, next_id))
+                    next_id += high - low + 1
+        if counts:
+            return IdPlan(shifts, next_id + sum(span.rows for span in spans), last_id, next_id)
+        return IdPlan(shifts, next_id, last_id)
+
+    def shifted(self, column: str) -> str:
+        """SQL for the new value of an id or link, null if no shift covers it."""
+        cases = [f"WHEN {SOURCE} = {STORED_SOURCE}L THEN {column}"]
+        for source, low, high, start in self.shifts:
+            moved = column if start == low else f"{column} - ({low}L) + ({start}L)"
+            covered = f"{SOURCE} = {source}L AND {column} BETWEEN {low}L AND {high}L"
+            cases.append(f"WHEN {covered} THEN {moved}")
+        return f"CASE {' '.join(cases)} END"
+
+    def numbered(self, claims: DataFrame) -> DataFrame:
+        """Add `new_id` to rows of `SOURCE` and `old_id`, distinct ones if any are counted."""
+        if self.counted_from is None:
+            return derive(claims, new_id=self.shifted("old_id"))
+        blocks = [SOURCE, *id_blocks(claims, "old_id")]
+        ranked = number_rows(claims, "rank", group=[], order=["old_id"], blocks=blocks)
+        new_id = f"coalesce({self.shifted('old_id')}, rank + ({self.counted_from - 1}L))"
+        return derive(ranked, new_id=new_id).drop("rank")
+
+
+def dangling(link: str) -> str:
+    """SQL for what a broken link becomes: an id below all rows, shared only with equal links."""
+    unused = f"{LOWEST_ID - 1}L - (xxhash64({SOURCE}, {link}) & {2**60 - 1}L)"
+    return f"IF({link} IS NULL OR {SOURCE} = {STORED_SOURCE}L, {link}, {unused})"
+
+
+def id_spans(tables: Tables) -> list[IdSpan]:
+    """One span per table and source, from a single pass over the `source_id` columns."""
+    figures = {
+        "rows": "count(*)",
+        "low": "min(source_id)",
+        "high": "max(source_id)",
+        "checksum": "bit_xor(xxhash64(source_id))",
+    }
+    ids = [
+        rows.selectExpr(f"'{name}' AS table", SOURCE, "source_id") for name, rows in tables.items()
+    ]
+    spans = summarise(union_all(ids), ["table", SOURCE], **figures).collect() if ids else []
+    return sorted(IdSpan(*span) for span in spans if span.low is not None)
 
 
 def keep_free_ids(claims: DataFrame) -> DataFrame:
@@ -90,51 +137,68 @@ def keep_free_ids(claims: DataFrame) -> DataFrame:
     Taken by source and id, a row keeps its id if that is still free, and otherwise takes the
     highest id so far plus 1. A source's renumbered rows therefore fill one unbroken range, and a
     row is renumbered exactly if an earlier source has its id or the id lies in such a range. Only
-    the lengths of the ranges depend on each other, and each takes a count or two.
+    the lengths of the ranges depend on each other. They are guessed and then recounted, for all
+    sources at once, until they hold; with ids that start again in every source, the guess does.
     """
     blocks = id_blocks(claims, "old_id")
     rank_ids = partial(number_rows, name="rank", order=["old_id"], blocks=blocks)
     firsts = derive(claims, is_first=f"{SOURCE} = min({SOURCE}) OVER (PARTITION BY old_id)")
     ranked = written(rank_ids(firsts, group=[SOURCE, "is_first"]))
-    sources = summarise(
-        ranked,
-        [SOURCE],
-        repeats="count_if(NOT is_first)",
-        highest_first="max(IF(is_first, old_id, NULL))",
-    )
-    top, starts, ranges = None, {}, ["false"]
-    for source, repeats, highest_first in sorted(sources.collect()):
-        if top is None:
-            top = highest_first
-            continue
-        moved = repeats
-        if highest_first is not None:
-            candidates = ranked.where(f"{SOURCE} = {source}L AND is_first")
-            moved = _count_renumbered(candidates, repeats, top, " OR ".join(ranges))
-        if moved:
-            starts[source] = top
-            ranges.append(f"old_id BETWEEN {top + 1}L AND {top + moved}L")
-        top = top + moved if highest_first is None else max(top + moved, highest_first)
-
-    decided = derive(ranked.drop("rank"), moves=f"NOT is_first OR {' OR '.join(ranges)}")
+    sources = sorted(summarise(ranked, [SOURCE], rows="count(*)", high="max(old_id)").collect())
+    highest = {source: high for source, _, high in sources}
+
+    guess, moved = None, {source: rows for source, rows, _ in sources[1:]}
+    while moved != guess:
+        guess, (top, in_ranges) = moved, _ranges(highest, moved)
+        moved = _count_renumbered(derive(ranked, top=top).dropna(subset="top"), in_ranges)
+    if max(highest.values(), default=0) + sum(moved.values()) > MAX_ID:
+        raise RequestError("Too few ids are free above the highest; merge without keeping free ids")
+
+    decided = derive(ranked.drop("rank"), moves=f"NOT is_first OR {in_ranges}")
     return rank_ids(decided, group=[SOURCE, "moves"]).selectExpr(
-        SOURCE, "old_id", f"IF(moves, {per_source(starts)} + rank, old_id) AS new_id"
+        SOURCE, "old_id", f"IF(moves, {top} + rank, old_id) AS new_id"
     )
 
 
-def _count_renumbered(firsts: DataFrame, repeats: int, top: int, in_ranges: str) -> int:
-    """How many rows of a source move, given its ranked ids that no earlier source has."""
-    overrun, below, above = summarise(
-        firsts,
-        [],
-        overrun=f"count_if({in_ranges})",
-        below=f"count_if(old_id <= {top}L)",
-        above=f"count_if(old_id > {top}L)",
-    ).first()
-    moved = repeats + overrun
-    if not (moved and above):
-        return moved
+def _room_beside(span: IdSpan) -> tuple[int, int] | None:
+    sides = [(span.high + 1, MAX_ID), (LOWEST_ID, span.low - 1)] if span.low >= LOWEST_ID else []
+    return next(((low, high) for low, high in sides if high - low >= _ROOM_TO_GROW), None)
+
+
+def _uncovered(span: IdSpan, shifts: Sequence[Shift]) -> Iterator[tuple[int, int]]:
+    """The ranges by which a source's shifts, which cover one stretch, must grow to hold a span."""
+    own = [shift for shift in shifts if shift.source == span.source]
+    low = min((shift.low for shift in own), default=span.high + 1)
+    high = max((shift.high for shift in own), default=span.high)
+    if span.low < low:
+        yield span.low, low - 1
+    if span.high > high:
+        yield high + 1, span.high
+
+
+def _ranges(highest: Mapping[int, int], moved: Mapping[int, int]) -> tuple[str, str]:
+    """SQL for the highest id before a row's source, and for its id lying in a renumbered range."""
+    top, tops, ranges = -MAX_ID - 1, ["WHEN false THEN 0L"], ["false"]
+    for source, high in highest.items():
+        if source in moved:
+            tops.append(f"WHEN {SOURCE} = {source}L THEN {top}L")
+            start, top = top, min(top + moved[source], MAX_ID)
+            ranges.append(f"old_id > {start}L AND old_id <= {top}L")
+        top = max(top, high)
+    return f"CASE {' '.join(tops)} END", f"({' OR '.join(ranges)})"
+
+
+def _count_renumbered(ranked: DataFrame, in_ranges: str) -> dict[int, int]:
+    """How many rows of each source move, given the `top` id and the ranges of those before it."""
+    pressure = summarise(
+        ranked,
+        [SOURCE],
+        taken=f"count_if(NOT is_first OR old_id <= top AND {in_ranges})",
+        below="count_if(is_first AND old_id <= top)",
+    )
     # Moved rows take ids above `top`. That pushes out the rows that have those ids, and so on
     # until gaps have absorbed the push.
-    pushed_out = firsts.where(f"old_id > {top}L AND old_id - rank < {top + moved - below}L")
-    return moved + pushed_out.count()
+    pushed_out = "is_first AND old_id > top AND old_id - (rank - below) - taken < top"
+    counted = lookup(ranked, pressure, [SOURCE])
+    moved = summarise(counted, [SOURCE], rows=f"max(taken) + count_if({pushed_out})")
+    return dict(moved.collect())

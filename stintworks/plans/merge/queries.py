@@ -10,6 +10,7 @@ from stintworks.operators.frames import derive, literal_frame, summarise, union_
 from stintworks.operators.joins import lookup
 from stintworks.operators.matching import collapse
 from stintworks.plans.merge import spec
+from stintworks.plans.merge.ids import LOWEST_ID
 from stintworks.plans.merge.spec import RACING_SCHEMA, SOURCE, Schema, TableSpec, seasons_as_sources
 from stintworks.plans.merge.tables import ORDER, TableMerge, match_rows
 from stintworks.plans.merge.warehouse import Warehouse, merge_stores
@@ -53,10 +54,12 @@ def merge_seasons(spark: SparkSession, folder: str, destination: str | None = No
     )
 
 
-def merge_into_existing(spark: SparkSession, folder: str, season: int = NEWEST_SEASON) -> DataFrame:
+def merge_into_existing(
+    spark: SparkSession, folder: str, destination: str | None = None, season: int = NEWEST_SEASON
+) -> DataFrame:
     """Merge the seasons before `season`, upsert the rest, and tell what the upsert changed."""
     store = Store(spark, folder)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, destination or scratch_folder(spark, "warehouse"))
     warehouse.merge([store], before_season=season)
     return warehouse.changes(warehouse.merge([store]))
 
@@ -157,7 +160,7 @@ def merge_telemetry(spark: SparkSession, folder: str, destination: str | None =
         "telemetry_id AS merged_telemetry_id",
         "IF(found, lap_id, source_lap_id) AS merged_lap_id",
         "merged_session_id",
-        """CASE WHEN found THEN 'linked' WHEN lap_id IS NULL THEN 'none' ELSE 'broken' END
+        """CASE WHEN found THEN 'linked' WHEN source_lap_id IS NULL THEN 'none' ELSE 'broken' END
             AS link_state""",
         *("lap_number", "event_name", "speed"),
     )
@@ -167,6 +170,7 @@ def merge_any_schema(spark: SparkSession, folder: str, destination: str | None =
     """Merge tables from nothing but their declared ids and links, renumbering only collisions.
 
     Returns every merged row with its old and new id, and its old and new link to its session.
+    The new link is shown as null if it is broken.
     """
     to_session = {"session_id": "race_sessions"}
     schema = [
@@ -175,7 +179,8 @@ def merge_any_schema(spark: SparkSession, folder: str, destination: str | None =
         TableSpec("laps", "lap_id", to_session),
     ]
     warehouse = _merge(spark, folder, destination, schema, keep_free_ids=True)
-    parent_ids = ["source_session_id AS old_parent_id", "session_id AS new_parent_id"]
+    sound_link = f"IF(session_id < {LOWEST_ID}L, NULL, session_id)"
+    parent_ids = ["source_session_id AS old_parent_id", f"{sound_link} AS new_parent_id"]
     return union_all(
         warehouse.table(table.name).selectExpr(
             f"'{table.name}' AS table_name",

@@ -1,21 +1,16 @@
-"""Stack the tables of many stores for a merge, leaving out those that do not fit.
+"""Stack the tables of many stores for a merge, leaving out those that do not fit."""
 
-Every season of every store is a source of its own, ranked by store and then by season.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from stintworks.errors import StoreError
-from stintworks.operators.frames import derive, literal_frame, union_all
-from stintworks.plans.merge.spec import SOURCE, Schema, TableSpec
+from stintworks.operators.frames import derive, union_all
+from stintworks.plans.merge.spec import SOURCE, SOURCE_FROM_LINEAGE, Schema, TableSpec, descendants
 from stintworks.session import side_by_side
 from stintworks.sources.store import READ_FAILURES, Store, failure_reason, text_form
 
-_SOURCES_PER_STORE = 2**32
-
 # The type changes that lose nothing, apart from those to text.
 _WIDENINGS = (
     ("tinyint", "smallint", "int", "bigint"),
@@ -27,86 +22,87 @@ Columns = Mapping[str, str]
 
 
 class Refusal(NamedTuple):
-    """A table of one store of which no row is merged."""
+    """A table of one store of which no row is merged this time."""
 
     store: str
     table: str
     reason: str
 
 
-def with_lineage(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Keep what a row had in its store as `source_season`, `source_id` and `source_<link>`."""
-    originals = {"source_id": table.id_column, **{f"source_{link}": link for link in table.links}}
-    return derive(rows.withColumnRenamed("season", "source_season"), **originals)
-
-
 class Sources:
-    """The tables of `stores`, stacked with `SOURCE` and lineage columns.
+    """The `tables` of numbered `stores`, stacked with `SOURCE` and lineage columns.
 
     A table takes the given `columns`, or else those of the first store that has it. Columns are
-    matched by name and a lacking one is null. A store's table is refused if it cannot be opened,
-    has an extra column or has a type that does not fit. `wanted` picks each store's seasons.
+    matched by name and a lacking one is null. Only rows that meet the SQL condition `wanted` count.
 
-    With `by_season`, seasons that have their own folders are opened and refused one by one. With
-    `read_fully`, every table is first read to its end, to find damage that opening does not show.
+    A store's table is refused if it cannot be opened, has an extra column or has a type that does
+    not fit; seasons with their own folders are refused one by one. The tables that link to a
+    refused one wait for it, so that they can be linked once it is repaired. With `read_fully`,
+    every table is first read to its end, to find damage that opening does not show.
     """
 
     def __init__(
         self,
         schema: Schema,
-        stores: Sequence[Store],
+        stores: Mapping[int, Store],
         columns: Mapping[str, Columns],
-        wanted: Mapping[str, Column],
-        *,
-        by_season: bool = False,
+        wanted: str = "true",
         read_fully: bool = False,
     ):
-        self._stores = stores
+        self.stores = stores
+        self.columns = dict(columns)
         self._wanted = wanted
         self._read_fully = read_fully
-        self._parts = [
-            (rank, part)
-            for rank, store in enumerate(stores)
-            for part in (store.by_season() if by_season else [store])
-        ]
-        self._spark = stores[0].spark
-        self.columns = dict(columns)
-        self.refusals: list[Refusal] = []
-        stacked = side_by_side(self._spark, self._stack, schema)
-        self.tables = {table.name: rows for table, rows in zip(schema, stacked)}
-        self.refusals.sort()
-
-    def origin(self, source: int) -> tuple[str, int]:
-        """The store location and the season behind a `SOURCE` value."""
-        rank, season = divmod(source + _SOURCES_PER_STORE // 2, _SOURCES_PER_STORE)
-        return self._stores[rank].root, season - _SOURCES_PER_STORE // 2
-
-    def _stack(self, table: TableSpec) -> DataFrame:
-        accepted = []
-        for rank, store in self._parts:
-            try:
-                if store.season is not None and not store[table.name].inputFiles():
-                    continue
-                rows = self._fitted(store, table)
-            except READ_FAILURES as error:
-                self.refusals.append(Refusal(str(store), table.name, failure_reason(error)))
-                continue
-            accepted.append(derive(rows, **{SOURCE: f"{rank * _SOURCES_PER_STORE}L + season"}))
-        return with_lineage(union_all(accepted or [self._no_rows(table)]), table)
+        self._failures: list[tuple[Refusal, str]] = []
+        opened = side_by_side(next(iter(stores.values())).spark, self._open, schema)
+        self.tables = {
+            table.name: union_all(parts) for table, parts in zip(schema, opened) if parts
+        }
+
+        reasons = {(store, table): reason for (store, table, reason), _ in self._failures}
+        for (store, table, _), is_affected in sorted(self._failures):
+            for child in descendants(schema, table) & self.tables.keys():
+                self.tables[child] = self.tables[child].where(f"NOT ({is_affected})")
+                reasons.setdefault((store, child), f"waits for table {table}")
+        self.refusals = sorted(Refusal(*part, reason) for part, reason in reasons.items())
+
+    def _open(self, table: TableSpec) -> list[DataFrame]:
+        stores = sorted(self.stores.items())
+        return [part for number, store in stores for part in self._parts(table, number, store)]
+
+    def _parts(self, table: TableSpec, number: int, store: Store) -> list[DataFrame]:
+        try:
+            if store.season is not None and not store[table.name].inputFiles():
+                return []
+            return [_with_lineage(self._fitted(store, table), table, number)]
+        except READ_FAILURES as error:
+            if table.name in store and len(seasons := store.by_season()) > 1:
+                return [part for season in seasons for part in self._parts(table, number, season)]
+            in_season = "true" if store.season is None else f"source_season = {store.season}"
+            refusal = Refusal(str(store), table.name, failure_reason(error))
+            self._failures.append((refusal, f"source_store = {number} AND {in_season}"))
+            return []
 
     def _fitted(self, store: Store, table: TableSpec) -> DataFrame:
-        rows = store[table.name].where(self._wanted[store.root])
-        if table.id_column not in rows.columns:
+        rows = store[table.name].where(self._wanted)
+        if table.id_column and table.id_column not in rows.columns:
             raise StoreError(f"lacks its id column {table.id_column}")
-        rows = _typed_ids(rows, [table.id_column, *table.links])
+        rows = _typed_ids(rows, table.id_and_links)
         if self._read_fully:
             rows.write.format("noop").mode("append").save()
-        return _fit(rows, self.columns.setdefault(table.name, _with_ids(dict(rows.dtypes), table)))
+        own_columns = dict(rows.dtypes) | dict.fromkeys(table.id_and_links, "bigint")
+        return _fit(rows, self.columns.setdefault(table.name, own_columns))
+
 
-    def _no_rows(self, table: TableSpec) -> DataFrame:
-        columns = _with_ids(self.columns.get(table.name, {"season": "int"}), table)
-        fields = [f"`{name}` {data_type}" for name, data_type in columns.items()]
-        return literal_frame(self._spark, [], ", ".join([*fields, f"{SOURCE} bigint"]))
+def _with_lineage(rows: DataFrame, table: TableSpec, store_number: int) -> DataFrame:
+    """Add `SOURCE`, `source_store`, `source_season`, `source_id` and each `source_<link>`."""
+    lineage = {
+        "source_store": str(store_number),
+        "source_id": table.id_column or "xxhash64(*)",
+        **{f"source_{link}": link for link in table.links},
+    }
+    traced = derive(rows.withColumnRenamed("season", "source_season"), **lineage)
+    return derive(traced, **{SOURCE: SOURCE_FROM_LINEAGE})
 
 
 def _typed_ids(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -114,10 +110,6 @@ def _typed_ids(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return derive(rows, **{name: f"BIGINT({name})" for name in columns if name in rows.columns})
 
 
-def _with_ids(columns: Columns, table: TableSpec) -> Columns:
-    return {**columns, **dict.fromkeys([table.id_column, *table.links], "bigint")}
-
-
 def _fit(rows: DataFrame, columns: Columns) -> DataFrame:
     found = dict(rows.dtypes)
     if extra := [name for name in found if name not in columns]:

@@ -1,7 +1,9 @@
 """What a merge needs to know about tables: their ids, links and natural keys."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +12,27 @@ from stintworks.sources.schemas import ID_COLUMNS, LINKS
 
 # Ranks the sources of stacked rows. Ids and links hold within a source, and lower sources win.
 SOURCE = "_source"
+# Rows that a warehouse holds already rank before every source.
+STORED_SOURCE = -(2**62)
+# Every season of every store is a source of its own, ranked by store and then by season.
+SOURCE_FROM_LINEAGE = f"source_store * {2**32}L + source_season"
+LINEAGE_FROM_SOURCE = {
+    "source_store": f"INT(shiftright({SOURCE} + {2**31}L, 32))",
+    "source_season": f"INT(shiftright(shiftleft({SOURCE}, 32), 32))",
+}
+
+
+class Origin(NamedTuple):
+    """The number of a source's store, and its season."""
+
+    store: int
+    season: int
+
+
+def origin_of(source: int) -> Origin:
+    """Where the rows of a `SOURCE` value come from."""
+    store, season = divmod(source + 2**31, 2**32)
+    return Origin(store, season - 2**31)
 
 
 def seasons_as_sources(rows: DataFrame) -> DataFrame:
@@ -24,14 +47,20 @@ class TableSpec:
     `links` maps link columns to the tables whose ids they hold. `match_on` lists natural keys as
     SQL, best first: a row with the key of an earlier kept row joins that row instead of being
     added, and a null key matches nothing. `id_scope` names columns within which ids count.
+    A table without an integer `id_column` is appended as it is, and nothing can link to it.
     """
 
     name: str
-    id_column: str
+    id_column: str | None = None
     links: Mapping[str, str] = field(default_factory=dict)
     match_on: Sequence[str] = ()
     id_scope: Sequence[str] = ()
 
+    @property
+    def id_and_links(self) -> list[str]:
+        """The columns that a merge rewrites."""
+        return [*filter(None, [self.id_column]), *self.links]
+
     @property
     def order(self) -> str:
         """SQL that ranks the table's rows across sources."""
@@ -47,12 +76,31 @@ Schema = Sequence[TableSpec]
 
 
 def check_schema(schema: Schema) -> None:
-    """Links must stay inside the schema, and a matched table must come after its parents."""
-    names = [table.name for table in schema]
+    """Links must lead to declared ids, and a matched table must come after its parents."""
     for position, table in enumerate(schema):
-        allowed = names[:position] if table.matches_through_links else names
-        if wrong := sorted(set(table.links.values()) - set(allowed)):
-            raise RequestError(f"Table {table.name} links to {wrong}, not declared before it")
+        reachable = schema[:position] if table.matches_through_links else schema
+        allowed = {parent.name for parent in reachable if parent.id_column}
+        if wrong := sorted(set(table.links.values()) - allowed):
+            raise RequestError(f"Table {table.name} links to {wrong}, with no id declared earlier")
+        if table.match_on and not table.id_column:
+            raise RequestError(f"Table {table.name} needs an id column to be matched")
+
+
+def schema_from_json(text: str) -> Schema:
+    """A schema from a JSON list with the fields of a `TableSpec` for each table."""
+    try:
+        return [TableSpec(**fields) for fields in json.loads(text)]
+    except (TypeError, ValueError) as error:
+        raise RequestError(f"The schema is not a JSON list of tables: {error}") from error
+
+
+def descendants(schema: Schema, name: str) -> set[str]:
+    """The other tables that link to one, directly or not."""
+    found, frontier = set(), {name}
+    while frontier:
+        found |= frontier
+        frontier = {table.name for table in schema if frontier & {*table.links.values()}} - found
+    return found - {name}
 
 
 def subset(schema: Schema, *names: str) -> Schema:

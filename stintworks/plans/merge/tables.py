@@ -1,15 +1,16 @@
 """Merge stacked tables: match rows by natural key, give them new ids and repoint their links."""
 
+from collections.abc import Callable, Mapping
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stintworks.operators.frames import derive
+from stintworks.operators.frames import derive, union_all
 from stintworks.operators.joins import lookup
 from stintworks.operators.matching import KEPT, collapse, match_to_kept
-from stintworks.plans.merge.ids import Offsets, keep_free_ids, per_source
-from stintworks.plans.merge.spec import SOURCE, Schema, TableSpec, check_schema
+from stintworks.plans.merge.ids import IdPlan, dangling, keep_free_ids
+from stintworks.plans.merge.spec import SOURCE, STORED_SOURCE, Schema, TableSpec, check_schema
 from stintworks.sources.store import Tables
 from stintworks.sources.workspace import written
 
@@ -30,19 +31,25 @@ class _Identities(NamedTuple):
 class TableMerge:
     """The merge of `tables`, whose rows carry their `SOURCE`.
 
-    With `offsets`, ids are shifted and a broken link points to an id that no row has. Without,
-    rows keep their ids where these are free and a broken link becomes null. Either way, no child
-    ends up with another source's parent.
+    With `id_plans`, ids go where each table's plan says. Without, rows keep their ids where these
+    are free. Either way, no child ends up with another source's parent. `earlier_ids` gives a
+    table's id map from earlier merges, if there were any, for new children of their rows.
 
     A table's ids are worked out when first needed. Several threads may ask for tables at once.
     """
 
-    def __init__(self, schema: Schema, tables: Tables, offsets: Offsets | None = None):
+    def __init__(
+        self,
+        schema: Schema,
+        tables: Tables,
+        id_plans: Mapping[str, IdPlan] | None = None,
+        earlier_ids: Callable[[TableSpec], DataFrame | None] = lambda table: None,
+    ):
         check_schema(schema)
         self._specs = {table.name: table for table in schema}
         self._tables = tables
-        self._offsets = offsets
-        self._shifts = offsets is not None
+        self._plans = id_plans or {}
+        self._earlier_ids = earlier_ids
         self._locks = {name: Lock() for name in self._specs}
         self._identities: dict[str, _Identities] = {}
 
@@ -58,11 +65,15 @@ class TableMerge:
             rows = collapse(self._identities_of(name).matched_rows, ORDER, columns)
         else:
             rows = self._repointed(table)
-        if self._shifts:
-            rows = derive(rows, _new_id=self._shifted(table.id_column, name))
-        else:
-            rows = self._with_new_id(rows, table.id_column, table)
-        return derive(rows, **{table.id_column: "_new_id"}).select(*columns).drop(SOURCE)
+        if self._is_shifted(table) and table.id_column:
+            rows = derive(rows, **{table.id_column: self._plans[name].shifted(table.id_column)})
+        elif table.id_column:
+            mapped = _with_new_id(rows, table.id_column, table, self.id_map(name))
+            rows = derive(mapped, **{table.id_column: "_new_id"})
+        return rows.select(*columns).drop(SOURCE)
+
+    def _is_shifted(self, table: TableSpec) -> bool:
+        return table.name in self._plans and self._plans[table.name].counted_from is None
 
     def _identities_of(self, name: str) -> _Identities:
         with self._locks[name]:
@@ -86,37 +97,51 @@ class TableMerge:
             ids = derive(self._numbered(claims, table), joined="false")
         outcome = "IF(joined, 'matched', IF(new_id = old_id, 'kept', 'renumbered'))"
         ids = derive(ids, outcome=outcome).drop("joined")
-        return _Identities(matched, ids if self._shifts else written(ids))
+        return _Identities(matched, ids if self._is_shifted(table) else written(ids))
 
     def _numbered(self, claims: DataFrame, table: TableSpec) -> DataFrame:
         """Add the `new_id` that goes with each row's `SOURCE` and `old_id`."""
-        if self._shifts:
-            return derive(claims, new_id=self._shifted("old_id", table.name))
+        if self._is_shifted(table):
+            return self._plans[table.name].numbered(claims)
         claim = [SOURCE, "old_id"]
-        if claims.columns == claim:
-            return keep_free_ids(claims)
-        return lookup(claims, keep_free_ids(claims.select(*claim).distinct()), claim)
+        distinct = claims if claims.columns == claim else claims.select(*claim).distinct()
+        if table.name in self._plans:
+            ids = self._plans[table.name].numbered(distinct)
+        elif table.match_on or (earlier := self._earlier_ids(table)) is None:
+            ids = keep_free_ids(distinct)
+        else:
+            ids = keep_free_ids(distinct.unionByName(_in_the_way(earlier, distinct)))
+            ids = ids.where(f"{SOURCE} <> {STORED_SOURCE}L")
+        return ids if claims.columns == claim else lookup(claims, ids, claim)
 
     def _repointed(self, table: TableSpec) -> DataFrame:
         """The rows with new link values. For matched tables, `_links_hold` tells if none broke."""
         rows = derive(self._tables[table.name], _links_hold="true")
         for link, parent_name in table.links.items():
             parent = self._specs[parent_name]
-            unmapped = self._shifted(link, parent_name) if self._shifts else "NULL"
-            if self._shifts and not parent.match_on and not table.match_on:
-                rows = derive(rows, **{link: unmapped})
-                continue
+            if self._is_shifted(parent) and not parent.match_on and not table.match_on:
+                found = derive(rows, _new_id=self._plans[parent_name].shifted(link))
+            else:
+                maps = [self.id_map(parent_name), self._earlier_ids(parent)]
+                known_ids = union_all(ids for ids in maps if ids is not None)
+                found = _with_new_id(rows, link, parent, known_ids)
             rows = derive(
-                self._with_new_id(rows, link, parent),
+                found,
                 _links_hold=f"_links_hold AND ({link} IS NULL OR _new_id IS NOT NULL)",
-                **{link: f"coalesce(_new_id, {unmapped})"},
+                **{link: f"coalesce(_new_id, {dangling(link)})"},
             ).drop("_new_id")
         return rows
 
-    def _shifted(self, column: str, table_name: str) -> str:
-        return f"{column} + {per_source(self._offsets.get(table_name, {}))}"
 
-    def _with_new_id(self, rows: DataFrame, column: str, owner: TableSpec) -> DataFrame:
-        key = [SOURCE, *owner.id_scope]
-        ids = self.id_map(owner.name).selectExpr(*key, f"old_id AS {column}", "new_id AS _new_id")
-        return lookup(rows, ids, [*key, column], "left")
+def _with_new_id(rows: DataFrame, column: str, owner: TableSpec, id_map: DataFrame) -> DataFrame:
+    key = [SOURCE, *owner.id_scope]
+    ids = id_map.selectExpr(*key, f"old_id AS {column}", "new_id AS _new_id")
+    return lookup(rows, ids, [*key, column], "left")
+
+
+def _in_the_way(earlier: DataFrame, claims: DataFrame) -> DataFrame:
+    """Of all stored ids only those matter that a new row claims too, and the highest."""
+    stored = earlier.selectExpr("new_id AS old_id")
+    highest = stored.selectExpr("max(old_id) AS old_id").dropna()
+    relevant = stored.join(claims, "old_id", "left_semi").union(highest).distinct()
+    return derive(relevant, **{SOURCE: f"{STORED_SOURCE}L"})

@@ -1,41 +1,44 @@
 """A warehouse folder that stores are merged into, one batch at a time.
 
-A table with a natural key is rewritten by every batch. The others only gain a folder
-`merge_batch=<n>`, so earlier facts are neither read nor moved. A warehouse has no `season` column,
-since its ids hold throughout; it can be opened as a `Store` like any other.
+A table with a natural key is rewritten by every batch. The others only gain the folders
+`merge_batch=<n>/source_season=<year>`, so earlier facts are never moved. A warehouse has no
+`season` column, since its ids hold throughout; it can be opened as a `Store` like any other.
 """
 
 import logging
 from collections.abc import Sequence
 from functools import partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.errors import RequestError, StoreError
 from stintworks.operators.frames import derive, summarise, union_all
 from stintworks.operators.joins import lookup
+from stintworks.plans.merge import spec
 from stintworks.plans.merge.batch import Batch
-from stintworks.plans.merge.ids import id_spans
-from stintworks.plans.merge.sources import Sources
-from stintworks.plans.merge.spec import RACING_SCHEMA, SOURCE, Schema, TableSpec, check_schema
+from stintworks.plans.merge.sources import Refusal, Sources
+from stintworks.plans.merge.spec import RACING_SCHEMA, SOURCE, STORED_SOURCE, Schema, TableSpec
 from stintworks.plans.merge.tables import TableMerge
+from stintworks.plans.merge.unseen import unseen_rows
 from stintworks.plans.publish.export import as_text, publish_catalog
 from stintworks.session import side_by_side
 from stintworks.sources.files import Files
+from stintworks.sources.partitions import write_partitioned
 from stintworks.sources.progress import Progress
-from stintworks.sources.store import READ_FAILURES, Store, find_stores
+from stintworks.sources.schemas import STORE_TABLES
+from stintworks.sources.store import READ_FAILURES, Store, Tables, find_stores
 
 log = logging.getLogger(__name__)
 
 OUTPUT_FORMATS = ("parquet", "text", "catalog")
 
-# Rows that the warehouse holds already rank before every source.
-_STORED_SOURCE = -(2**62)
-
 
 class Warehouse:
-    """The warehouse at `root`. `all_text` and `keep_free_ids` only matter when it is new."""
+    """The warehouse at `root`. `all_text` and `keep_free_ids` only matter when it is new.
+
+    `refusals` lists what the last merge had to leave out; it was complete only if there are none.
+    """
 
     def __init__(
         self,
@@ -46,7 +49,7 @@ class Warehouse:
         all_text: bool = False,
         keep_free_ids: bool = False,
     ):
-        check_schema(schema)
+        spec.check_schema(schema)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.schema = schema
@@ -55,27 +58,27 @@ class Warehouse:
         self.latest = Batch(all_text=all_text, keep_free_ids=keep_free_ids)
         while record := self._progress.outcome(str(self.latest.number + 1)):
             self.latest = Batch.from_record(record)
+        self.refusals = self.latest.refusals
 
     def merge(self, stores: Sequence[Store], before_season: int | None = None) -> Batch | None:
-        """Merge the seasons of `stores` that are not in yet; None if there are none.
+        """Merge the rows of `stores` that are not in yet; None if there are none.
 
-        A season is merged once, so `before_season` holds back those that are still being raced.
-        A store's table that fails is reported and left out whole. After a stop, the same call
-        finishes the batch and skips the tables that were complete.
+        That covers new stores, new seasons, rows added to a known season and tables that an earlier
+        merge refused. A row is taken once, so later changes to its values are not. After a stop,
+        the same call finishes the batch and skips the tables that were complete.
         """
         if not stores:
             raise StoreError("There is no store to merge")
         self._progress.run_once("claimed", self._require_no_tables)
-        wanted = {store.root: self._seasons_wanted(store, before_season) for store in stores}
-        read = partial(Sources, self.schema, stores, self.latest.columns, wanted)
-        sources = read()
-        if sources.refusals and any(len(store.by_season()) > 1 for store in stores):
-            sources = read(by_season=True)
+        for store in stores:
+            if undeclared := sorted(store.table_names() - self._specs.keys()):
+                log.warning("Tables of %s that the schema leaves out: %s", store, undeclared)
+        wanted = "true" if before_season is None else f"season < {int(before_season)}"
         try:
-            return self._run_batch(sources)
+            return self._run_batch(self._sources(stores, wanted, read_fully=False))
         except READ_FAILURES:
-            checked = read(by_season=True, read_fully=True)
-            if checked.refusals == sources.refusals:
+            checked = self._sources(stores, wanted, read_fully=True)
+            if not checked.refusals:
                 raise
             return self._run_batch(checked)
 
@@ -91,11 +94,14 @@ class Warehouse:
 
     def verify_ids(self) -> None:
         """Raise unless the ids of every table are unique."""
+        if not any(table.id_column for table in self.schema):
+            return
         repeated = union_all(
             summarise(self.table(table.name), [table.id_column, *table.id_scope], uses="count(*)")
             .where("uses > 1")
             .selectExpr(f"'{table.name}' AS table_name", f"{table.id_column} AS id")
             for table in self.schema
+            if table.id_column
         )
         example = summarise(repeated, [], example="min(struct(table_name, id))").first().example
         if example:
@@ -108,74 +114,149 @@ class Warehouse:
         """
         return union_all(self._table_changes(table, batch) for table in self.schema)
 
-    def _seasons_wanted(self, store: Store, before_season: int | None) -> Column:
-        merged = self.latest.merged_seasons.get(store.root, [])
-        wanted = ~F.col("season").isin(merged)
-        return wanted if before_season is None else wanted & (F.col("season") < before_season)
-
     def _require_no_tables(self) -> None:
         files = Files(self.spark)
         if found := [name for name in self._specs if files.exists(f"{self.root}/{name}")]:
             raise StoreError(f"{self.root} is not a warehouse, but already holds {found[0]}")
 
+    def _sources(self, stores: Sequence[Store], wanted: str, read_fully: bool) -> Sources:
+        """Open the stores under their numbers. One that was moved or copied keeps its number."""
+        numbers = {root: number for number, root in enumerate(self.latest.stores)}
+        by_root = {store.root: store for store in stores}
+
+        def read() -> Sources:
+            fresh = count(len(self.latest.stores))
+            numbered = {numbers[r] if r in numbers else next(fresh): s for r, s in by_root.items()}
+            return Sources(self.schema, numbered, self.latest.columns, wanted, read_fully)
+
+        sources, copies = read(), []
+        strangers = [number for number in sources.stores if number >= len(self.latest.stores)]
+        twins = {n: twin for n in strangers if (twin := self._twin_of(sources, n)) is not None}
+        for number, twin in twins.items():
+            root = sources.stores[number].root
+            if twin in map(numbers.get, by_root):
+                copies.append(Refusal(root, "*", f"is a copy of {self.latest.stores[twin]}"))
+                del by_root[root]
+            else:
+                numbers[root] = twin
+        sources = read() if twins else sources
+        sources.refusals += copies
+        return sources
+
+    def _twin_of(self, sources: Sources, number: int) -> int | None:
+        """The known store all of whose merged facts this one has too, with equal ids and values."""
+        refused = {refusal.table for refusal in sources.refusals}
+        facts = [t for t in self.schema if not t.match_on and t.name in {*sources.tables} - refused]
+
+        def has_all(table: TableSpec, known: int) -> bool:
+            offered = sources.tables[table.name].where(f"source_store = {number}")
+            offered = offered.drop(SOURCE, "source_store")
+            stored = self._merged_rows(table).where(f"source_store = {known}")
+            return stored.select(*offered.columns).subtract(offered).isEmpty()
+
+        held = {(span.table, spec.origin_of(span.source).store) for span in self.latest.merged}
+        for known in range(len(self.latest.stores)):
+            evidence = [table for table in facts if (table.name, known) in held]
+            if evidence and all(has_all(table, known) for table in evidence):
+                return known
+        return None
+
     def _run_batch(self, sources: Sources) -> Batch | None:
-        for store, table, reason in sources.refusals:
+        schema = spec.subset(self.schema, *sources.tables)
+        unseen, added = unseen_rows(schema, sources.tables, self.latest.merged, self._merged_rows)
+        self.refusals = sources.refusals
+        for store, table, reason in self.refusals:
             log.warning("Left out table %s of %s: %s", table, store, reason)
-        spans = id_spans(self.schema, sources.tables)
-        if self.latest.number and not spans:
-            log.info("%s holds every season of these stores already", self.root)
+        if self.latest.number and not added:
+            log.info("%s holds every readable row of these stores already", self.root)
             return None
 
-        batch = self.latest.followed_by(sources, spans)
-        inputs = side_by_side(self.spark, partial(self._with_stored_rows, sources), self.schema)
-        merge = TableMerge(self.schema, dict(zip(self._specs, inputs)), batch.offsets)
-        side_by_side(self.spark, partial(self._write, merge, batch), self.schema)
+        batch = self.latest.followed_by(sources, added)
+        inputs = side_by_side(self.spark, partial(self._with_stored_rows, unseen), schema)
+        tables = {table.name: rows for table, rows in zip(schema, inputs)}
+        merge = TableMerge(schema, tables, batch.id_plans, self._earlier_ids)
+        steps = {f"{t.name}-written": partial(self._write, merge, batch, t) for t in schema}
+        for table in schema:
+            if table.match_on:
+                steps[f"{table.name}-mapped"] = partial(self._write_id_map, merge, batch, table)
+        run_once = partial(self._progress.run_once, version=batch.digest())
+        numbered = [(f"{batch.number}/{name}", action) for name, action in steps.items()]
+        side_by_side(self.spark, lambda step: run_once(*step), numbered)
         self._progress.finish(str(batch.number), batch.record())
         self.latest = batch
         return batch
 
-    def _with_stored_rows(self, sources: Sources, table: TableSpec) -> DataFrame:
-        """The incoming rows, after the stored rows that they may join or must not collide with."""
-        number = self.latest.number + 1
-        incoming = derive(sources.tables[table.name], merge_batch=str(number))
-        if number == 1 or not (table.match_on or self.latest.keep_free_ids):
-            return incoming
+    def _merged_rows(self, table: TableSpec) -> DataFrame:
+        """The rows taken so far as their stores had them; of a matched table, only their ids."""
+        rows = self.table(table.name)
         if table.match_on:
-            # The table is about to be replaced, so the batch and any rerun work from a copy.
-            copy = self._copy_folder(number, table)
-            self._progress.run_once(
-                f"{number}/{table.name}-copied",
-                lambda: self._save(self.table(table.name), copy, self.latest),
-            )
-            stored = self._read(table, copy)
+            lineage = [*table.id_scope, "source_store", "source_season", "source_id", "merge_batch"]
+            like = rows.selectExpr(*lineage, f"{table.id_column} AS merged_id")
+            maps = self.spark.read.schema(like.schema).parquet(self._id_map_folder(table))
+            rows = maps.where(f"merge_batch <= {self.latest.number}")
         else:
-            stored = self.table(table.name)
-        return union_all([incoming, derive(stored, **{SOURCE: f"{_STORED_SOURCE}L"})])
+            own = {"merged_id": table.id_column, table.id_column: "source_id"}
+            links = {link: f"source_{link}" for link in self._specs[table.name].links}
+            rows = derive(rows, **links, **(own if table.id_column else {}))
+        return derive(rows, **{SOURCE: spec.SOURCE_FROM_LINEAGE})
+
+    def _earlier_ids(self, table: TableSpec) -> DataFrame | None:
+        if table.name not in self.latest.columns:
+            return None
+        ids = ["source_id AS old_id", "merged_id AS new_id"]
+        return self._merged_rows(table).selectExpr(SOURCE, *table.id_scope, *ids)
+
+    def _with_stored_rows(self, unseen: Tables, table: TableSpec) -> DataFrame:
+        """The incoming rows, after the stored rows that they may join."""
+        number = self.latest.number + 1
+        incoming = derive(unseen[table.name], merge_batch=str(number))
+        if not table.match_on or table.name not in self.latest.columns:
+            return incoming
+        # The table is about to be replaced, so the batch and any rerun work from a copy.
+        copy = self._copy_folder(number, table)
+        self._progress.run_once(
+            f"{number}/{table.name}-copied",
+            lambda: self._stored_form(self.table(table.name)).write.parquet(copy, "overwrite"),
+        )
+        stored = derive(self._read(table, copy), **{SOURCE: f"{STORED_SOURCE}L"})
+        return union_all([incoming, stored])
 
     def _write(self, merge: TableMerge, batch: Batch, table: TableSpec) -> None:
-        rows, folder = merge.merged(table.name), f"{self.root}/{table.name}"
-        if not table.match_on:
-            rows = rows.where(f"merge_batch = {batch.number}").drop("merge_batch")
+        rows, folder = self._stored_form(merge.merged(table.name)), f"{self.root}/{table.name}"
+        if table.match_on:
+            rows.write.parquet(folder, "overwrite")
+        else:
             folder += f"/merge_batch={batch.number}"
-        step = f"{batch.number}/{table.name}-written"
-        self._progress.run_once(step, partial(self._save, rows, folder, batch), batch.digest())
+            write_partitioned(rows.drop("merge_batch"), folder, "source_season", "overwrite")
 
-    @staticmethod
-    def _save(rows: DataFrame, folder: str, batch: Batch) -> None:
-        (as_text(rows) if batch.all_text else rows).write.mode("overwrite").parquet(folder)
+    def _write_id_map(self, merge: TableMerge, batch: Batch, table: TableSpec) -> None:
+        """A row that joined another leaves no trace in its table, so its id is kept here."""
+        incoming = merge.id_map(table.name).where(f"{SOURCE} <> {STORED_SOURCE}L")
+        ids = ["old_id AS source_id", "new_id AS merged_id"]
+        lineage = derive(incoming, **spec.LINEAGE_FROM_SOURCE)
+        lineage.selectExpr(*spec.LINEAGE_FROM_SOURCE, *table.id_scope, *ids).write.parquet(
+            f"{self._id_map_folder(table)}/merge_batch={batch.number}", "overwrite"
+        )
+
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        return as_text(rows) if self.latest.all_text else rows
 
     def _read(self, table: TableSpec, folder: str) -> DataFrame:
-        originals = ["source_id", *(f"source_{link}" for link in table.links)]
+        originals = ["source_id", *(f"source_{link}" for link in self._specs[table.name].links)]
         columns = {
-            **self.latest.columns.get(table.name, {}),
-            **dict.fromkeys([table.id_column, *table.links, *originals], "bigint"),
-            **dict.fromkeys(["source_season", "merge_batch"], "int"),
+            **self.latest.columns.get(table.name, STORE_TABLES.get(table.name, {})),
+            **dict.fromkeys([*table.id_and_links, *originals], "bigint"),
+            **dict.fromkeys(["source_store", "source_season", "merge_batch"], "int"),
         }
         columns.pop("season", None)
         stored = dict.fromkeys(columns, "string") if self.latest.all_text else columns
         fields = ", ".join(f"`{name}` {kind}" for name, kind in stored.items())
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items())
-        return self.spark.read.schema(fields).parquet(folder).selectExpr(*typed)
+        folders = [folder] if table.name in self.latest.columns else []
+        return self.spark.read.schema(fields).parquet(*folders).selectExpr(*typed)
+
+    def _id_map_folder(self, table: TableSpec) -> str:
+        return f"{self.root}/_merges/ids/{table.name}"
 
     def _copy_folder(self, number: int, table: TableSpec) -> str:
         return f"{self.root}/_merges/{number}/{table.name}-before"
@@ -189,8 +270,7 @@ class Warehouse:
             filled = f"old IS NOT NULL AND ({' OR '.join(gained)})"
             before = self._read(table, self._copy_folder(batch.number, table))
             rows = lookup(rows, before.selectExpr(*key, "struct(*) AS old"), key, "left")
-        counts = batch.rows_read if batch else []
-        read = sum(count["rows"] for count in counts if count["table_name"] == table.name)
+        read = sum(span.rows for span in batch.added if span.table == table.name) if batch else 0
         return rows.selectExpr(
             f"'{table.name}' AS table_name",
             f"count_if(NOT {is_new}) AS rows_before",

@@ -38,6 +38,9 @@ READ_FAILURES = (StoreError, PySparkException, Py4JJavaError)
 # A store without a season column has ids that are unique throughout, like a single season.
 ALL_SEASONS = 0
 
+# Where a store keeps the rows that were left out of its tables.
+QUARANTINE_FOLDER = "quarantine"
+
 _VALUE_TYPES = ("boolean", "int", "bigint", "float", "double")
 _DECLARED = {
     **STORE_TABLES,
@@ -104,6 +107,13 @@ class Store(Tables):
         """Open several tables at once."""
         return dict(zip(tables, side_by_side(self.spark, self.__getitem__, tables)))
 
+    def table_names(self) -> set[str]:
+        """The tables that the folder holds, by their full names, apart from a landed feed."""
+        full_names = {short: full for full, short in SHORT_TABLE_NAMES.items()}
+        full_names |= dict.fromkeys(MARKER_KINDS, "track_markers")
+        names = {name.removesuffix(".parquet") for name in self._files.data_names(self.root)}
+        return {full_names.get(name, name) for name in names} - {*FEED_TABLES, QUARANTINE_FOLDER}
+
     def location(self, table: str) -> str | None:
         """The file or folder that holds a table, if any."""
         names = dict.fromkeys([table, SHORT_TABLE_NAMES.get(table, table)])

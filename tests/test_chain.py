@@ -2,15 +2,18 @@
 
 import pytest
 
+from stintworks.errors import StoreError
 from stintworks.plans.chain.queries import feed_to_standings
-from stintworks.plans.load.loader import load_stores
-from stintworks.plans.load.schedule import Schedule
+from stintworks.plans.load.loader import add_sessions, load_stores
+from stintworks.plans.load.schedule import ALL_RACES, Schedule
+from stintworks.plans.merge.reports import session_contents
 from stintworks.plans.merge.warehouse import merge_stores
 from stintworks.sources.progress import Progress
+from stintworks.sources.schemas import FEED_TABLES
 from stintworks.sources.store import Store
 from tests.builders import entry, race
 from tests.compare import rows_of
-from tests.faults import Stopped, stopping_at
+from tests.faults import Stopped, destroy, stopping_at
 
 
 def test_stores_loaded_apart_merge_even_if_some_lack_telemetry(spark, make_store, tmp_path):
@@ -44,3 +47,32 @@ def test_the_chain_resumes_at_its_first_unfinished_stage(spark, make_store, tmp_
     assert finished and all(path.exists() for path in finished)
     statuses = rows_of(spark.read.parquet(f"{tmp_path}/audit"), "audit_status")
     assert statuses == [("FAIL (No Weather, No Laps, No Telemetry)",)] * 2
+
+
+def test_merging_after_every_addition_equals_one_full_merge(spark, awkward_data, tmp_path):
+    feed, stores = Store(spark, awkward_data), f"{tmp_path}/stores"
+    races = rows_of(ALL_RACES.loaded(feed["feed_sessions"]), "season", "feed_id")
+    newest = tuple(feed_id for _, feed_id in races[-3:])
+    earlier = {name: feed[name].where(f"feed_id NOT IN {newest}") for name in FEED_TABLES}
+    load_stores(earlier, stores)
+    merge_stores(spark, stores, f"{tmp_path}/grown")
+    add_sessions(feed, stores, newest)
+
+    grown, whole = (merge_stores(spark, stores, f"{tmp_path}/{to}") for to in ("grown", "whole"))
+    assert grown.table("race_sessions").where("merge_batch = 2").count() == 3
+    contents = (session_contents(w).drop("merged_session_id", "merge_run") for w in (grown, whole))
+    assert rows_of(next(contents)) == rows_of(next(contents))
+    assert grown.merge([Store(spark, stores)]) is None
+
+
+def test_the_chain_publishes_nothing_while_a_table_is_refused(spark, make_store, tmp_path):
+    feed = make_store(feed_sessions=[race(1, entries=[entry("7", "AAA", points=3.0)])])
+    load_stores(feed, f"{tmp_path}/stores")
+    results = next(tmp_path.glob("stores/race_results/*/*.parquet"))
+    intact = results.read_bytes()
+    destroy(results)
+    with pytest.raises(StoreError, match="race_results"):
+        feed_to_standings(spark, feed.root, str(tmp_path))
+    assert not (tmp_path / "published").exists()
+    results.write_bytes(intact)
+    assert feed_to_standings(spark, feed.root, str(tmp_path)).first().points_scored == 3

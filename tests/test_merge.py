@@ -1,6 +1,7 @@
 """Merging stores: ids, links, refusals, formats and restarts."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stintworks.errors import RequestError, StoreError
+from stintworks.plans.audit.rows import broken_links
 from stintworks.plans.cubes.cube import cube_report
 from stintworks.plans.merge import queries, spec
 from stintworks.plans.merge.ids import keep_free_ids
@@ -34,7 +36,7 @@ def kept_rows(folder: str, table: str) -> dict:
 
 
 def write_store(folder: Path, **tables: dict) -> None:
-    folder.mkdir()
+    folder.mkdir(exist_ok=True)
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
 
@@ -148,12 +150,12 @@ def test_an_interrupted_upsert_ends_like_a_single_merge(spark, awkward_data, tmp
     stored = rows_of(Warehouse(spark, tmp_path).table("drivers"), "driver_id", "driver_name")
     with stopping_at(Progress, "finish", "2/laps-written"), pytest.raises(Stopped):
         Warehouse(spark, tmp_path).merge([store])
-    finished_files = set(tmp_path.glob("weather/*/*.parquet"))
+    finished_files = set(tmp_path.glob("weather/**/*.parquet"))
 
     warehouse = Warehouse(spark, tmp_path)
     assert warehouse.merge([store]).number == 2
     assert warehouse.merge([store]) is None
-    assert set(tmp_path.glob("weather/*/*.parquet")) == finished_files
+    assert set(tmp_path.glob("weather/**/*.parquet")) == finished_files
     assert set(stored) <= set(rows_of(warehouse.table("drivers"), "driver_id", "driver_name"))
     warehouse.verify_ids()
     for child, links in LINKS.items():
@@ -190,18 +192,118 @@ def test_a_table_may_link_to_itself(spark, tmp_path):
     assert rows_of(staff, "id", "boss") == [(1, None), (2, 1), (3, None), (4, 3)]
 
 
-def test_a_failing_table_is_reported_and_left_out_whole(spark, tmp_path, caplog):
+def test_a_failing_table_is_left_out_whole_until_it_is_repaired(spark, tmp_path, caplog):
     for name in "abcd":
         write_family(tmp_path, name)
+    intact = {path: path.read_bytes() for path in tmp_path.glob("*/*.parquet")}
     destroy(tmp_path / "b/child.parquet")
     damage_column(tmp_path / "c/parent.parquet", "name")
     warehouse = merge_stores(spark, f"{tmp_path}/*", f"{tmp_path}/merged", schema=FAMILY)
 
-    refused = [(Path(refusal.store).name, refusal.table) for refusal in warehouse.latest.refusals]
-    assert refused == [("b", "child"), ("c", "parent")]
+    refused = [(Path(refusal.store).name, refusal.table) for refusal in warehouse.refusals]
+    assert refused == [("b", "child"), ("c", "child"), ("c", "parent")]
     assert "Left out table parent" in caplog.text
     assert family_ties(warehouse) == {"a": "parent a", "d": "parent d"}
-    assert warehouse.table("child").count() == 6
+    assert warehouse.table("child").count() == 4
+
+    for path, content in intact.items():
+        path.write_bytes(content)
+    for _ in range(2):
+        warehouse = merge_stores(spark, f"{tmp_path}/*", f"{tmp_path}/merged", schema=FAMILY)
+        assert (warehouse.refusals, warehouse.latest.number) == ([], 2)
+        assert family_ties(warehouse) == {name: f"parent {name}" for name in "abcd"}
+        assert warehouse.table("child").count() == 8
+
+
+def test_a_lone_store_is_completed_after_its_repair(spark, awkward_data, tmp_path):
+    store = shutil.copytree(awkward_data, tmp_path / "store")
+    destroy(store / "drivers.parquet")
+    warehouse = merge_stores(spark, str(store), f"{tmp_path}/merged")
+    assert {refusal.table for refusal in warehouse.refusals} == {
+        *("drivers", "race_results", "laps", "telemetry")
+    }
+    shutil.copy(f"{awkward_data}/drivers.parquet", store)
+    assert merge_stores(spark, str(store), warehouse.root).refusals == []
+    request = ("telemetry", "Year", "speed", "sum")
+    merged, original = (cube_report(Store(spark, at), *request) for at in (warehouse.root, store))
+    assert_same_rows(merged.toArrow(), original.toArrow())
+
+
+@pytest.mark.parametrize(
+    "keep_free, first, later",
+    [
+        (False, [1, 2], [3]),
+        (False, [5, 9], [-4, 7, 12]),
+        (False, [1, 2**63 - 1], [-(2**63), 2**40]),
+        (True, [5, 9], [1, 7, 10]),
+    ],
+)
+def test_a_grown_store_adds_each_new_row_once_whatever_its_id(
+    spark, tmp_path, keep_free, first, later
+):
+    def merge_with(ids: list[int]) -> Warehouse:
+        for name in "ab":
+            labels = [f"{name}{n}" for n in ids]
+            write_store(
+                tmp_path / name,
+                parent={"id": ids, "name": labels},
+                child={"id": ids, "parent_id": [ids[0], *ids[:-1]], "val": labels},
+            )
+        return merge_stores(
+            spark, f"{tmp_path}/?", f"{tmp_path}/merged", schema=FAMILY, keep_free_ids=keep_free
+        )
+
+    stored = rows_of(merge_with(first).table("child"))
+    ids = first + later
+    warehouse = merge_with(ids)
+    warehouse.verify_ids()
+    assert rows_of(warehouse.table("child").where("merge_batch = 1")) == stored
+    assert warehouse.table("child").count() == 2 * len(ids)
+    assert family_ties(warehouse) == {
+        f"{name}{child}": f"{name}{parent}"
+        for name in "ab"
+        for child, parent in zip(ids, [ids[0], *ids])
+    }
+    assert merge_with(ids).latest.number == 2
+
+
+def test_a_huge_broken_link_stays_broken_and_stops_no_later_merge(spark, make_store, tmp_path):
+    seasons = (2023, 2024, 2025)
+    store = make_store(
+        laps=[{"season": season, "lap_id": 1} for season in seasons],
+        telemetry=[
+            {"season": season, "telemetry_id": n, "lap_id": link}
+            for season in seasons
+            for n, link in enumerate([1, None, 7, 2**63 - 1])
+        ],
+    )
+    merged = queries.merge_telemetry(spark, store.root)
+    states = rows_of(merged, "season", "telemetry_id", "link_state")
+    assert [row[2] for row in states] == ["linked", "none", "broken", "broken"] * 3
+    queries.merge_into_existing(spark, store.root, str(tmp_path))
+    audit = broken_links(Store(spark, tmp_path)).where("table_name = 'telemetry'")
+    assert rows_of(audit, "row_count", "null_links", "broken_links") == [(12, 3, 6)]
+
+
+def test_a_store_is_known_under_another_path(spark, tmp_path):
+    write_family(tmp_path, "a")
+    root = merge_stores(spark, f"{tmp_path}/a", f"{tmp_path}/merged", schema=FAMILY).root
+    shutil.copytree(tmp_path / "a", tmp_path / "b")
+    for pattern, copies in (("b", 0), ("?", 1)):
+        warehouse = merge_stores(spark, f"{tmp_path}/{pattern}", root, schema=FAMILY)
+        assert (warehouse.table("child").count(), len(warehouse.refusals)) == (2, copies)
+
+
+def test_tables_without_an_id_are_appended_and_undeclared_ones_reported(spark, tmp_path, caplog):
+    schema = [FAMILY[0], TableSpec("notes", links={"parent_id": "parent"})]
+    for tags in (["x"], ["x", "x", "y"], ["x", "x", "y"]):
+        for name in "ab":
+            write_family(tmp_path, name)
+            write_store(tmp_path / name, notes={"tag": tags, "parent_id": [1] * len(tags)})
+        warehouse = merge_stores(spark, f"{tmp_path}/?", f"{tmp_path}/merged", schema=schema)
+        notes = warehouse.table("notes")
+        assert rows_of(notes, "parent_id", "tag") == [(n, tag) for n in (1, 2) for tag in tags]
+    assert "that the schema leaves out: ['child']" in caplog.text
 
 
 def test_damage_in_one_season_folder_spares_the_other_seasons(spark, tmp_path):
@@ -224,7 +326,7 @@ def test_the_first_source_sets_the_columns(spark, tmp_path):
     warehouse = merge_stores(spark, f"{tmp_path}/*", f"{tmp_path}/merged", schema=FAMILY[:1])
     merged = rows_of(warehouse.table("parent"), "id", "name", "size")
     assert merged == [(1, "a", 1.5), (2, "7", None)]
-    assert [refusal.reason for refusal in warehouse.latest.refusals] == [
+    assert [refusal.reason for refusal in warehouse.refusals] == [
         "has the extra column(s) colour",
         "has size as string, not as double",
     ]
