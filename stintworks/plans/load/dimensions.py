@@ -17,10 +17,16 @@ DEFAULT_TEAM_COLOR = "#FFFFFF"
 CIRCUIT_NAME = f"coalesce(venue, '{UNKNOWN_VENUE}')"
 
 
+def session_key_columns(sessions: DataFrame) -> list[str]:
+    """What a session hands down to its rows: season, fetch and, once it is stored, its id."""
+    return [name for name in ("season", "feed_id", "session_id") if name in sessions.columns]
+
+
 def sheet_entries(sessions: DataFrame) -> DataFrame:
     """One row per line of a result sheet, with `driver_number` read as a car number."""
-    lines = sessions.selectExpr("season", "feed_id", "posexplode(entries) AS (offset, entry)")
-    fields = lines.selectExpr("season", "feed_id", "offset + 1 AS list_position", "entry.*")
+    keys = session_key_columns(sessions)
+    lines = sessions.selectExpr(*keys, "posexplode(entries) AS (offset, entry)")
+    fields = lines.selectExpr(*keys, "offset + 1 AS list_position", "entry.*")
     return derive(fields, driver_number=car_number("driver_number"))
 
 

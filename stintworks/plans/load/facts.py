@@ -1,10 +1,12 @@
 """Sessions, results, weather and laps, as a store keeps them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from stintworks.functions.feed_values import car_number, clock_text, cut, iso_text, present
 from stintworks.operators.frames import derive
-from stintworks.operators.joins import lookup
+from stintworks.operators.joins import lookup, once_with
 from stintworks.plans.load.dimensions import CIRCUIT_NAME, sheet_entries
 
 RESULT_VALUES = {
@@ -53,12 +55,16 @@ def stored_form(rows: DataFrame, keys: list[str], values: dict[str, str]) -> Dat
 
 
 def with_driver(rows: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Add `driver`, the struct of the row's car number; null unless it was known by then."""
+    """Add `driver`, the struct of the row's car number; null unless it was known by then.
+
+    Sessions go in the order in which they were stored if they have their ids, else of fetching.
+    """
+    turn = "session_id" if "session_id" in drivers.columns else "feed_id"
     details = ", ".join(name for name in ("driver_id", "driver_name") if name in drivers.columns)
     car = ["season", "driver_number"]
-    cars = drivers.selectExpr(*car, "feed_id AS known_from", f"struct({details}) AS driver")
+    cars = drivers.selectExpr(*car, f"{turn} AS known_from", f"struct({details}) AS driver")
     joined = lookup(rows, cars, car, "left")
-    return derive(joined, driver="IF(known_from <= feed_id, driver, NULL)").drop("known_from")
+    return derive(joined, driver=f"IF(known_from <= {turn}, driver, NULL)").drop("known_from")
 
 
 def race_sessions(sessions: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -88,14 +94,19 @@ def checked_entries(sessions: DataFrame, drivers: DataFrame) -> DataFrame:
 def checked_laps(feed_laps: DataFrame, session_keys: DataFrame, drivers: DataFrame) -> DataFrame:
     """The landed laps of the given sessions with their `driver`, or else a `reason`.
 
-    `session_keys` holds `feed_id`, `season` and whatever else the laps should carry. Repeats stay,
-    as they are cheaper to drop once rows and columns have been chosen.
+    `session_keys` holds `feed_id`, `season` and whatever else the laps should carry. Repeats stay.
     """
     landed = lookup(feed_laps, session_keys, ["feed_id"])
     laps = with_driver(derive(landed, driver_number=car_number("driver_number")), drivers)
     return derive(laps, reason="IF(driver IS NULL, 'unknown_driver', NULL)")
 
 
+def distinct_laps(feed_laps: DataFrame, session_keys: DataFrame, drivers: DataFrame) -> DataFrame:
+    """`checked_laps` with each `row_id` once, for jobs that need all columns of a lap."""
+    check = partial(checked_laps, session_keys=session_keys, drivers=drivers)
+    return once_with(feed_laps, "row_id", ["feed_id", "driver_number"], check)
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked entries or laps that can be stored."""
     return checked.where("reason IS NULL").drop("reason")

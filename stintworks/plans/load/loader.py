@@ -12,13 +12,13 @@ from stintworks.errors import RequestError, StoreError
 from stintworks.operators.frames import literal_frame, summarise, union_all
 from stintworks.plans.load import rejects, telemetry
 from stintworks.plans.load.schedule import ALL_RACES, Schedule
-from stintworks.plans.load.tables import LOADED_TABLES, TableLoad
+from stintworks.plans.load.tables import LOADED_TABLES, TableLoad, store_samples
 from stintworks.plans.load.writers import QUARANTINE, SeasonWriter, SessionWriter
 from stintworks.session import side_by_side
 from stintworks.sources.files import Files
 from stintworks.sources.progress import Progress
 from stintworks.sources.schemas import FEED_TABLES, ddl
-from stintworks.sources.store import Tables, season_folders
+from stintworks.sources.store import Store, Tables, season_folders
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def load_stores(
 def add_session(
     feed: Tables, root: str, feed_id: int, *, with_telemetry: bool = True, sample_step: int = 1
 ) -> None:
-    """Add one landed session, of any kind, to its season's store; see `add_sessions`."""
+    """Add one landed session, of any kind, to its season's store; see `extend_stores`."""
     add_sessions(feed, root, [feed_id], with_telemetry=with_telemetry, sample_step=sample_step)
 
 
@@ -80,25 +80,43 @@ def add_sessions(
     with_telemetry: bool = True,
     sample_step: int = 1,
 ) -> None:
-    """Add landed sessions to the stores of their seasons, which are created if need be.
+    """Add the sessions that landed under the given ids; see `extend_stores`."""
+    wanted = feed["feed_sessions"].where(F.col("feed_id").isin(list(feed_ids)))
+    landed = {row.feed_id for row in wanted.select("feed_id").collect()}
+    if absent := sorted(set(feed_ids) - landed):
+        raise RequestError(f"No session has landed with feed_id {absent}")
+    extend_stores(feed, root, wanted, with_telemetry=with_telemetry, sample_step=sample_step)
+
+
+def extend_stores(
+    feed: Tables, root: str, wanted: DataFrame, *, with_telemetry: bool = True, sample_step: int = 1
+) -> None:
+    """Add the `wanted` landed sessions to their seasons' stores, which are created if need be.
 
     Stored circuits, drivers and teams are reused, stored rows and ids stay as they are, and adding
-    a session again stores nothing.
+    a session again stores nothing twice.
     """
     telemetry.check_step(sample_step)
-    wanted = feed["feed_sessions"].where(F.col("feed_id").isin(list(feed_ids)))
-    spark = wanted.sparkSession
-    season_of = dict(wanted.select("feed_id", "season").collect())
-    if absent := sorted(set(feed_ids) - set(season_of)):
-        raise RequestError(f"No session has landed with feed_id {absent}")
-    seasons = sorted(set(season_of.values()))
-    if unfinished := sorted(_unfinished(spark, root, seasons)):
+    writer = SessionWriter(root, wanted)
+    if unfinished := sorted(_unfinished(wanted.sparkSession, root, writer.seasons)):
         raise StoreError(f"Finish loading season {unfinished} under {root} before adding to it")
-
-    writer = SessionWriter(spark, root, seasons, feed_ids)
     TableLoad(_feed_to_load(feed, with_telemetry), wanted, writer, sample_step).run()
 
 
+def add_samples(landed: DataFrame, root: str, sessions: DataFrame) -> None:
+    """Add the `landed` samples that are not stored yet, if they belong to these stored sessions."""
+    sampled = sessions.join(landed.select("feed_id").distinct(), "feed_id", "left_semi")
+    writer, store = SessionWriter(root, sampled), Store(sessions.sparkSession, root)
+    if writer.seasons:
+        lap_ids = telemetry.lap_ids(writer.in_scope(store["laps"]), store["drivers"], "lap_id")
+        store_samples(writer, telemetry.samples(landed, writer.in_scope(sessions), lap_ids))
+
+
+def nothing_landed(spark: SparkSession, table: str) -> Tables:
+    """One feed table, without rows."""
+    return {table: literal_frame(spark, [], ddl(FEED_TABLES[table]))}
+
+
 def stored_rows(spark: SparkSession, root: str) -> DataFrame:
     """`table_name`, `season` and the introducing `feed_id` of every row stored under `root`."""
 
@@ -129,6 +147,4 @@ def _feed_to_load(feed: Tables, with_telemetry: bool) -> Tables:
     """Without telemetry, the sample feed is not even opened."""
     if with_telemetry:
         return feed
-    spark = feed["feed_sessions"].sparkSession
-    no_samples = literal_frame(spark, [], ddl(FEED_TABLES["feed_telemetry"]))
-    return ChainMap({"feed_telemetry": no_samples}, feed)
+    return ChainMap(nothing_landed(feed["feed_sessions"].sparkSession, "feed_telemetry"), feed)

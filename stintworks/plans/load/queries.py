@@ -25,10 +25,12 @@ def load_seasons(spark: SparkSession, folder: str, destination: str | None = Non
     return loader.row_counts(spark, root)
 
 
-def load_event_append(spark: SparkSession, folder: str) -> DataFrame:
+def load_event_append(
+    spark: SparkSession, folder: str, destination: str | None = None
+) -> DataFrame:
     """Store each season without its newest race, add that race, and count what it brought."""
     feed, sessions = _open(spark, folder)
-    root = scratch_folder(spark, "stores")
+    root = destination or scratch_folder(spark, "stores")
     newest = [row.top for row in summarise(sessions, ["season"], top="max(feed_id)").collect()]
     is_newest = F.col("feed_id").isin(newest)
     landed_earlier = {
@@ -126,10 +128,10 @@ def load_weather(spark: SparkSession, folder: str) -> DataFrame:
 def load_laps(spark: SparkSession, folder: str) -> DataFrame:
     """The laps of known drivers as numbered lap facts; the others are logged."""
     feed, sessions = _open(spark, folder)
-    drivers = written(dimensions.drivers(sessions))
-    rejects.report(rejects.of_laps(feed["feed_laps"], sessions, drivers))
-    checked = facts.checked_laps(feed["feed_laps"], sessions.select("feed_id", "season"), drivers)
-    laps = Numbering(feed).number("laps", facts.accepted(checked).drop("driver").distinct())
+    session_keys, drivers = sessions.select("feed_id", "season"), dimensions.drivers(sessions)
+    checked = written(facts.distinct_laps(feed["feed_laps"], session_keys, drivers).drop("driver"))
+    rejects.report(rejects.of_laps(checked))
+    laps = Numbering(feed).number("laps", facts.accepted(checked))
     keys = ["row_id", "feed_id", "season", "lap_id", "driver_number"]
     return facts.stored_form(laps, keys, facts.LAP_VALUES)
 
@@ -143,8 +145,8 @@ def load_telemetry(spark: SparkSession, folder: str) -> DataFrame:
         *("season", "feed_id", "driver_number", "row_id AS lap_row_id"),
         f"{facts.LAP_VALUES['lap_number']} AS lap_number",
     )
-    samples = telemetry.samples(feed["feed_telemetry"], sessions)
-    linked = telemetry.link_to_laps(samples, laps, drivers, "lap_row_id")
+    lap_ids = telemetry.lap_ids(laps, drivers, "lap_row_id")
+    linked = telemetry.samples(feed["feed_telemetry"], sessions, lap_ids)
     keys = ["sample_id", "feed_id", "season", "lap_row_id"]
     return facts.stored_form(linked, keys, telemetry.SAMPLE_VALUES)
 
@@ -154,7 +156,7 @@ def load_telemetry_thinned(spark: SparkSession, folder: str, step: int = 4) -> D
     feed, sessions = _open(spark, folder)
     keys = ["sample_id", *telemetry.SAMPLE_LAP]
     landed = feed["feed_telemetry"].select(*keys, "lap_offset_ms", "speed")
-    kept = telemetry.thinned_samples(landed, sessions, step)
+    kept = telemetry.thinned(telemetry.samples(landed, sessions), landed, step)
     return kept.selectExpr(*keys, "sample_index", "lap_offset_ms", f"{present('speed')} AS speed")
 
 

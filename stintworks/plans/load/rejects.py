@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from stintworks.operators.frames import union_all
 from stintworks.operators.joins import lookup
 from stintworks.plans.load import facts
+from stintworks.plans.load.dimensions import session_key_columns
 from stintworks.plans.load.schedule import fetched
 from stintworks.sources.store import Tables
 
@@ -21,7 +22,8 @@ def of_sessions(wanted: DataFrame, feed_laps: DataFrame, drivers: DataFrame) ->
     sessions = fetched(wanted)
     failed = wanted.where("fetch_error IS NOT NULL").selectExpr("*", "'fetch_failed' AS reason")
     entries = of_entries(facts.checked_entries(sessions, drivers))
-    laps = of_laps(feed_laps, sessions, drivers)
+    keys = sessions.select(*session_key_columns(sessions))
+    laps = of_laps(facts.distinct_laps(feed_laps, keys, drivers))
     return union_all([_items(failed, "session", "0"), entries, laps])
 
 
@@ -30,10 +32,9 @@ def of_entries(checked_entries: DataFrame) -> DataFrame:
     return _items(facts.rejected(checked_entries), "entry", "list_position")
 
 
-def of_laps(feed_laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
-    """The laps of `sessions` without a known driver, each once."""
-    checked = facts.checked_laps(feed_laps, sessions.select("feed_id", "season"), drivers)
-    return _items(facts.rejected(checked), "lap", "row_id").distinct()
+def of_laps(distinct_laps: DataFrame) -> DataFrame:
+    """The laps without a known driver."""
+    return _items(facts.rejected(distinct_laps), "lap", "row_id")
 
 
 def without_session(feed: Tables) -> DataFrame:

@@ -14,6 +14,7 @@ from stintworks.plans.load.writers import QUARANTINE, SeasonWriter
 from stintworks.session import side_by_side
 from stintworks.sources.schemas import MARKER_KINDS
 from stintworks.sources.store import Tables
+from stintworks.sources.workspace import written
 
 LOADED_TABLES = (*RUNNING_IDS, "telemetry")
 
@@ -37,17 +38,23 @@ class TableLoad:
 
     def run(self, other_rejects: DataFrame | None = None) -> None:
         """Write every table. `other_rejects` are quarantined along with those of the sessions."""
-        (circuits, session_keys), drivers, teams = self._together(
+        (circuits, stored_sessions), drivers, teams = self._together(
             self._store_circuits_and_sessions,
-            self._store_drivers,
+            partial(self._store, "drivers", dimensions.drivers(self._sessions)),
             partial(self._store, "teams", dimensions.teams(self._sessions)),
         )
+        ids = stored_sessions.select("feed_id", "session_id")
+        wanted = self._wanted.join(ids, "feed_id", "left")
+        sessions = fetched(wanted)
+        session_keys = sessions.select("feed_id", "season", "session_id")
+        # A driver is known from the session that brought the car number, or else from the start.
+        drivers = lookup(drivers, ids, ["feed_id"], "left").fillna({"session_id": 0})
         markers = dimensions.markers(self._sessions, circuits.drop("circuit_name"))
         self._together(
             partial(self._store_laps_and_telemetry, session_keys, drivers),
-            partial(self._store_results, session_keys, drivers, teams),
+            partial(self._store_results, sessions, drivers, teams),
             partial(self._store_weather, session_keys),
-            partial(self._store_rejects, drivers, other_rejects),
+            partial(self._store_rejects, wanted, drivers, other_rejects),
             *(partial(self._store_markers, table, markers) for table in MARKER_KINDS),
         )
 
@@ -72,21 +79,15 @@ class TableLoad:
 
     def _store_circuits_and_sessions(self) -> tuple[DataFrame, DataFrame]:
         circuits = self._store("circuits", dimensions.circuits(self._sessions))
-        stored = self._store("race_sessions", facts.race_sessions(self._sessions, circuits))
-        return circuits, self._writer.in_scope(stored).select("feed_id", "season", "session_id")
-
-    def _store_drivers(self) -> DataFrame:
-        listed = dimensions.drivers(self._sessions)
-        return self._writer.known_drivers(self._store("drivers", listed), listed)
+        return circuits, self._store("race_sessions", facts.race_sessions(self._sessions, circuits))
 
     def _store_markers(self, table: str, markers: DataFrame) -> None:
         of_kind = markers.where(f"marker_kind = '{MARKER_KINDS[table]}'")
         self._store(table, of_kind.drop("marker_kind"))
 
-    def _store_results(self, session_keys: DataFrame, drivers: DataFrame, teams: DataFrame) -> None:
-        rows = facts.accepted(facts.checked_entries(self._sessions, drivers))
+    def _store_results(self, sessions: DataFrame, drivers: DataFrame, teams: DataFrame) -> None:
+        rows = facts.accepted(facts.checked_entries(sessions, drivers))
         rows = lookup(rows, teams.select("season", "team_name", "team_id"), ["season", "team_name"])
-        rows = lookup(rows, session_keys, ["feed_id", "season"])
         keys = ["season", "driver.driver_id", "team_id", "session_id", "feed_id", "list_position"]
         self._store("race_results", rows, keys, facts.RESULT_VALUES)
 
@@ -96,22 +97,28 @@ class TableLoad:
         self._store("weather", rows, keys, facts.WEATHER_VALUES)
 
     def _store_laps_and_telemetry(self, session_keys: DataFrame, drivers: DataFrame) -> None:
-        rows = facts.accepted(facts.checked_laps(self._laps, session_keys, drivers)).distinct()
+        rows = written(facts.accepted(facts.distinct_laps(self._laps, session_keys, drivers)))
         keys = ["season", "session_id", "driver.driver_id", "driver_number", "feed_id", "row_id"]
         laps = self._writer.in_scope(self._store("laps", rows, keys, facts.LAP_VALUES))
-
-        if self._sample_step == 1:
-            samples = telemetry.samples(self._samples, session_keys)
+        lap_ids = telemetry.lap_ids(laps, drivers, "lap_id")
+        samples = telemetry.samples(self._samples, session_keys, lap_ids)
+        if self._sample_step > 1:
+            samples = telemetry.thinned(samples, self._samples, self._sample_step)
+        store_samples(self._writer, samples)
+
+    def _store_rejects(
+        self, wanted: DataFrame, drivers: DataFrame, other_rejects: DataFrame | None
+    ) -> None:
+        rows = rejects.of_sessions(wanted, self._laps, drivers)
+        if other_rejects is None:
+            stored = self._store(QUARANTINE, rows)
+            rejects.report(lookup(stored, wanted.select("feed_id"), ["feed_id"], "left_semi"))
         else:
-            samples = telemetry.thinned_samples(self._samples, session_keys, self._sample_step)
-        # A sample's own id is unique, which spares the largest table a renumbering.
-        samples = derive(samples, telemetry_id="sample_id")
-        rows = telemetry.link_to_laps(samples, laps, drivers, "lap_id")
-        keys = ["telemetry_id", "season", "lap_id", "feed_id"]
-        self._store("telemetry", rows, keys, telemetry.SAMPLE_VALUES)
-
-    def _store_rejects(self, drivers: DataFrame, other_rejects: DataFrame | None) -> None:
-        rows = rejects.of_sessions(self._wanted, self._laps, drivers)
-        if other_rejects is not None:
-            rows = rows.unionByName(other_rejects)
-        rejects.report(self._writer.in_scope(self._store(QUARANTINE, rows)))
+            rejects.report(self._store(QUARANTINE, rows.unionByName(other_rejects)))
+
+
+def store_samples(writer: SeasonWriter, linked_samples: DataFrame) -> None:
+    """Write those of the samples that are not stored yet to the telemetry table."""
+    unseen = writer.unseen("telemetry", derive(linked_samples, telemetry_id="sample_id"))
+    rows = facts.stored_form(unseen, telemetry.STORED_KEYS, telemetry.SAMPLE_VALUES)
+    writer.write("telemetry", rows)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from stintworks.errors import RequestError
 from stintworks.functions.feed_values import car_number, cut, iso_text, present
 from stintworks.operators.frames import derive, summarise
-from stintworks.operators.joins import lookup
+from stintworks.operators.joins import lookup, once_with
 from stintworks.operators.running import id_blocks, number_rows
 
 SAMPLE_VALUES = {
@@ -28,11 +28,27 @@ SAMPLE_VALUES = {
 # How a sample names its lap.
 SAMPLE_LAP = ["feed_id", "abbreviation", "lap_number"]
 
+# A sample's own id is unique, which spares the largest table a renumbering.
+STORED_KEYS = [
+    *("telemetry_id", "season", "lap_id", "feed_id"),
+    *("abbreviation AS feed_abbreviation", "lap_number AS feed_lap_number"),
+]
 
-def samples(feed_telemetry: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each sample of the given sessions once, with its season and a whole `lap_number`."""
-    landed = lookup(feed_telemetry, sessions.select("feed_id", "season"), ["feed_id"])
-    return derive(landed, lap_number=cut("lap_number")).distinct()
+
+def samples(
+    feed_telemetry: DataFrame, sessions: DataFrame, lap_ids: DataFrame | None = None
+) -> DataFrame:
+    """Each sample of the given sessions once, with its season and a whole `lap_number`.
+
+    With `lap_ids` it also gets the id of the lap that it names, or null if there is none.
+    """
+
+    def resolve(named_laps: DataFrame) -> DataFrame:
+        loaded = lookup(named_laps, sessions.select("feed_id", "season"), ["feed_id"])
+        return loaded if lap_ids is None else lookup(loaded, lap_ids, SAMPLE_LAP, "left")
+
+    landed = derive(feed_telemetry, lap_number=cut("lap_number"))
+    return once_with(landed, "sample_id", SAMPLE_LAP, resolve)
 
 
 def check_step(step: int) -> None:
@@ -40,11 +56,11 @@ def check_step(step: int) -> None:
         raise RequestError(f"The sampling step must be at least 1, not {step}")
 
 
-def thinned_samples(feed_telemetry: DataFrame, sessions: DataFrame, step: int) -> DataFrame:
+def thinned(lap_samples: DataFrame, feed_telemetry: DataFrame, step: int) -> DataFrame:
     """Every `step`-th of each lap's `samples` by `sample_id`, with its `sample_index` from 0."""
     check_step(step)
     numbered = number_rows(
-        samples(feed_telemetry, sessions),
+        lap_samples,
         "sample_index",
         group=SAMPLE_LAP,
         order=["sample_id"],
@@ -53,19 +69,18 @@ def thinned_samples(feed_telemetry: DataFrame, sessions: DataFrame, step: int) -
     return derive(numbered, sample_index="sample_index - 1").where(f"sample_index % {step} = 0")
 
 
-def link_to_laps(
-    lap_samples: DataFrame, laps: DataFrame, drivers: DataFrame, lap_id: str
-) -> DataFrame:
-    """Add the lowest `lap_id` among the laps that a sample names, or null if there is none.
+def lap_ids(laps: DataFrame, drivers: DataFrame, lap_id: str) -> DataFrame:
+    """The lowest `lap_id` for each way in which a sample can name one of the laps.
 
     Laps name a car number and samples an abbreviation, which stands for the season's first known
     number that has it. The translation is made on the laps, as they are far fewer.
     """
+    is_stored = "driver_id" in drivers.columns
+    known_order = "driver_id" if is_stored else "struct(feed_id, list_position)"
     cars = summarise(
         drivers.withColumnRenamed("abbrevation", "abbreviation"),
         ["season", "abbreviation"],
-        driver_number="min_by(driver_number, struct(feed_id, list_position))",
+        driver_number=f"min_by(driver_number, {known_order})",
     )
     named = lookup(laps, cars, ["season", "driver_number"])
-    first_laps = summarise(named, SAMPLE_LAP, **{lap_id: f"min({lap_id})"})
-    return lookup(lap_samples, first_laps, SAMPLE_LAP, "left")
+    return summarise(named, SAMPLE_LAP, **{lap_id: f"min({lap_id})"})

@@ -3,7 +3,6 @@
 Every table is a folder with one partition per season, `<root>/<table>/season=<year>`.
 """
 
-import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 
 from stintworks.operators.frames import derive, summarise
 from stintworks.operators.joins import lookup
-from stintworks.plans.load.rejects import NO_SEASON
 from stintworks.sources.files import Files
+from stintworks.sources.partitions import read_if_written, write_no_rows, write_partitioned
 from stintworks.sources.schemas import MARKER_KINDS
-from stintworks.sources.workspace import written
+from stintworks.sources.store import QUARANTINE_FOLDER
 
-QUARANTINE = "quarantine/rejects"
+QUARANTINE = f"{QUARANTINE_FOLDER}/rejects"
 
 # The columns that tell, within a season, whether a row is stored already.
 _ROW_IDENTITY = {
@@ -35,10 +34,9 @@ class SeasonWriter:
     """Writes whole seasons, in place of whatever was stored for them."""
 
     def __init__(self, spark: SparkSession, root: str, seasons: Sequence[int]):
-        self._spark = spark
         self._files = Files(spark)
         self._root = root
-        self._seasons = list(seasons)
+        self.seasons = list(seasons)
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """The rows whose `feed_id` may belong to this load."""
@@ -52,40 +50,28 @@ class SeasonWriter:
         """Move ids that count from 1 past those that stay stored."""
         return rows
 
-    def known_drivers(self, stored: DataFrame, listed: DataFrame) -> DataFrame:
-        """The stored drivers, with the first `feed_id` that lists each."""
-        return stored
-
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows, and return all that the table then holds for the seasons at hand."""
         folder = f"{self._root}/{table}"
         if not self._files.has_data(folder):
             return self._append(table, rows)
-        partitions = [f"{folder}/season={season}" for season in self._seasons]
+        partitions = [f"{folder}/season={season}" for season in self.seasons]
         earlier = {partition: self._files.data_names(partition) for partition in partitions}
         replacing = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         replacing.partitionBy("season").parquet(folder)
         # A dynamic overwrite passes over a season that has no rows this time.
         for partition, names in earlier.items():
             if names and names == self._files.data_names(partition):
-                _write_no_rows(partition, like=rows)
+                write_no_rows(rows.drop("season"), partition)
         return self._stored(table, like=rows)
 
     def _append(self, table: str, rows: DataFrame) -> DataFrame:
-        # Appends with the same attempt id share a work folder, so one that follows a killed job
-        # would also commit the files which that job left there.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        folder = f"{self._root}/{table}"
-        rows.write.mode("append").options(**attempt).partitionBy("season").parquet(folder)
-        if not self._files.has_data(folder):
-            # Without any file, readers could not learn the table's columns.
-            _write_no_rows(f"{folder}/season={NO_SEASON}", like=rows)
+        write_partitioned(rows, f"{self._root}/{table}", "season")
         return self._stored(table, like=rows)
 
     def _stored(self, table: str, like: DataFrame) -> DataFrame:
-        folders = filter(self._files.exists, [f"{self._root}/{table}"])
-        stored = self._spark.read.schema(like.schema).parquet(*folders)
-        return stored.where(F.col("season").isin(self._seasons))
+        stored = read_if_written(like, f"{self._root}/{table}")
+        return stored.where(F.col("season").isin(self.seasons))
 
 
 class SessionWriter(SeasonWriter):
@@ -94,14 +80,14 @@ class SessionWriter(SeasonWriter):
     Each table is checked on its own, so an addition that stopped halfway can simply be repeated.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, seasons: Sequence[int], feed_ids: Sequence[int]
-    ):
-        super().__init__(spark, root, seasons)
-        self._is_added = F.col("feed_id").isin(list(feed_ids))
+    def __init__(self, root: str, sessions: DataFrame):
+        extent = ("collect_set(season)", "min(feed_id)", "max(feed_id)")
+        seasons, first_fetch, last_fetch = sessions.selectExpr(*extent).first()
+        super().__init__(sessions.sparkSession, root, sorted(seasons))
+        self._may_be_added = F.col("feed_id").between(first_fetch, last_fetch)
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._is_added)
+        return rows.where(self._may_be_added)
 
     def unseen(self, table: str, rows: DataFrame) -> DataFrame:
         identity = ["season", *_ROW_IDENTITY[table]]
@@ -116,15 +102,5 @@ class SessionWriter(SeasonWriter):
         shifted = {id_column: f"{id_column} + coalesce(top_id, 0)"}
         return derive(lookup(rows, tops, ["season"], "left"), **shifted)
 
-    def known_drivers(self, stored: DataFrame, listed: DataFrame) -> DataFrame:
-        # A session added out of order may list a number that a later fetch has stored already.
-        car = ["season", "driver_number"]
-        both = lookup(stored, listed.selectExpr(*car, "feed_id AS listed_in"), car, "left")
-        return written(derive(both, feed_id="least(feed_id, listed_in)"))
-
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         return self._append(table, rows)
-
-
-def _write_no_rows(partition: str, like: DataFrame) -> None:
-    like.drop("season").limit(0).write.mode("overwrite").parquet(partition)

@@ -8,6 +8,7 @@ from stintworks.errors import RequestError, StoreError
 from stintworks.plans.audit.rows import broken_links
 from stintworks.plans.cubes.layer import session_weather
 from stintworks.plans.load import loader, queries
+from stintworks.plans.load.requests import request_session
 from stintworks.plans.load.schedule import ALL_RACES, Schedule
 from stintworks.plans.load.tables import LOADED_TABLES
 from stintworks.plans.load.writers import QUARANTINE, SeasonWriter, SessionWriter
@@ -110,12 +111,32 @@ def test_sessions_can_be_added_out_of_order_after_a_stop_and_twice(spark, feed,
     store = Store(spark, root)
     assert data_files(tmp_path) == files
     assert rows_of(store["drivers"], "driver_id", "driver_number") == [(1, 9), (2, 7)]
-    assert rows_of(store["laps"], "lap_id", "session_id", "driver_id") == [(1, 1, 1), (2, 2, 2)]
+    # Car 9 was in the store when the first race was added, so its lap there is kept.
+    laps = rows_of(store["laps"], "lap_id", "session_id", "driver_id")
+    assert laps == [(1, 1, 1), (2, 2, 2), (3, 2, 1)]
     assert counts(spark, root, "circuits") == {2024: 1}
     with pytest.raises(RequestError, match="42"):
         loader.add_session(feed, root, 42)
 
 
+def test_a_session_is_requested_by_round_or_by_name(spark, make_store, tmp_path, caplog):
+    qualifying = {"event_name": "Ring GP", "session_number": 4, "entries": [entry("7", "AAA")]}
+    feed = make_store(
+        feed_sessions=[race(1, **qualifying), race(2, **qualifying), race(3, fetch_error="lost")],
+        feed_telemetry=[{"sample_id": 1, "feed_id": 2}],
+    )
+
+    def ask(event, number, **options):
+        return request_session(feed, str(tmp_path), 2024, event, number, **options)[4:]
+
+    assert ask("Ring GP", 4) == (2, "added", 1, 0, 0, 0)
+    assert ask(1, 4, with_telemetry=True) == (2, "present", 1, 0, 0, 1)
+    files = data_files(tmp_path)
+    assert ask(1, 5) == (None, "fetch_failed", 0, 0, 0, 0)
+    assert ask("ring gp", 4) == (None, "not_found", 0, 0, 0, 0)
+    assert data_files(tmp_path) == files and "Could not serve 1 request(s)" in caplog.text
+
+
 def test_adding_the_newest_races_equals_loading_everything(spark, awkward_data, tmp_path):
     feed = Store(spark, awkward_data)
     newest = [row[0] for row in rows_of(ALL_RACES.loaded(feed["feed_sessions"]), "feed_id")[-9:]]
