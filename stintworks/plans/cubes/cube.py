@@ -2,17 +2,25 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintworks.errors import RequestError
-from stintworks.operators.frames import summarise
+from stintworks.operators.frames import summarise, union_all
 from stintworks.operators.joins import lookup
 from stintworks.plans.cubes import layer
-from stintworks.plans.cubes.slicing import DIMENSION_COLUMNS, RACE_DIMENSIONS, Slice, require_choice
+from stintworks.plans.cubes.slicing import (
+    DIMENSION_COLUMNS,
+    RACE_DIMENSIONS,
+    Slice,
+    near_slice,
+    require_choice,
+)
 from stintworks.sources.schemas import CIRCUIT_KEY, DRIVER_KEY, LAP_KEY, SESSION_KEY, TEAM_KEY
 from stintworks.sources.store import Tables
+from stintworks.sources.workspace import written
 
 TOP_GROUPS = 100
 
@@ -20,12 +28,17 @@ TOP_GROUPS = 100
 _COMBINED_BY = {"sum": "sum", "count": "sum", "max": "max"}
 AGGREGATES = {"sum": "{0}_sum", "avg": "try_divide({0}_sum, {0}_count)", "max": "{0}_max"}
 
+_PODIUM_FIGURES = {
+    "podiums": f"count_if({layer.IS_PODIUM})",
+    "avg_finish_position": "avg(finish_position)",
+}
+
 Parent = tuple[Callable[[Tables], DataFrame], Sequence[str]]
 
 
 @dataclass(frozen=True)
 class Cube:
-    """Facts, and the `parents` that hold their other dimensions, each with its join key.
+    """The facts of a `table`, and the `parents` that hold their other dimensions, with join keys.
 
     A fact counts only if all its parents exist. Where many facts share a parent, `total_before`
     names the join before which they are totalled. That join and all later ones then move groups
@@ -33,6 +46,7 @@ class Cube:
     all `identifying_columns`, which would leave one fact to a group.
     """
 
+    table: str
     facts: Callable[[Tables], DataFrame]
     parents: Sequence[Parent]
     dimensions: Sequence[str]
@@ -51,7 +65,7 @@ class Cube:
 
     def rows(self, tables: Tables, where: Slice | None = None) -> DataFrame:
         """The facts in the slice, with all their dimensions."""
-        return self._joined(self.facts(tables), tables, self.parents, where)
+        return self._joined(self._facts_near(tables, where), tables, self.parents, where)
 
     def totals(
         self,
@@ -61,17 +75,22 @@ class Cube:
         where: Slice | None = None,
     ) -> DataFrame:
         """Per value of `columns`: `fact_count`, and `<measure>_sum`, `_count` and `_max`."""
-        parts = {f"{m}_{part}": f"{part}({m})" for m in measures for part in _COMBINED_BY}
-        parts["fact_count"] = "count(*)"
+        parts = _totals_of(measures) | {"fact_count": "count(*)"}
         single_facts = self.identifying_columns and set(self.identifying_columns) <= set(columns)
         if self.total_before is None or single_facts:
             return summarise(self.rows(tables, where), columns, **parts)
         split = self.parents.index(self.total_before)
-        facts = self._joined(self.facts(tables), tables, self.parents[:split], where)
-        grain = dict.fromkeys([*self.total_before[1], *(c for c in columns if c in facts.columns)])
-        joined = self._joined(summarise(facts, grain, **parts), tables, self.parents[split:], where)
+        facts = self._joined(self._facts_near(tables, where), tables, self.parents[:split], where)
+        relation, key = self.total_before
+        grain = dict.fromkeys([*key, *(column for column in columns if column in facts.columns)])
+        # Totals have no hot key, so a plain join can go on in the partitioning that made them.
+        totalled = summarise(facts, grain, **parts).join(relation(tables), [*key])
+        joined = self._joined(totalled, tables, self.parents[split + 1 :], where)
         return summarise(joined, columns, **combined_totals(measures))
 
+    def _facts_near(self, tables: Tables, where: Slice | None) -> DataFrame:
+        return self.facts(near_slice(tables, self.table, where))
+
     def _joined(
         self, rows: DataFrame, tables: Tables, parents: Sequence[Parent], where: Slice | None
     ) -> DataFrame:
@@ -83,6 +102,10 @@ class Cube:
         return rows
 
 
+def _totals_of(measures: Sequence[str]) -> dict[str, str]:
+    return {f"{name}_{part}": f"{part}({name})" for name in measures for part in _COMBINED_BY}
+
+
 def combined_totals(measures: Sequence[str]) -> dict[str, str]:
     """The aggregates that add up rows of `Cube.totals`."""
     combined = {
@@ -100,12 +123,14 @@ _CIRCUIT = (layer.dim_circuits, CIRCUIT_KEY)
 _LAP = (layer.lap_links, LAP_KEY)
 
 RESULTS = Cube(
+    table="race_results",
     facts=layer.typed_results,
     parents=(_DRIVER, _TEAM, _SESSION, _CIRCUIT),
     dimensions=RACE_DIMENSIONS,
     measures=("points_scored", "position_gain", "laps_completed"),
 )
 LAPS = Cube(
+    table="laps",
     facts=layer.fact_laps,
     parents=(_DRIVER, _SESSION),
     dimensions=("Driver", "Session", "Compound", "Is Fresh Tyre", "Lap Number", "Year"),
@@ -114,6 +139,7 @@ LAPS = Cube(
     identifying_columns=("driver_name", "lap_number"),
 )
 TELEMETRY = Cube(
+    table="telemetry",
     facts=layer.fact_telemetry,
     parents=(_LAP, _DRIVER, _SESSION),
     dimensions=("Driver", "Session", "DRS Status", "Year"),
@@ -139,13 +165,10 @@ def cube_report(
     A `pivot` is a second grouping dimension, in long form. Unreadable values are skipped. Ties go
     by the groups' values, and a `limit` of None returns every group.
     """
-    require_choice("cube", cube, CUBES)
-    require_choice("measure", measure, CUBES[cube].measures)
-    require_choice("aggregate", aggregate.lower(), AGGREGATES)
+    value = _requested_value(cube, measure, aggregate)
     groups = CUBES[cube].columns(dimension, pivot)
-    value = f"{AGGREGATES[aggregate.lower()].format(measure)} AS {measure}"
     report = CUBES[cube].totals(tables, groups, [measure], where).selectExpr(*groups, value)
-    return _ranked(report, [F.desc_nulls_last(measure)], groups, limit)
+    return _top(report, _measure_order(measure, groups), limit)
 
 
 def podium_report(
@@ -158,18 +181,59 @@ def podium_report(
 ) -> DataFrame:
     """The companion of a results request: groups by most podiums, then by best mean finish."""
     groups = RESULTS.columns(dimension, pivot)
-    report = summarise(
-        RESULTS.rows(tables, where),
-        groups,
-        podiums=f"count_if({layer.IS_PODIUM})",
-        avg_finish_position="avg(finish_position)",
-    )
-    order = [F.desc("podiums"), F.asc_nulls_last("avg_finish_position")]
-    return _ranked(report, order, groups, limit)
-
-
-def _ranked(
-    report: DataFrame, order: list[Column], groups: list[str], limit: int | None
+    report = summarise(RESULTS.rows(tables, where), groups, **_PODIUM_FIGURES)
+    return _top(report, _podium_order(groups), limit)
+
+
+def all_reports(
+    tables: Tables,
+    cube: str = "results",
+    dimension: str = "Driver",
+    measure: str = "points_scored",
+    aggregate: str = "sum",
+    *,
+    pivot: str | None = None,
+    where: Slice | None = None,
+    limit: int = TOP_GROUPS,
 ) -> DataFrame:
-    ranked = report.orderBy(*order, *map(F.asc_nulls_last, groups))
-    return ranked if limit is None else ranked.limit(limit)
+    """Every report that one request gives, by `report_name` and `report_rank`.
+
+    That is the 'measure' of `cube_report` and, for the results cube only, the 'podiums' of
+    `podium_report`. The facts are joined and totalled once for both.
+    """
+    value = _requested_value(cube, measure, aggregate)
+    groups = CUBES[cube].columns(dimension, pivot)
+
+    def report(name: str, totals: DataFrame, values: list[str], order: list[Column]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("report_name").orderBy(*order))
+        top = _top(totals.selectExpr(*groups, *values), order, limit)
+        named = top.withColumn("report_name", F.lit(name))
+        return named.select("report_name", rank.alias("report_rank"), *top.columns)
+
+    by_measure = partial(report, "measure", values=[value], order=_measure_order(measure, groups))
+    if CUBES[cube] is not RESULTS:
+        return by_measure(CUBES[cube].totals(tables, groups, [measure], where))
+    figures = _totals_of([measure]) | _PODIUM_FIGURES
+    totals = written(summarise(RESULTS.rows(tables, where), groups, **figures))
+    by_podiums = report("podiums", totals, [*_PODIUM_FIGURES], _podium_order(groups))
+    return union_all([by_measure(totals), by_podiums])
+
+
+def _requested_value(cube: str, measure: str, aggregate: str) -> str:
+    """SQL for a request's aggregate in terms of the totals, once its choices have been checked."""
+    require_choice("cube", cube, CUBES)
+    require_choice("measure", measure, CUBES[cube].measures)
+    require_choice("aggregate", aggregate.lower(), AGGREGATES)
+    return f"{AGGREGATES[aggregate.lower()].format(measure)} AS {measure}"
+
+
+def _measure_order(measure: str, groups: list[str]) -> list[Column]:
+    return [F.desc_nulls_last(measure), *map(F.asc_nulls_last, groups)]
+
+
+def _podium_order(groups: list[str]) -> list[Column]:
+    return [F.desc("podiums"), *map(F.asc_nulls_last, ["avg_finish_position", *groups])]
+
+
+def _top(report: DataFrame, order: list[Column], limit: int | None) -> DataFrame:
+    return report.orderBy(*order) if limit is None else report.orderBy(*order).limit(limit)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stintworks.errors import StoreError
 from stintworks.operators.frames import summarise, union_all
 from stintworks.plans.cubes import cube, layer
-from stintworks.plans.cubes.cube import cube_report, podium_report
+from stintworks.plans.cubes.cube import all_reports, cube_report, podium_report
 from stintworks.plans.cubes.rollups import LapRollup, all_rollups
 from stintworks.plans.cubes.slicing import Slice
 from stintworks.sources.schemas import NEWEST_SEASON
@@ -91,6 +91,14 @@ def cube_podiums_by_driver(spark: SparkSession, folder: str) -> DataFrame:
     return podium_report(Store(spark, folder), "Driver")
 
 
+def cube_results_both_reports(
+    spark: SparkSession, folder: str, years: str = "2023, 2024, 2025"
+) -> DataFrame:
+    """From one request, the top pairings of driver and team by points and by podiums."""
+    store, where = Store(spark, folder), Slice.parse("Year", years)
+    return all_reports(store, "results", "Driver", "points_scored", pivot="Team", where=where)
+
+
 def cube_team_points_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The best points totals of a team in a year."""
     store = Store(spark, folder)
@@ -175,10 +183,12 @@ def cube_telemetry_all_rollups(
     return save_table(rollups, "telemetry_rollups", destination)
 
 
-def refresh_lap_cube(spark: SparkSession, folder: str, season: int = NEWEST_SEASON) -> DataFrame:
+def refresh_lap_cube(
+    spark: SparkSession, folder: str, destination: str | None = None, season: int = NEWEST_SEASON
+) -> DataFrame:
     """Store the lap roll-up of the seasons before `season`, then add the rest to it."""
     store = Store(spark, folder)
-    rollup = LapRollup(spark, scratch_folder(spark, "lap-rollup"))
+    rollup = LapRollup(spark, destination or scratch_folder(spark, "lap-rollup"))
     rollup.refresh(ChainMap({"laps": store["laps"].where(f"season < {int(season)}")}, store))
     rollup.refresh(ChainMap({"laps": store["laps"].where(f"season >= {int(season)}")}, store))
     return rollup.read()

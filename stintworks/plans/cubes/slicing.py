@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import ChainMap
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.errors import RequestError
-from stintworks.operators.joins import lookup
+from stintworks.operators.joins import id_ranges, lookup
 from stintworks.plans.cubes import layer
 from stintworks.sources.schemas import DRIVER_KEY, ENTRY_KEY, SESSION_KEY, TEAM_KEY
 from stintworks.sources.store import Tables
@@ -33,6 +34,12 @@ NUMERIC_DIMENSIONS = ("Year", "Lap Number")
 # The dimensions that describe a driver's appearance in a session.
 RACE_DIMENSIONS = ("Driver", "Team", "Session", "Event", "Circuit", "Year")
 
+# The parent of each large fact table, its link, and the dimensions that slice the parent.
+_PARENTS = {
+    "laps": ("race_sessions", "session_id", ("Session", "Event", "Circuit", "Year")),
+    "telemetry": ("laps", "lap_id", RACE_DIMENSIONS),
+}
+
 _NUMERIC_VALUE = re.compile(r"[+-]?[0-9]{1,18}(\.[0-9]*)?")
 
 
@@ -99,6 +106,22 @@ def slice_appearances(rows: DataFrame, tables: Tables, where: Slice | None) -> D
     return lookup(rows, members, key, "left_semi")
 
 
+def near_slice(tables: Tables, fact: str, where: Slice | None) -> Tables:
+    """The tables, with 'laps' or 'telemetry' cut down to the seasons and ids that a slice reaches.
+
+    The seasons come from the slice's sessions, as a session's year need not be its season. The scan
+    can then skip folders and row groups, and the rest is dropped before any text is parsed.
+    """
+    parent, link, dimensions = _PARENTS.get(fact, (None, None, ()))
+    if where is None or where.dimension not in dimensions:
+        return tables
+    # A warehouse has one season throughout, and is laid out by the season that a row came from.
+    merged = all("source_season" in tables[name].columns for name in (fact, parent))
+    parents = slice_appearances(tables[parent], tables, where)
+    reached = id_ranges(parents, "source_season" if merged else "season", link)
+    return ChainMap({fact: tables[fact].where(reached)}, tables)
+
+
 def _members(tables: Tables, dimension: str) -> tuple[DataFrame, Sequence[str]]:
     """A dimension's values, and the key by which facts reach them."""
     require_choice("dimension", dimension, RACE_DIMENSIONS)

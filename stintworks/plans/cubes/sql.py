@@ -115,6 +115,16 @@ def _rollups(cube: str, dimensions: dict[str, str], measures: str) -> str:
 
 POINTS_BY_DRIVER = _top_groups(RESULTS_CUBE, "driver_name", "sum", "points_scored")
 PODIUMS_BY_DRIVER = _top_podiums("driver_name")
+_PAIRING, _RECENT = "driver_name, team_name", "session_year IN (2023, 2024, 2025)"
+POINTS_AND_PODIUMS = f"""
+SELECT 'measure' AS report_name,
+    row_number() OVER (ORDER BY points_scored DESC NULLS LAST, {_PAIRING})::INT AS report_rank, *
+FROM ({_top_groups(RESULTS_CUBE, _PAIRING, "sum", "points_scored", _RECENT)})
+UNION ALL BY NAME
+SELECT 'podiums' AS report_name, row_number() OVER (
+    ORDER BY podiums DESC, avg_finish_position NULLS LAST, {_PAIRING})::INTEGER AS report_rank, *
+FROM ({_top_podiums(_PAIRING, _RECENT)})
+"""
 TEAM_POINTS_BY_YEAR = _top_groups(RESULTS_CUBE, "team_name, session_year", "sum", "points_scored")
 GAIN_BY_CIRCUIT = _top_groups(
     RESULTS_CUBE, "circuit_name", "avg", "position_gain", "session_year IN (2023, 2024)"

@@ -30,7 +30,7 @@ def careers(tables: Tables) -> DataFrame:
         podiums=f"count_if({layer.IS_PODIUM})",
     )
     top_speeds = summarise(layer.fact_telemetry(tables), LAP_KEY, speed="max(speed)")
-    timed = lookup(tables["laps"].select(*LAP_KEY, "driver_id"), top_speeds, LAP_KEY, "left")
+    timed = tables["laps"].select(*LAP_KEY, "driver_id").join(top_speeds, [*LAP_KEY], "left")
     laps = summarise(timed, DRIVER_KEY, laps="count(*)", speed="max(speed)")
     people = match_rows(seasons_as_sources(tables["drivers"]), DRIVERS)
     return collapse(

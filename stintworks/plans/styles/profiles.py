@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stintworks.operators.frames import computed_once, derive, summarise
 from stintworks.operators.joins import lookup
 from stintworks.plans.cubes import layer
-from stintworks.plans.cubes.slicing import Slice, slice_appearances
+from stintworks.plans.cubes.slicing import Slice, near_slice, slice_appearances
 from stintworks.sources.schemas import CIRCUIT_KEY, LAP_KEY
 from stintworks.sources.store import Tables
 
@@ -55,18 +55,14 @@ def segment_samples(tables: Tables, segments: Sequence[str] = tuple(SEGMENTS)) -
     return samples.where("segment_name IS NOT NULL")
 
 
-def profile_totals(
-    samples: DataFrame, tables: Tables, by: Sequence[str], where: Slice | None = None
-) -> DataFrame:
-    """Totals of `segment_samples` per `by`: `segment_name` and driver, session or circuit columns.
+def profile_totals(samples: DataFrame, laps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Totals of `segment_samples` per `by`: `segment_name` and columns of their `laps`.
 
     Samples are totalled per lap before they meet the laps, so a hot lap is one row in that join.
     """
-    per_lap = summarise(samples, [*LAP_KEY, "segment_name"], **_SAMPLE_TOTALS)
-    laps = slice_appearances(layer.lap_context(tables), tables, where)
-    if "circuit_name" in by:
-        laps = lookup(laps, layer.dim_circuits(tables), CIRCUIT_KEY)
-    return summarise(lookup(per_lap, laps, LAP_KEY), by, **ADD_TOTALS)
+    grain = [*LAP_KEY, *({"segment_name"} & set(by))]
+    per_lap = summarise(samples, grain, **_SAMPLE_TOTALS)
+    return summarise(per_lap.join(laps, [*LAP_KEY]), by, **ADD_TOTALS)
 
 
 def style_profiles(
@@ -75,6 +71,10 @@ def style_profiles(
     segments: Sequence[str] = tuple(SEGMENTS),
     where: Slice | None = None,
 ) -> DataFrame:
-    """`sample_count` and the `MEANS` over readable values, per `by`; see `profile_totals`."""
-    totals = profile_totals(segment_samples(tables, segments), tables, by, where)
+    """`sample_count` and the `MEANS` of readable values by segment, driver, session or circuit."""
+    laps = slice_appearances(layer.lap_context(tables), tables, where)
+    if "circuit_name" in by:
+        laps = lookup(laps, layer.dim_circuits(tables), CIRCUIT_KEY)
+    samples = segment_samples(near_slice(tables, "telemetry", where), segments)
+    totals = profile_totals(samples, laps, by)
     return derive(totals, **MEANS).select(*by, "sample_count", *MEANS)

@@ -1,20 +1,31 @@
 """Properties of query plans that matter only at scale, and so would regress unnoticed."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from stintworks.plans.audit import queries as audit
 from stintworks.plans.cubes import queries as cubes
+from stintworks.plans.cubes.cube import cube_report
+from stintworks.plans.cubes.slicing import Slice
 from stintworks.plans.insights import queries as insights
 from stintworks.plans.load import queries as load
-from stintworks.plans.merge.ids import id_spans, plan_shifts
-from stintworks.plans.merge.spec import RACING_SCHEMA, seasons_as_sources
+from stintworks.plans.merge.batch import Batch
+from stintworks.plans.merge.ids import id_spans
+from stintworks.plans.merge.sources import Sources
+from stintworks.plans.merge.spec import RACING_SCHEMA
 from stintworks.plans.merge.tables import TableMerge
+from stintworks.plans.merge.warehouse import Warehouse
 from stintworks.plans.mining import queries as mining
 from stintworks.plans.pit import queries as pit
 from stintworks.plans.styles import queries as styles
+from stintworks.plans.styles.profiles import style_profiles
 from stintworks.sources.store import Store
+from stintworks.sources.workspace import written
+from tests.compare import assert_same_rows
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def plan_of(frame) -> str:
@@ -34,13 +45,50 @@ def test_a_telemetry_request_reads_three_columns_and_totals_before_joining(spark
 
 
 def test_merging_shuffles_neither_samples_nor_laps(spark, sample_data):
-    tables = {name: seasons_as_sources(rows) for name, rows in Store(spark, sample_data).items()}
-    offsets = plan_shifts(id_spans(RACING_SCHEMA, tables), {}).offsets
-    merge = TableMerge(RACING_SCHEMA, tables, offsets)
+    sources = Sources(RACING_SCHEMA, {0: Store(spark, sample_data)}, {})
+    batch = Batch().followed_by(sources, id_spans(sources.tables))
+    merge = TableMerge(RACING_SCHEMA, sources.tables, batch.id_plans)
     assert "Exchange" not in plan_of(merge.merged("telemetry"))
     assert "hashpartitioning" not in plan_of(merge.merged("laps"))
 
 
+def shuffles_of(column: str, frame) -> int:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(frame), re.MULTILINE)
+    return sum(column in columns for columns in inputs)
+
+
+def test_a_year_slice_reads_only_its_seasons_of_a_warehouse(spark, sample_data, tmp_path):
+    store, year = Store(spark, sample_data), Slice("Year", (2024,))
+    Warehouse(spark, tmp_path).merge([store])
+    for report in (
+        lambda tables: cube_report(tables, "telemetry", "Session", "speed", where=year),
+        lambda tables: style_profiles(tables, ["session_name"], where=year),
+    ):
+        merged = report(Store(spark, tmp_path))
+        scan = re.search(r"/telemetry\]\nPartitionFilters: (.*)", plan_of(merged))
+        assert "2024" in scan[1] and "2019" not in re.sub(r"#\d+", "", scan[1])
+        assert_same_rows(merged.toArrow(), report(store).toArrow())
+
+
+def test_totals_per_lap_are_not_shuffled_again_to_meet_their_laps(spark, sample_data, configure):
+    configure(NO_BROADCASTS)
+    plan = plan_of(cubes.cube_throttle_by_driver(spark, sample_data))
+    assert len(re.findall(r"hashpartitioning\(season#\d+, lap_id", plan)) == 2
+
+
+def test_loading_shuffles_whole_samples_once(spark, sample_data, configure):
+    configure(NO_BROADCASTS)
+    assert shuffles_of("sample_id", load.load_telemetry(spark, sample_data)) == 1
+
+
+def test_the_training_rows_scan_laps_and_weather_once(spark, sample_data, configure):
+    configure(NO_BROADCASTS)
+    with patch("stintworks.plans.pit.training.written", wraps=written) as stored:
+        rows = pit.pit_training_rows(spark, sample_data)
+    plans = "".join(map(plan_of, [rows, *(call.args[0] for call in stored.call_args_list)]))
+    assert plans.count("/laps.parquet") == plans.count("/weather.parquet") == 1
+
+
 def test_the_schedule_reaches_the_scan(spark, sample_data):
     plan = plan_of(load.load_weather(spark, sample_data))
     assert "EqualTo(session_number,5)" in plan and "IsNull(fetch_error)" in plan
@@ -75,6 +123,6 @@ def test_filters_do_not_parse_text_a_second_time(spark, sample_data, job):
     ],
 )
 def test_large_jobs_need_no_broadcast_pairing_or_python(spark, awkward_data, configure, job):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(NO_BROADCASTS)
     plan = plan_of(job(spark, awkward_data))
     assert not re.search("Broadcast|Cartesian|EvalPython|InPandas", plan)
