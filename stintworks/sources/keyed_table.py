@@ -10,6 +10,7 @@ from stintworks.operators.frames import derive, summarise, union_all
 from stintworks.sources.files import Files, literal_pattern
 
 _VERSION = "table_version"
+_RECENT_VERSIONS = "_recent_versions.json"
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,12 @@ class KeyedTable:
     snapshot_every: int = 16
 
     def versions(self, spark: SparkSession) -> list[int]:
-        """The finished versions, in order."""
-        pattern = f"{literal_pattern(self.folder)}/{_VERSION}=*/_SUCCESS"
-        folders = (marker.split("/")[-2] for marker in Files(spark).matching(pattern))
-        return sorted(int(folder.partition("=")[2]) for folder in folders)
+        """The finished versions that still matter, in order. Older folders are never listed."""
+        files = Files(spark)
+        if (recent := files.read_record(f"{self.folder}/{_RECENT_VERSIONS}")) is None:
+            folders = files.matching(f"{literal_pattern(self.folder)}/{_VERSION}=*")
+            recent = sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        return [number for number in recent if files.exists(f"{self._folder_of(number)}/_SUCCESS")]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
@@ -51,7 +54,10 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Add `rows` to what the versions below `version` hold, and store the outcome."""
         spark = rows.sparkSession
-        earlier = [stored for stored in self.versions(spark) if stored < version]
+        finished = self.versions(spark)
+        earlier = self._since_snapshot([stored for stored in finished if stored < version])
+        recent = [*earlier, version, *(stored for stored in finished if stored > version)]
+        Files(spark).write_record(f"{self.folder}/{_RECENT_VERSIONS}", recent)
         if not earlier:
             self._write(version, rows)
         elif version % self.snapshot_every == 0:
@@ -71,8 +77,7 @@ class KeyedTable:
     def _read(
         self, spark: SparkSession, versions: Sequence[int], keys_of: DataFrame | None = None
     ) -> DataFrame:
-        snapshots = [version for version in versions if version % self.snapshot_every == 0]
-        needed = [version for version in versions if version >= max(snapshots, default=versions[0])]
+        needed = self._since_snapshot(versions)
         history = spark.read.option("basePath", self.folder).parquet(*map(self._folder_of, needed))
         if keys_of is not None:
             key = f"struct({', '.join(self.key)}) AS _key"
@@ -82,5 +87,9 @@ class KeyedTable:
             return history
         return summarise(history, self.key, row=f"max_by(struct(*), {_VERSION})").select("row.*")
 
+    def _since_snapshot(self, versions: Sequence[int]) -> list[int]:
+        snapshots = [version for version in versions if version % self.snapshot_every == 0]
+        return [version for version in versions if version >= max(snapshots, default=0)]
+
     def _folder_of(self, version: int) -> str:
         return f"{self.folder}/{_VERSION}={version}"

@@ -1,24 +1,32 @@
 """Streaming jobs on the landed feed.
 
-Rows may land twice, however far apart, so the ids of laps and samples are kept as stream state.
-Jobs that look sessions up see those that had landed when the job started.
+Rows may land twice, however far apart, so laps and samples are checked against those stored for
+their session. Jobs that look sessions up see those that had landed when the job started.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 
 from stintworks.functions.feed_values import car_number, cut, present
 from stintworks.operators.frames import derive, summarise, union_all
-from stintworks.operators.joins import lookup, counted_lookup
+from stintworks.operators.joins import lookup
 from stintworks.operators.matching import first_non_null
 from stintworks.plans.audit.sessions import telemetry_fault
-from stintworks.plans.load import facts
+from stintworks.plans.load import loader
 from stintworks.plans.load.dimensions import sheet_entries
 from stintworks.plans.load.schedule import ALL_RACES, Schedule
-from stintworks.plans.load.telemetry import SAMPLE_VALUES
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.store import Store
 from stintworks.sources.workspace import written
-from stintworks.streaming.live_table import CATCH_UP, LiveTable, Pace, accumulate_in, append_to
+from stintworks.streaming.live_table import (
+    CATCH_UP,
+    LandingLog,
+    LiveTable,
+    Pace,
+    accumulate_in,
+    append_once,
+)
 
 DRIVER_DETAILS = ("full_name", "broadcast_name", "country_code", "first_name", "last_name")
 
@@ -28,15 +36,22 @@ _ENTRY_ORDER = ("season", "feed_id", "list_position")
 def load_telemetry(
     feed: Store, destination: str, pace: Pace = CATCH_UP, schedule: Schedule = ALL_RACES
 ) -> LiveTable:
-    """Append each sample of a loaded session once to `<destination>/telemetry`, by season."""
-    seasons = schedule.loaded(feed["feed_sessions"]).select("feed_id", "season")
-    samples = counted_lookup(pace.stream(feed, "feed_telemetry"), seasons, ["feed_id"], "sample_id")
-    stored = facts.stored_form(
-        samples.dropDuplicates(["sample_id"]),
-        ["sample_id", "feed_id", "season", "abbreviation"],
-        {"lap_number": cut("lap_number"), **SAMPLE_VALUES},
+    """Append each sample of a loaded session once to the season stores under `destination`.
+
+    Whatever else the stores lack of these sessions is added first, so that samples link to their
+    laps. The stores end as the batch loader would have written them, and it may have begun them.
+    """
+    spark = feed.spark
+    absent = {} if "feed_laps" in feed else loader.nothing_landed(spark, "feed_laps")
+    wanted = schedule.wanted(feed["feed_sessions"])
+    loader.extend_stores(ChainMap(absent, feed), destination, wanted, with_telemetry=False)
+    sessions = written(schedule.loaded(wanted).select("feed_id", "season"))
+    query = pace.start(
+        pace.stream(feed, "feed_telemetry"),
+        lambda batch, _: loader.add_samples(batch, destination, sessions),
+        f"{destination}/telemetry",
     )
-    return append_to(stored, f"{destination}/telemetry", pace, partition_by=["season"])
+    return LiveTable([query], lambda: Store(spark, destination)["telemetry"])
 
 
 def link_samples_to_laps(feed: Store, destination: str, pace: Pace = CATCH_UP) -> LiveTable:
@@ -73,10 +88,16 @@ def link_samples_to_laps(feed: Store, destination: str, pace: Pace = CATCH_UP) -
         "sample_count": "sum(sample_count)",
         "top_speed": "max(top_speed)",
     }
-    both = union_all([laps, samples.dropDuplicates(["sample_id"])])
+    counted = LandingLog(f"{destination}/_linked_samples", "sample_id")
+
+    def new_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        """A lap that lands again changes no total, but a sample would."""
+        new_samples = counted.append(batch.where("sample_id IS NOT NULL"), batch_id)
+        return new_samples.unionByName(batch.where("row_id IS NOT NULL"))
+
     table = KeyedTable(f"{destination}/matches", lap_key, combine)
-    matches = accumulate_in(both, table, pace, totals)
-    known_laps = append_to(laps.dropDuplicates(["row_id"]), f"{destination}/laps", pace)
+    matches = accumulate_in(union_all([laps, samples]), table, pace, totals, new_rows=new_rows)
+    known_laps = append_once(laps, LandingLog(f"{destination}/laps", "row_id"), pace)
 
     def read() -> DataFrame:
         linked = known_laps.read().join(matches.read().select(*combine), "row_id", "left")
@@ -123,7 +144,10 @@ def upsert_drivers(
 def watch_completeness(
     feed: Store, destination: str, pace: Pace = CATCH_UP, schedule: Schedule = ALL_RACES
 ) -> LiveTable:
-    """Keep, for every loaded session, how many of its listed drivers have sent no sample yet."""
+    """Keep, for every loaded session, how many of its listed drivers have sent no sample yet.
+
+    Every session is stored when the job starts, so those that stay silent are in the table too.
+    """
     sheets = schedule.loaded(feed["feed_sessions"]).selectExpr(
         "feed_id",
         "coalesce(array_size(entries), 0) > 0 AS has_results",
@@ -132,6 +156,7 @@ def watch_completeness(
     silent = sheets.selectExpr(
         *("feed_id", "has_results", "BIGINT(size(listed)) AS driver_count"),
         *("0L AS sample_count", "slice(listed, 1, 0) AS heard"),
+        "CAST(NULL AS TIMESTAMP_NTZ) AS latest_sample",
     )
 
     def totals(batch: DataFrame) -> DataFrame:
@@ -148,18 +173,17 @@ def watch_completeness(
         )
 
     table = _status_table(f"{destination}/statuses")
-
-    def with_silent_sessions(stored: DataFrame) -> DataFrame:
-        return table.combined(union_all([stored, silent])).select(
+    samples = pace.stream(feed, "feed_telemetry").select(
+        "sample_id", "feed_id", "abbreviation", "sample_date"
+    )
+    counted = LandingLog(f"{destination}/_counted_samples", "sample_id")
+    live = accumulate_in(samples, table, pace, totals, new_rows=counted.append, at_start=silent)
+    return live.shown_as(
+        lambda stored: stored.select(
             *("feed_id", "driver_count", "missing_drivers"),
             *("sample_count", "latest_sample", "feed_status"),
         )
-
-    samples = pace.stream(feed, "feed_telemetry").select(
-        "sample_id", "feed_id", "abbreviation", "sample_date"
     )
-    live = accumulate_in(samples.dropDuplicates(["sample_id"]), table, pace, totals)
-    return live.shown_as(with_silent_sessions)
 
 
 def _status_table(folder: str) -> KeyedTable:

@@ -1,29 +1,27 @@
-"""The pace and the sinks that all streaming jobs share."""
+"""The pace and the sinks that all streaming jobs share.
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+No job keeps state in the stream itself. All that it must remember is in the tables that it writes,
+and every micro-batch can be run again after a stop.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from stintworks.session import is_local
+from stintworks.operators.frames import derive
+from stintworks.sources.files import Files
 from stintworks.sources.keyed_table import KeyedTable
+from stintworks.sources.partitions import read_if_written, write_partitioned
 from stintworks.sources.store import Store
 
-# Ids are remembered for ever, so they are kept on disk and only their changes are checkpointed.
-_STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = Lock()
-
 Step = Callable[[DataFrame], DataFrame]
 
+# Sixty-four consecutive fetches share a folder of a landing log, which has 1,024 folders at most.
+_LOG_FOLDER = "INT(pmod(shiftright(feed_id, 6), 1024))"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,13 +41,14 @@ class Pace:
             options["maxBytesPerTrigger"] = str(self.bytes_per_batch)
         return store.stream(table, options)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
-        """Start writing to `folder`, with the progress kept beside it."""
+    def start(
+        self, rows: DataFrame, write: Callable[[DataFrame, int], object], folder: str
+    ) -> StreamingQuery:
+        """Have each numbered micro-batch written to `folder`, with the progress kept beside it."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         parent, _, name = folder.rpartition("/")
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{parent}/_streams/{name}")
-        with _STARTING, _state_store_defaults(spark):
-            return writer.start()
+        writer = rows.writeStream.foreachBatch(write).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{parent}/_streams/{name}").start()
 
 
 CATCH_UP = Pace()
@@ -80,49 +79,66 @@ class LiveTable:
         return LiveTable(self.queries, lambda: view(self.read()))
 
 
-def append_to(
-    rows: DataFrame, folder: str, pace: Pace, partition_by: Sequence[str] = ()
-) -> LiveTable:
-    """Append a stream to a Parquet table, each row exactly once."""
-    spark = rows.sparkSession
-    writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
-    return LiveTable(
-        [pace.start(spark, writer, folder)],
-        lambda: spark.read.schema(rows.schema).parquet(folder).select(*rows.columns),
-    )
+@dataclass(frozen=True)
+class LandingLog:
+    """A table that holds each `row_id` of a feed once, however far apart its copies land.
 
+    Copies share their `feed_id`, so a batch is compared only with the folders of its own fetches.
+    """
 
-def accumulate_in(rows: DataFrame, table: KeyedTable, pace: Pace, totals: Step) -> LiveTable:
-    """Upsert the `totals` of every micro-batch into a keyed table.
+    folder: str
+    row_id: str
+
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows not seen before, and return them, also when the batch is run again."""
+        filed = derive(batch, landed_in=f"{batch_id}L", fetches=_LOG_FOLDER)
+        folders, low, high = filed.selectExpr(
+            "collect_set(fetches)", "min(feed_id)", "max(feed_id)"
+        ).first()
+
+        def logged() -> DataFrame:
+            paths = (f"{self.folder}/fetches={number}" for number in folders)
+            reader = batch.sparkSession.read.schema(filed.drop("fetches").schema)
+            rows = reader.parquet(*filter(Files(batch.sparkSession).exists, paths))
+            return rows.where(F.col("feed_id").between(low, high))
+
+        new = filed.dropDuplicates([self.row_id]).join(logged(), self.row_id, "left_anti")
+        write_partitioned(new, self.folder, "fetches")
+        return logged().where(f"landed_in = {batch_id}").select(*batch.columns)
+
+
+def append_once(rows: DataFrame, log: LandingLog, pace: Pace) -> LiveTable:
+    """Append a stream of feed rows to a table, each exactly once."""
+    query = pace.start(rows, log.append, log.folder)
+    return LiveTable([query], lambda: read_if_written(rows, log.folder).select(*rows.columns))
+
+
+def accumulate_in(
+    rows: DataFrame,
+    table: KeyedTable,
+    pace: Pace,
+    totals: Step,
+    *,
+    new_rows: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+    at_start: DataFrame | None = None,
+) -> LiveTable:
+    """Upsert the `totals` of the `new_rows` of every micro-batch into a keyed table.
 
-    The totals are computed by the same code as in a batch job, and the table is their only state.
-    Spark does not prune columns for a micro-batch, so `rows` should hold only those needed.
+    The totals are computed by the same code as in a batch job. `at_start` is upserted whenever the
+    job starts, so it must add nothing to rows that exist. Spark does not prune columns for a
+    micro-batch, so `rows` should hold only those needed.
     """
     spark = rows.sparkSession
+    # Batches write the even versions from 2 on, which leaves one between any two for a start.
+    if at_start is not None:
+        table.upsert(at_start, max(table.versions(spark), default=0) | 1)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(totals(batch), batch_id)
+        table.upsert(totals(new_rows(batch, batch_id)), 2 * batch_id + 2)
 
     def read() -> DataFrame:
         if table.versions(spark):
             return table.read(spark)
         return table.combined(totals(spark.createDataFrame([], rows.schema)))
 
-    return LiveTable([pace.start(spark, rows.writeStream.foreachBatch(upsert), table.folder)], read)
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset while a query, which copies the settings, starts."""
-    defaults = dict(_STATE_STORE_DEFAULTS)
-    if is_local(spark):
-        # Every partition opens a store of its own, and 200 of them crawl on one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return LiveTable([pace.start(rows, upsert, table.folder)], read)

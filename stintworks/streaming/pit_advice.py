@@ -8,14 +8,14 @@ from stintworks.operators.joins import counted_lookup
 from stintworks.plans.load import facts
 from stintworks.plans.pit.model import PitModel, advise
 from stintworks.sources.store import Store
-from stintworks.streaming.live_table import CATCH_UP, LiveTable, Pace, append_to
+from stintworks.streaming.live_table import CATCH_UP, LandingLog, LiveTable, Pace, append_once
 
 # Celsius, for a session without a usable reading.
 DEFAULT_TRACK_TEMP = 35.0
 
 
 def race_states(feed_laps: DataFrame, feed_sessions: DataFrame) -> DataFrame:
-    """Each landed lap once, as the state of a driver who aims to hold position."""
+    """Each landed lap as the state of a driver who aims to hold position."""
     weather = summarise(
         facts.readings(feed_sessions),
         ["feed_id"],
@@ -30,7 +30,7 @@ def race_states(feed_laps: DataFrame, feed_sessions: DataFrame) -> DataFrame:
     )
     readable = laps.dropna(subset=["lap_number", "tyre_life"])
     states = counted_lookup(readable, weather, ["feed_id"], "row_id", "left")
-    return states.dropDuplicates(["row_id"]).selectExpr(
+    return states.selectExpr(
         *laps.columns,
         f"coalesce(track_temp, {DEFAULT_TRACK_TEMP}D) AS track_temp",
         "IF(rained, 1, 0) AS rainfall",
@@ -41,6 +41,7 @@ def race_states(feed_laps: DataFrame, feed_sessions: DataFrame) -> DataFrame:
 def advise_on_laps(
     feed: Store, model: PitModel, destination: str, pace: Pace = CATCH_UP
 ) -> LiveTable:
-    """Append the model's advice on every landed lap to `<destination>/advice`."""
+    """Append the model's advice on every landed lap, once, to `<destination>/advice`."""
     states = race_states(pace.stream(feed, "feed_laps"), feed["feed_sessions"])
-    return append_to(advise(model, states).drop("position_delta"), f"{destination}/advice", pace)
+    advice = advise(model, states).drop("position_delta")
+    return append_once(advice, LandingLog(f"{destination}/advice", "row_id"), pace)

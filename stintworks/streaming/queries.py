@@ -18,10 +18,11 @@ def _target(spark: SparkSession, destination: str | None) -> str:
 def stream_load_telemetry(
     spark: SparkSession, folder: str, destination: str | None = None
 ) -> DataFrame:
-    """Store each landed car sample exactly once, and return the stored samples."""
+    """Put each landed car sample once in its season's store, and return the stored samples."""
     stored = feed.load_telemetry(Store(spark, folder), _target(spark, destination)).wait()
-    return stored.select(
-        *("sample_id", "feed_id", "season", "abbreviation", "lap_number"),
+    return stored.selectExpr(
+        *("telemetry_id AS sample_id", "feed_id", "season"),
+        *("feed_abbreviation AS abbreviation", "feed_lap_number AS lap_number"),
         *("driver_ahead", "sample_date", "speed", "throttle", "brake"),
     )
 

@@ -4,11 +4,14 @@ from collections import ChainMap
 
 from pyspark.sql import DataFrame
 
+from stintworks.operators.joins import id_ranges
 from stintworks.plans.cubes.cube import RESULTS
-from stintworks.plans.cubes.layer import IS_PODIUM
+from stintworks.plans.cubes.layer import IS_PODIUM, lap_context
 from stintworks.plans.styles.profiles import ADD_TOTALS, MEANS, profile_totals, segment_samples
 from stintworks.sources.keyed_table import KeyedTable
+from stintworks.sources.schemas import LAP_KEY
 from stintworks.sources.store import Store
+from stintworks.sources.workspace import written
 from stintworks.streaming.live_table import CATCH_UP, LiveTable, Pace, accumulate_in
 
 
@@ -36,9 +39,14 @@ def keep_standings(store: Store, destination: str, pace: Pace = CATCH_UP) -> Liv
 
 
 def keep_style_profiles(store: Store, destination: str, pace: Pace = CATCH_UP) -> LiveTable:
-    """Keep each driver's corner and straight profile."""
+    """Keep each driver's corner and straight profile. Laps are traced to their drivers once."""
     key = ["driver_name", "segment_name"]
     samples = segment_samples({"telemetry": pace.stream(store, "telemetry")})
     table = KeyedTable(f"{destination}/profiles", key, combine=ADD_TOTALS, derived=MEANS)
-    live = accumulate_in(samples, table, pace, lambda batch: profile_totals(batch, store, key))
+    laps = written(lap_context(store).select(*LAP_KEY, "driver_name"))
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return profile_totals(batch, laps.where(id_ranges(batch, "season", "lap_id")), key)
+
+    live = accumulate_in(samples, table, pace, totals)
     return live.shown_as(lambda rows: rows.select(*key, "sample_count", *MEANS))

@@ -3,17 +3,21 @@
 import os
 import random
 import shutil
+from collections import ChainMap
 from pathlib import Path
 
 import pytest
 
 from stintworks.functions.sql import cut, present
+from stintworks.operators.frames import summarise
+from stintworks.plans.cubes.cube import cube_report
+from stintworks.plans.load.loader import load_stores
 from stintworks.plans.pit.model import advise, default_model_folder, saved_model
 from stintworks.sources.store import Store
 from stintworks.streaming import feed, pit_advice, queries, sql, stores
 from stintworks.streaming.live_table import Pace
-from tests.builders import read_rows, write_file
-from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.builders import entry, race, read_rows, write_file
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 
@@ -71,7 +75,6 @@ def run_in_instalments(spark, start, landing: Landing, destination: Path):
 @pytest.mark.parametrize(
     "start, streamed, expected",
     [
-        (feed.load_telemetry, ["feed_telemetry"], sql.STORED_SAMPLES),
         (feed.link_samples_to_laps, ["feed_laps", "feed_telemetry"], sql.LAPS_WITH_SAMPLES),
         (feed.upsert_drivers, ["feed_sessions"], sql.CURRENT_DRIVERS),
         (feed.watch_completeness, ["feed_telemetry"], sql.FEED_STATUSES),
@@ -87,6 +90,30 @@ def test_a_stream_ends_like_the_batch(spark, awkward_data, tmp_path, start, stre
     assert_matches_sql(table.select(*columns), awkward_data, expected)
 
 
+def test_streamed_samples_complete_a_store_that_a_batch_began(spark, awkward_data, tmp_path):
+    whole, live = Store(spark, awkward_data), tmp_path / "live"
+    early = ChainMap({"feed_telemetry": whole["feed_telemetry"].where("sample_id % 4 = 0")}, whole)
+    load_stores(early, str(live))
+    load_stores(whole, f"{tmp_path}/batch")
+
+    landing = Landing(awkward_data, tmp_path / "landing", ["feed_telemetry"])
+    streamed = run_in_instalments(spark, feed.load_telemetry, landing, live)
+    assert_same_rows(streamed.toArrow(), Store(spark, tmp_path / "batch")["telemetry"].toArrow())
+    assert not cube_report(Store(spark, live), "telemetry", "Driver", "speed").isEmpty()
+
+
+def test_silent_sessions_are_in_the_stored_statuses(spark, make_store, tmp_path):
+    store = make_store(
+        feed_sessions=[race(n, entries=[entry("7", "AAA")]) for n in (1, 2)],
+        feed_telemetry=[{"sample_id": 1, "feed_id": 1, "abbreviation": "AAA"}],
+    )
+    returned = queries.stream_feed_completeness(spark, store.root, str(tmp_path))
+    versions = spark.read.parquet(f"{tmp_path}/statuses")
+    stored = summarise(versions, ["feed_id"], status="max_by(feed_status, table_version)")
+    expected = [(1, "OK"), (2, "No Telemetry")]
+    assert rows_of(stored) == rows_of(returned, "feed_id", "feed_status") == expected
+
+
 def test_streamed_advice_equals_batch_advice_on_the_same_states(spark, awkward_data, tmp_path):
     store = Store(spark, awkward_data)
     model = saved_model(store, default_model_folder(store))
