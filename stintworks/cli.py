@@ -5,7 +5,7 @@ Exits with 0 on success, 1 if an audit fails or a request has no answer, and 2 o
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, FileType, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.errors import RequestError, StintworksError
 from stintworks.operators.frames import literal_frame
+from stintworks.plans.audit.repair import repair_store
 from stintworks.plans.audit.sessions import audit_store, audit_stores
 from stintworks.plans.chain.queries import feed_to_standings
-from stintworks.plans.cubes.cube import AGGREGATES, CUBES, cube_report, podium_report
+from stintworks.plans.cubes.cube import AGGREGATES, CUBES, all_reports, podium_report
 from stintworks.plans.cubes.layer import register_layer
 from stintworks.plans.cubes.slicing import DIMENSION_COLUMNS, RACE_DIMENSIONS, Slice
 from stintworks.plans.load import loader
+from stintworks.plans.load.requests import request_session
 from stintworks.plans.load.schedule import ALL_RACES, Schedule
+from stintworks.plans.merge.spec import RACING_SCHEMA, schema_from_json
 from stintworks.plans.merge.warehouse import OUTPUT_FORMATS, merge_stores
 from stintworks.plans.mining.rules import OUTCOME_HINTS, mine_rules
-from stintworks.plans.pit.model import PitModel, advise, saved_model
+from stintworks.plans.pit.model import DEFAULT_DEPTH, PitModel, advise, saved_model
 from stintworks.plans.publish.export import publish_catalog, publish_folders
 from stintworks.plans.publish.typed import publish_typed
 from stintworks.plans.styles.clusters import cluster_styles
@@ -90,6 +93,20 @@ def _add_session(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _request(spark: SparkSession, options: Namespace) -> bool:
+    """Add a session by its season, its event's name or round number, and its number."""
+    answer = request_session(
+        Store(spark, options.feed),
+        options.stores,
+        options.season,
+        int(options.event) if options.event.isdecimal() else options.event,
+        options.session_number,
+        with_telemetry=options.telemetry,
+    )
+    print(answer.outcome)
+    return answer.feed_id is not None
+
+
 def _merge(spark: SparkSession, options: Namespace) -> bool:
     """Merge the stores that match a pattern into a new or existing warehouse."""
     warehouse = merge_stores(
@@ -97,10 +114,11 @@ def _merge(spark: SparkSession, options: Namespace) -> bool:
         options.pattern,
         options.warehouse,
         options.format,
+        schema=schema_from_json(options.schema.read()) if options.schema else RACING_SCHEMA,
         keep_free_ids=options.keep_free_ids,
         database=options.database,
     )
-    return not warehouse.latest.refusals
+    return not warehouse.refusals
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -133,6 +151,11 @@ def _audit_all(spark: SparkSession, options: Namespace) -> bool:
     return not audit.unreadable and audit.seasons.where("NOT all_passed").isEmpty()
 
 
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Write a copy of a store without the rows that repeated loads stored twice."""
+    _deliver(repair_store(Store(spark, options.store, inspect=True), options.destination), options)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a Spark SQL statement over a store's tables, dimensions and typed facts."""
     register_layer(spark, options.store, with_tables=True)
@@ -140,8 +163,8 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _cube(spark: SparkSession, options: Namespace) -> None:
-    """Rank the groups of a cube by a measure."""
-    report = cube_report(
+    """Rank the groups of a cube by a measure, and those of the results cube by podiums too."""
+    report = all_reports(
         Store(spark, options.store, inspect=True),
         options.cube,
         options.by,
@@ -150,7 +173,7 @@ def _cube(spark: SparkSession, options: Namespace) -> None:
         pivot=options.pivot,
         where=Slice.parse(*options.slice),
     )
-    _deliver(report, options)
+    _deliver(report.orderBy("report_name", "report_rank"), options)
 
 
 def _podiums(spark: SparkSession, options: Namespace) -> None:
@@ -183,7 +206,8 @@ def _styles(spark: SparkSession, options: Namespace) -> bool:
 
 def _pit(spark: SparkSession, options: Namespace) -> bool:
     """Advise on one race state or on a table of them, fitting the model first if it is absent."""
-    model = saved_model(Store(spark, options.store, inspect=True), options.model, options.refit)
+    store = Store(spark, options.store, inspect=True)
+    model = saved_model(store, options.model, options.refit, options.depth)
     state = {
         "lap_number": options.lap,
         "tyre_life": options.tyre_life,
@@ -243,7 +267,14 @@ def _add_warehouse_commands(add: Callable[..., ArgumentParser]) -> None:
         options.add_argument("--no-telemetry", action="store_true")
         options.add_argument("--sample-step", type=int, default=1, help="keep every n-th sample")
 
+    request = add("request", _request, "feed", "stores")
+    request.add_argument("season", type=int)
+    request.add_argument("event")
+    request.add_argument("session_number", type=int)
+    request.add_argument("--telemetry", action="store_true")
+
     merge = add("merge", _merge, "pattern", "warehouse")
+    merge.add_argument("--schema", type=FileType(), help="JSON list of tables, ids and links")
     merge.add_argument("--format", choices=OUTPUT_FORMATS, default="parquet")
     merge.add_argument("--database", default="racing", help="for the catalog format")
     merge.add_argument("--keep-free-ids", action="store_true", help="renumber only collisions")
@@ -256,6 +287,7 @@ def _add_warehouse_commands(add: Callable[..., ArgumentParser]) -> None:
     add("chain", _chain, "feed", "root")
     add("audit", _audit, "store").add_argument("--season", type=int)
     add("audit-all", _audit_all, "folder")
+    add("repair", _repair, "store", "destination")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=[*STREAMS, "pit-advice"])
@@ -293,6 +325,7 @@ def _add_analysis_commands(add: Callable[..., ArgumentParser]) -> None:
 
     pit = add("pit", _pit, "store", "model")
     pit.add_argument("--refit", action="store_true", help="fit again even if a model is saved")
+    pit.add_argument("--depth", type=int, default=DEFAULT_DEPTH, help="of the trees, when fitting")
     pit.add_argument("--states", help="Parquet table of states, instead of the single one below")
     pit.add_argument("--lap", type=int, default=20)
     pit.add_argument("--tyre-life", type=int, default=15)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators.frames import summarise
 from stintworks.plans.audit import rows, sessions
+from stintworks.plans.audit.repair import repair_store
 from stintworks.sources.store import Store
+from stintworks.sources.workspace import scratch_folder
 
 # 2^15 registers estimate a distinct count with a standard error below 0.6%.
 _SKETCH_BITS = 15
@@ -35,6 +37,13 @@ def audit_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
     return rows.repeated_loads(Store(spark, folder))
 
 
+def repair_repeated_loads(
+    spark: SparkSession, folder: str, destination: str | None = None
+) -> DataFrame:
+    """Write the stores without what repeated loads stored twice, and list each changed row."""
+    return repair_store(Store(spark, folder), destination or scratch_folder(spark, "repaired"))
+
+
 def audit_unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
     """The stored values that the cubes silently turn into null, per season and column."""
     return rows.unreadable_values(Store(spark, folder))

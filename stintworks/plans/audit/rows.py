@@ -1,5 +1,7 @@
 """Checks on the rows of a store: broken links, repeated loads and unreadable values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from stintworks.functions.stored_text import integer
@@ -37,7 +39,7 @@ def broken_links(tables: Tables) -> DataFrame:
 
 def repeated_loads(tables: Tables) -> DataFrame:
     """Every row that repeats one with a lower id. Rows with a null in their key never repeat."""
-    return union_all(_repeats(name, tables[name]) for name in REPEAT_KEYS)
+    return union_all(repeats(name, tables[name], key) for name, key in REPEAT_KEYS.items())
 
 
 def unreadable_values(tables: Tables) -> DataFrame:
@@ -65,8 +67,9 @@ def _link_targets(tables: Tables, child: str, link: str, parent: str) -> DataFra
     )
 
 
-def _repeats(name: str, rows: DataFrame) -> DataFrame:
-    parts = {f"part{index}": sql for index, sql in enumerate(REPEAT_KEYS[name])}
+def repeats(name: str, rows: DataFrame, equal_in: Sequence[str]) -> DataFrame:
+    """The rows of one table that agree with a lower id of their season in these SQL values."""
+    parts = {f"part{index}": sql for index, sql in enumerate(equal_in)}
     key = ["season", *parts]
     keyed = rows.selectExpr(
         "season", f"{ID_COLUMNS[name]} AS id", *(f"{sql} AS {part}" for part, sql in parts.items())

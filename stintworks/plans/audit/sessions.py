@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintworks.errors import StoreError
+from stintworks.errors import RequestError, StoreError
 from stintworks.operators.frames import derive, literal_frame, summarise, union_all
 from stintworks.operators.joins import lookup
 from stintworks.session import side_by_side
@@ -120,6 +120,8 @@ def audit_store(spark: SparkSession, location: str, season: int | None = None) -
         tables = {name: rows.where(f"season = {int(season)}") for name, rows in tables.items()}
     statuses = checkpointed(session_statuses(tables))
     failed, total = statuses.selectExpr("count_if(audit_status <> 'OK')", "count(*)").first()
+    if season is not None and not total:
+        raise RequestError(f"{store} has no session of season {season}")
     if failed:
         log.warning("%d of %d sessions of %s failed the audit", failed, total, store)
     else:
@@ -165,7 +167,7 @@ def _is_store(store: Store) -> bool:
 def _appearances(tables: Tables) -> DataFrame:
     """Per session and driver: `result_count`, `lap_count`, and whether a lap `has_samples`."""
     sampled = tables["telemetry"].select(*LAP_KEY).distinct().selectExpr("*", "true AS sampled")
-    laps = lookup(tables["laps"].select(*ENTRY_KEY, "lap_id"), sampled, LAP_KEY, "left")
+    laps = tables["laps"].select(*ENTRY_KEY, "lap_id").join(sampled, [*LAP_KEY], "left")
     results = tables["race_results"].select(*ENTRY_KEY, "result_id")
     return summarise(
         union_all([laps, results]),

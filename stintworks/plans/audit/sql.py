@@ -83,6 +83,40 @@ REPEATED_LOADS = " UNION ALL ".join(
     )
 )
 
+
+def _repaired(table: str, row_id: str, parent: str, link: str, *key: str) -> str:
+    same = ["parent_id", *key]
+    return f"""repaired_{table} AS (
+        SELECT season, {row_id} AS row_id, parent_id, parent_id <> {link} AS moved,
+            IF({" AND ".join(f"{part} IS NOT NULL" for part in same)},
+                min({row_id}) OVER (PARTITION BY season, {", ".join(same)}), {row_id}) AS kept_id
+        FROM (SELECT c.*, coalesce(p.kept_id, c.{link}) AS parent_id
+            FROM {table} c LEFT JOIN repaired_{parent} p
+            ON p.season = c.season AND p.row_id = c.{link}))"""
+
+
+_REPAIRED_ROWS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, * FROM repaired_{table}"
+    for table in ("race_sessions", "race_results", "weather", "laps", "telemetry")
+)
+
+REPAIRS = f"""
+WITH repaired_race_sessions AS (
+    SELECT season, session_id AS row_id, NULL::BIGINT AS parent_id, false AS moved, coalesce((
+        SELECT min(session_id) FROM race_sessions o
+        WHERE o.season = s.season AND o.event_name = s.event_name
+            AND o.session_name = s.session_name AND o.session_date = s.session_date
+        ), session_id) AS kept_id
+    FROM race_sessions s),
+{_repaired("race_results", "result_id", "race_sessions", "session_id", "driver_id")},
+{_repaired("weather", "weather_id", "race_sessions", "session_id", "session_time")},
+{_repaired("laps", "lap_id", "race_sessions", "session_id", "driver_id", integer("lap_number"))},
+{_repaired("telemetry", "telemetry_id", "laps", "lap_id", "sample_date")}
+SELECT table_name, season, row_id, IF(kept_id <> row_id, 'removed', 'repointed') AS outcome,
+    kept_id, parent_id
+FROM ({_REPAIRED_ROWS}) WHERE kept_id <> row_id OR moved
+"""
+
 _VALUE_USES = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, season, '{column}' AS column_name, {column} AS text,
         ({read(column)}) IS NOT NULL AS readable, count(*) AS uses FROM {table} GROUP BY ALL"""

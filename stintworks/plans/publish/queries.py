@@ -25,13 +25,16 @@ def publish_table_folders(
 
 
 def publish_catalog_tables(
-    spark: SparkSession, folder: str, database: str = "stintworks_store"
+    spark: SparkSession,
+    folder: str,
+    database: str = "stintworks_store",
+    location: str | None = None,
 ) -> DataFrame:
     """Publish a store as named tables; per table and season, its rows and range of ids.
 
-    If the database does not exist yet, it is made in a scratch folder.
+    A database that does not exist yet is made at `location`, or else in the catalog's own folder.
     """
-    published = publish_catalog(Store(spark, folder), database, scratch_folder(spark, "database"))
+    published = publish_catalog(Store(spark, folder), database, location)
     ids = union_all(
         rows.selectExpr(
             f"'{name}' AS table_name",

@@ -4,14 +4,17 @@ from pathlib import Path
 
 import pytest
 
-from stintworks.errors import StoreError
+from stintworks.errors import RequestError, StoreError
 from stintworks.plans.audit.queries import approx_telemetry_coverage
+from stintworks.plans.audit.repair import repair_store
+from stintworks.plans.audit.rows import broken_links
 from stintworks.plans.audit.sessions import (
     AUDITED_TABLES,
     audit_store,
     audit_stores,
     session_statuses,
 )
+from stintworks.sources.store import Store
 from tests.builders import write_tables
 from tests.compare import rows_of, run_sql
 from tests.faults import damage_column, destroy
@@ -91,3 +94,23 @@ def test_estimated_coverage_is_within_five_percent(spark, any_data):
     ):
         assert counts == true_counts
         assert abs(estimate - laps) <= max(2, 0.05 * laps)
+
+
+def test_a_season_that_does_not_exist_is_refused(spark, make_store):
+    with pytest.raises(RequestError, match="1999"):
+        audit_store(spark, make_store(**COMPLETE).root, season=1999)
+
+
+def test_a_repair_loses_no_row_breaks_no_link_and_is_final(spark, sample_data, tmp_path):
+    store = Store(spark, sample_data)
+    assert not repair_store(store, f"{tmp_path}/once").isEmpty()
+    repaired = Store(spark, tmp_path / "once")
+    for table in ("race_sessions", "race_results", "weather", "laps", "telemetry"):
+        removed = spark.read.parquet(f"{tmp_path}/once/quarantine/{table}")
+        assert set(repaired[table].columns) == set(store[table].columns)
+        assert repaired[table].count() + removed.count() == store[table].count()
+    missing = ("table_name", "column_name", "season", "missing_parents")
+    assert rows_of(broken_links(repaired), *missing) == rows_of(broken_links(store), *missing)
+    assert repair_store(repaired, f"{tmp_path}/twice").isEmpty()
+    with pytest.raises(RequestError, match="in place"):
+        repair_store(repaired, repaired.root)

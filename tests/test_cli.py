@@ -35,6 +35,7 @@ def test_a_feed_can_be_loaded_merged_published_and_queried(spark, run, sample_da
     "arguments, status, expected",
     [
         (["podiums", "--pivot", "Year", "--slice", "Session", "Race"], 0, "avg_finish_position"),
+        (["cube", "--by", "Year"], 0, "podiums"),
         (["cube", "--slice", "Year", "last"], 2, "Year takes numbers"),
         (["rules", "--support", "0.3", "--target", "Rainfall"], 0, "Rainfall: No"),
         (["rules", "--support", "1"], 1, "lower support"),
@@ -57,3 +58,14 @@ def test_a_saved_model_advises_on_one_state_and_on_a_stream(run, awkward_data, t
     status, output = run("pit", awkward_data, model, "--lap", 3, "--rain")
     assert status == 0 and "pit_probability" in output
     assert run(*stream)[0] == 0
+
+
+def test_a_merge_takes_its_schema_from_a_file(spark, run, awkward_data, tmp_path):
+    schema, command = tmp_path / "schema.json", ("merge", awkward_data, tmp_path / "merged")
+    schema.write_text('[{"name": "teams", "key": "team_id"}]')
+    assert run(*command, "--schema", schema)[0] == 2
+    schema.write_text('[{"name": "teams", "id_column": "team_id", "match_on": ["team_name"]}]')
+    assert run(*command, "--schema", schema)[0] == 0
+    names = rows_of(spark.read.parquet(f"{tmp_path}/merged/teams"), "team_name")
+    stored = spark.read.parquet(f"{awkward_data}/teams.parquet")
+    assert names == rows_of(stored.select("team_name").distinct())
