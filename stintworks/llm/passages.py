@@ -6,8 +6,8 @@ occurrences of their windows (see `anchors`), and each shard gets its own (see `
 1. Documents are dealt into groups of a few megabytes. This is the only time that whole texts move.
 2. Groups count their anchors, and the counts are added up. An anchor that occurs once cannot lie in
    a repeated window, which rules out most of the text.
-3. Groups send one copy of each fragment around the other anchors to the anchor's shard. Fragments of
-   an anchor too frequent for one shard are cut into single windows, which spread over all shards.
+3. Groups send one copy of each fragment around the other anchors to the anchor's shard. Those of an
+   anchor too frequent for one shard are cut into single windows, which spread over all shards.
 4. A shard finds its equal windows by backward extension on the Burrows-Wheeler transform, and tells
    each fragment which of its windows an earlier document has too.
 5. Groups cut those windows out of their texts.
@@ -34,13 +34,14 @@ from stintworks.operators.frames import union_all
 GROUP_BYTES = 4 * 2**20
 
 _SHARDS_PER_GROUP = 16
+_GROUPS_PER_BUCKET = 4
 _MIN_GROUPS_PER_PARTITION = 2
 _BYTES_PER_ROW = 64
 _BYTES_PER_CROWDED_RUN = 256
 _LAST_ID = 2**63 - 1
 
 _ANCHOR_COUNTS = "bucket long, group long, marks array<int>, runs array<int>"
-_SHARED_ANCHORS = "group long, anchors array<long>, crowded array<boolean>"
+_SHARED_ANCHORS = "group long, anchor long, crowded boolean"
 _FRAGMENTS = "shard long, doc_id long, number int, fragment binary"
 _REPEATS = "doc_id long, number int, repeated long"
 _CUT_TEXTS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -67,7 +68,12 @@ def remove_repeated_passages(
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     partitions = shuffle_partitions(documents)
     group_count = max(math.ceil(total_bytes / group_bytes), _MIN_GROUPS_PER_PARTITION * partitions)
-    steps = _Steps(min_length, group_count, crowded_runs=group_bytes // _BYTES_PER_CROWDED_RUN)
+    steps = _Steps(
+        min_length,
+        buckets=total_bytes // (group_bytes * _GROUPS_PER_BUCKET) + 1,
+        shards=(total_bytes // group_bytes + 1) * _SHARDS_PER_GROUP,
+        crowded_runs=group_bytes // _BYTES_PER_CROWDED_RUN,
+    )
 
     group = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(_LAST_ID))), F.lit(group_count))
     dealt = texts.withColumn("group", group).repartition(partitions, "group")
@@ -96,7 +102,8 @@ class _Steps:
     """What the tasks of each step do with one group, bucket of anchors or shard."""
 
     width: int
-    group_count: int
+    buckets: int
+    shards: int
     crowded_runs: int
 
     def count_anchors(self, documents: pa.Table) -> pa.Table:
@@ -119,23 +126,17 @@ class _Steps:
         totals = np.bincount(anchor, _flat(counts["runs"]))[anchor]
         shared = np.flatnonzero(totals > 1)
         rows = pc.list_parent_indices(counts["marks"].combine_chunks()).to_numpy()[shared]
-        firsts = np.flatnonzero(changes(rows))
-        offsets = np.append(firsts, len(rows))
         anchors = marks[shared].view(np.uint32).astype(np.int64) | counts["bucket"][0].as_py() << 32
-        return pa.table(
-            {
-                "group": counts["group"].take(rows[firsts]),
-                "anchors": list_column(anchors, offsets),
-                "crowded": list_column(totals[shared] > self.crowded_runs, offsets),
-            }
-        )
+        crowded = totals[shared] > self.crowded_runs
+        groups = counts["group"].take(rows)
+        return pa.table({"group": groups, "anchor": anchors, "crowded": crowded})
 
     def send_fragments(self, documents: pa.Table, shared: pa.Table) -> pa.Table:
         found = self._fragments(*self._in_id_order(documents), shared)
         keys = found.occurrences.key[found.first_occurrence]
         return pa.table(
             {
-                "shard": keys % (self.group_count * _SHARDS_PER_GROUP),
+                "shard": keys % self.shards,
                 "doc_id": found.doc_ids[found.first_occurrence],
                 "number": np.arange(len(keys), dtype=np.int32),
                 "fragment": pa.array(found.contents, pa.binary()),
@@ -189,8 +190,8 @@ class _Steps:
         )
 
     def _shorten(self, keys: np.ndarray) -> np.ndarray:
-        """A bucket in the high half, and a mark that tells the bucket's anchors apart in the low."""
-        return keys % (self.group_count << 32)
+        """A bucket in the high half, and in the low a mark that tells its anchors apart."""
+        return keys % (self.buckets << 32)
 
     def _in_id_order(self, documents: pa.Table) -> tuple[pa.ChunkedArray, JoinedTexts]:
         ordered = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -199,9 +200,9 @@ class _Steps:
     def _fragments(self, ids: pa.ChunkedArray, texts: JoinedTexts, shared: pa.Table) -> _Fragments:
         """Depends on no order of arrival, so that sending and cutting number fragments alike."""
         runs = texts.anchored_runs()
-        listed = pc.index_in(self._shorten(runs.key), pa.array(_flat(shared["anchors"])))
+        listed = pc.index_in(self._shorten(runs.key), shared["anchor"])
         is_shared = listed.is_valid().to_numpy(zero_copy_only=False)
-        crowded = _flat(shared["crowded"])[listed.drop_null().to_numpy()]
+        crowded = shared["crowded"].take(listed.drop_null()).to_numpy()
         found = texts.fragments(Runs(*(field[is_shared] for field in runs)), crowded)
 
         contents: dict[bytes, int] = {}
