@@ -5,30 +5,38 @@ value and a trainer reads with `numpy.frombuffer(ids, "<u4")`. A `loss_mask` has
 that bears loss and a 0 for each other; a null mask means that all bear loss.
 """
 
+import os
+import string
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stintworks.llm.arrays import binary_column, slices
 from stintworks.llm.columns import text_or_empty
 
 ID_BYTES = 4
 TURNS_PER_EXAMPLE = 256
 
-_MAX_CACHED_WORDS, _MAX_CACHED_BYTES = 1_000_000, 64
+_SLICE_BYTES = 32 * 2**20
+_WORDS_PER_CALL = 256
+# A word of letters, the last of which normalising leaves a letter, and any punctuation after it.
+_PLAIN_WORD = r"^\pL*[A-Za-zÀ-ÖØ-öø-ÿΑ-ΡΣ-ωА-я][[:punct:]]*$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A `tokenizers` file on the submitting machine, and the id that ends every text.
 
-    Set `word_by_word` if the tokenizer drops white space and never merges across it. Each distinct
-    word is then encoded once per task, which gives the same ids several times faster.
+    Set `word_by_word` if the tokenizer drops white space, and merges neither across it nor letters
+    with punctuation. Each distinct word is then encoded once per batch, for the same ids.
     """
 
     file: str
@@ -38,17 +46,17 @@ class Vocabulary:
     def encoder(self, spark: SparkSession) -> Callable[[Column], Column]:
         """A function from text to its ids, followed by the end id."""
         definition = spark.sparkContext.broadcast(Path(self.file).read_text(encoding="utf-8"))
-        ending, word_by_word = packed_ids([self.end_id]), self.word_by_word
+        encode = _Encoder.by_word if self.word_by_word else _Encoder.whole
+        ending = packed_ids([self.end_id])
 
         @F.arrow_udf("binary")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids_of = _IdCache(Tokenizer.from_str(definition.value)).__getitem__
-            for batch in batches:
-                texts = (text.as_py() for text in batch)
-                parts = (text.split() if word_by_word else [text] for text in texts)
-                yield pa.array([b"".join(map(ids_of, part)) + ending for part in parts], pa.binary())
+            encoder = _Encoder(definition.value)
+            for texts in batches:
+                parts = [encode(encoder, texts[part]) for part in slices(texts, _SLICE_BYTES)]
+                yield pc.binary_join_element_wise(pa.concat_arrays(parts), ending, b"")
 
-        return lambda text: token_ids(text.cast("binary"))
+        return lambda text: token_ids(F.make_valid_utf8(text))
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:
@@ -69,7 +77,7 @@ def joined_ids(parts: Column) -> Column:
 def document_examples(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id`, `ids` and a null `loss_mask` per row. A null or empty text is the end id alone."""
     ids = vocabulary.encoder(documents.sparkSession)(text_or_empty())
-    return documents.select("doc_id", ids.alias("ids"), F.lit(None).cast("string").alias("loss_mask"))
+    return documents.select("doc_id", ids.alias("ids"), F.expr("STRING(NULL) AS loss_mask"))
 
 
 def conversation_examples(
@@ -97,16 +105,48 @@ def conversation_examples(
     )
 
 
-class _IdCache(dict):
-    """The packed ids of UTF-8 texts, of which a bounded number of short ones is remembered."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._encode = tokenizer.encode
-
-    def __missing__(self, text: bytes) -> bytes:
-        ids = packed_ids(self._encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-        if len(text) <= _MAX_CACHED_BYTES:
-            if len(self) >= _MAX_CACHED_WORDS:
-                self.clear()
-            self[text] = ids
-        return ids
+class _Encoder:
+    """A task's tokenizer, from columns of text to columns of packed ids."""
+
+    def __init__(self, definition: str):
+        # Spark gives a task one core, so the tokenizer must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([packed_ids(self._ids(text.as_py())) for text in texts], pa.binary())
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_each(words.flatten(), self._words)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), None)
+        rests = pc.if_else(is_plain, pc.replace_substring_regex(words, "^[^[:punct:]]+", ""), words)
+        ids = _once_each(stems, self._stems), _once_each(rests, self.whole)
+        return pc.binary_join_element_wise(*ids, b"", null_handling="replace")
+
+    def _stems(self, stems: pa.Array) -> pa.Array:
+        """Many stems go in one call, and their ids are told apart by the tokens that end words."""
+        parts = [pa.array([], pa.binary())]
+        for start in range(0, len(stems), _WORDS_PER_CALL):
+            some = stems[start : start + _WORDS_PER_CALL]
+            ids = np.frombuffer(packed_ids(self._ids(" ".join(some.to_numpy(False)))), "<u4")
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            one_each = len(ends) == len(some)
+            parts.append(binary_column(ids, np.append(0, ends)) if one_each else self.whole(some))
+        return pa.concat_arrays(parts)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)

@@ -54,8 +54,9 @@ def test_the_dot_product_pairs_items_that_need_different_resources():
 
 @pytest.mark.parametrize("word_by_word", [True, False])
 def test_ids_are_those_of_the_tokenizer(spark, vocabulary, ids_of, word_by_word):
-    texts = [*ODD_TEXTS, "x" * 3000, prose(1, 500)]
-    examples = document_examples(documents(spark, texts), replace(vocabulary, word_by_word=word_by_word))
+    texts = [*ODD_TEXTS, "x" * 3000, prose(1, 900), "it's. a\x01 \u0958. \u0958a. İt, J\u030c!"]
+    chosen = replace(vocabulary, word_by_word=word_by_word)
+    examples = document_examples(documents(spark, texts), chosen)
     assert [row.ids for row in sorted(examples.collect())] == [*map(ids_of, texts)]
 
 
@@ -70,7 +71,8 @@ def test_sequences_give_back_every_copy_of_every_document(spark, vocabulary, ids
     for sequence_id, members in checked_sequences(placed, limits).items():
         filled, sequence = sum(piece.length for piece in members), built[sequence_id]
         padded = filled if filled.bit_count() == 1 else 250
-        assert (len(sequence.ids), sequence.loss_mask) == (4 * padded, ("1" * filled).ljust(padded, "0"))
+        assert len(sequence.ids) == 4 * padded
+        assert sequence.loss_mask == ("1" * filled).ljust(padded, "0")
 
     restored = defaultdict(bytes)
     for piece in sorted(placed, key=lambda piece: piece.start):
@@ -79,13 +81,15 @@ def test_sequences_give_back_every_copy_of_every_document(spark, vocabulary, ids
     assert Counter((doc_id, whole) for (doc_id, _), whole in restored.items()) == Counter(
         zip(ids, map(ids_of, texts))
     )
-    assert Counter(pack_pieces(pieces.repartition(3), limits, pool_size=100).collect()) == Counter(placed)
+    again = pack_pieces(pieces.repartition(3), limits, pool_size=100)
+    assert Counter(again.collect()) == Counter(placed)
 
 
 def test_only_answers_bear_loss(spark, vocabulary, ids_of):
     # These turns are made up for the test.
-    rows = [(1, 1, "assistant", "b c"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 2, None, None)]
-    turns = frame(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    rows = [(1, 1, "assistant", "b c"), *[(1, 0, "user", "a")] * 2, (1, 2, None, None)]
+    number, text = pa.int64(), pa.string()
+    turns = frame(spark, rows, conv_id=number, turn=number, role=text, text=text)
     assert conversation_examples(turns, vocabulary).collect() == [
         (1, 0, ids_of("a") + ids_of("b c") + ids_of(""), "001110")
     ]
