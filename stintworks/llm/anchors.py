@@ -28,6 +28,9 @@ class Runs(NamedTuple):
     windows: np.ndarray
     key: np.ndarray
 
+    def where(self, wanted: np.ndarray) -> "Runs":
+        return self._make(field[wanted] for field in self)
+
 
 @dataclass(frozen=True)
 class JoinedTexts:

@@ -4,6 +4,7 @@ One suffix array cannot hold a corpus, so the corpus is split into shards that e
 occurrences of their windows (see `anchors`), and each shard gets its own (see `bwt`):
 
 1. Documents are dealt into groups of a few megabytes. This is the only time that whole texts move.
+   A copy of an earlier text adds no window, so the first of equal texts stands for them all.
 2. Groups count their anchors, and the counts are added up. An anchor that occurs once cannot lie in
    a repeated window, which rules out most of the text.
 3. Groups send one copy of each fragment around the other anchors to the anchor's shard. Those of an
@@ -30,6 +31,8 @@ from stintworks.llm.bwt import window_classes
 from stintworks.llm.columns import text_or_empty
 from stintworks.llm.grouped import per_key, shuffle_partitions
 from stintworks.operators.frames import union_all
+from stintworks.operators.joins import lookup
+from stintworks.sources.workspace import written
 
 GROUP_BYTES = 4 * 2**20
 
@@ -40,9 +43,9 @@ _BYTES_PER_ROW = 64
 _BYTES_PER_CROWDED_RUN = 256
 _LAST_ID = 2**63 - 1
 
-_ANCHOR_COUNTS = "bucket long, group long, marks array<int>, runs array<int>"
-_SHARED_ANCHORS = "group long, anchor long, crowded boolean"
-_FRAGMENTS = "shard long, doc_id long, number int, fragment binary"
+_ANCHOR_COUNTS = "bucket int, group int, marks array<int>, runs array<int>"
+_SHARED_ANCHORS = "group int, anchor long, crowded boolean"
+_FRAGMENTS = "shard int, doc_id long, number int, fragment binary"
 _REPEATS = "doc_id long, number int, repeated long"
 _CUT_TEXTS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -65,7 +68,10 @@ def remove_repeated_passages(
     texts = documents.select(
         F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")
     )
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+    rank = F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id")
+    digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text") + _BYTES_PER_ROW
+    digests = written(texts.select(rank, digest.alias("digest"), size.alias("size")))
+    total_bytes = digests.agg(F.sum("size")).first()[0] or 0
     partitions = shuffle_partitions(documents)
     group_count = max(math.ceil(total_bytes / group_bytes), _MIN_GROUPS_PER_PARTITION * partitions)
     steps = _Steps(
@@ -75,18 +81,39 @@ def remove_repeated_passages(
         crowded_runs=group_bytes // _BYTES_PER_CROWDED_RUN,
     )
 
-    group = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(_LAST_ID))), F.lit(group_count))
-    dealt = texts.withColumn("group", group).repartition(partitions, "group")
-    counts = per_key(["group"], steps.count_anchors, _ANCHOR_COUNTS, dealt)
-    shared = per_key(["bucket"], steps.find_shared, _SHARED_ANCHORS, counts)
-    fragments = per_key(["group"], steps.send_fragments, _FRAGMENTS, dealt, shared)
-    shards = fragments.repartition(partitions, "shard")
-    repeats = per_key(["shard"], steps.match_windows, _REPEATS, shards)
-    findings = union_all([shared, repeats.select(group.alias("group"), "number", "repeated")])
-    cut = per_key(["group"], steps.cut_texts, _CUT_TEXTS, dealt, findings)
+    group = F.pmod(F.xxhash64(rank), F.lit(group_count)).cast("int").alias("group")
+
+    def dealt(*frames: DataFrame, key: str = "group") -> DataFrame:
+        return union_all(frames).repartitionById(partitions, key)
+
+    groups = dealt(texts.select("*", group))
+    copies = _copies(digests).select(group, F.col("doc_id").alias("copy_id"))
+    counts = per_key(["group"], steps.count_anchors, _ANCHOR_COUNTS, groups, dealt(copies))
+    shared = per_key(["bucket"], steps.find_shared, _SHARED_ANCHORS, dealt(counts, key="bucket"))
+    fragments = per_key(["group"], steps.send_fragments, _FRAGMENTS, groups, dealt(copies, shared))
+    repeats = per_key(["shard"], steps.match_windows, _REPEATS, dealt(fragments, key="shard"))
+    findings = dealt(copies, shared, repeats.select(group, "number", "repeated"))
+    cut = per_key(["group"], steps.cut_texts, _CUT_TEXTS, groups, findings)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+def _copies(digests: DataFrame) -> DataFrame:
+    """The ids that have no other text than one that a smaller id has too."""
+    originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
+    is_copy = F.bool_and(F.col("doc_id") > F.col("original")).alias("is_copy")
+    return lookup(digests, originals, ["digest"]).groupBy("doc_id").agg(is_copy).where("is_copy")
+
+
+class _Group(NamedTuple):
+    """A group's documents in the order of their ids, and the runs of those that are no copies."""
+
+    ids: pa.ChunkedArray
+    ranks: np.ndarray
+    is_copy: np.ndarray
+    texts: JoinedTexts
+    runs: Runs
+
+
 class _Fragments(NamedTuple):
     """A group's fragments: each occurrence, with its document and the number of its content."""
 
@@ -106,14 +133,14 @@ class _Steps:
     shards: int
     crowded_runs: int
 
-    def count_anchors(self, documents: pa.Table) -> pa.Table:
-        runs = JoinedTexts.of(documents["text"].to_pylist(), self.width).anchored_runs()
+    def count_anchors(self, documents: pa.Table, copies: pa.Table) -> pa.Table:
+        runs = self._read(documents, copies).runs
         anchors, counts = np.unique(self._shorten(runs.key), return_counts=True)
         firsts = np.flatnonzero(changes(anchors >> 32))
         offsets = np.append(firsts, len(anchors))
         return pa.table(
             {
-                "bucket": anchors[firsts] >> 32,
+                "bucket": (anchors[firsts] >> 32).astype(np.int32),
                 "group": pa.repeat(documents["group"][0], len(firsts)),
                 "marks": list_column(anchors.astype(np.int32), offsets),
                 "runs": list_column(counts.astype(np.int32), offsets),
@@ -131,12 +158,12 @@ class _Steps:
         groups = counts["group"].take(rows)
         return pa.table({"group": groups, "anchor": anchors, "crowded": crowded})
 
-    def send_fragments(self, documents: pa.Table, shared: pa.Table) -> pa.Table:
-        found = self._fragments(*self._in_id_order(documents), shared)
+    def send_fragments(self, documents: pa.Table, findings: pa.Table) -> pa.Table:
+        found = self._fragments(self._read(documents, findings), findings)
         keys = found.occurrences.key[found.first_occurrence]
         return pa.table(
             {
-                "shard": keys % self.shards,
+                "shard": (keys % self.shards).astype(np.int32),
                 "doc_id": found.doc_ids[found.first_occurrence],
                 "number": np.arange(len(keys), dtype=np.int32),
                 "fragment": pa.array(found.contents, pa.binary()),
@@ -163,14 +190,14 @@ class _Steps:
         return answers.filter(repeated != 0)
 
     def cut_texts(self, documents: pa.Table, findings: pa.Table) -> pa.Table:
-        ids, texts = self._in_id_order(documents)
-        found = self._fragments(ids, texts, findings)
+        group = self._read(documents, findings)
+        ids, texts, found = group.ids, group.texts, self._fragments(group, findings)
         answers = findings.select(["number", "repeated"]).drop_null()
         masks = np.zeros(len(found.contents), np.int64)
         masks[answers["number"].to_numpy()] = answers["repeated"].to_numpy()
         senders = found.doc_ids[found.first_occurrence][found.numbers]
         masks = np.where(found.doc_ids > senders, -1, masks[found.numbers])
-        starts, ends = self._spans(texts, found.occurrences, masks)
+        starts, ends = self._spans(group, found.occurrences, masks)
 
         rows = texts.text_at(starts)
         span_offsets = np.searchsorted(rows, np.arange(len(ids) + 1))
@@ -193,17 +220,22 @@ class _Steps:
         """A bucket in the high half, and in the low a mark that tells its anchors apart."""
         return keys % (self.buckets << 32)
 
-    def _in_id_order(self, documents: pa.Table) -> tuple[pa.ChunkedArray, JoinedTexts]:
+    def _read(self, documents: pa.Table, findings: pa.Table) -> _Group:
         ordered = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return ordered["doc_id"], JoinedTexts.of(ordered["text"].to_pylist(), self.width)
+        ranks = ordered["doc_id"].fill_null(_LAST_ID).to_numpy()
+        is_copy = np.isin(ranks, findings["copy_id"].drop_null().to_numpy())
+        texts = JoinedTexts.of(ordered["text"].to_pylist(), self.width)
+        runs = texts.anchored_runs()
+        own_runs = runs.where(~is_copy[texts.text_at(runs.start)])
+        return _Group(ordered["doc_id"], ranks, is_copy, texts, own_runs)
 
-    def _fragments(self, ids: pa.ChunkedArray, texts: JoinedTexts, shared: pa.Table) -> _Fragments:
+    def _fragments(self, group: _Group, shared: pa.Table) -> _Fragments:
         """Depends on no order of arrival, so that sending and cutting number fragments alike."""
-        runs = texts.anchored_runs()
+        texts, runs = group.texts, group.runs
         listed = pc.index_in(self._shorten(runs.key), shared["anchor"])
         is_shared = listed.is_valid().to_numpy(zero_copy_only=False)
         crowded = shared["crowded"].take(listed.drop_null()).to_numpy()
-        found = texts.fragments(Runs(*(field[is_shared] for field in runs)), crowded)
+        found = texts.fragments(runs.where(is_shared), crowded)
 
         contents: dict[bytes, int] = {}
         borders = zip(found.start.data, (found.start + found.windows + self.width - 1).data)
@@ -211,22 +243,23 @@ class _Steps:
             (contents.setdefault(texts.data[start:end], len(contents)) for start, end in borders),
             np.int64,
         )
-        doc_ids = ids.fill_null(_LAST_ID).to_numpy()[texts.text_at(found.start)]
+        doc_ids = group.ranks[texts.text_at(found.start)]
         firsts = np.flatnonzero(changes(np.maximum.accumulate(numbers)))
         return _Fragments(found, doc_ids, numbers, list(contents), firsts)
 
-    def _spans(
-        self, texts: JoinedTexts, fragments: Runs, masks: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The longest stretches of one text that the marked windows cover."""
+    def _spans(self, group: _Group, fragments: Runs, masks: np.ndarray) -> np.ndarray:
+        """Starts and ends of the longest stretches of one text that repeated windows cover."""
+        offsets = group.texts.offsets
         marked = np.flatnonzero(masks)
         windows = fragments.windows[marked]
         within = ranges(np.zeros_like(windows), windows)
         is_repeat = (np.repeat(masks[marked], windows) >> within & 1).astype(bool)
         starts = ranges(fragments.start[marked], windows)[is_repeat]
-        opens = changes(texts.text_at(starts))
+        opens = changes(group.texts.text_at(starts))
         opens[1:] |= np.diff(starts) > self.width
-        return starts[opens], starts[np.roll(opens, -1)] + self.width
+        partial = [starts[opens], starts[np.roll(opens, -1)] + self.width]
+        copies = np.flatnonzero(group.is_copy & (np.diff(offsets) >= self.width))
+        return np.sort(np.hstack([partial, [offsets[copies], offsets[copies + 1]]]))
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -122,4 +123,5 @@ def test_the_job_matches_brute_force_and_shuffles_the_texts_once(spark, sample_d
         expected.add((doc_id, len(kept) + removed, removed, len(spans), digest))
     result = queries.repeated_passages(spark, sample_data)
     assert set(map(tuple, result.collect())) == expected
-    assert executed_plan(result).count("FileScan") == 1
+    plan = executed_plan(result)
+    assert len(re.findall(r"FileScan.*text#", plan)) == 1 and "hashpartitioning(group" not in plan
