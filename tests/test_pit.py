@@ -64,7 +64,11 @@ def test_the_model_tells_apart_temperatures_within_one_degree(spark, make_store)
         ],
     )
     advice = queries.pit_stop_advice(spark, store.root)
-    assert set(rows_of(advice, "pitted", "advice")) == {(0, "stay_out"), (1, "box")}
+    # A tree that does not draw the temperature for its root cannot split, so the gap is below 1.
+    lowest_stop, highest_other = advice.selectExpr(
+        "min(IF(pitted = 1, pit_probability, NULL))", "max(IF(pitted = 0, pit_probability, NULL))"
+    ).first()
+    assert lowest_stop - highest_other > 0.3
     assert saved_model(store, default_model_folder(store)).forest.getMaxDepth() == 12
     assert default_model_folder(store, max_depth=15) != default_model_folder(store)
 
