@@ -57,11 +57,16 @@ class Files:
         system, location = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def stamp(self, path: str) -> tuple[str, int, int]:
         """Path, total size and modification time: enough to notice that a table has changed."""
         system, location = self._resolve(path)
-        size = system.getContentSummary(location).getLength()
-        return self.qualified(path), size, system.getFileStatus(location).getModificationTime()
+        modified = system.getFileStatus(location).getModificationTime()
+        return self.qualified(path), self.size(path), modified
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that goes away when this application ends."""
