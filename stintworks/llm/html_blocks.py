@@ -22,10 +22,11 @@ _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies footer gdpr header masthead menu modal
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_NAME = re.compile(r"(article|entry|main|post|story)([-_]*(body|content|text))?|content")
-_LAYOUT_WORDS = frozenset("category has no tag with without".split())
+# A name with one of these words, such as "has-sidebar", only describes what surrounds the element.
+_LAYOUT_WORDS = frozenset("category closed enabled has no open tag with without".split())
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -39,6 +40,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_WORD_CHARACTER = re.compile(r"\w")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -126,7 +129,10 @@ class _Reader:
         self._runs, self._links = [], 0
         if not runs or not (text := " ".join("".join(run for run, _ in runs).split())):
             return
-        sizes = [(len(run.strip()), marks) for run, marks in runs]
+        # Only letters and digits count, so separators do not thin out the links of a menu.
+        visible = [(run, marks) for run, marks in runs if run.strip()]
+        mixed = len({marks for _, marks in visible}) > 1 and _WORD_CHARACTER.search(text)
+        sizes = [(len(_WORD_CHARACTER.findall(run)) if mixed else 1, m) for run, m in visible]
         total = sum(size for size, _ in sizes)
 
         def share(mark: int) -> float:
@@ -145,7 +151,7 @@ class _Reader:
 
 
 def _marks(tag: str, attributes: str, inherited: int) -> int:
-    own = _attribute_marks(attributes.lower()) if attributes and tag not in ("html", "body") else 0
+    own = _attribute_marks(attributes) if attributes and tag not in ("html", "body") else 0
     if tag == "a":
         return inherited | own | (_LINK if "href" in attributes.lower() else 0)
     if tag in _HEADINGS:
@@ -166,7 +172,8 @@ def _marks(tag: str, attributes: str, inherited: int) -> int:
 
 
 def _attribute_marks(attributes: str) -> int:
-    values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
+    plain = _CAMEL_HUMP.sub("-", attributes).lower()
+    values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(plain)}
     marks = _HIDDEN if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")) else 0
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
     for name in names.split():

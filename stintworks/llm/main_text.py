@@ -25,7 +25,7 @@ _CHARACTERS_PER_WORD = 12
 
 
 class Features(NamedTuple):
-    """What the tree knows of a block. Beyond the page's ends lie empty blocks full of links."""
+    """What the tree knows of a block. Beyond the page's ends lie empty blocks."""
 
     words: int
     link_density: float
@@ -33,6 +33,7 @@ class Features(NamedTuple):
     previous_link_density: float
     next_words: int
     next_link_density: float
+    page_links: int
     links: int
     is_heading: bool
     region: int
@@ -51,15 +52,16 @@ def block_features(blocks: list[Block]) -> list[Features]:
     def words(text: str) -> int:
         return max(text.count(" ") + 1, len(text) // _CHARACTERS_PER_WORD)
 
-    shallow = [(0, 1.0), *((words(block.text), block.link_density) for block in blocks), (0, 1.0)]
+    shallow = [(0, 0.0), *((words(block.text), block.link_density) for block in blocks), (0, 0.0)]
+    links = sum(block.links for block in blocks)
     return [
-        Features(*own, *previous, *following, block.links, block.is_heading, region(block))
+        Features(*own, *previous, *following, links, block.links, block.is_heading, region(block))
         for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:])
     ]
 
 
 def train_extractor(
-    labelled: DataFrame, max_pages: int = 1000, max_depth: int = 10, min_leaf: int = 5
+    labelled: DataFrame, max_pages: int = 1000, max_depth: int = 12, min_leaf: int = 5
 ) -> Tree:
     """Learn from pages with their `html` and `main_text`, whose blocks are joined by blank lines.
 

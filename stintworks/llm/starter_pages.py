@@ -38,9 +38,10 @@ _STYLES = (
     {"article": "main"},
     {"comments": 'div id="comments"'},
 )
+_PASSAGE_ODDS = dict(paragraph=10, remark=5, linking=3, section=2, pointer=1, list=1, citation=1)
 
 
-def starter_pages(spark: SparkSession, pages: int = 240, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
     """`html` and `main_text` of so many pages; equal seeds give equal pages."""
     chance = random.Random(seed)
     styles = itertools.islice(itertools.cycle(_STYLES), pages)
@@ -51,6 +52,7 @@ def starter_pages(spark: SparkSession, pages: int = 240, seed: int = 0) -> DataF
 class _PageWriter:
     def __init__(self, chance: random.Random, style: dict[str, str]):
         self._chance, self._style = chance, style
+        self._is_bare = self._happens(0.2)
         self._serial = itertools.count()
         self._main_blocks: list[str] = []
 
@@ -74,22 +76,33 @@ class _PageWriter:
 
     def _part(self, name: str, odds: float, inside: str) -> str:
         opening = self._style.get(name, "div")
-        return f"<{opening}>{inside}</{opening.split()[0]}>" if self._happens(odds) else ""
+        shown = name == "article" or (not self._is_bare and self._happens(odds))
+        return f"<{opening}>{inside}</{opening.split()[0]}>" if shown else ""
 
     def _article(self) -> str:
-        headline = self._main("h1", self._words(1, 14)) if self._happens(0.85) else ""
+        if self._is_bare and self._happens(0.4):
+            return self._passage()
+        title = ("", self._words(1, 14)) if self._happens(0.15) else (self._words(1, 14),)
+        headline = self._main("h1", *title) if self._happens(0.8) else ""
         sharing = self._menu() if self._happens(0.25) else ""
         return headline + self._some(1, 9, self._passage) + sharing
 
     def _passage(self) -> str:
-        kinds = {
-            lambda: self._main("p", self._words(15, 90)): 10,
-            lambda: self._main("p", self._words(1, 14)): 4,
-            lambda: self._main("p", self._words(2, 40), self._words(1, 6), self._words(1, 20)): 4,
-            lambda: self._main("h2", self._words(1, 8)) + self._main("p", self._words(15, 60)): 2,
-            lambda: f"<ul>{self._some(2, 4, lambda: self._main('li', self._words(2, 20)))}</ul>": 1,
-        }
-        return self._chance.choices([*kinds], [*kinds.values()])[0]()
+        kind = self._chance.choices(*zip(*_PASSAGE_ODDS.items()))[0]
+        if kind == "remark":
+            return self._main("p", self._words(1, 14))
+        if kind == "linking":
+            return self._main("p", self._words(1, 20), self._words(1, 6), self._words(1, 20))
+        if kind == "pointer":
+            return self._main("p", self._words(1, 2), self._words(1, 12))
+        if kind == "list":
+            return f"<ul>{self._some(2, 4, lambda: self._main('li', self._words(2, 20)))}</ul>"
+        lead = ""
+        if kind == "section":
+            lead = self._main("h2", self._words(1, 8))
+        elif kind == "citation":
+            lead = self._main("p", self._words(1, 40)) + self._main("p", "", self._words(1, 12))
+        return lead + self._main("p", self._words(3, 90))
 
     def _main(self, tag: str, text: str, linked: str = "", rest: str = "") -> str:
         self._main_blocks.append(f"{text} {linked} {rest}".strip())

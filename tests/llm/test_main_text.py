@@ -71,6 +71,18 @@ def test_everything_around_and_between_the_article_goes(tree):
     assert main_text_of(page, tree).split("\n\n") == article
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<p>Hello world.</p>",
+        "<h1>Title</h1><p>One short paragraph.</p><p>And then another one.</p>",
+        "<article><h1><a href=/>Title</a></h1><p>See <a href=/>this long link</a>.<td>a<td>b",
+    ],
+)
+def test_a_page_without_furniture_is_kept_whole(tree, page):
+    assert main_text_of(page, tree).split("\n\n") == [block.text for block in text_blocks(page)]
+
+
 def test_words_and_links_alone_find_the_text_when_the_markup_says_nothing(tree, sample_data):
     found = wanted = agreed = 0
     for row in stored_rows(sample_data, "pages"):
