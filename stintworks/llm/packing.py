@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.errors import RequestError
-from stintworks.llm.columns import carried
+from stintworks.llm.columns import bound, carried
 from stintworks.llm.grouped import per_key, shuffle_partitions
 from stintworks.llm.tokens import ID_BYTES, joined_ids, packed_ids, token_count
 from stintworks.operators.running import number_rows
@@ -53,15 +53,15 @@ def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     def loss_in(flags: Column, length: Column) -> Column:
         return F.coalesce(F.length(F.replace(flags.cast("string"), F.lit("0"))), length)
 
-    def piece(start: Column) -> Column:
+    def piece(ids: Column, all_flags: Column, start: Column) -> Column:
         length = F.least(F.col("step"), F.col("total") - start)
-        flags = F.substring("flags", start + 1, length)
+        flags = F.substring(all_flags, start + 1, length)
         return F.struct(
             start.cast("long").alias("start"),
             length.cast("long").alias("length"),
             loss_in(flags, length).cast("long").alias("loss_tokens"),
             F.col("total").cast("long").alias("example_tokens"),
-            F.substring("ids", start * ID_BYTES + 1, length * ID_BYTES).alias("ids"),
+            F.substring(ids, start * ID_BYTES + 1, length * ID_BYTES).alias("ids"),
             flags.cast("string").alias("loss_mask"),
         )
 
@@ -75,8 +75,13 @@ def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         F.when(light, limits.tokens).otherwise(always_fits).alias("step"),
     )
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), "step")
-    pieces = sized.select("carried", F.explode(F.transform(starts, piece)).alias("piece"))
-    return pieces.select("carried.*", "piece.*")
+
+    def all_pieces(whole: Column) -> Column:
+        return F.transform(starts, lambda start: piece(whole["ids"], whole["flags"], start))
+
+    # Reading a binary column copies it, so it is read once rather than for every piece.
+    pieces = F.explode(bound(F.struct("ids", "flags"), all_pieces)).alias("piece")
+    return sized.select("carried", pieces).select("carried.*", "piece.*")
 
 
 def pack_pieces(

@@ -22,15 +22,24 @@ from stintworks.llm.sharding import assign_shards, shard_of
 from stintworks.llm.simhash import near_duplicate_groups
 from stintworks.llm.starter_pages import starter_pages
 from stintworks.llm.tokens import Vocabulary, document_examples
+from stintworks.sources.files import Files
 
+SMALL_FILE_BYTES = 128 * 2**20
 SHARDS = 8
 # Sources weigh as the square root of their size, which lifts small ones and tames large ones.
 MIXING_EXPONENT = 0.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The corpus table `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """The corpus table `<folder>/<name>.parquet`.
+
+    A table in one small file would be read by a single task, so its rows are spread over all cores.
+    """
+    path, files = f"{folder}/{name}.parquet", Files(spark)
+    rows = spark.read.parquet(path)
+    if files.is_folder(path) or files.size(path) > SMALL_FILE_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])
 
 
 def word_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
