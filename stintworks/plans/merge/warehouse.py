@@ -167,7 +167,8 @@ class Warehouse:
         self.refusals = sources.refusals
         for store, table, reason in self.refusals:
             log.warning("Left out table %s of %s: %s", table, store, reason)
-        if self.latest.number and not added:
+        was_begun = Files(self.spark).exists(f"{self.root}/_merges/{self.latest.number + 1}")
+        if self.latest.number and not added and not was_begun:
             log.info("%s holds every readable row of these stores already", self.root)
             return None
 
@@ -175,13 +176,14 @@ class Warehouse:
         inputs = side_by_side(self.spark, partial(self._with_stored_rows, unseen), schema)
         tables = {table.name: rows for table, rows in zip(schema, inputs)}
         merge = TableMerge(schema, tables, batch.id_plans, self._earlier_ids)
-        steps = {f"{t.name}-written": partial(self._write, merge, batch, t) for t in schema}
-        for table in schema:
-            if table.match_on:
-                steps[f"{table.name}-mapped"] = partial(self._write_id_map, merge, batch, table)
-        run_once = partial(self._progress.run_once, version=batch.digest())
-        numbered = [(f"{batch.number}/{name}", action) for name, action in steps.items()]
-        side_by_side(self.spark, lambda step: run_once(*step), numbered)
+        steps = []
+        for table in self.schema:
+            step = f"{batch.number}/{table.name}"
+            write = partial(self._write, merge) if table.name in tables else self._write_nothing
+            steps.append((f"{step}-written", partial(write, batch, table)))
+            if table.match_on and table.name in tables:
+                steps.append((f"{step}-mapped", partial(self._write_id_map, merge, batch, table)))
+        side_by_side(self.spark, lambda step: self._progress.run_once(*step, batch.digest()), steps)
         self._progress.finish(str(batch.number), batch.record())
         self.latest = batch
         return batch
@@ -229,6 +231,23 @@ class Warehouse:
             folder += f"/merge_batch={batch.number}"
             write_partitioned(rows.drop("merge_batch"), folder, "source_season", "overwrite")
 
+    def _write_nothing(self, batch: Batch, table: TableSpec) -> None:
+        """Undo what a stopped run of this batch wrote for a table that is now refused."""
+        files, folder = Files(self.spark), f"{self.root}/{table.name}"
+        if not table.match_on:
+            leftovers = [f"{folder}/merge_batch={batch.number}"]
+        else:
+            leftovers = [f"{self._id_map_folder(table)}/merge_batch={batch.number}"]
+            if table.name not in self.latest.columns:
+                leftovers.append(folder)
+            elif self._progress.outcome(f"{batch.number}/{table.name}-copied"):
+                before = self.spark.read.parquet(self._copy_folder(batch.number, table))
+                before.write.parquet(folder, "overwrite")
+        no_rows = self.spark.range(0).selectExpr("id AS source_id", "0 AS source_season")
+        for leftover in filter(files.exists, leftovers):
+            replacing = no_rows.write.option("partitionOverwriteMode", "static")
+            replacing.parquet(leftover, "overwrite", partitionBy="source_season")
+
     def _write_id_map(self, merge: TableMerge, batch: Batch, table: TableSpec) -> None:
         """A row that joined another leaves no trace in its table, so its id is kept here."""
         incoming = merge.id_map(table.name).where(f"{SOURCE} <> {STORED_SOURCE}L")

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -215,6 +216,18 @@ def test_a_failing_table_is_left_out_whole_until_it_is_repaired(spark, tmp_path,
         assert warehouse.table("child").count() == 8
 
 
+def test_damage_after_a_stop_repeats_no_row(spark, tmp_path):
+    write_family(tmp_path, "a")
+    merge = partial(merge_stores, spark, f"{tmp_path}/a", f"{tmp_path}/merged", schema=FAMILY)
+    with stopping_at(Progress, "finish", "1"), pytest.raises(Stopped):
+        merge()
+    destroy(tmp_path / "a/parent.parquet")
+    assert merge().table("child").isEmpty()
+    write_family(tmp_path, "a")
+    warehouse = merge()
+    assert (warehouse.table("parent").count(), family_ties(warehouse)) == (1, {"a": "parent a"})
+
+
 def test_a_lone_store_is_completed_after_its_repair(spark, awkward_data, tmp_path):
     store = shutil.copytree(awkward_data, tmp_path / "store")
     destroy(store / "drivers.parquet")
