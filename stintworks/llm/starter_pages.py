@@ -38,7 +38,16 @@ _STYLES = (
     {"article": "main"},
     {"comments": 'div id="comments"'},
 )
-_PASSAGE_ODDS = dict(paragraph=10, remark=5, linking=3, section=2, pointer=1, list=1, citation=1)
+_PASSAGE_ODDS = {
+    "paragraph": 10,
+    "remark": 5,
+    "linking": 3,
+    "section": 2,
+    "pointer": 1,
+    "list": 1,
+    "citation": 1,
+    "related": 1,
+}
 
 
 def starter_pages(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
@@ -100,6 +109,8 @@ class _PageWriter:
         lead = ""
         if kind == "section":
             lead = self._main("h2", self._words(1, 8))
+        elif kind == "related":
+            lead = self._menu()
         elif kind == "citation":
             lead = self._main("p", self._words(1, 40)) + self._main("p", "", self._words(1, 12))
         return lead + self._main("p", self._words(3, 90))
