@@ -22,7 +22,14 @@ from stintworks.sources.workspace import shared_folder, written
 
 log = logging.getLogger(__name__)
 
-FOREST_SETTINGS = {"numTrees": 100, "seed": 42, "featureSubsetStrategy": "sqrt"}
+FOREST_SETTINGS = {
+    "numTrees": 100,
+    "seed": 42,
+    "featureSubsetStrategy": "sqrt",
+    # Rows remember their nodes, so the growing trees are not sent to every task at every level.
+    "cacheNodeIds": True,
+    "checkpointInterval": -1,
+}
 DEFAULT_DEPTH = 12
 
 # The advice for a chance of stopping above 0.7, above 0.3, and otherwise.
@@ -30,8 +37,10 @@ ADVICE = """CASE WHEN pit_probability > 0.7D THEN 'box' WHEN pit_probability > 0
     ELSE 'stay_out' END"""
 
 _HAS_FEATURES = " AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES)
-_EXAMPLES_PER_TASK = 200_000
-_MIN_TASKS = 8
+# Every task shuffles statistics for every node of the forest, so small tasks cost more than they
+# save. Tasks grow from the first size to the second once there are `_SMALL_TASKS` of them.
+_MIN_EXAMPLES_PER_TASK, _MAX_EXAMPLES_PER_TASK = 10_000, 200_000
+_SMALL_TASKS = 8
 
 # Multiples of this add up exactly in any order, so shuffles cannot tip a close split.
 _WEIGHT_STEP = 2.0**-16
@@ -71,7 +80,8 @@ class PitModel:
 
         # Bootstrap samples are drawn per partition, so a layout that depends on the data alone
         # gives the same forest on any cluster.
-        tasks = max(_MIN_TASKS, math.ceil(usable / _EXAMPLES_PER_TASK))
+        small_tasks = min(_SMALL_TASKS, math.ceil(usable / _MIN_EXAMPLES_PER_TASK))
+        tasks = max(small_tasks, math.ceil(usable / _MAX_EXAMPLES_PER_TASK))
         ordered = examples.where("usable").repartition(tasks, *FEATURES)
         ordered = ordered.sortWithinPartitions(*FEATURES, "pitted")
         # On a 0/1 label, variance picks the same splits as Gini impurity and leaf means are class
