@@ -11,6 +11,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def text_digest() -> Column:
+    """The 32 bytes of the SHA-256 of `text`, which stand for it where equal texts are sought."""
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
 def document_size() -> Column:
     """The UTF-8 bytes of `text`, plus one for the separator that follows every document."""
     return F.octet_length(text_or_empty()).cast("long") + 1

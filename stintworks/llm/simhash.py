@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.errors import RequestError
-from stintworks.llm.columns import carried, text_or_empty
+from stintworks.llm.columns import carried, text_digest, text_or_empty
 from stintworks.llm.grouped import per_key, shuffle_partitions
 from stintworks.llm.tiles import TILE, Forest, strips, tiled, with_bucket_sizes, with_components
 from stintworks.operators.frames import union_all
@@ -85,22 +85,23 @@ def group_fingerprints(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns.
+    """Keep exactly one row of each group, the one with the least id, with all its columns.
 
-    Of rows that share an id, the one with the least text stays. Rows without an id are left out.
+    Only texts link rows, so different documents that share an id or have none all stay. A null id
+    comes after all others, and ties are settled by the rows' contents. An empty table stays empty.
     """
-    identified = documents.where(F.col("doc_id").isNotNull())
-    groups = near_duplicate_groups(identified, shingle_words, max_distance)
-    verdicts = groups.groupBy("doc_id").agg(
-        F.expr("bool_or(doc_id = component_id) AS leads"), F.count("*").alias("rows")
-    )
-    affected = written(verdicts.where("NOT leads OR rows > 1"))
-    rows = identified.select(carried(identified), "doc_id")
-    if not affected.where("leads").isEmpty():
-        rows = rows.groupBy("doc_id").agg(
-            F.min_by("carried", text_or_empty("carried.text")).alias("carried")
-        )
-    return rows.join(affected.where("NOT leads"), "doc_id", "left_anti").select("carried.*")
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_digest().alias("digest"))
+    ranked = documents.select(carried(documents), rank.alias("doc_id"), "text")
+    groups = near_duplicate_groups(ranked, shingle_words, max_distance)
+    verdicts = groups.groupBy("doc_id", F.expr("doc_id = component_id").alias("leads")).count()
+    affected = written(verdicts.where("NOT leads OR count > 1"))
+    kept = ranked.join(affected, "doc_id", "left_anti").select("carried")
+    tied_leaders = affected.where("leads")
+    if not tied_leaders.isEmpty():
+        ties = ranked.join(tied_leaders, "doc_id", "left_semi").groupBy("doc_id")
+        first = F.min_by("carried", F.xxhash64(F.col("carried").cast("string")))
+        kept = kept.union(ties.agg(first).drop("doc_id"))
+    return kept.select("carried.*")
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -53,13 +54,26 @@ def test_one_document_of_each_group_stays(spark):
     text, other = prose(2, 3000), prose(3, 300)
     texts = [text, text.upper(), f"{text} more", other, other, None, "", prose(4, 50)]
     rows = documents(spark, texts, [7, 3, 5, 9, 9, 2, 1, None]).withColumn("leads", F.lit("x"))
-    assert sorted(drop_near_duplicates(rows).collect()) == [
+    assert drop_near_duplicates(rows).orderBy("doc_id").collect() == [
+        (None, prose(4, 50), "x"),
         (1, "", "x"),
         (3, text.upper(), "x"),
         (9, other, "x"),
     ]
 
 
+def test_shared_and_missing_ids_cost_no_group_its_document(spark):
+    one, two, three, four, five = (prose(seed, 200) for seed in range(5))
+    given = [(1, one), (2, one), (2, two), (2, three), (None, three), (None, four)]
+    given += [(None, five), (None, five), (None, five.upper())]
+    ids, texts = zip(*given)
+    rows = documents(spark, texts, ids)
+    kept = drop_near_duplicates(rows).collect()
+    expected = [(1, one), (2, two), (2, three), (None, four), (None, five)]
+    assert Counter((row.doc_id, row.text.lower()) for row in kept) == Counter(expected)
+    assert Counter(drop_near_duplicates(rows.repartition(3)).collect()) == Counter(kept)
+
+
 def test_a_distance_that_guarantees_no_shared_byte_is_refused(spark):
     with pytest.raises(RequestError):
         drop_near_duplicates(documents(spark, []), max_distance=8)
