@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stintworks.errors import RequestError
 from stintworks.llm.columns import carried, document_size
 from stintworks.llm.grouped import shuffle_partitions
+from stintworks.llm.repeats import COPIES_PER_BLOCK, replicated, with_salts
 from stintworks.operators.joins import counted_lookup
 from stintworks.sources.workspace import written
 
@@ -21,7 +22,6 @@ from stintworks.sources.workspace import written
 Weights = Callable[[Column, Column], Column]
 
 PARTITION_BYTES = 128 * 2**20
-COPIES_PER_BLOCK = 1024
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weights:
@@ -85,16 +85,14 @@ def mix_sources(
 
     Returns one row per copy, in the global order of `shuffle_key`, with its number `copy` from 0.
     Columns of those names are replaced. A null `source` is a source of its own, a null `text` is
-    one byte long, rows of equal or null `doc_id` draw alike, and an empty table stays empty.
+    one byte long, and an empty table stays empty. Rows of equal or null `doc_id`, even wholly equal
+    ones, each draw for themselves, so the weights hold however many there are.
     """
     rates = repetition_rates(documents, weights, epochs)
     top_rate, mixture_bytes = rates.selectExpr("max(rate)", "sum(rate * size)").first()
     source_key = F.xxhash64("source", F.isnull("source")).alias("source_key")
-    keyed = documents.select(
-        carried(documents, "copy", "shuffle_key"),
-        source_key,
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    )
+    rows = documents.select(carried(documents, "copy", "shuffle_key"), source_key, "doc_id")
+    keyed = with_salts(rows, "doc_id").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "salt"))
     rated = counted_lookup(keyed, rates.select(source_key, "rate"), ["source_key"], "draw")
     uniform = F.shiftrightunsigned("draw", 11) / float(2**53)
     counted = rated.select(
@@ -102,21 +100,11 @@ def mix_sources(
         "draw",
         F.explode(F.array(poisson_quantile(uniform, F.col("rate")))).alias("copies"),
     )
-    copies = _repeat(counted, spread=(top_rate or 0) > COPIES_PER_BLOCK)
+    copies = replicated(counted, spread=(top_rate or 0) > COPIES_PER_BLOCK)
     shuffle_key = F.shiftrightunsigned(F.xxhash64("draw", "copy"), 1).alias("shuffle_key")
     return _in_key_order(copies.select("carried.*", "copy", shuffle_key), mixture_bytes or 0)
 
 
-def _repeat(counted: DataFrame, spread: bool) -> DataFrame:
-    """One row per copy. With `spread`, many tasks share the copies of a much repeated document."""
-    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_BLOCK))
-    blocks = counted.where("copies > 0").withColumn("first", F.explode(firsts))
-    if spread:
-        blocks = blocks.repartition(shuffle_partitions(blocks), "draw", "first")
-    last = F.least(F.col("first") + COPIES_PER_BLOCK, F.col("copies")) - 1
-    return blocks.withColumn("copy", F.explode(F.sequence("first", last)))
-
-
 def _in_key_order(rows: DataFrame, total_bytes: float) -> DataFrame:
     """Sort globally. The keys are uniform, so their ranges are known without a sampling pass."""
     partitions = max(shuffle_partitions(rows), math.ceil(total_bytes / PARTITION_BYTES))

@@ -3,8 +3,9 @@
 One suffix array cannot hold a corpus, so the corpus is split into shards that each hold all
 occurrences of their windows (see `anchors`), and each shard gets its own (see `bwt`):
 
-1. Documents are dealt into groups of a few megabytes. This is the only time that whole texts move.
-   A copy of an earlier text adds no window, so the first of equal texts stands for them all.
+1. Documents are dealt into groups of a few megabytes, also if many share an id. This is the only
+   time that a text with an id of its own moves whole. A copy of an earlier text adds no window, so
+   the first of equal texts stands for them all.
 2. Groups count their anchors, and the counts are added up. An anchor that occurs once cannot lie in
    a repeated window, which rules out most of the text.
 3. Groups send one copy of each fragment around the other anchors to the anchor's shard. Those of an
@@ -28,8 +29,9 @@ from stintworks.errors import RequestError
 from stintworks.llm.anchors import MIN_WINDOW, JoinedTexts, Runs
 from stintworks.llm.arrays import binary_column, changes, list_column, offsets_of, ranges
 from stintworks.llm.bwt import window_classes
-from stintworks.llm.columns import text_or_empty
+from stintworks.llm.columns import text_digest, text_or_empty
 from stintworks.llm.grouped import per_key, shuffle_partitions
+from stintworks.llm.repeats import with_salts
 from stintworks.operators.frames import union_all
 from stintworks.operators.joins import lookup
 from stintworks.sources.workspace import written
@@ -45,8 +47,8 @@ _LAST_ID = 2**63 - 1
 
 _ANCHOR_COUNTS = "bucket int, group int, marks array<int>, runs array<int>"
 _SHARED_ANCHORS = "group int, anchor long, crowded boolean"
-_FRAGMENTS = "shard int, doc_id long, number int, fragment binary"
-_REPEATS = "doc_id long, number int, repeated long"
+_FRAGMENTS = "shard int, doc_id long, group int, number int, fragment binary"
+_REPEATS = "group int, number int, repeated long"
 _CUT_TEXTS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -65,12 +67,11 @@ def remove_repeated_passages(
     """
     if min_length < MIN_WINDOW:
         raise RequestError(f"Passages must be at least {MIN_WINDOW} bytes long")
-    texts = documents.select(
-        F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")
-    )
+    rows = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = with_salts(rows, "doc_id")
     rank = F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id")
-    digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text") + _BYTES_PER_ROW
-    digests = written(texts.select(rank, digest.alias("digest"), size.alias("size")))
+    size = F.octet_length("text") + _BYTES_PER_ROW
+    digests = written(texts.select(rank, "salt", text_digest().alias("digest"), size.alias("size")))
     total_bytes = digests.agg(F.sum("size")).first()[0] or 0
     partitions = shuffle_partitions(documents)
     group_count = max(math.ceil(total_bytes / group_bytes), _MIN_GROUPS_PER_PARTITION * partitions)
@@ -81,27 +82,27 @@ def remove_repeated_passages(
         crowded_runs=group_bytes // _BYTES_PER_CROWDED_RUN,
     )
 
-    group = F.pmod(F.xxhash64(rank), F.lit(group_count)).cast("int").alias("group")
+    group = F.pmod(F.xxhash64(rank, "salt"), F.lit(group_count)).cast("int").alias("group")
 
     def dealt(*frames: DataFrame, key: str = "group") -> DataFrame:
         return union_all(frames).repartitionById(partitions, key)
 
-    groups = dealt(texts.select("*", group))
-    copies = _copies(digests).select(group, F.col("doc_id").alias("copy_id"))
+    groups = dealt(texts.select("doc_id", F.col("text").cast("binary"), group))
+    copies = _copies(digests.select("doc_id", "digest", group))
     counts = per_key(["group"], steps.count_anchors, _ANCHOR_COUNTS, groups, dealt(copies))
     shared = per_key(["bucket"], steps.find_shared, _SHARED_ANCHORS, dealt(counts, key="bucket"))
     fragments = per_key(["group"], steps.send_fragments, _FRAGMENTS, groups, dealt(copies, shared))
     repeats = per_key(["shard"], steps.match_windows, _REPEATS, dealt(fragments, key="shard"))
-    findings = dealt(copies, shared, repeats.select(group, "number", "repeated"))
-    cut = per_key(["group"], steps.cut_texts, _CUT_TEXTS, groups, findings)
+    cut = per_key(["group"], steps.cut_texts, _CUT_TEXTS, groups, dealt(copies, shared, repeats))
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
 def _copies(digests: DataFrame) -> DataFrame:
-    """The ids that have no other text than one that a smaller id has too."""
+    """Per `group`, each `copy_id` that has no other text there than one that a smaller id has."""
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
     is_copy = F.bool_and(F.col("doc_id") > F.col("original")).alias("is_copy")
-    return lookup(digests, originals, ["digest"]).groupBy("doc_id").agg(is_copy).where("is_copy")
+    judged = lookup(digests, originals, ["digest"]).groupBy("doc_id", "group").agg(is_copy)
+    return judged.where("is_copy").selectExpr("group", "doc_id AS copy_id")
 
 
 class _Group(NamedTuple):
@@ -165,6 +166,7 @@ class _Steps:
             {
                 "shard": (keys % self.shards).astype(np.int32),
                 "doc_id": found.doc_ids[found.first_occurrence],
+                "group": pa.repeat(documents["group"][0], len(keys)),
                 "number": np.arange(len(keys), dtype=np.int32),
                 "fragment": pa.array(found.contents, pa.binary()),
             }
@@ -186,7 +188,7 @@ class _Steps:
         bits = is_repeat.astype(np.int64) << ranges(np.zeros_like(windows), windows)
         masks = np.add.reduceat(bits, offsets_of(windows)[:-1])
         repeated = np.where(doc_ids > holders[content], -1, masks[content])
-        answers = shard.select(["doc_id", "number"]).append_column("repeated", pa.array(repeated))
+        answers = shard.select(["group", "number"]).append_column("repeated", pa.array(repeated))
         return answers.filter(repeated != 0)
 
     def cut_texts(self, documents: pa.Table, findings: pa.Table) -> pa.Table:

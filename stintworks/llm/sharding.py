@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stintworks.errors import RequestError
 from stintworks.llm.columns import bound, carried
+from stintworks.llm.repeats import with_salts
 from stintworks.operators.running import number_rows
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
@@ -52,23 +53,24 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `shard`, decided by `key`, and its `slot` there, gapless from 0.
 
-    Slots follow the hash of `row_id` and are counted in blocks, so no task sees a whole shard even
-    if one key holds most rows. Repeated rows get adjacent slots, an empty table stays empty, and
-    columns called `shard` or `slot` are replaced.
+    Slots follow the salted hash of `row_id` and are counted in blocks, so no task sees a whole
+    shard even if one key or id holds most rows. Repeated rows each get a slot, an empty table stays
+    empty, and columns called `shard` or `slot` are replaced.
     """
-    placed = rows.select(
+    sharded = rows.select(
         carried(rows, "shard", "slot"),
         shard_of(key, shards).alias("shard"),
-        F.xxhash64(F.lit("slot"), row_id).alias("draw"),
         F.col(row_id).alias("row_id"),
     )
+    draw = F.xxhash64(F.lit("slot"), "row_id", "salt")
+    placed = with_salts(sharded, "row_id").withColumn("draw", draw)
     prefix_bits = max(_MIN_PREFIX_BITS, rows.count().bit_length() - _BLOCK_BITS)
     prefixes = reversed(range(prefix_bits, 0, -_BLOCK_BITS))
     numbered = number_rows(
         placed,
         "number",
         group=["shard"],
-        order=["draw", "row_id"],
+        order=["draw", "row_id", "salt"],
         blocks=[f"shiftright(draw, {64 - bits})" for bits in prefixes],
     )
     return numbered.select("carried.*", "shard", (F.col("number") - 1).alias("slot"))

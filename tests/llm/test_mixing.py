@@ -67,6 +67,16 @@ def test_a_tiny_source_is_repeated_thousands_of_times(spark):
     assert len(copies) == pytest.approx(10_000, rel=0.04)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_the_weights_and_the_shuffle_hold_when_one_row_is_half_of_the_corpus(spark, hot_id):
+    doc_id = F.when(F.col("source") == "books", F.lit(hot_id)).otherwise(F.col("doc_id"))
+    rows = corpus(spark, {"books": 4000, "web": 4000}).withColumn("doc_id", doc_id)
+    mixed = mix_sources(rows, fixed_weights({"books": 1, "web": 3})).collect()
+    drawn = Counter(row.source for row in mixed)
+    assert drawn == pytest.approx({"books": 2000, "web": 6000}, rel=0.08)
+    assert sum(row.source == "books" for row in mixed[:1000]) == pytest.approx(250, abs=60)
+
+
 def test_sources_without_weight_give_an_empty_mixture(spark):
     assert mix_sources(corpus(spark, {"web": 5}), fixed_weights({None: 1})).isEmpty()
 

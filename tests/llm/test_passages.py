@@ -99,6 +99,14 @@ def test_odd_and_crowded_rows_match_brute_force(spark, width, group_bytes):
     assert cut(spark, rows, width, group_bytes) == cut_by_brute_force(rows, width)
 
 
+@pytest.mark.parametrize("hot_id", [30, None])
+def test_an_id_that_half_of_the_rows_share_matches_brute_force(spark, hot_id):
+    texts = [f"{prose(n % 45, 15)} {prose(n % 7, 15)} {prose(100 + n, 15)}" for n in range(120)]
+    rows = [*enumerate(texts[:60]), *((hot_id, text) for text in texts[20:])]
+    rows += [(hot_id, texts[-1])] * 20
+    assert cut(spark, rows, 50, 4096) == cut_by_brute_force(rows)
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     long = prose(5, 150_000)
     rows = [(0, long[-80:]), (1, long), (2, long[100_000:]), (3, "la " * 100_000), (4, "la " * 99)]
