@@ -5,6 +5,7 @@ the output of a chain of them is mapped back, step by step, to the source charac
 it.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
@@ -25,6 +26,8 @@ _DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+# The signs of addresses and numbers in the same languages.
+_SIGN_NAMES = {"@": "at ät arobase arroba", ".": "dot punkt point punto", "-": "dash hyphen"}
 # Words after which "at" is a preposition, as in "look at example dot com".
 _BEFORE_PLAIN_AT = frozenset(
     """are available be found her here him hosted is it live located look looked looking me more
@@ -33,7 +36,7 @@ _BEFORE_PLAIN_AT = frozenset(
 
 _DIGITS = {name: str(n) for names in _DIGIT_NAMES for n, name in enumerate(names.split())}
 _DIGITS["oh"] = "0"
-_SIGNS = {"at": "@", "@": "@", "dot": ".", ".": ".", "point": ".", "dash": "-", "hyphen": "-"}
+_SIGNS = {name: sign for sign, names in _SIGN_NAMES.items() for name in [sign, *names.split()]}
 
 
 class _Edit(NamedTuple):
@@ -45,13 +48,19 @@ class _Edit(NamedTuple):
 
 @dataclass(frozen=True)
 class Transducer:
-    """Rewrites each match of `pattern`, unless `rewrite` gives it back unchanged."""
+    """Rewrites each match of `pattern`, unless `rewrite` gives it back unchanged.
+
+    If there are `cues`, every match holds one of them, and a text without any is not searched.
+    """
 
     pattern: re.Pattern
     rewrite: Callable[[re.Match], str]
+    cues: tuple[str, ...] = ()
 
     def apply(self, source: str) -> tuple[str, list[_Edit]]:
         edits: list[_Edit] = []
+        if self.cues and not any(cue in source for cue in self.cues):
+            return source, edits
 
         def replace(match: re.Match) -> str:
             output = self.rewrite(match)
@@ -111,6 +120,13 @@ _MAILBOX_BEFORE = re.compile(r"[A-Za-z0-9._%+-]*[A-Za-z0-9]\Z")
 _SPELLED_DOMAIN = re.compile(r"(?i)[a-z0-9.-]{1,253}+(?: +dot +| \. )[a-z0-9]")
 _WRITTEN_DOMAIN = re.compile(r"(?i)(?:[a-z0-9-]{1,63}+\.){1,8}[a-z]{2,24}+(?![\w@]|\.\w)")
 _LOOK_BACK = 64
+_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);")
+_BRACKETED_SIGN = re.compile(rf"(?i) ?[\[({{<] ?({'|'.join(map(re.escape, _SIGNS))}) ?[\])}}>] ?")
+_SPACED_ADDRESS = re.compile(r"(?<!\S)(?:[\w.+-] ){2,64}@(?: [\w.-](?!\w)){4,253}(?<=\w)")
+# "point" is also an everyday word, so it is a sign only in an address that is spelled throughout.
+_FOREIGN_AT = (" ät ", " arobase ", " arroba ")
+_FOREIGN_NAME = r"[\w+-]{1,64}+(?:(?:\.| punkt | point | punto )[\w+-]{1,64}+){0,8}"
+_FOREIGN_ADDRESS = re.compile(rf"\b{_FOREIGN_NAME}(?:{'|'.join(_FOREIGN_AT)}){_FOREIGN_NAME}")
 
 
 def _ends_with(pattern: re.Pattern, match: re.Match) -> re.Match | None:
@@ -141,13 +157,30 @@ def _sign(match: re.Match) -> str:
     return _SIGNS.get(match[1].lower(), match[0])
 
 
+def _all_signs(match: re.Match) -> str:
+    return re.sub(r" (\w+) ", _sign, match[0])
+
+
+def _repeated_name(match: re.Match) -> str:
+    return " ".join([match[2]] * (2 if match[1] == "double" else 3))
+
+
 TRANSDUCERS = (
+    # name&#64;example&period;org, and name%40example.org
+    Transducer(_REFERENCE, lambda match: html.unescape(match[0])),
+    Transducer(re.compile(r"%40(?=[A-Za-z])"), lambda _: "@"),
     # Homoglyphs. Accented Latin letters are letters in their own right.
     Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda m: _PLAIN_FORMS.get(m[0], m[0])),
     # name [at] example (dot) org, and name_at_example_dot_org
-    Transducer(re.compile(r"(?i) ?[\[({<] ?(at|dot|@|\.) ?[\])}>] ?"), _sign),
+    Transducer(_BRACKETED_SIGN, _sign, cues=tuple("[({<")),
     Transducer(re.compile(r"(?i)[_-](dot|at(?=[_-][\w-]{1,63}[_-]dot[_-]))[_-]"), _sign),
-    # five five five, with the gaps between the names closed
+    # n a m e @ e x a m p l e . o r g, and nombre arroba ejemplo punto org
+    Transducer(_SPACED_ADDRESS, lambda match: match[0].replace(" ", ""), cues=(" @ ",)),
+    Transducer(_FOREIGN_ADDRESS, _all_signs, cues=_FOREIGN_AT),
+    # double five, and five five five, with the gaps between the names closed
+    Transducer(
+        re.compile(rf"\b(double|triple)[ -]({_NAMED_DIGIT})"), _repeated_name, ("double", "triple")
+    ),
     Transducer(re.compile(rf"(?i)\b({_NAMED_DIGIT})(?:{_GAP}(?={_NAMED_DIGIT}))?"), _named_digit),
     Transducer(re.compile(r"(?i)(?:\bplus|\+) (?=[0-9])"), lambda _: "+"),
     Transducer(re.compile(r"(?i) (?<=[0-9] )(point|dash|hyphen) (?=[0-9])"), _sign),

@@ -19,10 +19,12 @@ from stintworks.llm.deobfuscation import Normalised
 
 KINDS = ("email", "ip", "card", "phone")
 
+# Digits without a country code could be anything. They are a phone number if they were spelled out.
+_BARE_NUMBER = "bare number"
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A card in its usual layouts, which is still one when other numbers stand beside it.
 _DELIMITED_CARD = re.compile(r"\d(?<!\d\d)(?:\d{15,18}|\d{3}(?:-\d{4}){3})(?!\d)", re.ASCII)
@@ -50,6 +52,10 @@ def personal_spans(text: str) -> list[Span]:
     covered = {kind: _mask(len(text), (at for own, *at in found if own == kind)) for kind in KINDS}
     for kind, span in _detect_in_turn(normalised.text):
         start, end = normalised.source_span(*span)
+        if kind == _BARE_NUMBER:
+            if not any(map(str.isalpha, text[start:end])):
+                continue
+            kind = "phone"
         if 0 in covered[kind][start:end]:
             found[kind, start, end] = True
     spans = (Span(*place, disguised) for place, disguised in found.items())
@@ -121,6 +127,12 @@ def _is_phone(found: str) -> bool:
     return 8 <= sum(map(str.isdigit, found)) <= 15
 
 
+def _could_be_dialled(found: str) -> bool:
+    digits = found.replace(" ", "").replace("-", "")
+    is_counting = digits in string.digits or digits[::-1] in string.digits
+    return 7 <= len(digits) <= 15 and not is_counting
+
+
 def _matches(pattern: re.Pattern, passes: Callable[[str], bool]):
     return lambda text: (match.span() for match in pattern.finditer(text) if passes(match[0]))
 
@@ -128,11 +140,12 @@ def _matches(pattern: re.Pattern, passes: Callable[[str], bool]):
 _DETECTORS = {
     "email": _emails,
     "ip": _matches(_IP, _is_ip),
-    "card": _matches(_CARD, _is_card),
+    "card": _matches(_DIGIT_RUN, _is_card),
     "phone": _matches(_PHONE, _is_phone),
 }
 _TURNS = [*_DETECTORS.items()]
 _TURNS.insert(-1, ("card", _matches(_DELIMITED_CARD, _is_card)))
+_TURNS.append((_BARE_NUMBER, _matches(_DIGIT_RUN, _could_be_dialled)))
 
 
 def _detect_in_turn(text: str) -> Iterator[tuple[str, tuple[int, int]]]:

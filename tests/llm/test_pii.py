@@ -125,3 +125,35 @@ def test_the_job_matches_the_plain_patterns_and_spares_clean_documents(spark, sa
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) and bool(listed) == bool(row.spans)
     assert not found
+
+
+# These addresses and numbers are made up for the test.
+@pytest.mark.parametrize(
+    "disguise, kind",
+    [
+        ("jane&#64;example&period;org", "EMAIL"),
+        ("&#x6a;ane%40example.org", "EMAIL"),
+        ("j a n e @ e x a m p l e . o r g", "EMAIL"),
+        ("ana punto ruiz arroba example punto org", "EMAIL"),
+        ("jean arobase example point org", "EMAIL"),
+        ("hans (ät) example [punkt] org", "EMAIL"),
+        ("plus four four double seven double oh nine triple oh one two", "PHONE"),
+        ("five five five, zero one four two", "PHONE"),
+        ("two zero two 555 oh one four two", "PHONE"),
+    ],
+)
+def test_escaped_spaced_and_foreign_disguises_go_to_the_character(disguise, kind):
+    assert redacted(f"Née &#233;: {disguise}. Thanks") == f"Née &#233;: [{kind}]. Thanks"
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Count one, two, three, four, five, six, seven, eight.",
+        "Order 5550142 rose by 5%40.5 (at) most, a double six.",
+        "Una arroba pesa poco, y punto final.",
+        "Sold a b @ 4 each",
+    ],
+)
+def test_counting_plain_numbers_and_everyday_signs_stay(text):
+    assert redacted(text) == text
