@@ -6,13 +6,15 @@ import hashlib
 import logging
 import math
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintworks.operators.binning import Edges, bin_edges, bin_number
 from stintworks.operators.frames import derive, summarise
 from stintworks.plans.pit import training
 from stintworks.plans.pit.training import COMPOUND_FLAGS, FEATURES, MIN_PITTED_ROWS, TRAINING_TABLES
@@ -32,6 +34,11 @@ FOREST_SETTINGS = {
 }
 DEFAULT_DEPTH = 12
 
+# Beyond this many distinct examples, merging those that share their bins saves more than it costs.
+MAX_UNBINNED_EXAMPLES = 500_000
+# Features with no more values than this, such as counts of laps, are left for the forest to bin.
+_FEW_VALUES = 128
+
 # The advice for a chance of stopping above 0.7, above 0.3, and otherwise.
 ADVICE = """CASE WHEN pit_probability > 0.7D THEN 'box' WHEN pit_probability > 0.3D THEN 'monitor'
     ELSE 'stay_out' END"""
@@ -48,15 +55,29 @@ _WEIGHT_STEP = 2.0**-16
 
 @dataclass(frozen=True)
 class PitModel:
-    """A random forest that gives the chance that a driver in a race state stops on this lap."""
+    """A random forest that gives the chance that a driver in a race state stops on this lap.
+
+    The forest sees a feature that has `edges` as the number of its bin, and any other as it is.
+    """
 
     forest: RandomForestRegressionModel
+    edges: Edges = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, max_depth: int = DEFAULT_DEPTH) -> PitModel | None:
+    def fit(
+        cls,
+        rows: DataFrame,
+        max_depth: int = DEFAULT_DEPTH,
+        max_unbinned: int = MAX_UNBINNED_EXAMPLES,
+    ) -> PitModel | None:
         """Fit on training rows, each standing for `row_count` rows if that column is present.
 
         Rows with a null feature or weight are skipped. Returns None if history is too thin.
+
+        Spark's forest cuts each feature into bins of equal weight and splits only between them.
+        With over `max_unbinned` distinct examples these bins are formed first, and examples that
+        share them become one with the summed weight. Every row still counts, but the forest's work
+        is bounded by the variety of race states rather than by the length of the history.
         """
         size = "row_count" if "row_count" in rows.columns else "1"
         examples = written(
@@ -78,19 +99,26 @@ class PitModel:
             log.warning("Too little history for a pit model: %d rows with a stop", pitted)
             return None
 
-        # Bootstrap samples are drawn per partition, so a layout that depends on the data alone
-        # gives the same forest on any cluster.
-        small_tasks = min(_SMALL_TASKS, math.ceil(usable / _MIN_EXAMPLES_PER_TASK))
-        tasks = max(small_tasks, math.ceil(usable / _MAX_EXAMPLES_PER_TASK))
-        ordered = examples.where("usable").repartition(tasks, *FEATURES)
-        ordered = ordered.sortWithinPartitions(*FEATURES, "pitted")
         # On a 0/1 label, variance picks the same splits as Gini impurity and leaf means are class
         # shares. Spark's classifier would also merge leaves of equal majority, which for an event
         # this rare flattens nearly every probability.
         learner = RandomForestRegressor(
             labelCol="pitted", weightCol="weight", maxDepth=max_depth, **FOREST_SETTINGS
         )
-        return cls(learner.fit(ordered.select(_feature_vector(), "pitted", "weight")))
+        examples, edges = examples.where("usable"), {}
+        if usable > max_unbinned:
+            edges = bin_edges(examples, FEATURES, "weight", learner.getMaxBins(), _FEW_VALUES)
+            binned = derive(examples, **_forest_inputs(edges))
+            examples = written(summarise(binned, [*FEATURES, "pitted"], weight="sum(weight)"))
+            usable = examples.count()
+
+        # Bootstrap samples are drawn per partition, so a layout that depends on the data alone
+        # gives the same forest on any cluster.
+        small_tasks = min(_SMALL_TASKS, math.ceil(usable / _MIN_EXAMPLES_PER_TASK))
+        tasks = max(small_tasks, math.ceil(usable / _MAX_EXAMPLES_PER_TASK))
+        ordered = examples.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES, "pitted")
+        forest = learner.fit(ordered.select(_feature_vector(FEATURES), "pitted", "weight"))
+        return cls(forest, edges)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PitModel | None:
@@ -99,13 +127,14 @@ class PitModel:
         if not record or tuple(record["features"]) != FEATURES:
             return None
         reader = RandomForestRegressionModel.read().session(spark)
-        return cls(reader.load(f"{folder}/{record['forest']}"))
+        return cls(reader.load(f"{folder}/{record['forest']}"), record.get("edges", {}))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the forest beside any earlier one, and only then make it the current model."""
         name = f"forest-{uuid.uuid4().hex}"
         self.forest.write().session(spark).save(f"{folder}/{name}")
-        Files(spark).write_record(f"{folder}/current.json", {"forest": name, "features": FEATURES})
+        record = {"forest": name, "features": FEATURES, "edges": self.edges}
+        Files(spark).write_record(f"{folder}/current.json", record)
 
 
 def fit_on_history(tables: Tables, max_depth: int = DEFAULT_DEPTH) -> PitModel | None:
@@ -142,11 +171,16 @@ def advise(model: PitModel | None, states: DataFrame) -> DataFrame:
     if model is None:
         return derive(states, pit_probability="DOUBLE(NULL)", advice="STRING(NULL)").where("false")
     flagged = derive(states, **COMPOUND_FLAGS) if "compound" in states.columns else states
-    scored = model.forest.transform(flagged.where(_HAS_FEATURES).select("*", _feature_vector()))
+    vector = _feature_vector(_forest_inputs(model.edges).values())
+    scored = model.forest.transform(flagged.where(_HAS_FEATURES).select("*", vector))
     bounded = derive(scored, pit_probability="least(1D, greatest(0D, prediction))")
     return bounded.selectExpr(*states.columns, "pit_probability", f"{ADVICE} AS advice")
 
 
-def _feature_vector() -> Column:
-    values = ", ".join(f"DOUBLE({feature})" for feature in FEATURES)
+def _forest_inputs(edges: Edges) -> dict[str, str]:
+    return {name: bin_number(name, edges[name]) if name in edges else name for name in FEATURES}
+
+
+def _feature_vector(inputs: Iterable[str]) -> Column:
+    values = ", ".join(f"DOUBLE({value})" for value in inputs)
     return array_to_vector(F.expr(f"array({values})")).alias("features")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from stintworks.operators.as_of import join_latest
+from stintworks.operators.binning import bin_edges, bin_number
 from stintworks.operators.components import link_by_keys
 from stintworks.operators.frames import computed_once, literal_frame
 from stintworks.operators.itemsets import association_rules, frequent_itemsets, item_text
@@ -252,3 +253,13 @@ def test_kmeans_restarts_a_cluster_that_gets_no_rows(spark, monkeypatch):
     frame = spark.sql("SELECT 'all' AS site, explode(array(0, 1, 10, 11, 30, 31)) AS x")
     clustered = kmeans(frame, ["x"], [3], by=["site"], row_id="x", label_by="x", seed=1)
     assert [row[1] for row in rows_of(clustered, "x", "cluster")] == [0, 0, 1, 1, 2, 2]
+
+
+def test_bins_hold_equal_weight_and_spare_columns_of_few_values(spark):
+    rows = spark.range(-40, 40).selectExpr(
+        "id / 4 AS depth", "id % 2 AS side", "IF(id < -20, 3D, 1D) AS weight"
+    )
+    edges = bin_edges(rows, ["depth", "side"], "weight", bins=4, few_values=3)
+    assert edges == {"depth": [-7.625, -5.125, 2.375]}
+    weights = rows.selectExpr(f"{bin_number('depth', edges['depth'])} AS bin", "weight")
+    assert rows_of(weights.groupBy("bin").sum("weight")) == [(n, 30) for n in range(4)]

@@ -4,6 +4,7 @@ from collections import ChainMap
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from stintworks.operators.frames import derive, summarise
 from stintworks.plans.pit import evaluation, queries, sql, training
@@ -73,6 +74,25 @@ def test_the_model_tells_apart_temperatures_within_one_degree(spark, make_store)
     assert default_model_folder(store, max_depth=15) != default_model_folder(store)
 
 
+def test_a_long_history_reaches_the_forest_as_few_examples_of_the_same_weight(spark, tmp_path):
+    varying = {"tyre_life": "id % 4", "track_temp": "30 + id / 600000", "sample_weight": "0.5D"}
+    history = derive(
+        spark.range(600_000), **dict.fromkeys(FEATURES, "1") | varying, pitted="INT(id >= 450000)"
+    )
+    fit = RandomForestRegressor.fit
+    with patch.object(RandomForestRegressor, "fit", autospec=True, side_effect=fit) as fitting:
+        model = PitModel.fit(history)
+    examples = fitting.call_args.args[1]
+    assert rows_of(examples, "count(*)", "sum(weight)") == [(4 * 32, 300_000)]
+
+    model.save(spark, str(tmp_path))
+    states = history.where("id IN (0, 449999, 450000, 599999)")
+    chances = rows_of(advise(PitModel.load(spark, str(tmp_path)), states), "id", "pit_probability")
+    assert chances == rows_of(advise(model, states), "id", "pit_probability")
+    coldest, just_below, just_above, hottest = (chance for _, chance in sorted(chances))
+    assert min(just_above, hottest) - max(coldest, just_below) > 0.3
+
+
 def test_advice_bands_exclude_their_lower_edge(spark):
     chances = spark.sql("SELECT explode(array(0.3D, 0.31D, 0.7D, 0.71D)) AS pit_probability")
     bands = [row[1] for row in rows_of(chances, "*", ADVICE)]
