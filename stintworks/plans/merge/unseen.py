@@ -3,7 +3,7 @@
 A row is known by its store, season and id, or by all its values if its table has no id. A warehouse
 remembers the count and checksum of the ids that it took from each table of each season. While the
 ids up to the highest of those still add up to that, only higher ids can be new and nothing is
-joined. Otherwise that season's ids are compared with the merged ones.
+joined. Otherwise that season's ids are compared with the merged ones, as masks of 64 ids each.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,9 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintworks.operators.frames import derive, summarise
 from stintworks.plans.merge.ids import IdSpan, id_spans
 from stintworks.plans.merge.spec import SOURCE, Schema, TableSpec, origin_of
 from stintworks.sources.store import Tables
+from stintworks.sources.workspace import written
+
+# The mask that holds an id, and its bit there.
+_BLOCK, _BIT = "shiftright(source_id, 6)", "shiftleft(1L, INT(source_id & 63))"
 
 
 def unseen_rows(
@@ -62,4 +67,13 @@ def _within(rows: DataFrame, spans: Sequence[IdSpan]) -> DataFrame:
 def _without(rows: DataFrame, taken: DataFrame, table: TableSpec) -> DataFrame:
     if table.id_column is None:
         return rows.exceptAll(taken.select(*rows.columns))
-    return rows.join(taken, [SOURCE, *table.id_scope, "source_id"], "left_anti")
+    key, blocked = [SOURCE, *table.id_scope, "_block"], derive(rows, _block=_BLOCK)
+    offered = summarise(blocked, key, _offered=f"bit_or({_BIT})")
+    held = summarise(derive(taken, _block=_BLOCK), key, _held=f"bit_or({_BIT})")
+    masks = offered.join(held, key, "left").select(
+        *key, F.expr("_offered & ~coalesce(_held, 0L) AS _new")
+    )
+    # The masks are written, so that Spark sees how few they are before it shuffles whole rows.
+    new = written(masks.where("_new <> 0"))
+    is_new = [*(blocked[name].eqNullSafe(new[name]) for name in key), F.expr(f"_new & {_BIT} <> 0")]
+    return blocked.join(new, is_new, "left_semi").drop("_block")

@@ -4,6 +4,7 @@ import secrets
 
 from pyspark.sql import DataFrame
 
+from stintworks.session import MAX_OPEN_FILES, default_setting
 from stintworks.sources.files import Files
 
 
@@ -13,8 +14,11 @@ def write_partitioned(rows: DataFrame, folder: str, column: str, mode: str = "ap
     # also commit the files which that job left there.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
     writer = rows.write.mode(mode).options(partitionOverwriteMode="static", **attempt)
-    writer.partitionBy(column).parquet(folder)
-    if not Files(rows.sparkSession).has_data(folder):
+    spark = rows.sparkSession
+    # With one file open at a time, a task would first sort all its rows, and spill them to do so.
+    with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES):
+        writer.partitionBy(column).parquet(folder)
+    if not Files(spark).has_data(folder):
         # Without any file, readers could not learn the table's columns.
         write_no_rows(rows.drop(column), f"{folder}/{column}=0")
 

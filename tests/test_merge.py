@@ -23,6 +23,7 @@ from tests import brute_force
 from tests.builders import read_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import Stopped, damage_column, destroy, stopping_at
+from tests.work_done import work_done
 
 FAMILY = [TableSpec("parent", "id"), TableSpec("child", "id", {"parent_id": "parent"})]
 
@@ -280,6 +281,22 @@ def test_a_grown_store_adds_each_new_row_once_whatever_its_id(
     assert merge_with(ids).latest.number == 2
 
 
+def test_finding_a_few_late_rows_shuffles_far_fewer_rows_than_are_stored(
+    spark, tmp_path, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    ids, late = range(-20_000, 20_000), {-65, -64, -1, 0, 63, 64}
+    warehouse = Warehouse(spark, tmp_path / "warehouse", FAMILY[:1])
+    write_store(tmp_path / "store", parent={"id": [n for n in ids if n not in late]})
+    warehouse.merge([Store(spark, tmp_path / "store")])
+    write_store(tmp_path / "store", parent={"id": list(ids)})
+    with work_done(spark) as work:
+        warehouse.merge([Store(spark, tmp_path / "store")])
+    stored = rows_of(warehouse.table("parent"), "source_id", "merge_batch")
+    assert sorted(stored) == [(n, 2 if n in late else 1) for n in ids]
+    assert work["shuffled_rows"] < len(ids) / 10
+
+
 def test_a_huge_broken_link_stays_broken_and_stops_no_later_merge(spark, make_store, tmp_path):
     seasons = (2023, 2024, 2025)
     store = make_store(

@@ -1,5 +1,6 @@
 """Opening stores, publishing them, and the tables and records that jobs keep."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -12,13 +13,17 @@ from stintworks.plans.insights.queries import surveyed_corner_speeds
 from stintworks.plans.pit.queries import pit_training_latest_weather
 from stintworks.plans.publish.export import publish_catalog, publish_folders
 from stintworks.plans.publish.typed import publish_typed
+from stintworks.session import default_setting
 from stintworks.sources.keyed_table import KeyedTable
+from stintworks.sources.partitions import write_partitioned
 from stintworks.sources.progress import Progress
 from stintworks.sources.schemas import MARKER_KINDS, STORE_TABLES
 from stintworks.sources.store import Store, find_stores
 from stintworks.sources.workspace import scratch_folder, shared_folder
 from tests.compare import assert_same_rows, rows_of
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def test_an_absent_store_or_table_is_a_clear_error(spark, tmp_path):
     with pytest.raises(StoreError, match="no store"):
@@ -135,3 +140,30 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(StintworksError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_seasons_are_written_without_sorting_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset(OPEN_FILES)
+    rows = plain.range(0, 20_000, numPartitions=1).selectExpr("id", "INT(id % 10) AS season")
+    write_partitioned(rows, f"{tmp_path}/laps", "season")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = plain._jsparkSession.sharedState().statusStore()
+    plan = history.executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert plain.conf.get(OPEN_FILES, None) is None
+    assert rows_of(plain.read.parquet(f"{tmp_path}/laps")) == rows_of(rows)
+
+
+def test_a_default_lasts_until_its_last_user_ends_and_yields_to_the_session(spark, configure):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as second:
+        with default_setting(spark, name, 5):
+            second.enter_context(default_setting(spark, name, 5))
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name, None) is None
+
+    configure({name: "7"})
+    with default_setting(spark, name, 5):
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name) == "7"
