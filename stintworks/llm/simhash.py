@@ -20,7 +20,8 @@ from stintworks.llm.columns import carried, text_digest, text_or_empty
 from stintworks.llm.grouped import per_key, shuffle_partitions
 from stintworks.llm.tiles import TILE, Forest, strips, tiled, with_bucket_sizes, with_components
 from stintworks.operators.frames import union_all
-from stintworks.operators.joins import lookup
+from stintworks.operators.joins import lookup, sieve
+from stintworks.session import default_setting
 from stintworks.sources.workspace import written
 
 SHINGLE_WORDS = 4
@@ -30,6 +31,7 @@ MAX_LIST = 4096
 _HASH_SEED = 42
 _BYTES = 8
 _VOTES_AT_ONCE = 2**15
+_BATCH_BYTES = 2**20
 _LIST = ["positions", "values"]
 
 
@@ -72,7 +74,10 @@ def group_fingerprints(
     """
     if not 0 <= max_distance < _BYTES:
         raise RequestError(f"The distance must be 0 to {_BYTES - 1} bits, to leave a byte shared")
-    rows = written(fingerprints.select("doc_id", F.col("fingerprint").alias("node")))
+    # A batch of texts on its way to Python is held several times over, all outside the heap.
+    spark = fingerprints.sparkSession
+    with default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        rows = written(fingerprints.select("doc_id", F.col("fingerprint").alias("node")))
     nodes = written(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     lists = union_all(_posting_lists(nodes.select("node"), max_distance, max_list))
     tiles = tiled(lists, max_list).repartition(shuffle_partitions(lists), *_LIST, *TILE)
@@ -95,10 +100,11 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(ranked, shingle_words, max_distance)
     verdicts = groups.groupBy("doc_id", F.expr("doc_id = component_id").alias("leads")).count()
     affected = written(verdicts.where("NOT leads OR count > 1"))
-    kept = ranked.join(affected, "doc_id", "left_anti").select("carried")
+    suspects, cleared = sieve(ranked.drop("text"), affected, "doc_id.digest")
+    kept = cleared.unionByName(suspects.join(affected, "doc_id", "left_anti")).select("carried")
     tied_leaders = affected.where("leads")
     if not tied_leaders.isEmpty():
-        ties = ranked.join(tied_leaders, "doc_id", "left_semi").groupBy("doc_id")
+        ties = suspects.join(tied_leaders, "doc_id", "left_semi").groupBy("doc_id")
         first = F.min_by("carried", F.xxhash64(F.col("carried").cast("string")))
         kept = kept.union(ties.agg(first).drop("doc_id"))
     return kept.select("carried.*")

@@ -12,6 +12,7 @@ from stintworks.errors import RequestError
 from stintworks.llm import queries
 from stintworks.llm.simhash import drop_near_duplicates, fingerprint, group_fingerprints
 from tests.llm.corpus import ODD_TEXTS, components, documents, frame, prose, stored_rows
+from tests.work_done import work_done
 
 
 def plain_simhash(text):
@@ -50,6 +51,17 @@ def test_no_link_is_missed_however_the_lists_are_split(spark, distance, max_list
     assert dict(found.collect()) == groups_by_brute_force(dict(enumerate(prints)), distance)
 
 
+def test_texts_are_fingerprinted_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    texts = spark.range(800, numPartitions=1).selectExpr("id", "rpad(id, 10000, 'x') AS text")
+    sizes = texts.select(F.col("id").alias("doc_id"), batch_bytes("text").alias("fingerprint"))
+    found = [row.fingerprint for row in group_fingerprints(sizes).collect()]
+    assert len(found) == 800 and max(found) < 2 * 2**20
+
+
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(2, 3000), prose(3, 300)
     texts = [text, text.upper(), f"{text} more", other, other, None, "", prose(4, 50)]
@@ -62,6 +74,15 @@ def test_one_document_of_each_group_stays(spark):
     ]
 
 
+def test_documents_without_a_duplicate_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [prose(seed, 3000) for seed in range(100)]
+    with work_done(spark) as work:
+        kept = drop_near_duplicates(documents(spark, [*texts, texts[0].upper()])).collect()
+    assert sorted(kept) == list(enumerate(texts))
+    assert work["shuffled_bytes"] < sum(map(len, texts)) / 5
+
+
 def test_shared_and_missing_ids_cost_no_group_its_document(spark):
     one, two, three, four, five = (prose(seed, 200) for seed in range(5))
     given = [(1, one), (2, one), (2, two), (2, three), (None, three), (None, four)]

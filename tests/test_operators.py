@@ -11,7 +11,7 @@ from stintworks.operators.binning import bin_edges, bin_number
 from stintworks.operators.components import link_by_keys
 from stintworks.operators.frames import computed_once, literal_frame
 from stintworks.operators.itemsets import association_rules, frequent_itemsets, item_text
-from stintworks.operators.joins import counted_lookup, fan_out, lookup, once_with
+from stintworks.operators.joins import counted_lookup, fan_out, lookup, once_with, sieve
 from stintworks.operators.kmeans import kmeans
 from stintworks.operators.matching import KEPT, collapse, match_to_kept
 from stintworks.operators.running import id_blocks, number_rows, running
@@ -255,6 +255,14 @@ def test_kmeans_restarts_a_cluster_that_gets_no_rows(spark, monkeypatch):
     assert [row[1] for row in rows_of(clustered, "x", "cluster")] == [0, 0, 1, 1, 2, 2]
 
 
+@pytest.mark.parametrize("words", [1, 4096])
+def test_a_sieve_loses_no_row_and_clears_no_partner_however_full_it_is(spark, words):
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 500, 0) AS key")
+    suspects, cleared = sieve(rows, rows.where("id < 50"), "key", words)
+    assert sorted(row.id for row in suspects.union(cleared).collect()) == list(range(1000))
+    assert cleared.where("id % 500 < 50").isEmpty() and cleared.count() > 300
+
+
 def test_bins_hold_equal_weight_and_spare_columns_of_few_values(spark):
     rows = spark.range(-40, 40).selectExpr(
         "id / 4 AS depth", "id % 2 AS side", "IF(id < -20, 3D, 1D) AS weight"
