merge_repaired_store: stop rereading intact and merged tables

Symptom: Merging past two unreadable tables, and again after their repair, read 23.5 million rows for stores of 3.0 million.
Evidence: One file that would not open made the merge read every value of every table (3.1 million rows). The second merge scanned the known ids twice (2.1 million extra rows) and copied, matched and rewrote tables that had gained nothing.
Fix: Look for damage in file footers first, and read all values only if that does not explain the failure. Get the spans of known and new ids from one pass, and leave tables alone that this pass shows to be unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1262 -> 1314 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.76 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 4823 -> 4587 s, shuffle 0.62 -> 0.62 GB, spill 0.27 -> 0.27 GB, read 25.63 -> 16.14 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1482 -> 1302 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.84 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -7,7 +7,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from stintworks.plans.merge.ids import IdPlan, IdSpan, Shift
+from stintworks.plans.merge.ids import IdPlan, IdSpan, Shift, combined_spans
 from stintworks.plans.merge.sources import Columns, Refusal, Sources
 from stintworks.plans.merge.spec import origin_of
 
@@ -57,10 +57,6 @@ class Batch:
 
     def followed_by(self, sources: Sources, added: Sequence[IdSpan]) -> Batch:
         """The batch that takes the `added` rows of `sources`."""
-        merged = {(span.table, span.source): span for span in self.merged}
-        for span in added:
-            part = span.table, span.source
-            merged[part] = merged[part].plus(span) if part in merged else span
         id_plans = {
             table: self.id_plans.get(table, IdPlan()).extended(
                 [span for span in added if span.table == table]
@@ -76,6 +72,6 @@ class Batch:
             stores=[roots[number] for number in range(len(roots))],
             id_plans=id_plans,
             added=list(added),
-            merged=sorted(merged.values()),
+            merged=combined_spans([*self.merged, *added]),
             refusals=sources.refusals,
         )

@@ -10,7 +10,7 @@ follows its parent, and a broken one points to an id that no row has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -116,19 +116,34 @@ def dangling(link: str) -> str:
     return f"IF({link} IS NULL OR {SOURCE} = {STORED_SOURCE}L, {link}, {unused})"
 
 
-def id_spans(tables: Tables) -> list[IdSpan]:
-    """One span per table and source, from a single pass over the `source_id` columns."""
+def id_spans(tables: Tables, split: Mapping[str, str] | None = None) -> list[IdSpan]:
+    """One span per table and source, from a single pass over the `source_id` columns.
+
+    A table with a SQL condition in `split` has separate spans for each value of the condition.
+    `low` is None if none of a span's rows has an id, or if the condition is null for them.
+    """
+    sides = dict.fromkeys(tables, "true") | dict(split or {})
     figures = {
         "rows": "count(*)",
-        "low": "min(source_id)",
+        "low": "min(source_id) FILTER (WHERE side IS NOT NULL)",
         "high": "max(source_id)",
         "checksum": "bit_xor(xxhash64(source_id))",
     }
     ids = [
-        rows.selectExpr(f"'{name}' AS table", SOURCE, "source_id") for name, rows in tables.items()
+        rows.selectExpr(f"'{name}' AS table", SOURCE, "source_id", f"{sides[name]} AS side")
+        for name, rows in tables.items()
     ]
-    spans = summarise(union_all(ids), ["table", SOURCE], **figures).collect() if ids else []
-    return sorted(IdSpan(*span) for span in spans if span.low is not None)
+    spans = summarise(union_all(ids), ["side", "table", SOURCE], **figures).collect() if ids else []
+    return [IdSpan(*span) for _, *span in spans]
+
+
+def combined_spans(spans: Iterable[IdSpan]) -> list[IdSpan]:
+    """The spans added up to one per table and source, in order."""
+    totals: dict[tuple[str, int], IdSpan] = {}
+    for span in spans:
+        part = span.table, span.source
+        totals[part] = totals[part].plus(span) if part in totals else span
+    return sorted(totals.values())
 
 
 def keep_free_ids(claims: DataFrame) -> DataFrame:

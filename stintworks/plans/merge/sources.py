@@ -1,6 +1,6 @@
 """Stack the tables of many stores for a merge, leaving out those that do not fit."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,8 @@ _WIDENINGS = (
 )
 
 Columns = Mapping[str, str]
+# Reads some or all of a table, and raises if that part is damaged.
+Probe = Callable[[DataFrame, TableSpec], None]
 
 
 class Refusal(NamedTuple):
@@ -37,8 +39,8 @@ class Sources:
 
     A store's table is refused if it cannot be opened, has an extra column or has a type that does
     not fit; seasons with their own folders are refused one by one. The tables that link to a
-    refused one wait for it, so that they can be linked once it is repaired. With `read_fully`,
-    every table is first read to its end, to find damage that opening does not show.
+    refused one wait for it, so that they can be linked once it is repaired. A `probe` is first
+    tried on every table, to find damage that learning its columns does not show.
     """
 
     def __init__(
@@ -47,12 +49,12 @@ class Sources:
         stores: Mapping[int, Store],
         columns: Mapping[str, Columns],
         wanted: str = "true",
-        read_fully: bool = False,
+        probe: Probe | None = None,
     ):
         self.stores = stores
         self.columns = dict(columns)
         self._wanted = wanted
-        self._read_fully = read_fully
+        self._probe = probe
         self._failures: list[tuple[Refusal, str]] = []
         opened = side_by_side(next(iter(stores.values())).spark, self._open, schema)
         self.tables = {
@@ -88,12 +90,26 @@ class Sources:
         if table.id_column and table.id_column not in rows.columns:
             raise StoreError(f"lacks its id column {table.id_column}")
         rows = _typed_ids(rows, table.id_and_links)
-        if self._read_fully:
-            rows.write.format("noop").mode("append").save()
+        if self._probe:
+            self._probe(rows, table)
         own_columns = dict(rows.dtypes) | dict.fromkeys(table.id_and_links, "bigint")
         return _fit(rows, self.columns.setdefault(table.name, own_columns))
 
 
+def read_fully(rows: DataFrame, table: TableSpec) -> None:
+    """The probe that finds any damage, by reading every value."""
+    rows.write.format("noop").mode("append").save()
+
+
+def read_footers(rows: DataFrame, table: TableSpec) -> None:
+    """The probe that finds truncated and overwritten files.
+
+    It asks for rows without an id. That opens every file, whose statistics mostly give the answer.
+    """
+    column = f"`{table.id_column or rows.columns[0]}`"
+    read_fully(rows.select(column).where(f"{column} IS NULL"), table)
+
+
 def _with_lineage(rows: DataFrame, table: TableSpec, store_number: int) -> DataFrame:
     """Add `SOURCE`, `source_store`, `source_season`, `source_id` and each `source_<link>`."""
     lineage = {

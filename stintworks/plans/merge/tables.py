@@ -1,6 +1,6 @@
 """Merge stacked tables: match rows by natural key, give them new ids and repoint their links."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from threading import Lock
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ class TableMerge:
     With `id_plans`, ids go where each table's plan says. Without, rows keep their ids where these
     are free. Either way, no child ends up with another source's parent. `earlier_ids` gives a
     table's id map from earlier merges, if there were any, for new children of their rows.
+    For the `settled` tables, which gain no rows, that map is all that new facts need.
 
     A table's ids are worked out when first needed. Several threads may ask for tables at once.
     """
@@ -44,12 +45,14 @@ class TableMerge:
         tables: Tables,
         id_plans: Mapping[str, IdPlan] | None = None,
         earlier_ids: Callable[[TableSpec], DataFrame | None] = lambda table: None,
+        settled: Collection[str] = (),
     ):
         check_schema(schema)
         self._specs = {table.name: table for table in schema}
         self._tables = tables
         self._plans = id_plans or {}
         self._earlier_ids = earlier_ids
+        self._settled = settled
         self._locks = {name: Lock() for name in self._specs}
         self._identities: dict[str, _Identities] = {}
 
@@ -121,6 +124,8 @@ class TableMerge:
             parent = self._specs[parent_name]
             if self._is_shifted(parent) and not parent.match_on and not table.match_on:
                 found = derive(rows, _new_id=self._plans[parent_name].shifted(link))
+            elif parent_name in self._settled and not table.match_on:
+                found = _with_new_id(rows, link, parent, self._earlier_ids(parent))
             else:
                 maps = [self.id_map(parent_name), self._earlier_ids(parent)]
                 known_ids = union_all(ids for ids in maps if ids is not None)

@@ -7,12 +7,14 @@ joined. Otherwise that season's ids are compared with the merged ones, as masks
 """
 
 from collections.abc import Callable, Sequence
+from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.operators.frames import derive, summarise
-from stintworks.plans.merge.ids import IdSpan, id_spans
+from stintworks.plans.merge.ids import IdSpan, combined_spans, id_spans
 from stintworks.plans.merge.spec import SOURCE, Schema, TableSpec, origin_of
 from stintworks.sources.store import Tables
 from stintworks.sources.workspace import written
@@ -21,38 +23,49 @@ from stintworks.sources.workspace import written
 _BLOCK, _BIT = "shiftright(source_id, 6)", "shiftleft(1L, INT(source_id & 63))"
 
 
+class Unseen(NamedTuple):
+    """The new `rows` by table, their `spans`, and the tables that offer just what was merged."""
+
+    rows: dict[str, DataFrame]
+    spans: list[IdSpan]
+    unchanged: set[str]
+
+
 def unseen_rows(
     schema: Schema,
     incoming: Tables,
     merged: Sequence[IdSpan],
     merged_rows: Callable[[TableSpec], DataFrame],
-) -> tuple[dict[str, DataFrame], list[IdSpan]]:
-    """The `incoming` rows that are not among the `merged_rows` of their table, and their spans."""
+) -> Unseen:
+    """The `incoming` rows that are not among the `merged_rows` of their table."""
+    highest = {(span.table, span.source): span.high for span in merged}
+    known = [table for table in schema if any(name == table.name for name, _ in highest)]
     was_reached = {
-        name: " OR ".join(
-            f"{SOURCE} = {span.source}L AND source_id <= {span.high}L"
-            for span in merged
-            if span.table == name
+        table.name: " OR ".join(
+            f"{SOURCE} = {source}L AND source_id <= {high}L"
+            for (name, source), high in highest.items()
+            if name == table.name
         )
-        for name in incoming
+        for table in known
     }
-    known = [table for table in schema if was_reached[table.name]]
-    reached = {table.name: incoming[table.name].where(was_reached[table.name]) for table in known}
-    changed = set(id_spans(reached)) - set(merged)
+    differing = set(id_spans(incoming, was_reached)) - set(merged)
+    with_ids = {span for span in differing if span.low is not None}
+    higher = {span for span in with_ids if span.low > highest.get((span.table, span.source), -inf)}
 
-    unseen = dict(incoming)
+    unseen, late = dict(incoming), {}
     for table in known:
-        unseen[table.name] = incoming[table.name].where(f"NOT ({was_reached[table.name]})")
-        if spans := [span for span in changed if span.table == table.name]:
-            suspects = _within(reached[table.name], spans)
-            taken = _within(merged_rows(table), spans)
-            unseen[table.name] = unseen[table.name].unionByName(_without(suspects, taken, table))
+        rows, reached = incoming[table.name], was_reached[table.name]
+        unseen[table.name] = rows.where(f"NOT ({reached})")
+        if spans := [span for span in with_ids - higher if span.table == table.name]:
+            suspects = _within(rows.where(reached), spans)
+            late[table.name] = _without(suspects, _within(merged_rows(table), spans), table)
+            unseen[table.name] = unseen[table.name].unionByName(late[table.name])
 
-    added = id_spans(unseen)
+    added = combined_spans([*higher, *id_spans(late)])
     for table in known:
         spans = [span for span in added if span.table == table.name]
         unseen[table.name] = _within(unseen[table.name], spans)
-    return unseen, added
+    return Unseen(unseen, added, was_reached.keys() - {span.table for span in differing})
 
 
 def _within(rows: DataFrame, spans: Sequence[IdSpan]) -> DataFrame:

@@ -1,12 +1,12 @@
 """A warehouse folder that stores are merged into, one batch at a time.
 
-A table with a natural key is rewritten by every batch. The others only gain the folders
-`merge_batch=<n>/source_season=<year>`, so earlier facts are never moved. A warehouse has no
+A table with a natural key is rewritten by every batch that may change it. The others only gain the
+folders `merge_batch=<n>/source_season=<year>`, so earlier facts are never moved. A warehouse has no
 `season` column, since its ids hold throughout; it can be opened as a `Store` like any other.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from itertools import count
 
@@ -17,7 +17,7 @@ from stintworks.operators.frames import derive, summarise, union_all
 from stintworks.operators.joins import lookup
 from stintworks.plans.merge import spec
 from stintworks.plans.merge.batch import Batch
-from stintworks.plans.merge.sources import Refusal, Sources
+from stintworks.plans.merge.sources import Probe, Refusal, Sources, read_footers, read_fully
 from stintworks.plans.merge.spec import RACING_SCHEMA, SOURCE, STORED_SOURCE, Schema, TableSpec
 from stintworks.plans.merge.tables import TableMerge
 from stintworks.plans.merge.unseen import unseen_rows
@@ -75,9 +75,9 @@ class Warehouse:
                 log.warning("Tables of %s that the schema leaves out: %s", store, undeclared)
         wanted = "true" if before_season is None else f"season < {int(before_season)}"
         try:
-            return self._run_batch(self._sources(stores, wanted, read_fully=False))
+            return self._merge_what_opens(stores, wanted)
         except READ_FAILURES:
-            checked = self._sources(stores, wanted, read_fully=True)
+            checked = self._sources(stores, wanted, read_fully)
             if not checked.refusals:
                 raise
             return self._run_batch(checked)
@@ -119,7 +119,18 @@ class Warehouse:
         if found := [name for name in self._specs if files.exists(f"{self.root}/{name}")]:
             raise StoreError(f"{self.root} is not a warehouse, but already holds {found[0]}")
 
-    def _sources(self, stores: Sequence[Store], wanted: str, read_fully: bool) -> Sources:
+    def _merge_what_opens(self, stores: Sequence[Store], wanted: str) -> Batch | None:
+        """Merge past files that do not open, which can be found without reading the other ones."""
+        sources = self._sources(stores, wanted)
+        try:
+            return self._run_batch(sources)
+        except READ_FAILURES:
+            checked = self._sources(stores, wanted, read_footers)
+            if len(checked.refusals) == len(sources.refusals):
+                raise
+            return self._run_batch(checked)
+
+    def _sources(self, stores: Sequence[Store], wanted: str, probe: Probe | None = None) -> Sources:
         """Open the stores under their numbers. One that was moved or copied keeps its number."""
         numbers = {root: number for number, root in enumerate(self.latest.stores)}
         by_root = {store.root: store for store in stores}
@@ -127,7 +138,7 @@ class Warehouse:
         def read() -> Sources:
             fresh = count(len(self.latest.stores))
             numbered = {numbers[r] if r in numbers else next(fresh): s for r, s in by_root.items()}
-            return Sources(self.schema, numbered, self.latest.columns, wanted, read_fully)
+            return Sources(self.schema, numbered, self.latest.columns, wanted, probe)
 
         sources, copies = read(), []
         strangers = [number for number in sources.stores if number >= len(self.latest.stores)]
@@ -163,21 +174,26 @@ class Warehouse:
 
     def _run_batch(self, sources: Sources) -> Batch | None:
         schema = spec.subset(self.schema, *sources.tables)
-        unseen, added = unseen_rows(schema, sources.tables, self.latest.merged, self._merged_rows)
+        unseen = unseen_rows(schema, sources.tables, self.latest.merged, self._merged_rows)
         self.refusals = sources.refusals
         for store, table, reason in self.refusals:
             log.warning("Left out table %s of %s: %s", table, store, reason)
         was_begun = Files(self.spark).exists(f"{self.root}/_merges/{self.latest.number + 1}")
-        if self.latest.number and not added and not was_begun:
+        if self.latest.number and not unseen.spans and not was_begun:
             log.info("%s holds every readable row of these stores already", self.root)
             return None
 
-        batch = self.latest.followed_by(sources, added)
-        inputs = side_by_side(self.spark, partial(self._with_stored_rows, unseen), schema)
+        batch = self.latest.followed_by(sources, unseen.spans)
+        # A stopped run may have written rows that are no longer offered, so all tables are redone.
+        settled = set() if was_begun else _settled_tables(schema, unseen.unchanged)
+        with_stored_rows = partial(self._with_stored_rows, unseen.rows, settled)
+        inputs = side_by_side(self.spark, with_stored_rows, schema)
         tables = {table.name: rows for table, rows in zip(schema, inputs)}
-        merge = TableMerge(schema, tables, batch.id_plans, self._earlier_ids)
+        merge = TableMerge(schema, tables, batch.id_plans, self._earlier_ids, settled)
         steps = []
         for table in self.schema:
+            if table.name in settled:
+                continue
             step = f"{batch.number}/{table.name}"
             write = partial(self._write, merge) if table.name in tables else self._write_nothing
             steps.append((f"{step}-written", partial(write, batch, table)))
@@ -208,20 +224,25 @@ class Warehouse:
         ids = ["source_id AS old_id", "merged_id AS new_id"]
         return self._merged_rows(table).selectExpr(SOURCE, *table.id_scope, *ids)
 
-    def _with_stored_rows(self, unseen: Tables, table: TableSpec) -> DataFrame:
+    def _with_stored_rows(
+        self, unseen: Tables, settled: Collection[str], table: TableSpec
+    ) -> DataFrame:
         """The incoming rows, after the stored rows that they may join."""
         number = self.latest.number + 1
         incoming = derive(unseen[table.name], merge_batch=str(number))
         if not table.match_on or table.name not in self.latest.columns:
             return incoming
-        # The table is about to be replaced, so the batch and any rerun work from a copy.
+        stored = self.table(table.name) if table.name in settled else self._copy(number, table)
+        return union_all([incoming, derive(stored, **{SOURCE: f"{STORED_SOURCE}L"})])
+
+    def _copy(self, number: int, table: TableSpec) -> DataFrame:
+        """A table that is about to be replaced, for the batch and any rerun to work from."""
         copy = self._copy_folder(number, table)
         self._progress.run_once(
             f"{number}/{table.name}-copied",
             lambda: self._stored_form(self.table(table.name)).write.parquet(copy, "overwrite"),
         )
-        stored = derive(self._read(table, copy), **{SOURCE: f"{STORED_SOURCE}L"})
-        return union_all([incoming, stored])
+        return self._read(table, copy)
 
     def _write(self, merge: TableMerge, batch: Batch, table: TableSpec) -> None:
         rows, folder = self._stored_form(merge.merged(table.name)), f"{self.root}/{table.name}"
@@ -283,7 +304,7 @@ class Warehouse:
     def _table_changes(self, table: TableSpec, batch: Batch | None) -> DataFrame:
         rows, filled = self.table(table.name), "false"
         is_new = f"merge_batch = {batch.number}" if batch else "false"
-        if batch and table.match_on:
+        if batch and self._progress.outcome(f"{batch.number}/{table.name}-copied"):
             key = [table.id_column, *table.id_scope]
             gained = (f"(old.`{name}` IS NULL AND `{name}` IS NOT NULL)" for name in rows.columns)
             filled = f"old IS NOT NULL AND ({' OR '.join(gained)})"
@@ -299,6 +320,20 @@ class Warehouse:
         )
 
 
+def _settled_tables(schema: Schema, unchanged: Collection[str]) -> set[str]:
+    """Of the tables whose sources are `unchanged`, those that a batch would leave as they are.
+
+    Stored rows are matched again if a filled null may have given them a further key, or if one of
+    their parent tables is rewritten.
+    """
+    settled = set(unchanged)
+    for table in schema:
+        parents_change = not settled.issuperset(table.links.values())
+        if len(table.match_on) > 1 or (table.match_on and parents_change):
+            settled.discard(table.name)
+    return settled
+
+
 def merge_stores(
     spark: SparkSession,
     pattern: str,

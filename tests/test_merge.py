@@ -348,6 +348,78 @@ def test_damage_in_one_season_folder_spares_the_other_seasons(spark, tmp_path):
     assert rows_of(warehouse.table("teams"), "source_season") == [(2019,), (2020,)]
 
 
+def test_a_file_that_does_not_open_is_found_without_reading_the_other_tables(spark, tmp_path):
+    ids = list(range(10_000))
+    write_store(tmp_path / "store", parent={"id": ids})
+    write_store(tmp_path / "store/child", a={"id": [1], "parent_id": [1]})
+    destroy(tmp_path / "store/child/b.parquet")
+    warehouse = Warehouse(spark, tmp_path / "merged", FAMILY)
+    with work_done(spark) as work:
+        warehouse.merge([Store(spark, tmp_path / "store")])
+    [refusal] = warehouse.refusals
+    assert refusal.table == "child" and "b.parquet" in refusal.reason
+    assert (warehouse.table("parent").count(), warehouse.table("child").count()) == (len(ids), 0)
+    # Once for the range of the ids, and once to copy the rows.
+    assert work["read_rows"] == 2 * len(ids)
+
+
+def test_a_later_merge_reads_known_ids_once_and_leaves_their_table_alone(spark, tmp_path):
+    ids, schema = list(range(2_000)), [TableSpec("parent", "id", match_on=["name"]), FAMILY[1]]
+    store, warehouse = tmp_path / "store", Warehouse(spark, tmp_path / "merged", schema)
+    write_store(store, parent={"id": ids, "name": [f"parent {n % 2}" for n in ids]})
+    warehouse.merge([Store(spark, store)])
+    with work_done(spark) as work:
+        assert warehouse.merge([Store(spark, store)]) is None
+    assert work["read_rows"] == len(ids)
+
+    files = set(tmp_path.glob("merged/parent/*.parquet"))
+    write_store(store, child={"id": [1, 2, 3], "parent_id": [7, None, -1], "val": list("abc")})
+    batch = warehouse.merge([Store(spark, store)])
+    assert set(tmp_path.glob("merged/parent/*.parquet")) == files
+    assert family_ties(warehouse) == {"a": "parent 1"}
+    assert rows_of(warehouse.changes(batch)) == [("child", 0, 3, 0, 0), ("parent", 2, 2, 0, 0)]
+
+
+def test_a_new_season_is_found_in_one_pass_over_the_ids(spark, tmp_path):
+    ids = list(range(10_000))
+    write_store(tmp_path / "store", parent={"id": ids, "season": [2022, 2024, *[2023] * 9_998]})
+    warehouse = Warehouse(spark, tmp_path / "merged", FAMILY[:1])
+    warehouse.merge([Store(spark, tmp_path / "store")], before_season=2024)
+    with work_done(spark) as work:
+        batch = warehouse.merge([Store(spark, tmp_path / "store")])
+    assert batch.rows_read == [{"table_name": "parent", "season": 2024, "rows": 1}]
+    assert work["read_rows"] <= 2 * len(ids)
+
+
+@pytest.mark.parametrize("keep_free", [False, True])
+def test_new_rows_are_matched_through_parents_that_gained_none(spark, tmp_path, keep_free):
+    schema = [
+        TableSpec("parent", "id", match_on=["name"]),
+        TableSpec("child", "id", {"parent_id": "parent"}, ["struct(parent_id, val)"]),
+    ]
+    warehouse = Warehouse(spark, tmp_path / "merged", schema, keep_free_ids=keep_free)
+    write_store(tmp_path / "store", parent={"id": [1, 2, 3], "name": ["x", "x", None]})
+    children = {"id": [1, 2, 3, 4], "parent_id": [1, 2, 3, None], "val": list("aabc")}
+    for size in (1, 4):
+        write_store(tmp_path / "store", child={name: row[:size] for name, row in children.items()})
+        warehouse.merge([Store(spark, tmp_path / "store")])
+    assert rows_of(warehouse.table("child"), "val") == [("a",), ("b",), ("c",)]
+    assert family_ties(warehouse) == {"a": "x", "b": None}
+
+
+def test_a_known_table_gains_repeated_rows_but_none_without_id_or_season(spark, tmp_path):
+    first = [(1, 2023), (5, 2023), (5, 2023)]
+    later = [(3, 2023), (3, 2023), (9, 2023), (None, 2023), (2, None), (None, 2024), (1, 2025)]
+    warehouse = Warehouse(spark, tmp_path / "merged", FAMILY[:1])
+    for rows in (first, first + later):
+        write_store(tmp_path / "store", parent=dict(zip(("id", "season"), zip(*rows))))
+        batch = warehouse.merge([Store(spark, tmp_path / "store")])
+    assert [span[1:5] for span in batch.added] == [(2023, 3, 3, 9), (2025, 1, 1, 1)]
+    added = rows_of(warehouse.table("parent").where("merge_batch = 2"), "source_id")
+    assert added == [(1,), (3,), (3,), (9,)]
+    assert warehouse.merge([Store(spark, tmp_path / "store")]) is None
+
+
 def test_the_first_source_sets_the_columns(spark, tmp_path):
     write_store(tmp_path / "a", parent={"id": [1], "name": ["a"], "size": [1.5]})
     write_store(tmp_path / "b", parent={"name": [7], "id": ["1"]})

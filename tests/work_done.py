@@ -1,4 +1,4 @@
-"""What the stages of a piece of work shuffled."""
+"""What the stages of a piece of work read and shuffled."""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, holds its `shuffled_rows` and `shuffled_bytes`."""
+    """Once the block has ended, holds its `read_rows`, `shuffled_rows` and `shuffled_bytes`.
+
+    How far a failed stage got depends on timing, so the rows that it read are left out.
+    """
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def jobs() -> set[int]:
@@ -23,6 +26,8 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             totals.update(
-                shuffled_rows=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes()
+                read_rows=stage.inputRecords() if stage.status().name() == "COMPLETE" else 0,
+                shuffled_rows=stage.shuffleWriteRecords(),
+                shuffled_bytes=stage.shuffleWriteBytes(),
             )
     assert totals, "no stage was seen"
