@@ -4,16 +4,17 @@ A row is known by its store, season and id, or by all its values if its table ha
 remembers the count and checksum of the ids that it took from each table of each season. While the
 ids up to the highest of those still add up to that, only higher ids can be new and nothing is
 joined. Otherwise that season's ids are compared with the merged ones, as masks of 64 ids each.
+The masks also tell how many the new rows are and where they lie, so that these are read only once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintworks.operators.frames import derive, summarise
+from stintworks.operators.frames import derive, summarise, union_all
 from stintworks.plans.merge.ids import IdSpan, combined_spans, id_spans
 from stintworks.plans.merge.spec import SOURCE, Schema, TableSpec, origin_of
 from stintworks.sources.store import Tables
@@ -51,42 +52,77 @@ def unseen_rows(
     differing = set(id_spans(incoming, was_reached)) - set(merged)
     with_ids = {span for span in differing if span.low is not None}
     higher = {span for span in with_ids if span.low > highest.get((span.table, span.source), -inf)}
+    changed = with_ids - higher
 
-    unseen, late = dict(incoming), {}
+    late, late_ids = {}, {}
     for table in known:
-        rows, reached = incoming[table.name], was_reached[table.name]
-        unseen[table.name] = rows.where(f"NOT ({reached})")
-        if spans := [span for span in with_ids - higher if span.table == table.name]:
-            suspects = _within(rows.where(reached), spans)
-            late[table.name] = _without(suspects, _within(merged_rows(table), spans), table)
-            unseen[table.name] = unseen[table.name].unionByName(late[table.name])
-
-    added = combined_spans([*higher, *id_spans(late)])
-    for table in known:
-        spans = [span for span in added if span.table == table.name]
-        unseen[table.name] = _within(unseen[table.name], spans)
-    return Unseen(unseen, added, was_reached.keys() - {span.table for span in differing})
+        name = table.name
+        if not any(span.table == name for span in changed):
+            continue
+        suspects = _within(incoming[name].where(was_reached[name]), name, changed)
+        taken = _within(merged_rows(table), name, changed)
+        if table.id_column is None:
+            late[name] = suspects.exceptAll(taken.select(*suspects.columns))
+        else:
+            masks = _new_masks(suspects, taken, table)
+            late[name], late_ids[name] = _rows_in(masks, suspects), _ids_in(masks)
+    late_spans = _late_spans(late, late_ids, merged, changed)
+
+    unseen = dict(incoming)
+    for name, reached in was_reached.items():
+        unseen[name] = _within(incoming[name].where(f"NOT ({reached})"), name, higher)
+        if name in late:
+            unseen[name] = unseen[name].unionByName(_within(late[name], name, late_spans))
+    unchanged = was_reached.keys() - {span.table for span in differing}
+    return Unseen(unseen, combined_spans([*higher, *late_spans]), unchanged)
+
+
+def _late_spans(
+    late: Tables, late_ids: Tables, merged: Sequence[IdSpan], changed: set[IdSpan]
+) -> list[IdSpan]:
+    """The spans of the `late` rows, which are read only where their distinct ids do not tell.
+
+    Those ids and the merged ones add up to the `changed` span of their source, unless rows are
+    repeated or have left the store.
+    """
+    earlier = {(span.table, span.source): span for span in merged}
+    totals = {span.plus(earlier[span.table, span.source]): span for span in id_spans(late_ids)}
+    unexplained = changed - totals.keys()
+    recounted = {
+        name: _within(late[name], name, unexplained) for name in {s.table for s in unexplained}
+    }
+    return [*(totals[span] for span in changed - unexplained), *id_spans(recounted)]
 
 
-def _within(rows: DataFrame, spans: Sequence[IdSpan]) -> DataFrame:
-    """The rows that may lie in the spans, by conditions that spare folders and row groups."""
+def _within(rows: DataFrame, table: str, spans: Iterable[IdSpan]) -> DataFrame:
+    """The rows that may lie in a table's spans, by conditions that spare folders and row groups."""
+    own = sorted(span for span in spans if span.table == table)
+    ranges = " OR ".join(f"source_id >= {span.low}L AND source_id <= {span.high}L" for span in own)
     return rows.where(
-        F.col(SOURCE).isin([span.source for span in spans])
-        & F.col("source_season").isin([origin_of(span.source).season for span in spans])
-        & (F.col("source_id") >= min((span.low for span in spans), default=0))
+        F.col(SOURCE).isin([span.source for span in own])
+        & F.col("source_season").isin([origin_of(span.source).season for span in own])
+        & F.expr(ranges or "false")
     )
 
 
-def _without(rows: DataFrame, taken: DataFrame, table: TableSpec) -> DataFrame:
-    if table.id_column is None:
-        return rows.exceptAll(taken.select(*rows.columns))
-    key, blocked = [SOURCE, *table.id_scope, "_block"], derive(rows, _block=_BLOCK)
-    offered = summarise(blocked, key, _offered=f"bit_or({_BIT})")
-    held = summarise(derive(taken, _block=_BLOCK), key, _held=f"bit_or({_BIT})")
-    masks = offered.join(held, key, "left").select(
-        *key, F.expr("_offered & ~coalesce(_held, 0L) AS _new")
-    )
+def _new_masks(rows: DataFrame, taken: DataFrame, table: TableSpec) -> DataFrame:
+    """The masks `_new` of the ids that `rows` has and `taken` lacks. A null scope equals none."""
+    scope = [SOURCE, *table.id_scope]
+    offered = rows.selectExpr(*scope, f"{_BLOCK} AS _block", f"{_BIT} AS _offered")
+    held = taken.selectExpr(*scope, f"{_BLOCK} AS _block", f"{_BIT} AS _held").dropna(subset=scope)
+    new = "bit_or(_offered) & ~coalesce(bit_or(_held), 0L)"
+    masks = summarise(union_all([offered, held]), [*scope, "_block"], _new=new)
     # The masks are written, so that Spark sees how few they are before it shuffles whole rows.
-    new = written(masks.where("_new <> 0"))
-    is_new = [*(blocked[name].eqNullSafe(new[name]) for name in key), F.expr(f"_new & {_BIT} <> 0")]
-    return blocked.join(new, is_new, "left_semi").drop("_block")
+    return written(masks.where("_new <> 0"))
+
+
+def _rows_in(masks: DataFrame, rows: DataFrame) -> DataFrame:
+    blocked = derive(rows, _block=_BLOCK)
+    in_block = (blocked[name].eqNullSafe(masks[name]) for name in masks.columns if name != "_new")
+    is_new = [*in_block, F.expr(f"_new & {_BIT} <> 0")]
+    return blocked.join(masks, is_new, "left_semi").drop("_block")
+
+
+def _ids_in(masks: DataFrame) -> DataFrame:
+    ids = derive(masks, source_id="explode(sequence(_block * 64, _block * 64 + 63))")
+    return ids.where(f"_new & {_BIT} <> 0")

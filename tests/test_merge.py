@@ -297,6 +297,55 @@ def test_finding_a_few_late_rows_shuffles_far_fewer_rows_than_are_stored(
     assert work["shuffled_rows"] < len(ids) / 10
 
 
+def test_late_rows_are_counted_without_reading_their_table_again(spark, tmp_path):
+    ids, late = range(20_000), {1, 64, 19_998}
+    warehouse = Warehouse(spark, tmp_path / "warehouse", FAMILY[:1])
+    write_store(tmp_path / "store", parent={"id": [n for n in ids if n not in late]})
+    warehouse.merge([Store(spark, tmp_path / "store")])
+    write_store(tmp_path / "store", parent={"id": list(ids)})
+    with work_done(spark) as work:
+        batch = warehouse.merge([Store(spark, tmp_path / "store")])
+    assert [(span.rows, span.low, span.high) for span in batch.added] == [(3, 1, 19_998)]
+    # For the checksum, for the offered and the stored masks, and to copy the late rows.
+    assert work["read_rows"] < 4.1 * len(ids)
+    with work_done(spark) as work:
+        assert warehouse.merge([Store(spark, tmp_path / "store")]) is None
+    assert work["read_rows"] == len(ids)
+
+
+def test_late_rows_are_counted_rightly_beside_repeated_and_removed_ones(spark, tmp_path):
+    first = dict.fromkeys(range(2020, 2025), [1, 5, 9])
+    later = {
+        2020: [1, 3, 5, 9],
+        2021: [1, 3, 3, 3, 5, 9],
+        2022: [1, 3, 5, 5, 9, None],
+        2023: [1, 3, 3, 9],
+        2024: [1, 9],
+    }
+    warehouse = Warehouse(spark, tmp_path / "warehouse", FAMILY[:1])
+    for seasons in (first, later):
+        rows = [(n, season) for season, ids in seasons.items() for n in ids]
+        write_store(tmp_path / "store", parent=dict(zip(("id", "season"), zip(*rows))))
+        batch = warehouse.merge([Store(spark, tmp_path / "store")])
+    expected = {2020: 1, 2021: 3, 2022: 1, 2023: 2}
+    assert {part["season"]: part["rows"] for part in batch.rows_read} == expected
+    added = warehouse.table("parent").where("merge_batch = 2")
+    assert rows_of(added, "source_season", "source_id") == [
+        (season, 3) for season, copies in expected.items() for _ in range(copies)
+    ]
+
+
+def test_late_ids_count_within_their_scope_and_a_null_scope_equals_none(spark, tmp_path):
+    schema = [TableSpec("marks", "id", id_scope=["kind"])]
+    warehouse = Warehouse(spark, tmp_path / "warehouse", schema)
+    for ids, kinds in (([1, 2], [None, "a"]), ([1, 2, 2], [None, "a", "b"])):
+        write_store(tmp_path / "store", marks={"id": ids, "kind": kinds})
+        batch = warehouse.merge([Store(spark, tmp_path / "store")])
+    added = rows_of(warehouse.table("marks").where("merge_batch = 2"), "source_id", "kind")
+    assert added == [(1, None), (2, "b")]
+    assert [span.rows for span in batch.added] == [2]
+
+
 def test_a_huge_broken_link_stays_broken_and_stops_no_later_merge(spark, make_store, tmp_path):
     seasons = (2023, 2024, 2025)
     store = make_store(
