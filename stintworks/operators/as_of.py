pit_training_latest_weather: shuffle laps once to find their weather

Symptom: For 0.03 GB of input the job wrote 46 MB of shuffle and read 52 MB.
Evidence: Nearly every lap has a time of its own, so the timeline of distinct instants was as long as the laps. It was shuffled to group it (7 MB), to scan it (9 MB) and to join it back (15 MB) to the shuffled laps (12 MB).
Fix: Carry the latest reading only between time blocks, then sort laps and readings together in one window per block and pass on just the output columns. Crowded blocks are cut into chunks by their row count, so a hot session still spreads over tasks. No broadcast is forced.
Effect: at 1 GB of input CPU 340 -> 207 s, shuffle 0.56 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.14 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 185 -> 134 MB; at 6 GB of input CPU 806 -> 557 s, shuffle 3.35 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.85 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 352 -> 250 s, shuffle 0.54 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 176 -> 126 MB.

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stintworks.operators.frames import computed_once, summarise, union_all
+from stintworks.operators.frames import computed_once, derive, summarise, union_all
 from stintworks.operators.joins import lookup
 from stintworks.operators.running import running
+from stintworks.sources.workspace import written
+
+ROWS_PER_CHUNK = 2**15
 
 
 def join_latest(
@@ -18,26 +21,55 @@ def join_latest(
     time: str,
     tie_break: str,
     block_width: float,
+    row_id: Sequence[str] = (),
+    chunk_size: int = ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Add the struct `name`: the event of equal `key` with the greatest `time` not after the row's.
 
     Among events of equal time the highest `tie_break` wins. Rows without a time or an earlier
-    event get null. Rows and events are never paired: both are reduced to their distinct instants,
-    and the latest event is carried along that timeline in blocks of `block_width`.
+    event get null. Rows and events are never paired: one shuffle sorts them together into blocks
+    of `block_width`, each of which opens with the latest event before it. A crowded block is cut
+    into chunks of about `chunk_size` rows, by their time and the columns `row_id`.
     """
-    instant = [*key, time]
+    instant, block = [*key, time], [*key, "_block"]
     payload = [column for column in events.columns if column not in (*instant, tie_break)]
-    event = f"struct({', '.join([time, tie_break, *payload])}) AS _event"
-    marks = union_all([events.selectExpr(*instant, event), rows.select(*instant)])
-    timed = computed_once(marks, time).dropna(subset=instant)
-    timeline = summarise(timed, instant, _event="max(_event)")
-    latest = running(
-        timeline,
-        name,
-        "max",
-        "_event",
-        group=key,
-        order=[time],
-        blocks=[f"floor({time} / {block_width})"],
+    event = f"struct({', '.join([time, tie_break, *payload])})"
+    timed = computed_once(events, time).dropna(subset=instant)
+    timeline = written(summarise(timed, instant, _event=f"max({event})"))
+    marks = derive(union_all([rows, timeline]), _block=f"floor({time} / {block_width})")
+
+    # Every chunk repeats the events of its block, so it gets at least as many rows as those.
+    chunks = f"INT(ceil(count_if(_event IS NULL) / greatest(count(_event), {chunk_size})))"
+    blocks = written(summarise(marks, block, _last="max(_event)", _chunks=chunks))
+    opened = union_all([marks, _opening_events(blocks, key)])
+    chunked = _in_chunks(opened, blocks.where("_chunks > 1"), block, [time, *row_id])
+
+    so_far = f"PARTITION BY {', '.join(block)}, _chunk ORDER BY {time} NULLS FIRST"
+    joined = derive(chunked, **{name: f"max(_event) OVER ({so_far})"}).where("_event IS NULL")
+    return joined.select(*instant, *rows.drop(*instant).columns, name)
+
+
+def _opening_events(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each block that has rows, the latest `_event` of the blocks before it."""
+    edges = derive(blocks, _ends="explode(array(false, true))")
+    needed = edges.where("IF(_ends, _last IS NOT NULL, _chunks > 0)").selectExpr(
+        *key, "_block", "_ends", "IF(_ends, _last, NULL) AS _last"
     )
-    return lookup(rows, latest.drop("_event"), instant, "left")
+    order = ["_block", "_ends"]
+    latest = running(needed, "_event", "max", "_last", group=key, order=order, blocks=[])
+    return latest.where("NOT _ends AND _event IS NOT NULL").select(*key, "_block", "_event")
+
+
+def _in_chunks(
+    marks: DataFrame, crowded: DataFrame, block: Sequence[str], salt: Sequence[str]
+) -> DataFrame:
+    """Add `_chunk`. In a `crowded` block, a row goes to one chunk and an event to all of them."""
+    if crowded.isEmpty():
+        return derive(marks, _chunk="0")
+    # As a struct, the block of the rows without a key or time is found too.
+    slot = f"struct({', '.join(block)})"
+    # The sizes are written, so that Spark sees how few they are before it shuffles any row.
+    sizes = written(crowded.selectExpr(f"{slot} AS _slot", "_chunks"))
+    sized = lookup(derive(marks, _slot=slot), sizes, ["_slot"], "left").fillna({"_chunks": 1})
+    own, every = f"array(pmod(hash({', '.join(salt)}), _chunks))", "sequence(0, _chunks - 1)"
+    return derive(sized, _chunk=f"explode(IF(_event IS NULL, {own}, {every}))")

@@ -80,12 +80,16 @@ def rows_with_latest_weather(tables: Tables) -> DataFrame:
         time="seconds",
         tie_break="weather_id",
         block_width=_TIMELINE_BLOCK_SECONDS,
+        row_id=["lap_id"],
     )
-    return lookup(laps, _finishers(tables), ENTRY_KEY).selectExpr(
-        *PAIR_ID,
+    narrow = laps.selectExpr(
+        *(*ENTRY_KEY, "lap_id"),
         *("reading.weather_id", "tyre_life", "reading.track_temp", "reading.rainfall"),
         *("seconds - reading.seconds AS reading_age_sec", "pitted"),
     )
+    return lookup(narrow, _finishers(tables), ENTRY_KEY).select(
+        *PAIR_ID, "weather_id", "tyre_life", *WEATHER_FEATURES, "reading_age_sec", "pitted"
+    )
 
 
 def readiness(tables: Tables) -> DataFrame:

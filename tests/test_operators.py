@@ -17,6 +17,7 @@ from stintworks.operators.matching import KEPT, collapse, match_to_kept
 from stintworks.operators.running import id_blocks, number_rows, running
 from tests import brute_force
 from tests.compare import rows_of
+from tests.work_done import work_done
 
 
 @pytest.mark.parametrize("bits, levels", [(10, 0), (20, 1), (40, 2), (63, 3)])
@@ -70,6 +71,44 @@ def test_each_row_meets_the_latest_event_not_after_it(spark):
     assert rows_of(joined, "id", "latest.event_id") == [(row, latest(*rest)) for row, *rest in rows]
 
 
+def with_latest(rows, events, **options):
+    timeline = {"key": ["site"], "time": "at", "tie_break": "event_id", "block_width": 20}
+    return join_latest(rows, events, "latest", **timeline, **options)
+
+
+@pytest.mark.parametrize("options", [{}, {"row_id": ["id"], "chunk_size": 2}])
+def test_the_latest_event_is_found_among_nulls_ties_and_repeated_rows(spark, options):
+    events = [(1, 1, -5.0), (2, 1, 20.0), (3, 1, 20.0), (4, 1, 39.0), (5, 1, None), (6, None, 0.0)]
+    latest = {None: None, -6.0: None, -5.0: 1, 19.9: 1, 20.0: 3, 38.0: 3, 40.0: 4, 1e300: 4}
+    rows = [(n, site, at) for n in (1, 1, 2, 3, None) for site in (1, 2, None) for at in latest]
+    frame = spark.createDataFrame(rows, "id int, site int, at double")
+    twice = spark.createDataFrame(events * 2, "event_id int, site int, at double")
+
+    found = rows_of(with_latest(frame, twice, **options), "id", "site", "at", "latest.event_id")
+    assert found == [(*row, latest[row[2]] if row[1] == 1 else None) for row in rows_of(frame)]
+    assert rows_of(with_latest(frame, twice.limit(0), **options), "latest") == [(None,)] * len(rows)
+    assert with_latest(frame.limit(0), twice, **options).isEmpty()
+
+
+def test_rows_cross_one_shuffle_to_meet_their_latest_event(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(20_000).selectExpr("id", "id % 5 AS site", "id / 100 AS at")
+    events = spark.range(200).selectExpr("id AS event_id", "id % 5 AS site", "DOUBLE(id) AS at")
+    with work_done(spark) as work:
+        assert len(with_latest(rows, events).collect()) == 20_000
+    assert work["shuffled_rows"] < 1.2 * 20_000
+
+
+@pytest.mark.parametrize("site, at", [("1", "id / 1000"), ("1", "5"), ("1", "NULL"), ("NULL", "5")])
+def test_rows_of_one_crowded_block_are_spread_over_tasks(spark, configure, site, at):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(10_000).selectExpr("id", f"INT({site}) AS site", f"DOUBLE({at}) AS at")
+    events = spark.range(10).selectExpr("id AS event_id", "1 AS site", "DOUBLE(id) AS at")
+    joined = with_latest(rows, events, row_id=["id"], chunk_size=100)
+    tasks = [row.task for row in joined.selectExpr("*", "spark_partition_id() AS task").collect()]
+    assert len(tasks) == 10_000 and np.bincount(tasks).max() < 3_000
+
+
 def test_fan_out_is_an_inner_join(spark):
     rows = spark.range(60).selectExpr("id", "nullif(least(id % 7, 3), 0) AS key")
     partners = spark.range(50).selectExpr("id AS partner", "nullif(greatest(id % 6, 3), 4) AS key")
